@@ -4,7 +4,7 @@ Long lists of measures are written as SQL text: they read as a table of definiti
 call into the JVM where the Column API costs several per operator.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,26 @@ def quote(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def text_literal(text: str) -> str:
+    """Any text as an SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def double_literal(number: float) -> str:
+    """A finite number as an SQL double, without loss of precision."""
+    return f"{float(number)!r}D"
+
+
+def double_array(numbers: Iterable[float]) -> str:
+    """Finite numbers as an SQL array of doubles."""
+    return f"array({', '.join(map(double_literal, numbers))})"
+
+
+def name_at(names: Iterable[str], position: str) -> Column:
+    """The name at the position, counted from 0, that a column holds."""
+    return F.expr(f"array({', '.join(map(text_literal, names))})[{position}]")
+
+
 def named(expressions: Mapping[str, str]) -> list[Column]:
     """One aliased column per entry, for ``select`` and ``agg``."""
     return [F.expr(f"{sql} AS {quote(name)}") for name, sql in expressions.items()]

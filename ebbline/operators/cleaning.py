@@ -1,4 +1,4 @@
-"""Cleaning raw invoice lines. No step shuffles, and all but ``data_period`` also work on streams."""
+"""Cleaning raw invoice lines. The steps never shuffle, and work on streams too."""
 
 from collections.abc import Sequence
 
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ebbline.config import NON_PRODUCT_DESCRIPTIONS
 from ebbline.functions.lines import customer_text, has_customer, is_product, month_label
 from ebbline.functions.sql import named
-from ebbline.schemas import LINE_COLUMNS, require_columns
+from ebbline.schemas import require_lines
 
 
 def clean_lines(lines: DataFrame, excluded: Sequence[str] = NON_PRODUCT_DESCRIPTIONS) -> DataFrame:
@@ -16,7 +16,7 @@ def clean_lines(lines: DataFrame, excluded: Sequence[str] = NON_PRODUCT_DESCRIPT
 
     Repeated lines all stay, and extra columns pass through.
     """
-    require_columns(lines, LINE_COLUMNS, "the invoice lines")
+    require_lines(lines, "the invoice lines")
     return (
         lines.transform(drop_anonymous)
         .transform(exclude_descriptions, excluded)
@@ -52,6 +52,11 @@ def data_period(lines: DataFrame) -> DataFrame:
     return lines.agg(*named(months))
 
 
+def period_name(lines: DataFrame) -> str:
+    """The ``data_period`` as ``START_END``, for naming what is made from the lines."""
+    return "_".join(data_period(lines).first())
+
+
 def _customer_number(lines: DataFrame) -> Column:
     """``customer_id`` as a number. Text such as '13085.0' is read as a decimal, which keeps every digit."""
     column = F.col("customer_id")

@@ -17,14 +17,14 @@ _LONGEST_MONTH = datetime.timedelta(days=31)
 
 
 def raw_features(lines: DataFrame, config: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The feature table of clean lines, before clipping."""
+    """The feature table of clean lines, before clipping, materialized."""
     daily = materialize(daily_rollup(lines))
-    return churn_features(daily, window_calendar(daily, config), config)
+    return materialize(churn_features(daily, window_calendar(daily, config), config))
 
 
 def clip_features(features: DataFrame, config: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Clip the configured features to the fences of their window."""
-    return winsorize(materialize(features), config.clipped_features, "window_id", config.fence_multiplier)
+    """Clip the configured features of a stored or materialized table to the fences of their window."""
+    return winsorize(features, config.clipped_features, "window_id", config.fence_multiplier)
 
 
 def clipped_features(lines: DataFrame, config: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -40,7 +40,8 @@ def current_features(daily: DataFrame, config: ChurnConfig = DEFAULT_CONFIG) ->
     """
     customers = buyer_measures(daily, current_window(daily, config), config)
     extras = ("obs_end AS as_of", "total_value_obs AS observed_value")
-    return clip_features(customers.selectExpr(*FEATURE_KEYS, *extras, *FEATURES), config).drop("window_id")
+    features = materialize(customers.selectExpr(*FEATURE_KEYS, *extras, *FEATURES))
+    return clip_features(features, config).drop("window_id")
 
 
 def recent_rollup(lines: DataFrame, config: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:

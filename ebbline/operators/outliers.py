@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ebbline.config import TUKEY_MULTIPLIER
 from ebbline.functions.numeric import as_measurement
-from ebbline.functions.sql import derive, quote
+from ebbline.functions.sql import derive, double_literal, quote
 from ebbline.plans.materialize import broadcast_if_small
 from ebbline.plans.quantiles import approximate_quantiles, exact_quantiles, measure_groups
 from ebbline.schemas import require_columns
@@ -67,7 +67,7 @@ def winsorize(
 
 
 def _fences(quartiles: DataFrame, multiplier: float) -> DataFrame:
-    reach = f"{float(multiplier)!r}D * (quantiles[1] - quantiles[0])"
+    reach = f"{double_literal(multiplier)} * (quantiles[1] - quantiles[0])"
     fences = {
         "q1": "quantiles[0]",
         "q3": "quantiles[1]",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.lines import IS_CANCELLATION
 from ebbline.functions.sql import derive, named
-from ebbline.schemas import DAILY_COLUMNS, DAILY_KEYS, DAILY_TYPES, LINE_TYPES, require_columns
+from ebbline.schemas import DAILY_COLUMNS, DAILY_KEYS, LINE_TYPES, MONEY_SUM, require_columns
 
 ROLLUP_INPUTS = (*DAILY_KEYS, "invoice_no", "stock_code", "quantity", "total_price")
 
@@ -25,12 +25,12 @@ _SIGNED_SUMS = {
     "value_buy": "sum(greatest(total_price, 0))",
     "value_return": "sum(least(total_price, 0))",
 }
-_MONEY = DAILY_TYPES["total_value"]
+_ADDED_SUMS = {name: f"sum({name})" for name in _SIGNED_SUMS}
 _NET_SUMS = {
     "items_net": "items_buy + items_return",
-    "value_buy": f"CAST(value_buy AS {_MONEY})",
-    "value_return": f"CAST(value_return AS {_MONEY})",
-    "total_value": f"CAST(value_buy + value_return AS {_MONEY})",
+    "value_buy": f"CAST(value_buy AS {MONEY_SUM})",
+    "value_return": f"CAST(value_return AS {MONEY_SUM})",
+    "total_value": f"CAST(value_buy + value_return AS {MONEY_SUM})",
 }
 _INVOICE_COUNTS = {
     "invoices": f"count_if(NOT {IS_CANCELLATION})",
@@ -65,6 +65,11 @@ def sum_days(lines: DataFrame) -> DataFrame:
     return derive(keyed_lines(lines).groupBy(*DAILY_KEYS).agg(*named(_SIGNED_SUMS)), _NET_SUMS)
 
 
+def add_days(days: DataFrame, more_days: DataFrame) -> DataFrame:
+    """The ``sum_days`` of two sets of lines together, from the ``sum_days`` of each."""
+    return derive(days.unionByName(more_days).groupBy(*DAILY_KEYS).agg(*named(_ADDED_SUMS)), _NET_SUMS)
+
+
 def group_days(lines: DataFrame) -> DataFrame:
     """All daily measures for every customer, day and country, zero-net days included.
 
@@ -76,7 +81,7 @@ def group_days(lines: DataFrame) -> DataFrame:
         keyed.groupBy(*DAILY_KEYS, "invoice_no")
         .agg(*named(_SIGNED_SUMS))
         .groupBy(*DAILY_KEYS)
-        .agg(*named({**_INVOICE_COUNTS, **{name: f"sum({name})" for name in _SIGNED_SUMS}}))
+        .agg(*named(_INVOICE_COUNTS | _ADDED_SUMS))
     )
     products = (
         traded_products(keyed, DAILY_KEYS).groupBy(*DAILY_KEYS).agg(*named(_PRODUCT_COUNTS)).hint("merge")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ebbline.config import SEED
 from ebbline.functions.sql import derive, named, quote
 from ebbline.plans.materialize import broadcast_if_small
+from ebbline.plans.ordered import top_rows
 
 _BUCKETS_PER_DRAW = 32
 
@@ -77,9 +78,8 @@ def _draw(lots: DataFrame, group: Sequence[str], max_quota: int) -> DataFrame:
         return F.expr(f"-ln({uniform}) / (copies - {k} + 1)")
 
     def lowest(tickets: DataFrame) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*group).orderBy("ticket", "lot"))
-        # The constant bound lets Spark cut each group down before the shuffle.
-        return tickets.withColumn("place", place).where(f"place <= {max_quota} AND place <= quota")
+        order = [F.col("ticket"), F.col("lot")]
+        return top_rows(tickets, group, order, max_quota, "place").where("place <= quota")
 
     contenders = lowest(lots.withColumn("ticket", gap("1")))
     issued = contenders.selectExpr("*", "explode(sequence(1L, least(copies, quota))) AS copy_no")

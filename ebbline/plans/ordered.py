@@ -1,7 +1,7 @@
-"""Running totals along a sorted column, without sorting a whole group in one task.
+"""Top rows and running totals of a group, without sorting the whole group in one task.
 
-The value axis is cut into slices of bounded size. Each slice is summed on its own, and the totals of the
-slices before it, one row per slice, are added as an offset.
+For running totals the value axis is cut into slices of bounded size. Each slice is summed on its own, and
+the totals of the slices before it, one row per slice, are added as an offset.
 """
 
 import math
@@ -21,6 +21,22 @@ MAX_SLICES = 50_000
 _PROBES_PER_SLICE = 50
 
 
+def top_rows(table: DataFrame, groups: Sequence[str], order: Sequence[Column], size: int, rank: str) -> DataFrame:
+    """The first ``size`` rows of each group, numbered from 1 in the column ``rank``.
+
+    For small sizes Spark cuts every input partition down before the shuffle. For larger ones the same is
+    done here, so that a group's task never receives more than ``size`` rows per partition.
+    """
+
+    def first_within(rows: DataFrame, *keys: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+        return rows.withColumn(rank, place).where(F.col(rank) <= size)
+
+    if size > int(table.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        table = first_within(table.withColumn("_origin", F.spark_partition_id()), *groups, "_origin").drop("_origin")
+    return first_within(table, *groups)
+
+
 def slice_bounds(steps: DataFrame, value: str) -> list[float]:
     """Values that cut a materialized table into slices of about ``ROWS_PER_SLICE`` rows; none if it is small.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.numeric import as_measurement
-from ebbline.functions.sql import derive, named, quote
+from ebbline.functions.sql import derive, double_array, double_literal, name_at, named, quote
 from ebbline.plans.materialize import broadcast_if_small
 from ebbline.plans.ordered import running_totals
 
@@ -52,7 +52,7 @@ def exact_quantiles(
     sizes = sizes or measure_groups(table, group)
     values = _measurements(table, group, columns)
     if sizes.largest * len(columns) <= MAX_VALUES_IN_MEMORY:
-        found = _per_column(values, f"percentile({{}}, {_array(probabilities)})")
+        found = _per_column(values, f"percentile({{}}, {double_array(probabilities)})")
     else:
         found = _select_ranks(_narrow(values, probabilities, sizes.groups * len(columns)), probabilities)
     return _with_names(found, group, columns)
@@ -62,14 +62,10 @@ def approximate_quantiles(
     table: DataFrame, group: str, columns: Sequence[str], probabilities: Sequence[float], rank_error: float
 ) -> DataFrame:
     """Like ``exact_quantiles`` in one pass: each estimate is a value within ``rank_error`` of the true rank."""
-    sketch = f"percentile_approx({{}}, {_array(probabilities)}, {round(2 / rank_error)})"
+    sketch = f"percentile_approx({{}}, {double_array(probabilities)}, {round(2 / rank_error)})"
     return _with_names(_per_column(_measurements(table, group, columns), sketch), group, columns)
 
 
-def _array(numbers: Sequence[float]) -> str:
-    return f"array({', '.join(f'{float(number)!r}D' for number in numbers)})"
-
-
 def _measurements(table: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
     """The input under fixed names: ``group_key``, then one double per column."""
     values = {f"value_{slot}": as_measurement(column) for slot, column in enumerate(columns)}
@@ -77,7 +73,7 @@ def _measurements(table: DataFrame, group: str, columns: Sequence[str]) -> DataF
 
 
 def _with_names(found: DataFrame, group: str, columns: Sequence[str]) -> DataFrame:
-    feature = F.lit(list(columns))[F.col("slot")].alias("feature")
+    feature = name_at(columns, "slot").alias("feature")
     return found.select(F.col("group_key").alias(group), feature, "value_count", "quantiles")
 
 
@@ -101,7 +97,7 @@ def _narrow(values: DataFrame, probabilities: Sequence[float], series: int) -> D
     """
     margins = (-_BRACKET_MARGIN, _BRACKET_MARGIN)
     edges = [min(1.0, max(0.0, p + margin)) for p in sorted(probabilities) for margin in margins]
-    brackets = _per_column(values, f"percentile_approx({{}}, {_array(edges)}, {_BRACKET_ACCURACY})")
+    brackets = _per_column(values, f"percentile_approx({{}}, {double_array(edges)}, {_BRACKET_ACCURACY})")
     from_the_top = " ".join(
         f"WHEN value >= quantiles[{low}] THEN least(value, quantiles[{low + 1}])"
         for low in reversed(range(0, len(edges), 2))
@@ -122,7 +118,7 @@ def _select_ranks(cells: DataFrame, probabilities: Sequence[float]) -> DataFrame
 
     quantiles = []
     for p in probabilities:
-        position = f"{float(p)!r}D * (copies_total - 1)"
+        position = f"{double_literal(p)} * (copies_total - 1)"
         below = f"min(value) FILTER (WHERE copies_so_far > floor({position}))"
         above = f"min(value) FILTER (WHERE copies_so_far > ceil({position}))"
         between = f"(ceil({position}) - {position}) * {below} + ({position} - floor({position})) * {above}"

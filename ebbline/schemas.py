@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import DateType, IntegralType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from ebbline.errors import SchemaError
 
@@ -20,9 +21,33 @@ LINE_TYPES = {
 }
 LINE_COLUMNS = tuple(LINE_TYPES)
 
+# The name that CSV exports give each line column in their header.
+EXPORT_HEADERS = {
+    "invoice_no": "InvoiceNo",
+    "stock_code": "StockCode",
+    "description": "Description",
+    "quantity": "Quantity",
+    "invoice_date": "InvoiceDate",
+    "unit_price": "UnitPrice",
+    "customer_id": "CustomerID",
+    "country": "Country",
+    "is_cancelled": "IsCancelled",
+    "total_price": "TotalPrice",
+}
+
 # The two columns whose type cleaning changes.
 CLEAN_TYPES = {"invoice_date": "date", "customer_id": "string"}
 
+# The kinds of type under which the line columns that are computed with may be handed in.
+_USABLE_LINE_TYPES = {
+    "invoice_no": (StringType, IntegralType),
+    "description": (StringType,),
+    "quantity": (IntegralType,),
+    "invoice_date": (TimestampNTZType, TimestampType, DateType, StringType),
+    "customer_id": (NumericType, StringType),
+    "total_price": (NumericType,),
+}
+
 FEED_TYPES = {"line_id": "bigint", "posted_at": "timestamp_ntz", **LINE_TYPES}
 
 SCORE_LOG_TYPES = {
@@ -34,6 +59,8 @@ SCORE_LOG_TYPES = {
     "outcome": "int",
 }
 
+MONEY_SUM = "decimal(28,4)"
+
 DAILY_KEYS = ("customer_id", "invoice_date", "country")
 DAILY_TYPES = {
     "customer_id": "string",
@@ -46,9 +73,9 @@ DAILY_TYPES = {
     "items_buy": "bigint",
     "items_return": "bigint",
     "items_net": "bigint",
-    "value_buy": "decimal(28,4)",
-    "value_return": "decimal(28,4)",
-    "total_value": "decimal(28,4)",
+    "value_buy": MONEY_SUM,
+    "value_return": MONEY_SUM,
+    "total_value": MONEY_SUM,
 }
 DAILY_COLUMNS = tuple(DAILY_TYPES)
 
@@ -111,3 +138,10 @@ def require_types(table: DataFrame, types: Mapping[str, str], what: str) -> None
     wrong = [f"{name} is {actual[name]}, not {types[name]}" for name in types if actual[name] != types[name]]
     if wrong:
         raise SchemaError(f"Wrong column type(s) in {what}: {'; '.join(wrong)}")
+
+
+def require_lines(lines: DataFrame, what: str) -> None:
+    """Raise ``SchemaError`` unless the table has the ten line columns, under types that can be worked with."""
+    require_columns(lines, LINE_COLUMNS, what)
+    unusable = [name for name, kinds in _USABLE_LINE_TYPES.items() if not isinstance(lines.schema[name].dataType, kinds)]
+    require_types(lines, {name: LINE_TYPES[name] for name in unusable}, what)
