@@ -97,9 +97,7 @@ def window_length_sweep(
         "total_value_obs": "sum(total_value) FILTER (WHERE observed)",
         **{f"value_{n}": f"sum(total_value) FILTER (WHERE NOT observed AND invoice_date <= end_{n})" for n in lengths},
     }
-    # Shuffled once by customer, the rows need no second shuffle after each has met all its windows.
-    placed = window_rows(daily.repartition("customer_id"), longest)
-    buyers = placed.groupBy("customer_id", *periods).agg(*named(measures)).where(IS_BUYER)
+    buyers = window_rows(daily, longest).groupBy("customer_id", *periods).agg(*named(measures)).where(IS_BUYER)
 
     futures = ", ".join(f"{n}, value_{n} IS NOT NULL, value_{n}" for n in lengths)
     labels = buyers.selectExpr("*", f"stack({len(lengths)}, {futures}) AS (label_months, came_back, value_churn)")

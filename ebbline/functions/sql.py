@@ -9,6 +9,9 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# An unescaped dollar sign could start a variable that the parser substitutes.
+_ESCAPES = str.maketrans({"\\": r"\\", "'": r"\'", "$": r"\u0024"})
+
 
 def quote(name: str) -> str:
     """A column name as an SQL identifier, whatever characters it holds."""
@@ -17,7 +20,7 @@ def quote(name: str) -> str:
 
 def text_literal(text: str) -> str:
     """Any text as an SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return f"'{text.translate(_ESCAPES)}'"
 
 
 def double_literal(number: float) -> str:

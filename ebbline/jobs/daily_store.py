@@ -33,12 +33,11 @@ class DailyStore:
         self._arrivals = table("arrived_lines", _ARRIVAL_TYPES)
 
     def load_history(self, lines: DataFrame) -> None:
-        """Write the initial table from clean lines. Do this before the first ``merge``."""
-        if not self._arrivals.read().isEmpty():
-            raise ValueError(f"{self.daily.location} already holds merged lines; load a history into a new folder")
+        """Write the initial table from clean lines. Loaded again, they replace the history but not what was merged."""
+        history = keyed_lines(lines).select(*_LINE_TYPES)
+        daily = daily_rollup(_together(history, self._arrivals.read()))
         run_concurrently(
-            lines.sparkSession,
-            [lambda: self._history.overwrite(keyed_lines(lines)), lambda: self.daily.overwrite(daily_rollup(lines))],
+            lines.sparkSession, [lambda: self._history.overwrite(history), lambda: self.daily.overwrite(daily)]
         )
 
     def merge(self, batch: DataFrame) -> ChangedKeys:
@@ -52,8 +51,7 @@ class DailyStore:
         if not changed.partitions:
             return changed
         self._arrivals.append(arrived)
-        new_lines = distinct_deliveries(self._arrivals.lookup(changed)).drop("line_id")
-        lines = materialize(self._history.lookup(changed).unionByName(new_lines))
+        lines = materialize(_together(self._history.lookup(changed), self._arrivals.lookup(changed)))
         self.daily.merge(daily_rollup(lines), changed)
         return changed
 
@@ -62,3 +60,7 @@ class DailyStore:
         month_starts = calendar.selectExpr("explode(sequence(trunc(obs_ini, 'month'), churn_end, INTERVAL 1 MONTH)) AS day")
         months = month_starts.agg(F.expr(f"collect_set({month_number('day')})")).first()[0]
         return self.daily.read(months)
+
+
+def _together(history: DataFrame, arrivals: DataFrame) -> DataFrame:
+    return history.unionByName(distinct_deliveries(arrivals).drop("line_id"))

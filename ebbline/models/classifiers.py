@@ -29,6 +29,7 @@ def random_forest(trees: int = 100) -> RandomForestClassifier:
         featureSubsetStrategy="sqrt",
         maxDepth=12,
         minInstancesPerNode=10,
+        cacheNodeIds=True,
         seed=SEED,
     )
 

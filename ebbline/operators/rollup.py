@@ -36,9 +36,13 @@ _INVOICE_COUNTS = {
     "invoices": f"count_if(NOT {IS_CANCELLATION})",
     "invoices_canceled": f"count_if({IS_CANCELLATION})",
 }
-_PRODUCT_COUNTS = {
-    "unique_products_buy": "count_if(bought)",
-    "unique_products_return": "count_if(NOT bought)",
+_PRODUCT_LINES = {
+    "unique_products_buy": "count(stock_code) FILTER (WHERE quantity > 0)",
+    "unique_products_return": "count(stock_code) FILTER (WHERE quantity < 0)",
+}
+_LESS_REPEATS = {
+    "unique_products_buy": "if(bought, 1 - lines, 0)",
+    "unique_products_return": "if(bought, 0, 1 - lines)",
 }
 
 
@@ -73,28 +77,22 @@ def add_days(days: DataFrame, more_days: DataFrame) -> DataFrame:
 def group_days(lines: DataFrame) -> DataFrame:
     """All daily measures for every customer, day and country, zero-net days included.
 
-    Distinct invoices and distinct products are each found by grouping on the day's key plus the invoice or
-    product. That spreads a very large customer over all tasks, and no task builds a set of their invoices.
+    Lines are first grouped on the day's key plus their invoice, and plus their product. That spreads a very
+    large customer over all tasks, and no task builds a set of their invoices. A day's distinct products are
+    its product lines less the repeats, so only products that do repeat go through the second shuffle.
     """
     keyed = keyed_lines(lines)
-    invoices = (
-        keyed.groupBy(*DAILY_KEYS, "invoice_no")
-        .agg(*named(_SIGNED_SUMS))
-        .groupBy(*DAILY_KEYS)
-        .agg(*named(_INVOICE_COUNTS | _ADDED_SUMS))
-    )
-    products = (
-        traded_products(keyed, DAILY_KEYS).groupBy(*DAILY_KEYS).agg(*named(_PRODUCT_COUNTS)).hint("merge")
-    )
-    # Both sides are already partitioned by the key, so this join adds no shuffle.
-    days = invoices.join(products, list(DAILY_KEYS), "left").fillna(0, list(_PRODUCT_COUNTS))
+    invoices = keyed.groupBy(*DAILY_KEYS, "invoice_no").agg(*named(_SIGNED_SUMS | _PRODUCT_LINES))
+    repeats = traded_products(keyed, DAILY_KEYS).where("lines > 1").select(*DAILY_KEYS, *named(_LESS_REPEATS))
+    totals = _INVOICE_COUNTS | _ADDED_SUMS | {name: f"sum({name})" for name in _PRODUCT_LINES}
+    days = invoices.unionByName(repeats, allowMissingColumns=True).groupBy(*DAILY_KEYS).agg(*named(totals))
     return derive(days, _NET_SUMS).select(*DAILY_COLUMNS)
 
 
 def traded_products(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The distinct products per key, once with ``bought`` true if bought and once false if returned."""
+    """The number of ``lines`` per key and product, apart for purchases (``bought``) and returns."""
     traded = lines.where("quantity != 0 AND stock_code IS NOT NULL")
-    return traded.selectExpr(*keys, "stock_code", "quantity > 0 AS bought").distinct()
+    return traded.groupBy(*keys, "stock_code", F.expr("quantity > 0 AS bought")).agg(F.expr("count(*) AS lines"))
 
 
 def keyed_lines(lines: DataFrame) -> DataFrame:

@@ -90,8 +90,12 @@ def label_rows(daily: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def window_rows(daily: DataFrame, calendar: DataFrame) -> DataFrame:
-    """``observed_rows`` and ``label_rows`` from one pass, told apart by the flag ``observed``."""
-    placed = join_periods(daily, calendar, "obs_ini", "churn_end")
+    """``observed_rows`` and ``label_rows`` from one pass, told apart by the flag ``observed``.
+
+    The rows come partitioned by customer, who has at most one per day and country. They are shuffled once,
+    before they multiply by their windows, and no later step per customer needs another shuffle.
+    """
+    placed = join_periods(daily.repartition("customer_id"), calendar, "obs_ini", "churn_end")
     return derive(placed, {"observed": "invoice_date <= obs_end"}).where(f"observed OR {IS_PURCHASE}")
 
 

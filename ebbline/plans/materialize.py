@@ -12,15 +12,12 @@ MAX_BROADCAST_ROWS = 200_000
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a local session may leave it unset."""
     context = spark.sparkContext
-    in_use = context.getCheckpointDir()
-    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
-    if folder is None:
-        if not context.master.startswith("local"):
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if context.getCheckpointDir() is None:
+        if configured is None and not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
-        folder = tempfile.mkdtemp(prefix="ebbline-")
-    if in_use is None:
-        context.setCheckpointDir(folder)
-    return folder
+        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="ebbline-"))
+    return configured or context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:

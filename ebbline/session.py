@@ -9,6 +9,10 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression multiplies the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No session adds its own jars, and a class loader per session slows down every compilation of a stage.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A streaming batch runs more distinct stages than the default cache of compiled code holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

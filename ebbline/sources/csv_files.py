@@ -61,16 +61,18 @@ def read_export_files(spark: SparkSession, location: str, options: CsvOptions =
 def write_export_files(exports: DataFrame, folder: str) -> None:
     """Add archived exports (``file_name``, ``line_no``, ``raw_line``) to a folder, as CSV text.
 
-    Read with ``RESTORED_CSV``, every line gets the verdict that it has in the archive: a lost header is
-    written as a blank line, and a line feed inside a line as a carriage return, so it stays one bad line.
+    Read with ``RESTORED_CSV``, every line gets the verdict that it has in the archive. To that end a lost
+    header is written as a blank line, a line feed inside a line as a carriage return, and a byte order mark
+    twice, since readers drop the first.
     """
     is_header = "line_no = 1"
     lines = derive(exports, {"part": f"line_no DIV {LINES_PER_PART}"})
     parts = {"parts": "collect_set(part)", "header": f"max(raw_line) FILTER (WHERE {is_header})"}
+    header = r"regexp_replace(coalesce(header, ''), '^\uFEFF', '\uFEFF\uFEFF')"
     headers = (
         lines.groupBy("file_name")
         .agg(*named(parts))
-        .selectExpr("file_name", "explode(parts) AS part", "coalesce(header, '') AS raw_line")
+        .selectExpr("file_name", "explode(parts) AS part", f"{header} AS raw_line")
     )
     (
         headers.unionByName(lines.where(f"NOT {is_header}"), allowMissingColumns=True)

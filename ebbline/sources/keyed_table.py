@@ -58,7 +58,8 @@ class KeyedTable:
         self._writer(rows).mode("append").parquet(self.location)
 
     def changed_keys(self, rows: DataFrame) -> ChangedKeys:
-        """The keys among ``rows``. Only the list of partitions is collected."""
+        """Start a merge for the keys among ``rows``, first finishing one that was stopped halfway."""
+        self._publish_staged()
         keys = materialize(rows.select(*self.keys).distinct())
         sizes = dict(keys.groupBy(F.expr(self.partitioning.expression)).count().collect())
         return ChangedKeys(broadcast_if_small(keys, sum(sizes.values())), sorted(sizes))
@@ -73,7 +74,6 @@ class KeyedTable:
         Only the partitions of those keys are rewritten. Their other rows exist nowhere else, so the new
         content is staged in full first, and a stop while it is swapped in loses nothing.
         """
-        self._publish_staged()
         kept = self.read(changed.partitions).join(changed.keys, list(self.keys), "left_anti")
         self._rewrite(kept.unionByName(rows.select(*self.types)), changed.partitions)
 
@@ -88,12 +88,11 @@ class KeyedTable:
 
     @property
     def _staged(self) -> str:
-        # Readers of the table skip folders that start with an underscore.
-        return join_path(self.location, "_staged", "rows")
+        return f"{join_path(self.location)}.staged/rows"
 
     @property
     def _pending(self) -> str:
-        return join_path(self.location, "_staged", "pending.json")
+        return f"{join_path(self.location)}.staged/pending.json"
 
     def _rewrite(self, rows: DataFrame, partitions: Collection[int]) -> None:
         if partitions:

@@ -80,15 +80,17 @@ class ChurnLabels(_DailyStoreJob):
     def _publish(self, changed_days: ChangedKeys | None) -> None:
         """Rebuild the windows that appeared, moved or vanished; in the others, only the touched customers.
 
-        A calendar follows from its first day and its number of windows, so the marker holds just those.
+        Without ``changed_days`` all are rebuilt. A calendar follows from its first day and its number of
+        windows, so the marker holds just those.
         """
         calendar = materialize(window_calendar(self.store.daily.read(), self.config))
         first_day, windows = calendar.agg(F.min("obs_ini").cast("string"), F.count("*")).first()
         marker = self._path("published_calendar.json")
         published_first_day, published_windows = read_marker(self.spark, marker) or (None, 0)
-        steady = min(windows, published_windows) if first_day == published_first_day else 0
+        same_start = changed_days is not None and first_day == published_first_day
+        steady = min(windows, published_windows) if same_start else 0
 
-        if steady and changed_days is not None:
+        if steady:
             self._revise(changed_days, calendar.where(F.col("window_id") <= steady))
         if rebuilt := range(steady + 1, max(windows, published_windows) + 1):
             fresh = calendar.where(F.col("window_id") > steady)

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from ebbline import get_session
+from ebbline.plans import materialize, ordered, quantiles
 
 
 @pytest.fixture(scope="session")
@@ -18,3 +19,12 @@ def spark():
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(params=["plans for small data", "plans for large data"])
+def either_plan(request, monkeypatch):
+    """Run a test twice: as it is, and with size limits so low that every operator takes its distributed way."""
+    if request.param == "plans for large data":
+        monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 3)
+        monkeypatch.setattr(quantiles, "MAX_VALUES_IN_MEMORY", 0)
+        monkeypatch.setattr(materialize, "MAX_BROADCAST_ROWS", 0)
