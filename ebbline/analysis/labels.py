@@ -118,7 +118,10 @@ def churn_transitions(labels: DataFrame, calendar: DataFrame) -> DataFrame:
             ELSE 'inactive'
         END"""
 
-    histories = {"first_window": "min(window_id)", "history": "map_from_entries(collect_list(struct(window_id, churn)))"}
+    histories = {
+        "first_window": "min(window_id)",
+        "history": "map_from_entries(collect_list(struct(window_id, churn)))",
+    }
     moves = (
         labels.groupBy("customer_id")
         .agg(*named(histories))

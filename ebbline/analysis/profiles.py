@@ -63,8 +63,10 @@ def feature_correlations(features: DataFrame) -> DataFrame:
     """Pearson's coefficient for each pair among the features and the label, over the rows that have both."""
     variables = [*FEATURES, LABEL]
     pairs = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in combinations(range(len(variables)), 2))
+    # A row of nulls counts for no pair, but gives each pair its row even if there are no others.
+    padded = features.unionByName(features.sparkSession.range(1).select(), allowMissingColumns=True)
     cells = (
-        features.selectExpr(f"array({', '.join(f'double({name})' for name in variables)}) AS measured")
+        padded.selectExpr(f"array({', '.join(f'double({name})' for name in variables)}) AS measured")
         .selectExpr("measured", f"inline(array({pairs}))")
         .selectExpr("a", "b", "nvl2(measured[b], measured[a], NULL) AS x", "nvl2(measured[a], measured[b], NULL) AS y")
     )

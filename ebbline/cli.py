@@ -6,6 +6,7 @@ import json
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,14 +20,15 @@ from ebbline.jobs.metrics_history import record_metrics
 from ebbline.jobs.refresh import publish_history, refresh_features
 from ebbline.jobs.train import TrainingRun, run_training, train_on_dataset
 from ebbline.jobs.training_export import export_training_set
-from ebbline.models.linear import current_scores, load_linear_models
+from ebbline.models.current import current_scores, current_scores_of_trained
+from ebbline.models.linear import load_linear_models
 from ebbline.operators.cleaning import clean_lines
 from ebbline.operators.feature_table import current_features, recent_rollup
 from ebbline.queries.catalog import all_queries
 from ebbline.session import get_session
 from ebbline.sources.csv_files import read_export_files
 from ebbline.sources.csv_lines import DEFAULT_CSV, CsvOptions
-from ebbline.sources.tables import read_lines, write_table
+from ebbline.sources.tables import read_lines, table_path, write_table
 from ebbline.streaming.customers import CustomerActivity, LapseAlerts
 from ebbline.streaming.lines import CleanLines, CsvArrivals
 from ebbline.streaming.monitor import ScoreMonitor
@@ -71,6 +73,10 @@ def build_parser() -> argparse.ArgumentParser:
     csv.add_argument("--timestamp-format", help="a Spark datetime pattern, for dates that are not ISO")
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("--target-window", type=int, help="the test window (default: the last)")
+    saved = argparse.ArgumentParser(add_help=False)
+    either = saved.add_mutually_exclusive_group(required=True)
+    either.add_argument("--model", help="a model saved by 'train' or 'run'")
+    either.add_argument("--terms", help="a table of logistic model terms")
 
     parser = argparse.ArgumentParser(prog="ebbline", description="Customer-churn jobs on Apache Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -90,12 +96,9 @@ def build_parser() -> argparse.ArgumentParser:
     command("training-set", _training_set, "dataset", target)
     command("train", _train, "dataset", target)
     command("run", _run, "input output", churn, target)
-    evaluate = command("evaluate", _evaluate, "dataset output", target)
-    evaluate.add_argument("--metrics", help="where to write the metrics as JSON")
-    saved = evaluate.add_mutually_exclusive_group(required=True)
-    saved.add_argument("--model", help="a model saved by 'train' or 'run'")
-    saved.add_argument("--terms", help="a table of logistic model terms")
-    command("score", _score, "input terms output", churn)
+    evaluate = command("evaluate", _evaluate, "dataset output", saved, target)
+    evaluate.add_argument("--metrics", help="a folder for the metrics as JSON")
+    command("score", _score, "input output", saved, churn)
     history = command("record-metrics", _record_metrics, "score_log output")
     history.add_argument("--day", help="yyyy-MM-dd (default: every day in the log)")
     command("load-history", _load_history, "input store output", churn)
@@ -127,7 +130,8 @@ def _ingest(spark: SparkSession, args: Arguments) -> Report:
 
 def _check(spark: SparkSession, args: Arguments) -> Report:
     """Run the data-quality checks on every stage of the main job."""
-    location = write_table(check_stages(read_lines(spark, args.input), _config(args)), args.output)
+    checks = check_stages(read_lines(spark, args.input), _config(args))
+    location = write_table(checks, table_path(args.output, "stage_checks"))
     failed = spark.read.parquet(location).where("NOT passed").collect()
     return {"checks": location, "failed": {f"{row.stage}.{row.check_name}": row.violations for row in failed}}
 
@@ -161,11 +165,14 @@ def _evaluate(spark: SparkSession, args: Arguments) -> Report:
 
 
 def _score(spark: SparkSession, args: Arguments) -> Report:
-    """Score the current customers with saved logistic models."""
+    """Score the current customers with saved models."""
     config = _config(args)
     current = current_features(recent_rollup(_clean_input(spark, args), config), config)
-    models = load_linear_models(spark.read.parquet(args.terms))
-    return {"scores": write_table(current_scores(current, models), args.output)}
+    if args.model:
+        scores = current_scores_of_trained(current, PipelineModel.load(args.model), args.model)
+    else:
+        scores = current_scores(current, load_linear_models(spark.read.parquet(args.terms)))
+    return {"scores": write_table(scores, table_path(args.output, "current_scores"))}
 
 
 def _record_metrics(spark: SparkSession, args: Arguments) -> Report:
@@ -213,7 +220,7 @@ def _query(spark: SparkSession, args: Arguments) -> Report:
     queries = all_queries()
     if args.name not in queries:
         raise ValueError(f"Unknown query {args.name!r}. Choose from: {', '.join(sorted(queries))}")
-    return {"result": write_table(queries[args.name](spark, args.data_dir), args.output)}
+    return {"result": write_table(queries[args.name](spark, args.data_dir), table_path(args.output, args.name))}
 
 
 def _config(args: Arguments) -> ChurnConfig:

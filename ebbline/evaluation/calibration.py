@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from ebbline.evaluation.score_log import BY_MODEL, last_window
 from ebbline.functions.sql import derive, named
-from ebbline.plans.materialize import broadcast_if_small, materialize
+from ebbline.plans.materialize import materialize
 from ebbline.plans.ordered import SLICE, running_totals, slice_bounds, with_slice
+from ebbline.plans.sizing import broadcast_if_small
 
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ebbline.evaluation.decisions import classification_report
 from ebbline.evaluation.score_log import BY_MODEL
 from ebbline.functions.sql import quote
+from ebbline.sources.storage import join_path
 
 _ENTRIES = ("0", "1", "macro avg", "weighted avg")
 
@@ -13,10 +14,11 @@ _ENTRIES = ("0", "1", "macro avg", "weighted avg")
 _ENTRY_KEYS = {"precision_score": "precision", "recall_score": "recall", "f1_score": "f1-score", "support": "support"}
 
 
-def write_metrics_json(summaries: DataFrame, location: str) -> str:
-    """Write ``model_name``, ``roc_auc`` and ``classification_report`` per summary, replacing earlier documents.
+def write_metrics_json(summaries: DataFrame, folder: str) -> str:
+    """Write one document per summary to ``<folder>/metrics.json``, in place of earlier ones, and return that path.
 
-    An undefined area is written as null, and a class that does not occur is left out.
+    The keys are ``model_name``, ``roc_auc`` and ``classification_report``. An undefined area is written as
+    null, and a class that does not occur is left out.
     """
     figures = ", ".join(f"{column} AS {quote(key)}" for column, key in _ENTRY_KEYS.items())
     entries = [f"max(struct({figures})) FILTER (WHERE entry = '{entry}') AS {quote(entry)}" for entry in _ENTRIES]
@@ -28,6 +30,7 @@ def write_metrics_json(summaries: DataFrame, location: str) -> str:
         .groupBy(*keys)
         .agg(F.parse_json(F.to_json(report, {"ignoreNullFields": "true"})).alias("classification_report"))
     )
+    location = join_path(folder, "metrics.json")
     documents.write.mode("overwrite").json(location, ignoreNullFields=False)
     return location
 

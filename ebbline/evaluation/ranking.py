@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.numeric import ratio
 from ebbline.functions.sql import double_array, named
-from ebbline.plans.materialize import broadcast_if_small, materialize
+from ebbline.plans.materialize import materialize
 from ebbline.plans.ordered import running_totals
+from ebbline.plans.sizing import broadcast_if_small
 
 _CLASS_COUNTS = {"positives": "count_if(outcome = 1)", "negatives": "count_if(outcome = 0)"}
 

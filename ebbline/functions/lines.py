@@ -3,7 +3,6 @@
 from collections.abc import Sequence
 
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
 # An invoice is a cancellation if its number starts with an upper-case C. Null for a null number.
 IS_CANCELLATION = "startswith(invoice_no, 'C')"

@@ -1,7 +1,6 @@
 """A stored daily table that takes in new and late lines."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ebbline.functions.lines import month_number
 from ebbline.operators.feed import distinct_deliveries
@@ -57,8 +56,8 @@ class DailyStore:
 
     def rows_for(self, calendar: DataFrame) -> DataFrame:
         """The daily rows of the months that some window of the calendar covers."""
-        month_starts = calendar.selectExpr("explode(sequence(trunc(obs_ini, 'month'), churn_end, INTERVAL 1 MONTH)) AS day")
-        months = month_starts.agg(F.expr(f"collect_set({month_number('day')})")).first()[0]
+        firsts = "explode(sequence(trunc(obs_ini, 'month'), churn_end, INTERVAL 1 MONTH)) AS first_day"
+        months = calendar.selectExpr(firsts).selectExpr(f"collect_set({month_number('first_day')})").first()[0]
         return self.daily.read(months)
 
 

@@ -14,6 +14,8 @@ from ebbline.jobs.ingest import write_quarantine
 from ebbline.models.preparation import IndicatorEncoder
 from ebbline.operators.cleaning import clean_lines, normalize_date, period_name
 from ebbline.operators.feature_table import clipped_features
+from ebbline.plans.concurrency import run_concurrently
+from ebbline.plans.materialize import materialize
 from ebbline.schemas import require_lines
 from ebbline.sources.csv_files import read_export_files
 from ebbline.sources.csv_lines import DEFAULT_CSV, CsvOptions, accepted_lines
@@ -93,9 +95,12 @@ def run_table_etl(
     lines = with_line_names(lines)
     require_lines(lines, "the prepared lines")
     lines = normalize_date(lines)
-    dataset = FeatureDataset(output_folder, period_name(lines))
-    features = clipped_features(lines, config)
+    period, features = run_concurrently(
+        lines.sparkSession, [lambda: period_name(lines), lambda: clipped_features(lines, config)]
+    )
+    dataset = FeatureDataset(output_folder, period)
     if encode:
+        features = materialize(features)
         encoder = IndicatorEncoder().fit(features)
         encoder.write().overwrite().save(dataset.artifact("encoder"))
         features = encoder.transform(features).drop("customer_id")

@@ -35,11 +35,11 @@ def evaluate_linear_models(
     features: DataFrame,
     models: Sequence[LinearModel],
     output_folder: str,
-    metrics_location: str | None = None,
+    metrics_folder: str | None = None,
     test_window: int | None = None,
 ) -> Evaluation:
     """Evaluate models from a table of terms on one window of clipped features, by default the last."""
-    return evaluate_scores(score_with_models(_window(features, test_window), models), output_folder, metrics_location)
+    return evaluate_scores(score_with_models(_window(features, test_window), models), output_folder, metrics_folder)
 
 
 def evaluate_stored_model(
@@ -47,16 +47,16 @@ def evaluate_stored_model(
     model_location: str,
     model_name: str,
     output_folder: str,
-    metrics_location: str | None = None,
+    metrics_folder: str | None = None,
     test_window: int | None = None,
 ) -> Evaluation:
     """Load a model that the training job saved, and evaluate it on one window, by default the last."""
     scores = score_rows(PipelineModel.load(model_location), _window(features, test_window))
-    return evaluate_scores(scores.withColumn("model_name", F.lit(model_name)), output_folder, metrics_location)
+    return evaluate_scores(scores.withColumn("model_name", F.lit(model_name)), output_folder, metrics_folder)
 
 
-def evaluate_scores(scores: DataFrame, output_folder: str, metrics_location: str | None = None) -> Evaluation:
-    """Store each model's confusion matrix and ROC curve and, given a location, its metrics as JSON."""
+def evaluate_scores(scores: DataFrame, output_folder: str, metrics_folder: str | None = None) -> Evaluation:
+    """Store each model's confusion matrix and ROC curve and, given a folder for them, its metrics as JSON."""
     scores = materialize(scores.select(*FEATURE_KEYS, LABEL, *BY_MODEL, "score", "prediction"))
     scored = scores.withColumnRenamed(LABEL, "outcome")
     summary, curve = run_concurrently(
@@ -67,9 +67,8 @@ def evaluate_scores(scores: DataFrame, output_folder: str, metrics_location: str
         ],
     )
     matrix = write_table(confusion_matrix(summary, BY_MODEL), table_path(output_folder, "confusion_matrix"))
-    if metrics_location is not None:
-        write_metrics_json(summary, metrics_location)
-    return Evaluation(scores, summary, matrix, curve, metrics_location)
+    metrics = None if metrics_folder is None else write_metrics_json(summary, metrics_folder)
+    return Evaluation(scores, summary, matrix, curve, metrics)
 
 
 def _window(features: DataFrame, window_id: int | None) -> DataFrame:

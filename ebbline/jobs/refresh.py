@@ -11,7 +11,7 @@ from ebbline.operators.feature_table import clip_features
 from ebbline.operators.features import churn_features
 from ebbline.operators.windows import window_calendar
 from ebbline.plans.materialize import materialize
-from ebbline.sources.storage import exists, join_path
+from ebbline.sources.storage import is_complete
 from ebbline.sources.tables import write_table
 
 
@@ -42,7 +42,7 @@ def refresh_features(
     calendar = materialize(window_calendar(store.daily.read(), config))
 
     # A stop while a dataset is being replaced leaves it incomplete, and nothing can be copied from it.
-    if not exists(spark, join_path(published.path, "_SUCCESS")):
+    if not is_complete(spark, published.path):
         write_table(_clipped_features(store.daily.read(), calendar, config), refreshed.path)
         return refreshed
 

@@ -60,7 +60,7 @@ def train_on_dataset(
     write_marker(spark, status, {"complete": False})
     training.preparation.followed_by(selection.best_model).write().overwrite().save(model_location)
     evaluation = evaluate_stored_model(
-        features, model_location, selection.best_name, reports, join_path(reports, "metrics.json"), target_window
+        features, model_location, selection.best_name, reports, metrics_folder=reports, test_window=target_window
     )
     write_marker(spark, status, {"complete": True, "model_name": selection.best_name, "model": model_location})
     return TrainingRun(dataset, selection, model_location, evaluation)

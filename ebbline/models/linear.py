@@ -13,23 +13,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.functions.classification import FLAGGED, PREDICTION
-from ebbline.functions.numeric import ratio
 from ebbline.functions.sql import derive, double_literal, text_literal
-from ebbline.plans.materialize import materialize
-from ebbline.plans.ordered import top_rows
 from ebbline.schemas import FEATURES, MONTH_FEATURE, require_columns
 
 INTERCEPT = "intercept"
 
-CURRENT_SCORE_TYPES = {
-    "model_name": "string",
-    "customer_id": "string",
-    "as_of": "date",
-    "total_value_obs": "decimal(38,4)",
-    "score": "double",
-    "prediction": "int",
-}
-
 # The SQL for each input that a term may name.
 _INPUTS = {
     INTERCEPT: "1D",
@@ -96,12 +84,6 @@ def score_with_models(features: DataFrame, models: Sequence[LinearModel]) -> Dat
     return derive(_per_model(features, models, lambda model: f"{model.score} AS score"), {"prediction": PREDICTION})
 
 
-def current_scores(current: DataFrame, models: Sequence[LinearModel]) -> DataFrame:
-    """Each model's score for the rows of ``current_features``, beside the customer's exact value."""
-    scores = score_with_models(current, models)
-    return derive(scores, {"total_value_obs": "observed_value"}).select(*CURRENT_SCORE_TYPES)
-
-
 def score_reasons(features: DataFrame, models: Sequence[LinearModel], top: int = 3) -> DataFrame:
     """For each predicted churner, up to ``top`` terms that raise the score most."""
     explained = _per_model(
@@ -121,27 +103,6 @@ def score_reasons(features: DataFrame, models: Sequence[LinearModel], top: int =
     )
 
 
-def target_list(scores: DataFrame, size: int = 100) -> DataFrame:
-    """From ``current_scores``: each model's customers with the most revenue at risk, and their share of it."""
-    risks = materialize(
-        derive(scores.where("total_value_obs > 0"), {"value_at_risk": "score * double(total_value_obs)"})
-    )
-    totals = risks.groupBy("model_name").agg(F.sum("value_at_risk").alias("total_risk"))
-    return (
-        top_rows(risks, ["model_name"], [F.desc("value_at_risk"), F.asc("customer_id")], size, "rank_no")
-        .join(totals, "model_name")
-        .selectExpr(
-            "model_name",
-            "rank_no",
-            "customer_id",
-            "total_value_obs",
-            "score",
-            "value_at_risk",
-            f"{ratio('value_at_risk', 'total_risk')} AS share_of_risk",
-        )
-    )
-
-
 def _per_model(rows: DataFrame, models: Sequence[LinearModel], fields: Callable[[LinearModel], str]) -> DataFrame:
     """Repeat each row for every model, with ``model_name`` and the model's own ``fields``."""
     if not models:

@@ -8,7 +8,8 @@ from ebbline.functions.sql import derive, named
 from ebbline.operators.features import IS_BUYER, customer_windows
 from ebbline.operators.rollup import HAS_NET_ACTIVITY, drop_zero_net_days, keyed_lines, sum_days, traded_products
 from ebbline.operators.windows import observed_rows, window_calendar
-from ebbline.plans.materialize import broadcast_if_small, materialize
+from ebbline.plans.materialize import materialize
+from ebbline.plans.sizing import broadcast_if_small
 from ebbline.schemas import DAILY_KEYS, FEATURE_KEYS, LABEL
 
 _PRODUCT_COUNTS = {"products_bought": "count_if(bought)", "products_returned": "count_if(NOT bought)"}

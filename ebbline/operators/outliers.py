@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.config import TUKEY_MULTIPLIER
-from ebbline.functions.numeric import as_measurement
-from ebbline.functions.sql import derive, double_literal, quote
-from ebbline.plans.materialize import broadcast_if_small
+from ebbline.functions.sql import derive, double_literal, named, quote, text_literal
 from ebbline.plans.quantiles import approximate_quantiles, exact_quantiles, measure_groups
+from ebbline.plans.sizing import broadcast_if_small
 from ebbline.schemas import require_columns
 
 _QUARTILES = (0.25, 0.75)
@@ -52,18 +51,18 @@ def winsorize(
     sizes = measure_groups(table, group)
     fences = _fences(exact_quantiles(table, group, columns, _QUARTILES, sizes), multiplier)
 
-    slot = F.array_position(F.lit(list(columns)), F.col("feature"))
-    in_column_order = F.sort_array(F.collect_list(F.struct(slot, "lower_fence", "upper_fence")))
-    per_group = fences.groupBy(F.col(quote(group)).alias("_group")).agg(
-        in_column_order["lower_fence"].alias("_lower"), in_column_order["upper_fence"].alias("_upper")
-    )
-    in_group = F.col(quote(group)) == F.col("_group")
-    fenced = table.join(broadcast_if_small(per_group, sizes.groups), in_group, "left")
-    clipped = {
-        column + suffix: _clip(as_measurement(column), f"_lower[{i}]", f"_upper[{i}]")
+    by_feature = F.expr("map_from_entries(collect_list(struct(feature, struct(lower_fence, upper_fence)))) AS fences")
+    limits = {
+        f"_{side}_{i}": f"fences[{text_literal(column)}].{side}_fence"
         for i, column in enumerate(columns)
+        for side in ("lower", "upper")
     }
-    return derive(fenced, clipped).drop("_group", "_lower", "_upper")
+    per_group = fences.groupBy(F.col(quote(group)).alias("_group")).agg(by_feature).select("_group", *named(limits))
+
+    in_group = F.expr(f"{quote(group)} = _group")
+    fenced = table.join(broadcast_if_small(per_group, sizes.summary_bytes(len(limits))), in_group, "left")
+    clipped = {column + suffix: _clip(column, f"_lower_{i}", f"_upper_{i}") for i, column in enumerate(columns)}
+    return derive(fenced, clipped).drop("_group", *limits)
 
 
 def _fences(quartiles: DataFrame, multiplier: float) -> DataFrame:
@@ -77,6 +76,11 @@ def _fences(quartiles: DataFrame, multiplier: float) -> DataFrame:
     return derive(quartiles, fences).drop("quantiles")
 
 
-def _clip(value: str, lower: str, upper: str) -> str:
-    """Unlike ``greatest`` and ``least``, this leaves a null value null."""
-    return f"CASE WHEN {value} < {lower} THEN {lower} WHEN {value} > {upper} THEN {upper} ELSE {value} END"
+def _clip(column: str, lower: str, upper: str) -> str:
+    """``greatest`` and ``least`` skip nulls, which is right for a missing fence but not for a missing value.
+
+    Spark orders NaN last, so one comparison finds both null and NaN. Such a short form keeps the code that
+    is generated for 19 columns under the size at which the JVM stops compiling it.
+    """
+    value = f"double({quote(column)})"
+    return f"if({value} < double('NaN'), least(greatest({value}, {lower}), {upper}), NULL)"

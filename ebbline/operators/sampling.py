@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from ebbline.config import SEED
 from ebbline.functions.sql import derive, named, quote
-from ebbline.plans.materialize import broadcast_if_small
 from ebbline.plans.ordered import top_rows
+from ebbline.plans.sizing import broadcast_if_small
 
 _BUCKETS_PER_DRAW = 32
 

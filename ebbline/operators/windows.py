@@ -102,7 +102,12 @@ def window_rows(daily: DataFrame, calendar: DataFrame) -> DataFrame:
 def join_periods(rows: DataFrame, calendar: DataFrame, first: str, last: str) -> DataFrame:
     """Pair each row with the windows where ``invoice_date`` is between the columns ``first`` and ``last``.
 
-    Listing each period's days turns the range condition into a hash lookup.
+    Listing the blocks of 16 days that each period overlaps turns the range condition into a hash lookup.
     """
-    days = calendar.withColumn("invoice_date", F.explode(F.sequence(first, last)))
-    return rows.join(F.broadcast(days), "invoice_date")
+
+    def block(date: str) -> str:
+        return f"shiftright(unix_date({date}), 4)"
+
+    blocks = calendar.selectExpr("*", f"explode(sequence({block(first)}, {block(last)})) AS block_no")
+    within = F.expr(f"{block('invoice_date')} = block_no AND invoice_date BETWEEN {first} AND {last}")
+    return rows.join(F.broadcast(blocks), within).drop("block_no")

@@ -4,9 +4,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-MAX_BROADCAST_ROWS = 200_000
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -29,14 +26,3 @@ def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once, for a caller that reads it several times."""
     shared_folder(table.sparkSession)
     return table.checkpoint()
-
-
-def broadcast_if_small(table: DataFrame, rows: int | None = None) -> DataFrame:
-    """Mark a narrow table for broadcast if it has few rows; a larger one is joined by shuffle.
-
-    Pass ``rows`` when a bound on the row count is known. Otherwise the table is materialized and counted.
-    """
-    if rows is None:
-        table = materialize(table)
-        rows = table.count()
-    return F.broadcast(table) if rows <= MAX_BROADCAST_ROWS else table

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.numeric import as_measurement
 from ebbline.functions.sql import derive, double_array, double_literal, name_at, named, quote
-from ebbline.plans.materialize import broadcast_if_small
 from ebbline.plans.ordered import running_totals
+from ebbline.plans.sizing import BYTES_PER_VALUE, broadcast_if_small, size_in_bytes
 
 MAX_VALUES_IN_MEMORY = 1_000_000
 
@@ -24,17 +24,22 @@ _BRACKET_MARGIN = 3 / _BRACKET_ACCURACY
 
 @dataclass(frozen=True)
 class GroupSizes:
-    """How many groups a table has, and how many rows the largest of them."""
+    """How many groups a table has, the bytes of their keys together, and the rows of the largest."""
 
     groups: int
+    key_bytes: int
     largest: int
 
+    def summary_bytes(self, numbers: int) -> int:
+        """The size of a table with one row per group: its key and so many numbers."""
+        return self.key_bytes + self.groups * numbers * BYTES_PER_VALUE
+
 
 def measure_groups(table: DataFrame, group: str) -> GroupSizes:
     """Count the groups and find the largest, to choose a safe plan."""
     sizes = _measurements(table, group, []).groupBy("group_key").count()
-    groups, largest = sizes.agg(F.count("*"), F.max("count")).first()
-    return GroupSizes(groups, largest or 0)
+    groups, key_bytes, largest = sizes.agg(F.count("*"), size_in_bytes(sizes), F.max("count")).first()
+    return GroupSizes(groups, key_bytes, largest or 0)
 
 
 def exact_quantiles(
@@ -54,7 +59,7 @@ def exact_quantiles(
     if sizes.largest * len(columns) <= MAX_VALUES_IN_MEMORY:
         found = _per_column(values, f"percentile({{}}, {double_array(probabilities)})")
     else:
-        found = _select_ranks(_narrow(values, probabilities, sizes.groups * len(columns)), probabilities)
+        found = _select_ranks(_narrow(values, probabilities, sizes), probabilities)
     return _with_names(found, group, columns)
 
 
@@ -87,7 +92,7 @@ def _per_column(values: DataFrame, aggregate: str) -> DataFrame:
     return grouped.selectExpr("group_key", "inline(results)")
 
 
-def _narrow(values: DataFrame, probabilities: Sequence[float], series: int) -> DataFrame:
+def _narrow(values: DataFrame, probabilities: Sequence[float], sizes: GroupSizes) -> DataFrame:
     """One row per value, with those that cannot be a wanted quantile moved onto the edge of a bracket.
 
     The move keeps the order of the values and leaves the bracketed ones alone, so the quantiles stay the
@@ -103,8 +108,10 @@ def _narrow(values: DataFrame, probabilities: Sequence[float], series: int) -> D
         for low in reversed(range(0, len(edges), 2))
     )
     unmoved = f"WHEN value IS NULL OR value_count <= {_BRACKET_ACCURACY} THEN value"
-    cells = values.selectExpr("group_key", f"posexplode(array({', '.join(values.columns[1:])})) AS (slot, value)")
-    return cells.join(broadcast_if_small(brackets, series), ["group_key", "slot"]).selectExpr(
+    columns = values.columns[1:]
+    cells = values.selectExpr("group_key", f"posexplode(array({', '.join(columns)})) AS (slot, value)")
+    bracket_bytes = len(columns) * sizes.summary_bytes(len(edges) + len(brackets.columns))
+    return cells.join(broadcast_if_small(brackets, bracket_bytes), ["group_key", "slot"]).selectExpr(
         "group_key", "slot", f"CASE {unmoved} {from_the_top} ELSE quantiles[0] END AS value"
     )
 

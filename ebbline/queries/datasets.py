@@ -16,6 +16,7 @@ from ebbline.operators.feature_table import clipped_features
 from ebbline.operators.sampling import monthly_sample
 from ebbline.plans.concurrency import run_concurrently
 from ebbline.plans.materialize import materialize, scratch_folder
+from ebbline.plans.sizing import spread
 from ebbline.queries import inputs
 from ebbline.queries.inputs import empty_without_enough_data
 from ebbline.schemas import FEATURE_KEYS, LABEL, LINE_COLUMNS
@@ -90,7 +91,7 @@ def apply_saved_preparation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed lines of the CSV exports, read by header name; the rest go to a quarantine."""
-    parsed = materialize(parse_exports(read_table(spark, data_dir, "invoice_exports")))
+    parsed = materialize(parse_exports(spread(inputs.exports(spark, data_dir))))
     return spark.read.parquet(ingest(parsed, scratch_folder(spark, "ingest")).lines)
 
 

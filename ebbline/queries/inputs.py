@@ -86,10 +86,15 @@ def saved_models(spark: SparkSession, data_dir: str) -> list[LinearModel]:
     return load_linear_models(read_table(spark, data_dir, "model_terms"))
 
 
+def exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive of a second shop's CSV exports, line by line."""
+    return read_table(spark, data_dir, "invoice_exports")
+
+
 def export_folder(spark: SparkSession, data_dir: str) -> str:
     """A new folder that holds the archived exports as CSV files."""
     folder = scratch_folder(spark, "exports")
-    write_export_files(read_table(spark, data_dir, "invoice_exports"), folder)
+    write_export_files(exports(spark, data_dir), folder)
     return folder
 
 

@@ -9,9 +9,9 @@ from ebbline.operators.feed import distinct_deliveries
 from ebbline.operators.rollup import add_days, daily_totals, drop_zero_net_days, sum_days
 from ebbline.operators.windows import window_calendar
 from ebbline.plans.materialize import materialize
+from ebbline.plans.sizing import spread
 from ebbline.queries import inputs
 from ebbline.sources.csv_lines import parse_exports
-from ebbline.sources.tables import read_table
 
 
 def stage_checks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,8 +21,8 @@ def stage_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each CSV export: the lines accepted, why the others were rejected, and the dates covered."""
-    exports = read_table(spark, data_dir, "invoice_exports")
-    return audits.csv_file_audit(parse_exports(exports), exports.where("line_no = 1"))
+    exports = inputs.exports(spark, data_dir)
+    return audits.csv_file_audit(parse_exports(spread(exports)), exports.where("line_no = 1"))
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:

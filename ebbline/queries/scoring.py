@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.functions.classification import BINARY_RATES, CONFUSION_COUNTS
 from ebbline.jobs.evaluate import evaluate_linear_models
-from ebbline.models.linear import current_scores, score_reasons, score_with_models, target_list
+from ebbline.models.current import current_scores, target_list
+from ebbline.models.linear import score_reasons, score_with_models
 from ebbline.operators.feature_table import clipped_features
 from ebbline.plans.materialize import scratch_folder
 from ebbline.queries import inputs
@@ -36,7 +37,7 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's metrics on the last window; its matrix, curve and JSON report are stored too."""
     folder = scratch_folder(spark, "evaluation")
     models = inputs.saved_models(spark, data_dir)
-    evaluation = evaluate_linear_models(inputs.clipped(spark, data_dir), models, folder, f"{folder}/metrics.json")
+    evaluation = evaluate_linear_models(inputs.clipped(spark, data_dir), models, folder, metrics_folder=folder)
     return evaluation.summary.selectExpr(
         "model_name", "window_id", "cases AS test_rows", *CONFUSION_COUNTS, *BINARY_RATES, "roc_auc"
     )

@@ -1,6 +1,7 @@
 -- uses: clipped_cells, feature_names, temporal_split
 WITH elements AS (
-    SELECT feature AS name, feature, place, NULL::DOUBLE AS category FROM feature_names WHERE feature <> 'month_frecuency'
+    SELECT feature AS name, feature, place, NULL::DOUBLE AS category
+    FROM feature_names WHERE feature <> 'month_frecuency'
     UNION
     SELECT feature || '_' || replace(regexp_replace(clipped::VARCHAR, '\.0$', ''), '.', '_'), feature, place, clipped
     FROM clipped_cells JOIN feature_names USING (feature) JOIN temporal_split USING (customer_id, window_id)

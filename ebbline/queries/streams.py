@@ -23,7 +23,7 @@ def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_csv_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly totals of the clean lines in CSV exports that arrive in a watched folder."""
     job = CsvArrivals(spark, scratch_folder(spark, "csv-arrivals"), options=RESTORED_CSV)
-    backfill_exports(job, read_table(spark, data_dir, "invoice_exports"), join_path(job.folder, "inbox"))
+    backfill_exports(job, inputs.exports(spark, data_dir), join_path(job.folder, "inbox"))
     return job.result()
 
 

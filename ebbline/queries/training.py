@@ -9,6 +9,7 @@ from ebbline.jobs.train import run_training
 from ebbline.models import classifiers, experiments, segments
 from ebbline.models.attribution import attribute_scores
 from ebbline.models.classifiers import score_rows
+from ebbline.models.current import CURRENT_SCORE_TYPES, current_scores_of_trained
 from ebbline.models.preparation import IndicatorEncoder, model_inputs, scaling_statistics
 from ebbline.models.selection import fit_candidates, rank_models, select_model
 from ebbline.models.training_set import TEST, TRAIN, VALIDATION, TimeSplit, TrainingSet
@@ -16,7 +17,7 @@ from ebbline.operators.feature_table import clipped_features
 from ebbline.plans.materialize import scratch_folder
 from ebbline.queries import inputs
 from ebbline.queries.inputs import empty_without_enough_data
-from ebbline.schemas import FEATURE_KEYS, LABEL
+from ebbline.schemas import FEATURE_KEYS, LABEL, ddl
 from ebbline.sources.tables import table_path
 
 _SCORED_ROWS = "customer_id string, window_id int, split_name string, churn int, score double, prediction int"
@@ -69,6 +70,15 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scored_columns(scores)
 
 
+@empty_without_enough_data(ddl(CURRENT_SCORE_TYPES))
+def train_and_score_current(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers of the latest three months, scored by a logistic model freshly fitted on the history."""
+    training = inputs.training(spark, data_dir)
+    model = classifiers.logistic(training.train_size.rows).fit(training.fitting_rows())
+    current = inputs.current(spark, data_dir)
+    return current_scores_of_trained(current, training.preparation.followed_by(model), "logistic")
+
+
 @empty_without_enough_data(f"model_name string, list_position int, {_VALIDATED}")
 def train_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four standard classifiers with their validation ROC-AUC, the best one marked."""

@@ -143,5 +143,6 @@ def require_types(table: DataFrame, types: Mapping[str, str], what: str) -> None
 def require_lines(lines: DataFrame, what: str) -> None:
     """Raise ``SchemaError`` unless the table has the ten line columns, under types that can be worked with."""
     require_columns(lines, LINE_COLUMNS, what)
-    unusable = [name for name, kinds in _USABLE_LINE_TYPES.items() if not isinstance(lines.schema[name].dataType, kinds)]
+    schema = lines.schema
+    unusable = [name for name, kinds in _USABLE_LINE_TYPES.items() if not isinstance(schema[name].dataType, kinds)]
     require_types(lines, {name: LINE_TYPES[name] for name in unusable}, what)

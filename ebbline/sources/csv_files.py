@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from ebbline.functions.sql import derive, named, text_literal
-from ebbline.plans.materialize import broadcast_if_small, materialize
+from ebbline.plans.materialize import materialize
+from ebbline.plans.sizing import broadcast_if_small
 from ebbline.sources.csv_lines import DEFAULT_CSV, CsvOptions, parse_lines
 
 LINES_PER_PART = 1_000_000
@@ -59,7 +60,7 @@ def read_export_files(spark: SparkSession, location: str, options: CsvOptions =
 
 
 def write_export_files(exports: DataFrame, folder: str) -> None:
-    """Add archived exports (``file_name``, ``line_no``, ``raw_line``) to a folder, as CSV text.
+    """Write archived exports (``file_name``, ``line_no``, ``raw_line``) as CSV text, in a folder of their own.
 
     Read with ``RESTORED_CSV``, every line gets the verdict that it has in the archive. To that end a lost
     header is written as a blank line, a line feed inside a line as a carriage return, and a byte order mark
@@ -79,7 +80,7 @@ def write_export_files(exports: DataFrame, folder: str) -> None:
         .repartition("file_name", "part")
         .sortWithinPartitions("file_name", "part", F.asc_nulls_first("line_no"))
         .selectExpr("file_name", "part", r"replace(raw_line, '\n', '\r') AS value")
-        .write.mode("append")
+        .write.mode("overwrite")
         .partitionBy("file_name", "part")
         .text(folder, lineSep=RESTORED_CSV.line_separator)
     )

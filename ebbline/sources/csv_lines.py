@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ebbline.functions.sql import derive, text_literal
-from ebbline.plans.materialize import broadcast_if_small
+from ebbline.plans.sizing import broadcast_if_small
 from ebbline.schemas import EXPORT_HEADERS, LINE_COLUMNS, LINE_TYPES
 
 # Field contents that stand for a missing value, quoted or not.
@@ -65,21 +65,24 @@ def parse_lines(lines: DataFrame, headers: DataFrame, options: CsvOptions = DEFA
     layouts = broadcast_if_small(_layouts(headers, options))
     split = derive(lines.join(layouts, "file_name", "left"), {"fields": _split(options)})
 
-    texts = {f"{name}_text": _unquote(f"get(fields, positions[{i}])") for i, name in enumerate(LINE_COLUMNS)}
     null_tokens = f"array({', '.join(map(text_literal, options.null_tokens))})"
-    present = {text: f"if(array_contains({null_tokens}, {text}), NULL, {text})" for text in texts}
-    values = {name: _convert(f"{name}_text", sql_type, options) for name, sql_type in LINE_TYPES.items()}
-    unreadable = " OR ".join(f"({name}_text IS NOT NULL AND {name} IS NULL)" for name in LINE_COLUMNS)
+    unquoted = f"transform(positions, position -> {_unquote('get(fields, position)')})"
+    texts = f"transform({unquoted}, text -> if(array_contains({null_tokens}, text), NULL, text))"
+    values = {name: _convert(f"get(texts, {i})", LINE_TYPES[name], options) for i, name in enumerate(LINE_COLUMNS)}
+    typed = derive(derive(split, {"texts": texts}), values)
+
+    unreadable = " OR ".join(
+        f"({name} IS NULL AND get(texts, {i}) IS NOT NULL)"
+        for i, name in enumerate(LINE_COLUMNS)
+        if LINE_TYPES[name] != "string"
+    )
     reason = f"""CASE
         WHEN positions IS NULL THEN 'bad_header'
         WHEN fields IS NULL OR size(fields) != field_count THEN 'bad_shape'
         WHEN {unreadable} THEN 'bad_value'
     END"""
-
-    parsed = split
-    for step in (texts, present, values, {"reason": reason}, {"raw_line": "if(reason IS NULL, NULL, raw_line)"}):
-        parsed = derive(parsed, step)
-    return parsed.select(*lines.columns, *LINE_COLUMNS, "reason")
+    judged = typed.selectExpr(*lines.columns, *LINE_COLUMNS, f"{reason} AS reason")
+    return derive(judged, {"raw_line": "if(reason IS NULL, NULL, raw_line)"})
 
 
 def accepted_lines(parsed: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.functions.lines import month_number
-from ebbline.plans.materialize import broadcast_if_small, materialize
-from ebbline.sources.storage import join_path, read_marker, write_marker
+from ebbline.plans.materialize import materialize
+from ebbline.plans.sizing import broadcast_if_small, size_in_bytes
+from ebbline.sources.storage import exists, join_path, read_marker, write_marker
 from ebbline.sources.tables import overwrite_partitions, partitioned_writer, read_or_empty, write_table
 
 
@@ -46,7 +47,7 @@ class KeyedTable:
         """All rows, or those of some partitions. A table that was never written is empty."""
         rows = self._scan(self.location)
         if partitions is not None:
-            rows = rows.where(F.col(self.partitioning.column).isin(*partitions))
+            rows = rows.where(f"{self.partitioning.column} IN ({', '.join(map(str, partitions)) or 'NULL'})")
         return rows.select(*self.types)
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -61,7 +62,7 @@ class KeyedTable:
         """Start a merge for the keys among ``rows``, first finishing one that was stopped halfway."""
         self._publish_staged()
         keys = materialize(rows.select(*self.keys).distinct())
-        sizes = dict(keys.groupBy(F.expr(self.partitioning.expression)).count().collect())
+        sizes = dict(keys.groupBy(F.expr(self.partitioning.expression)).agg(size_in_bytes(keys)).collect())
         return ChangedKeys(broadcast_if_small(keys, sum(sizes.values())), sorted(sizes))
 
     def lookup(self, changed: ChangedKeys) -> DataFrame:
@@ -110,7 +111,9 @@ class KeyedTable:
         overwrite_partitions(staged, self.location, column)
         filled = {row[0] for row in staged.select(column).distinct().collect()}
         for emptied in set(pending) - filled:
-            write_table(staged.drop(column).limit(0), join_path(self.location, f"{column}={emptied}"))
+            folder = join_path(self.location, f"{column}={emptied}")
+            if exists(self.spark, folder):
+                write_table(staged.drop(column).limit(0), folder)
         write_marker(self.spark, self._pending, [])
 
     def _scan(self, location: str) -> DataFrame:

@@ -36,6 +36,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_complete(spark: SparkSession, location: str) -> bool:
+    """Whether Spark finished writing the dataset at the location."""
+    return exists(spark, join_path(location, "_SUCCESS"))
+
+
 def to_uri(spark: SparkSession, location: str) -> str:
     """A location as an absolute URI, with the scheme of the file system that it resolves to."""
     file_system, path = _resolve(spark, location)

@@ -2,31 +2,42 @@
 
 The table's rows are delivered unchanged, in a few portions, to the folder that the job watches. The job
 resumes from its checkpoint for each, as it does when a scheduler starts it, and can then carry on with
-live files in the same folder.
+live files in the same folder. A backfill that is run again skips the portions already delivered.
 """
 
+from collections.abc import Callable, Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.sources.csv_files import write_export_files
+from ebbline.sources.storage import is_complete, join_path
+from ebbline.sources.tables import write_table
 from ebbline.streaming.job import StreamJob
 from ebbline.streaming.lines import CsvArrivals
 
-DELIVERIES = 3
+PORTIONS = 3
 
 
-def backfill(job: StreamJob, table: DataFrame, time_column: str, inbox: str, deliveries: int = DELIVERIES) -> None:
+def backfill(job: StreamJob, table: DataFrame, time_column: str, inbox: str, portions: int = PORTIONS) -> None:
     """Deliver the table in equal spans of time, oldest first. Rows without a time come with the last."""
-    day = F.col(time_column).cast("date")
-    first, days = table.agg(F.min(day), F.datediff(F.max(day), F.min(day)) + 1).first()
-    span_no = F.floor(F.datediff(day, F.lit(first).cast("date")) * deliveries / F.lit(days))
-    for delivery in range(deliveries):
-        table.where(F.coalesce(span_no, F.lit(deliveries - 1)) == delivery).write.mode("append").parquet(inbox)
-        job.catch_up(inbox)
+    day = F.unix_date(F.col(time_column).cast("date"))
+    first, days = table.agg(F.min(day), F.max(day) - F.min(day) + 1).first()
+    portion = F.coalesce(F.floor((day - F.lit(first)) * portions / F.lit(days)), F.lit(portions - 1))
+    _deliver(job, [table.where(portion == number) for number in range(portions)], write_table, inbox)
 
 
-def backfill_exports(job: CsvArrivals, exports: DataFrame, inbox: str, deliveries: int = DELIVERIES) -> None:
+def backfill_exports(job: CsvArrivals, exports: DataFrame, inbox: str, portions: int = PORTIONS) -> None:
     """Deliver archived exports as whole CSV files, to a job that reads with ``RESTORED_CSV``."""
-    for delivery in range(deliveries):
-        write_export_files(exports.where(F.pmod(F.xxhash64("file_name"), F.lit(deliveries)) == delivery), inbox)
+    portion = F.pmod(F.xxhash64("file_name"), F.lit(portions))
+    _deliver(job, [exports.where(portion == number) for number in range(portions)], write_export_files, inbox)
+
+
+def _deliver(
+    job: StreamJob, portions: Iterable[DataFrame], write: Callable[[DataFrame, str], object], inbox: str
+) -> None:
+    for number, rows in enumerate(portions, start=1):
+        location = join_path(inbox, f"backfill-{number}")
+        if not is_complete(job.spark, location):
+            write(rows, location)
         job.catch_up(inbox)

@@ -108,7 +108,8 @@ class LapseAlerts(MergingJob):
 
         # A silent customer keeps their earlier alerts; a buyer's are all derived again from their dates.
         changed = self.alerts.changed_keys(updates.select(_CUSTOMER).union(silent.select(_CUSTOMER)))
-        earlier = self.alerts.lookup(changed).where("came_back_on IS NOT NULL").join(buyers.keys, _CUSTOMER, "left_anti")
+        closed = self.alerts.lookup(changed).where("came_back_on IS NOT NULL")
+        earlier = closed.join(buyers.keys, _CUSTOMER, "left_anti")
         waited_until = F.coalesce("came_back_on", F.lit(now).cast("date"))
         lapses = purchases.where(F.col("due_date") < waited_until).select(*_ALERT_TYPES)
         self.alerts.merge(lapses.unionByName(earlier).unionByName(silent, allowMissingColumns=True), changed)

@@ -33,7 +33,7 @@ class StreamJob(ABC):
 
     def watch(self, location: str) -> DataFrame:
         """The job's input as a stream of the Parquet files that arrive in a folder."""
-        return self.spark.readStream.schema(ddl(self.input_types)).parquet(str(location))
+        return self.spark.readStream.schema(ddl(self.input_types)).parquet(str(location), recursiveFileLookup=True)
 
     def start(self, stream: DataFrame, **trigger: object) -> StreamingQuery:
         """Start processing a stream from any source; ``trigger`` is passed to ``DataStreamWriter.trigger``."""

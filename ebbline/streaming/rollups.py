@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from ebbline.config import DEFAULT_CONFIG, ChurnConfig
 from ebbline.jobs.daily_store import DailyStore
-from ebbline.models.linear import CURRENT_SCORE_TYPES, LinearModel, current_scores
+from ebbline.models.current import CURRENT_SCORE_TYPES, current_scores
+from ebbline.models.linear import LinearModel
 from ebbline.operators.feature_table import current_features
 from ebbline.operators.features import churn_labels
 from ebbline.operators.feed import distinct_deliveries, split_late

@@ -78,7 +78,7 @@ def awkward_lines(count: int, first_day: str, days: int, seed: int) -> list[dict
             invoice_no=pick([None, "", "1", "2", "3", "C1", "C2", "c1"]),
             stock_code=pick([None, "", "A", "a", "B", "007"]),
             description=pick([None, "", "MUG", "MUG", "MUG", "Manual", "manual", "Discount ", "two\nlines"]),
-            country=pick([None, "", "UK", "UK", "UK", "UK", "uk", "Å", "Å"]),
+            country=pick([None, "", "UK", "UK", "UK", "UK", "uk", "\u00c5", "A\u030a"]),
             is_cancelled=pick([None, True, False]),
         )
         lines += [sale] * pick([1, 1, 1, 2])

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from ebbline import get_session
-from ebbline.plans import materialize, ordered, quantiles
+from ebbline.plans import ordered, quantiles, sizing
 
 
 @pytest.fixture(scope="session")
@@ -27,4 +27,4 @@ def either_plan(request, monkeypatch):
     if request.param == "plans for large data":
         monkeypatch.setattr(ordered, "ROWS_PER_SLICE", 3)
         monkeypatch.setattr(quantiles, "MAX_VALUES_IN_MEMORY", 0)
-        monkeypatch.setattr(materialize, "MAX_BROADCAST_ROWS", 0)
+        monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 0)

@@ -55,7 +55,7 @@ def test_values_are_read_exactly(spark):
 
 def test_invalid_values_are_rejected(spark):
     invalid = {
-        "quantity": ["2.0", " 2", "1e3", "9223372036854775808", "2 ", "٢"],
+        "quantity": ["2.0", " 2", "1e3", "9223372036854775808", "2\u2028", "\u0662"],
         "unit_price": ["1e2", "99999999999999.99995", '"1,5"', "."],
         "customer_id": ["guest", "Infinity", "7d", "9" * 400],
         "is_cancelled": ["true", "1"],
@@ -107,11 +107,11 @@ def test_lines_keep_their_numbers_across_file_splits(spark, tmp_path):
 
 
 def test_reader_options(spark, tmp_path):
-    texts = [CSV_HEADER, record(invoice_date="3/27/2011 1:30", description='"CAFÉ, 1"', country="?"), record()]
+    texts = [CSV_HEADER, record(invoice_date="3/27/2011 1:30", description='"CAF\u00c9, 1"', country="?"), record()]
     (tmp_path / "old.csv").write_bytes("\n".join(texts).replace(",", "|").encode("latin-1"))
     options = CsvOptions(delimiter="|", null_tokens=("?",), timestamp_format="M/d/yyyy H:mm", encoding="ISO-8859-1")
     first, second = read_export_files(spark, tmp_path / "old.csv", options).orderBy("line_no").collect()
-    assert (first.reason, first.description, first.country) == (None, "CAFÉ| 1", None)
+    assert (first.reason, first.description, first.country) == (None, "CAF\u00c9| 1", None)
     assert first.invoice_date == datetime.datetime(2011, 3, 27, 1, 30)
     assert second.reason == "bad_value"
 

@@ -3,6 +3,7 @@
 import json
 import random
 from fractions import Fraction
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -99,8 +100,8 @@ def test_recalibration_matches_the_max_min_formula(spark):
 
 def test_json_documents_replace_earlier_ones_and_keep_a_null_area(spark, example, tmp_path):
     write_metrics_json(summarize(example), str(tmp_path))
-    write_metrics_json(summarize(table(spark, [("calm", 1, 0.1, 0)], SCORE_SCHEMA)), str(tmp_path))
-    documents = [json.loads(text) for part in tmp_path.glob("*.json") for text in part.read_text().splitlines()]
+    location = write_metrics_json(summarize(table(spark, [("calm", 1, 0.1, 0)], SCORE_SCHEMA)), str(tmp_path))
+    documents = [json.loads(text) for part in Path(location).glob("*.json") for text in part.read_text().splitlines()]
     perfect = {"precision": 1, "recall": 1, "f1-score": 1, "support": 1}
     report = {"0": perfect, "macro avg": perfect, "weighted avg": perfect, "accuracy": 1}
     assert documents == [{"model_name": "calm", "roc_auc": None, "classification_report": report}]

@@ -6,9 +6,9 @@ from ebbline.operators.cleaning import clean_lines
 from ebbline.operators.features import churn_features
 from ebbline.operators.rollup import daily_rollup
 from ebbline.operators.windows import window_calendar
-from ebbline.plans import materialize as materializing
-from ebbline.plans import ordered
-from ebbline.plans.materialize import broadcast_if_small, materialize, scratch_folder
+from ebbline.plans import ordered, sizing
+from ebbline.plans.materialize import materialize, scratch_folder, shared_folder
+from ebbline.plans.sizing import broadcast_if_small
 from ebbline.sources.tables import read_table
 
 
@@ -39,12 +39,12 @@ def test_slices_are_even_when_values_crowd_together(spark, monkeypatch):
 
 
 def test_only_small_tables_are_broadcast(spark, monkeypatch, capsys):
-    monkeypatch.setattr(materializing, "MAX_BROADCAST_ROWS", 10)
-    for rows, is_broadcast in ((10, True), (11, False)):
-        broadcast_if_small(spark.range(rows)).explain("extended")
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 1_000)
+    for rows, text_length, is_broadcast in ((10, 1, True), (100, 1, False), (1, 1_000, False)):
+        broadcast_if_small(spark.range(rows).selectExpr(f"repeat('x', {text_length}) AS text")).explain("extended")
         assert ("broadcast" in capsys.readouterr().out) == is_broadcast
 
 
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
-    configured = spark.conf.get("spark.checkpoint.dir", None) or materializing.shared_folder(spark)
+    configured = spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
     assert scratch_folder(spark, "trial").startswith(f"{configured.rstrip('/')}/trial-")

@@ -45,7 +45,7 @@ def awkward_exports() -> list[tuple]:
         "a.csv": [CSV_HEADER, *body[:150], "", "1,A", '1,"A', CSV_HEADER],
         "_odd/name=1 %.csv": [CSV_HEADER, *body[150:], f"{body[0]}\n{body[0]}"],
         "header only.csv": [CSV_HEADER],
-        "marked.csv": [f"﻿{CSV_HEADER}", *body[:20]],
+        "marked.csv": [f"\ufeff{CSV_HEADER}", *body[:20]],
     }
     rows = [(name, number, text) for name, texts in files.items() for number, text in enumerate(texts, start=1)]
     return rows + [("headless.csv", number, text) for number, text in enumerate([CSV_HEADER, *body[:20]], start=2)]
