@@ -32,7 +32,7 @@ from ebbline.sources.tables import read_lines, table_path, write_table
 from ebbline.streaming.customers import CustomerActivity, LapseAlerts
 from ebbline.streaming.lines import CleanLines, CsvArrivals
 from ebbline.streaming.monitor import ScoreMonitor
-from ebbline.streaming.rollups import ChurnLabels, CurrentScores, DailyRollup
+from ebbline.streaming.rollups import ChurnLabels, CurrentScores, DailyRollup, HistoryJob
 
 Arguments = argparse.Namespace
 Report = dict[str, object]
@@ -205,7 +205,7 @@ def _stream(spark: SparkSession, args: Arguments) -> Report:
         settings["models"] = load_linear_models(spark.read.parquet(args.terms))
     job = job_type(spark, args.output, **settings)
     if args.history:
-        if not isinstance(job, (ChurnLabels, CurrentScores)):
+        if not isinstance(job, HistoryJob):
             raise ValueError(f"{args.job} takes no --history")
         job.load_history(read_lines(spark, args.history))
     if args.every:

@@ -12,7 +12,7 @@ from ebbline.sources.keyed_table import ChangedKeys, KeyedTable, by_month
 from ebbline.sources.storage import join_path
 
 _LINE_TYPES = {name: (FEED_TYPES | CLEAN_TYPES)[name] for name in ROLLUP_INPUTS}
-_ARRIVAL_TYPES = {"line_id": FEED_TYPES["line_id"], **_LINE_TYPES}
+ARRIVAL_TYPES = {"line_id": FEED_TYPES["line_id"], **_LINE_TYPES}
 
 
 class DailyStore:
@@ -20,7 +20,7 @@ class DailyStore:
 
     Distinct counts cannot be added up, and a day that netted to zero may come back, so a touched day is
     rolled up again from all its lines. They are kept beside the table, partitioned by month as it is. A
-    batch reads only the months that it touches and shuffles only the lines of its own customer-days.
+    batch reads only the months that it touches and rolls up only the lines of its own customer-days.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -29,7 +29,7 @@ class DailyStore:
 
         self.daily = table("daily", DAILY_TYPES)
         self._history = table("history_lines", _LINE_TYPES)
-        self._arrivals = table("arrived_lines", _ARRIVAL_TYPES)
+        self._arrivals = table("arrived_lines", ARRIVAL_TYPES)
 
     def load_history(self, lines: DataFrame) -> None:
         """Write the initial table from clean lines. Loaded again, they replace the history but not what was merged."""
@@ -45,13 +45,13 @@ class DailyStore:
         Copies of a line share its day, and are dropped whenever that day is rolled up. Merging a batch
         again, in whole or in part, therefore changes nothing, and that is also how a stop is recovered from.
         """
-        arrived = materialize(keyed_lines(batch).select(*_ARRIVAL_TYPES))
-        changed = self.daily.changed_keys(arrived)
-        if not changed.partitions:
-            return changed
-        self._arrivals.append(arrived)
-        lines = materialize(_together(self._history.lookup(changed), self._arrivals.lookup(changed)))
-        self.daily.merge(daily_rollup(lines), changed)
+        arrived = keyed_lines(batch)
+        changed, _ = run_concurrently(
+            batch.sparkSession, [lambda: self.daily.changed_keys(arrived), lambda: self._arrivals.append(arrived)]
+        )
+        if changed.partitions:
+            lines = materialize(_together(self._history.lookup(changed), self._arrivals.lookup(changed)))
+            self.daily.merge(daily_rollup(lines), changed)
         return changed
 
     def rows_for(self, calendar: DataFrame) -> DataFrame:

@@ -21,14 +21,13 @@ def logistic(train_rows: int) -> LogisticRegression:
     )
 
 
-def random_forest(trees: int = 100) -> RandomForestClassifier:
+def random_forest(trees: int = 100, max_depth: int = 10) -> RandomForestClassifier:
     """Deep trees on bootstrap samples. The depth limit bounds the model's size, whatever that of the data."""
     return RandomForestClassifier(
         labelCol=LABEL,
         numTrees=trees,
         featureSubsetStrategy="sqrt",
-        maxDepth=12,
-        minInstancesPerNode=10,
+        maxDepth=max_depth,
         cacheNodeIds=True,
         seed=SEED,
     )

@@ -1,11 +1,13 @@
 """Streams that follow each customer: a running profile, and alerts when they stop buying."""
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.config import DEFAULT_CONFIG, ChurnConfig
 from ebbline.functions.lines import IS_CANCELLATION
-from ebbline.functions.sql import derive, named
+from ebbline.functions.sql import named
 from ebbline.schemas import FEED_TYPES, LINE_TYPES, MONEY_SUM
 from ebbline.sources.keyed_table import KeyedTable, by_customer
 from ebbline.sources.storage import read_marker, write_marker
@@ -83,6 +85,7 @@ class LapseAlerts(MergingJob):
         super().__init__(spark, folder, config)
         self.alerts = KeyedTable(spark, self._path("alerts"), _ALERT_TYPES, _CUSTOMER, by_customer())
         self._latest = KeyedTable(spark, self._path("latest_purchases"), _LATEST_TYPES, _CUSTOMER, by_customer())
+        self._clock = self._path("alerted_until.json")
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -91,29 +94,33 @@ class LapseAlerts(MergingJob):
         buyers = self._latest.changed_keys(updates)
         if not buyers.partitions:
             return
-        purchases = derive(
-            updates.selectExpr("*", "posexplode(dates) AS (place, last_purchase)"),
-            {
-                "due_date": f"add_months(last_purchase, {self.config.label_months})",
-                "came_back_on": "get(dates, place + 1)",
-            },
-        )
+        purchases = self._purchases(updates)
         self._latest.merge(purchases.where("came_back_on IS NULL"), buyers)
+        now = self._latest.read().agg(F.max("last_purchase")).first()[0]
 
-        latest, marker = self._latest.read(), self._path("alerted_until.json")
-        now = latest.agg(F.max("last_purchase").cast("string")).first()[0]
-        silent = latest.join(buyers.keys, _CUSTOMER, "left_anti").where(F.col("due_date") < now)
-        if (alerted_until := read_marker(self.spark, marker)) is not None:
-            silent = silent.where(F.col("due_date") >= alerted_until)
-
-        # A silent customer keeps their earlier alerts; a buyer's are all derived again from their dates.
+        # A buyer's alerts are all derived again from their dates. A silent customer keeps theirs and gains one.
+        lapses = purchases.where(F.col("due_date") < F.coalesce("came_back_on", F.lit(now)))
+        silent = self._newly_due(now).join(buyers.keys, _CUSTOMER, "left_anti")
         changed = self.alerts.changed_keys(updates.select(_CUSTOMER).union(silent.select(_CUSTOMER)))
         closed = self.alerts.lookup(changed).where("came_back_on IS NOT NULL")
-        earlier = closed.join(buyers.keys, _CUSTOMER, "left_anti")
-        waited_until = F.coalesce("came_back_on", F.lit(now).cast("date"))
-        lapses = purchases.where(F.col("due_date") < waited_until).select(*_ALERT_TYPES)
-        self.alerts.merge(lapses.unionByName(earlier).unionByName(silent, allowMissingColumns=True), changed)
-        write_marker(self.spark, marker, now)
+        kept = closed.join(buyers.keys, _CUSTOMER, "left_anti")
+        self.alerts.merge(lapses.unionByName(kept).unionByName(silent, allowMissingColumns=True), changed)
+        write_marker(self.spark, self._clock, now.isoformat())
+
+    def _purchases(self, customers: DataFrame) -> DataFrame:
+        """Each purchase date, with the day by which the next is due and the day on which it came."""
+        return customers.selectExpr("*", "posexplode(dates) AS (place, last_purchase)").selectExpr(
+            "customer_id",
+            "last_purchase",
+            f"add_months(last_purchase, {self.config.label_months}) AS due_date",
+            "get(dates, place + 1) AS came_back_on",
+        )
+
+    def _newly_due(self, now: datetime.date) -> DataFrame:
+        """The latest purchases whose due date has passed since alerts were last written."""
+        overdue = self._latest.read().where(F.col("due_date") < now)
+        alerted_until = read_marker(self.spark, self._clock)
+        return overdue if alerted_until is None else overdue.where(F.col("due_date") >= alerted_until)
 
     def _updates(self, stream: DataFrame) -> DataFrame:
         purchases = self._clean(stream).where("quantity > 0 AND invoice_date IS NOT NULL")

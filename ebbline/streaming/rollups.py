@@ -3,13 +3,14 @@
 Their state is a ``DailyStore``, which counts each ``line_id`` once, so none of them uses Spark's state store.
 """
 
+from abc import abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.config import DEFAULT_CONFIG, ChurnConfig
-from ebbline.jobs.daily_store import DailyStore
+from ebbline.jobs.daily_store import ARRIVAL_TYPES, DailyStore
 from ebbline.models.current import CURRENT_SCORE_TYPES, current_scores
 from ebbline.models.linear import LinearModel
 from ebbline.operators.feature_table import current_features
@@ -25,25 +26,17 @@ from ebbline.sources.tables import read_or_empty, write_table
 from ebbline.streaming.job import MergingJob
 
 
-class _DailyStoreJob(MergingJob):
-    input_types = FEED_TYPES
-
-    def __init__(self, spark: SparkSession, folder: str, config: ChurnConfig = DEFAULT_CONFIG) -> None:
-        super().__init__(spark, folder, config)
-        self.store = DailyStore(spark, folder)
-
-    def _updates(self, stream: DataFrame) -> DataFrame:
-        return stream
-
-
-class DailyRollup(_DailyStoreJob):
+class DailyRollup(MergingJob):
     """Keeps ``<folder>/daily`` current, and sets very late lines aside, once each, in ``<folder>/late_lines``."""
 
+    input_types = FEED_TYPES
+
     def __init__(
         self, spark: SparkSession, folder: str, config: ChurnConfig = DEFAULT_CONFIG, allowed_days: int = 7
     ) -> None:
         super().__init__(spark, folder, config)
         self.allowed_days = allowed_days
+        self.store = DailyStore(spark, folder)
         self.late_lines = KeyedTable(
             spark, self._path("late_lines"), FEED_TYPES, ["line_id", "posted_at"], by_month("posted_at")
         )
@@ -58,31 +51,52 @@ class DailyRollup(_DailyStoreJob):
             [lambda: self.store.merge(self._clean(on_time)), lambda: self.late_lines.upsert(distinct_deliveries(late))],
         )
 
+    def _updates(self, stream: DataFrame) -> DataFrame:
+        return stream
+
 
-class ChurnLabels(_DailyStoreJob):
-    """Publishes labels in ``<folder>/labels`` as their periods complete, and revises them for late lines."""
+class HistoryJob(MergingJob):
+    """A job whose table follows from the daily rows of a known history and the feed together."""
+
+    input_types = FEED_TYPES
 
     def __init__(self, spark: SparkSession, folder: str, config: ChurnConfig = DEFAULT_CONFIG) -> None:
         super().__init__(spark, folder, config)
-        by_window = Partitioning("window_id", "window_id")
-        self.labels = KeyedTable(spark, self._path("labels"), LABEL_TYPES, FEATURE_KEYS, by_window)
+        self.store = DailyStore(spark, folder)
 
     def load_history(self, lines: DataFrame) -> None:
-        """Publish the labels of the raw lines known before the stream first starts."""
+        """Publish the table for the raw lines that are known before the stream first starts."""
         self.store.load_history(self._clean(lines))
         self._publish(None)
 
+    def apply(self, updates: DataFrame) -> None:
+        changed_days = self.store.merge(updates)
+        if changed_days.partitions:
+            self._publish(changed_days)
+
+    def _updates(self, stream: DataFrame) -> DataFrame:
+        return self._clean(stream).select(*ARRIVAL_TYPES)
+
+    @abstractmethod
+    def _publish(self, changed_days: ChangedKeys | None) -> None:
+        """Bring the table up to date with the store, in which the given days, or else all, have changed."""
+
+
+class ChurnLabels(HistoryJob):
+    """Publishes labels in ``<folder>/labels`` as their periods complete, and revises them for late lines."""
+
+    def __init__(self, spark: SparkSession, folder: str, config: ChurnConfig = DEFAULT_CONFIG) -> None:
+        super().__init__(spark, folder, config)
+        by_window = Partitioning("window_id", "window_id")
+        self.labels = KeyedTable(spark, self._path("labels"), LABEL_TYPES, FEATURE_KEYS, by_window)
+
     def result(self) -> DataFrame:
         return self.labels.read()
 
-    def apply(self, updates: DataFrame) -> None:
-        self._publish(self.store.merge(self._clean(updates)))
-
     def _publish(self, changed_days: ChangedKeys | None) -> None:
         """Rebuild the windows that appeared, moved or vanished; in the others, only the touched customers.
 
-        Without ``changed_days`` all are rebuilt. A calendar follows from its first day and its number of
-        windows, so the marker holds just those.
+        A calendar follows from its first day and its number of windows, so the marker holds just those.
         """
         calendar = materialize(window_calendar(self.store.daily.read(), self.config))
         first_day, windows = calendar.agg(F.min("obs_ini").cast("string"), F.count("*")).first()
@@ -106,7 +120,7 @@ class ChurnLabels(_DailyStoreJob):
         self.labels.merge(labels, stale)
 
 
-class CurrentScores(_DailyStoreJob):
+class CurrentScores(HistoryJob):
     """Keeps every current customer's churn scores in ``<folder>/scores``.
 
     One line can move the period and the fences, and with them every score. The table is therefore written
@@ -119,18 +133,9 @@ class CurrentScores(_DailyStoreJob):
         super().__init__(spark, folder, config)
         self.models = models
 
-    def load_history(self, lines: DataFrame) -> None:
-        """Publish the scores that follow from the raw lines known before the stream first starts."""
-        self.store.load_history(self._clean(lines))
-        self._publish()
-
     def result(self) -> DataFrame:
         return read_or_empty(self.spark, self._path("scores"), CURRENT_SCORE_TYPES)
 
-    def apply(self, updates: DataFrame) -> None:
-        if self.store.merge(self._clean(updates)).partitions:
-            self._publish()
-
-    def _publish(self) -> None:
+    def _publish(self, changed_days: ChangedKeys | None) -> None:
         recent = self.store.rows_for(current_window(self.store.daily.read(), self.config))
         write_table(current_scores(current_features(recent, self.config), self.models), self._path("scores"))

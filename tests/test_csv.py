@@ -7,6 +7,7 @@ from decimal import Decimal
 import pytest
 
 from ebbline.jobs.ingest import ingest
+from ebbline.plans.materialize import materialize
 from ebbline.schemas import EXPORT_HEADERS, LINE_COLUMNS
 from ebbline.sources import csv_files
 from ebbline.sources.csv_files import EXPORT_OF_FILE, RESTORED_CSV, read_export_files, write_export_files
@@ -119,7 +120,10 @@ def test_reader_options(spark, tmp_path):
 def test_a_large_export_is_restored_in_parts(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(csv_files, "LINES_PER_PART", 10)
     exports = archive(spark, large=[CSV_HEADER, *(record(quantity=str(n)) for n in range(25)), "cut"])
-    write_export_files(exports, str(tmp_path))
+    write_export_files(materialize(exports.orderBy(exports.line_no.desc())), str(tmp_path))
+    (middle,) = tmp_path.glob("file_name=large/part=1/part-*")
+    assert middle.read_text().splitlines() == [CSV_HEADER, *(record(quantity=str(n)) for n in range(8, 18))]
+
     restored = read_export_files(spark, tmp_path, RESTORED_CSV)
     assert_same_rows(restored.select(*LINE_COLUMNS, "reason"), parse_exports(exports).select(*LINE_COLUMNS, "reason"))
     assert restored.selectExpr("count(DISTINCT file_name)", f"count(DISTINCT {EXPORT_OF_FILE})").first() == (3, 1)

@@ -1,4 +1,4 @@
-"""The batch jobs and the command line: what they store, and what a rerun does."""
+"""The batch jobs: what they store, and what a rerun does."""
 
 import json
 from pathlib import Path
@@ -10,12 +10,11 @@ from ebbline.cli import main
 from ebbline.jobs.etl import FeatureDataset, run_csv_etl, run_etl, run_table_etl
 from ebbline.jobs.train import run_training
 from ebbline.models import classifiers
-from ebbline.models.preparation import IndicatorEncoderModel
 from ebbline.models.training_set import TrainingSet
 from ebbline.queries import datasets
 from ebbline.schemas import EXPORT_HEADERS, FEATURE_COLUMNS
 from ebbline.sources.storage import s3_settings
-from tests.building import CSV_HEADER, line, lines_table, planted_features, table
+from tests.building import CSV_HEADER, line, lines_table
 from tests.comparing import assert_same_rows
 
 SALES = [line(1, "2011-01-01"), line(2, "2011-02-01", 3, 30), line(1, "2011-06-30")]
@@ -27,11 +26,6 @@ def stored_sales(spark, tmp_path) -> str:
     return str(tmp_path / "sales")
 
 
-def run_command(capsys, *words) -> dict:
-    assert main([str(word) for word in words]) == 0
-    return json.loads(capsys.readouterr().out)
-
-
 def test_etl_names_its_dataset_and_replaces_what_a_stopped_run_left(spark, stored_sales, tmp_path):
     target = tmp_path / "out" / "data_201101_201106.parquet"
     target.mkdir(parents=True)
@@ -83,37 +77,8 @@ def test_training_saves_a_model_that_scores_as_before(spark, data_root, tmp_path
     status = json.loads(Path(run.dataset.artifact("evaluation"), "run.json").read_text())
     assert status["complete"] and status["model_name"] == document.model_name
 
-    again = run_command(capsys, "evaluate", run.dataset.path, tmp_path / "again", "--model", run.model_location)
-    assert list(again["roc_auc"].values()) == [document.roc_auc]
-
-
-def test_encoding_command_saves_a_reusable_encoder(spark, stored_sales, tmp_path, capsys):
-    report = run_command(capsys, "etl", stored_sales, tmp_path, "--encode")
-    columns = spark.read.parquet(report["dataset"]).columns
-    assert columns[-3:] == ["churn", "month_frecuency_1", "month_frecuency_2"] and "customer_id" not in columns
-    assert report["encoder"] == str(tmp_path / "encoder_data_201101_201106")
-    months = table(spark, [(2,), (9,)], "month_frecuency double")
-    assert IndicatorEncoderModel.load(report["encoder"]).transform(months).collect() == [(0, 1), (0, 0)]
-
-
-def test_training_set_command_leaves_later_windows_unused(spark, tmp_path, capsys):
-    dataset = FeatureDataset(str(tmp_path), "201101_201206")
-    planted_features(spark, rows_per_window=5).write.parquet(dataset.path)
-    run_command(capsys, "training-set", dataset.path)
-    paths = run_command(capsys, "training-set", dataset.path, "--target-window", 4)
-    for split, windows in {"train": [1] * 5 + [2] * 5, "validation": [3] * 5, "test": [4] * 5}.items():
-        assert sorted(row.window_id for row in spark.read.parquet(paths[split]).collect()) == windows
-    assert all(dataset.period in path and Path(path).exists() for path in paths.values())
-
-
-def test_check_command_reports_violations_without_failing(spark, tmp_path, capsys):
-    lines_table(spark, [*SALES, line(None, "2011-01-01")]).write.parquet(str(tmp_path / "in"))
-    assert run_command(capsys, "check", tmp_path / "in", tmp_path / "out")["failed"] == {"raw.customer_present": 1}
-
-
-def test_a_bad_setting_fails_the_command_with_a_message(stored_sales, tmp_path, capsys):
-    assert main(["etl", stored_sales, str(tmp_path), "--obs-months", "0"]) == 1
-    assert "must be positive" in capsys.readouterr().err
+    assert main(["evaluate", run.dataset.path, str(tmp_path / "again"), "--model", run.model_location]) == 0
+    assert list(json.loads(capsys.readouterr().out)["roc_auc"].values()) == [document.roc_auc]
 
 
 def test_object_store_settings_leave_out_what_is_not_given():

@@ -24,6 +24,12 @@ def test_rollup_prunes_and_filters_at_the_scan_and_builds_no_sets(spark, data_ro
     assert "ObjectHashAggregate" not in plan and "Expand" not in plan
 
 
+def test_a_filter_on_the_clean_date_reaches_the_scan(spark, data_root, capsys):
+    lines = clean_lines(read_table(spark, data_root / "sf0.001", "invoice_lines"))
+    plan = plan_of(lines.where("invoice_date >= DATE '2024-01-01'"), capsys)
+    assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(invoice_date", plan)
+
+
 def test_features_shuffle_the_daily_rows_once(spark, data_root, capsys):
     daily = materialize(daily_rollup(clean_lines(read_table(spark, data_root / "sf0.001", "invoice_lines"))))
     plan = plan_of(churn_features(daily, window_calendar(daily)), capsys)
