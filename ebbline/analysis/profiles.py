@@ -60,7 +60,10 @@ def profile_by_label(features: DataFrame) -> DataFrame:
 
 
 def feature_correlations(features: DataFrame) -> DataFrame:
-    """Pearson's coefficient for each pair among the features and the label, over the rows that have both."""
+    """Pearson's coefficient for each pair among the features and the label, over the rows that have both.
+
+    The 190 pairs of columns are summed within each task, so only 190 rows per task are shuffled.
+    """
     variables = [*FEATURES, LABEL]
     pairs = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in combinations(range(len(variables)), 2))
     # A row of nulls counts for no pair, but gives each pair its row even if there are no others.

@@ -1,26 +1,17 @@
 """The standard candidate classifiers, and scoring with a fitted one."""
 
 from pyspark.ml import Estimator, Transformer
-from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.config import SEED
 from ebbline.functions.classification import PREDICTION
+from ebbline.models.logistic import RidgeLogistic
 from ebbline.schemas import LABEL
 
 
-def logistic(train_rows: int) -> LogisticRegression:
-    """Minimises the summed log loss plus half the squared weights.
-
-    MLlib averages the loss over the rows, so the penalty is divided by their number.
-    """
-    return LogisticRegression(
-        labelCol=LABEL, regParam=1 / train_rows, standardization=False, maxIter=1000, tol=1e-9
-    )
-
-
 def random_forest(trees: int = 100, max_depth: int = 10) -> RandomForestClassifier:
     """Deep trees on bootstrap samples. The depth limit bounds the model's size, whatever that of the data."""
     return RandomForestClassifier(
@@ -53,10 +44,10 @@ def boosted_light(trees: int = 100) -> GBTClassifier:
     return GBTClassifier(labelCol=LABEL, maxIter=trees, maxDepth=5, stepSize=0.1, minInstancesPerNode=20, seed=SEED)
 
 
-def standard_candidates(train_rows: int) -> dict[str, Estimator]:
+def standard_candidates() -> dict[str, Estimator]:
     """The four classifiers that are compared by default, in list order."""
     return {
-        "logistic": logistic(train_rows),
+        "logistic": RidgeLogistic(),
         "random_forest": random_forest(),
         "boosted_deep": boosted_deep(),
         "boosted_light": boosted_light(),

@@ -5,8 +5,6 @@ from dataclasses import replace
 from functools import partial, reduce
 from itertools import product
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +12,9 @@ from pyspark.sql import functions as F
 from ebbline.errors import NotEnoughDataError
 from ebbline.evaluation.comparison import summarize
 from ebbline.functions.sql import name_at
-from ebbline.models.classifiers import boosted_deep, logistic
-from ebbline.models.preparation import FEATURE_VECTOR, Preparation
+from ebbline.models.classifiers import boosted_deep
+from ebbline.models.logistic import RidgeLogistic, logistic_terms
+from ebbline.models.preparation import Preparation
 from ebbline.models.selection import Selection, fit_candidates, outcomes, rank_models, select_model
 from ebbline.models.training_set import TEST, VALIDATION, TrainingSet, window_sizes
 from ebbline.plans.concurrency import run_concurrently
@@ -25,14 +24,14 @@ from ebbline.schemas import LABEL, NUMERIC_FEATURES
 def logistic_coefficients(training: TrainingSet) -> DataFrame:
     """The intercept and weights of the logistic model, with the penalised loss that they reach."""
     rows = training.fitting_rows()
-    model = logistic(training.train_size.rows).fit(rows)
-    weights = model.coefficients.toArray()
+    model = RidgeLogistic().fit(rows)
+    intercept, weights = logistic_terms(model, len(training.preparation.inputs))
 
     # The log-odds of the wrong class, from which the loss follows without overflow.
     wrong = vector_to_array("rawPrediction")[1 - F.col(LABEL)]
     loss = F.greatest(wrong, F.lit(0.0)) + F.log1p(F.exp(-F.abs(wrong)))
     objective = model.transform(rows).agg((F.sum(loss) + float(weights @ weights) / 2).alias("objective"))
-    terms = F.posexplode(F.lit([model.intercept, *weights.tolist()])).alias("element_no", "weight")
+    terms = F.posexplode(F.lit([intercept, *weights.tolist()])).alias("element_no", "weight")
     return objective.select("objective", terms).select(
         "element_no",
         name_at(["intercept", *training.preparation.inputs], "element_no").alias("feature"),
@@ -51,7 +50,7 @@ def walk_forward_backtest(features: DataFrame) -> DataFrame:
     def test_outcomes(target: int) -> DataFrame | None:
         try:
             training = TrainingSet.build(features, target)
-            model = logistic(training.train_size.rows).fit(training.fitting_rows())
+            model = RidgeLogistic().fit(training.fitting_rows())
         except NotEnoughDataError:
             return None
         return outcomes(model, training.split(TEST), target_window=target, train_rows=training.train_size.rows)
@@ -84,21 +83,13 @@ def feature_groups(preparation: Preparation) -> dict[str, list[str]]:
 def feature_group_ablation(training: TrainingSet, groups: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
     """Validation metrics of the logistic model without each group of inputs."""
     inputs = training.preparation.inputs
-    kept = {
-        group: [i for i, name in enumerate(inputs) if name not in dropped]
-        for group, dropped in (groups or feature_groups(training.preparation)).items()
-    }
     candidates = {
-        group: Pipeline(
-            stages=[
-                VectorSlicer(inputCol=FEATURE_VECTOR, outputCol="kept", indices=indices),
-                logistic(training.train_size.rows).setFeaturesCol("kept"),
-            ]
-        )
-        for group, indices in kept.items()
+        group: RidgeLogistic(ignored=[inputs.index(name) for name in dropped])
+        for group, dropped in (groups or feature_groups(training.preparation)).items()
     }
+    inputs_used = _per_candidate([len(inputs) - len(candidate.ignored) for candidate in candidates.values()])
     ranking = rank_models(fit_candidates(training, candidates), training.split(VALIDATION))
-    return ranking.withColumn("inputs_used", _per_candidate([len(indices) for indices in kept.values()])).selectExpr(
+    return ranking.withColumn("inputs_used", inputs_used).selectExpr(
         "model_name AS dropped_group",
         "inputs_used",
         "cases AS validation_rows",

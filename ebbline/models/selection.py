@@ -31,7 +31,7 @@ def fit_candidates(training: TrainingSet, candidates: Mapping[str, Estimator] |
     Any MLlib classifier or pipeline will do that reads ``features`` and ``churn`` and gives ``probability``.
     """
     if candidates is None:
-        candidates = standard_candidates(training.train_size.rows)
+        candidates = standard_candidates()
     if not candidates:
         raise ValueError("At least one candidate is needed")
     rows = training.fitting_rows()

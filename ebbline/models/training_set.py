@@ -47,7 +47,7 @@ def temporal_split(features: DataFrame, target_window: int | None = None) -> Dat
 def for_fitting(rows: DataFrame, row_count: int) -> DataFrame:
     """Feature rows in even partitions and a fixed order, checkpointed.
 
-    Seeded fits then repeat, and a lost executor's share is simply read again.
+    Seeded fits then repeat on a cluster of the same size, and a lost executor's share is simply read again.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, math.ceil(row_count / _MIN_ROWS_PER_TASK)), math.ceil(row_count / _MAX_ROWS_PER_TASK))

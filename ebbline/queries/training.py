@@ -10,6 +10,7 @@ from ebbline.models import classifiers, experiments, segments
 from ebbline.models.attribution import attribute_scores
 from ebbline.models.classifiers import score_rows
 from ebbline.models.current import CURRENT_SCORE_TYPES, current_scores_of_trained
+from ebbline.models.logistic import RidgeLogistic
 from ebbline.models.preparation import IndicatorEncoder, model_inputs, scaling_statistics
 from ebbline.models.selection import fit_candidates, rank_models, select_model
 from ebbline.models.training_set import TEST, TRAIN, VALIDATION, TimeSplit, TrainingSet
@@ -37,8 +38,7 @@ def scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 @empty_without_enough_data(_SCORED_ROWS)
 def train_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The two held-out windows, scored by a logistic regression."""
-    training = inputs.training(spark, data_dir)
-    return _score_held_out(training, classifiers.logistic(training.train_size.rows))
+    return _score_held_out(inputs.training(spark, data_dir), RidgeLogistic())
 
 
 @empty_without_enough_data(_SCORED_ROWS)
@@ -63,7 +63,7 @@ def train_boosted_light(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out feature rows, scored by a logistic model saved and reloaded with its encoder and scaler."""
     training = inputs.training(spark, data_dir)
-    model = classifiers.logistic(training.train_size.rows).fit(training.fitting_rows())
+    model = RidgeLogistic().fit(training.fitting_rows())
     location = scratch_folder(spark, "model")
     training.preparation.followed_by(model).save(location)
     scores = score_rows(PipelineModel.load(location), training.features.split(VALIDATION, TEST))
@@ -74,7 +74,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_and_score_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers of the latest three months, scored by a logistic model freshly fitted on the history."""
     training = inputs.training(spark, data_dir)
-    model = classifiers.logistic(training.train_size.rows).fit(training.fitting_rows())
+    model = RidgeLogistic().fit(training.fitting_rows())
     current = inputs.current(spark, data_dir)
     return current_scores_of_trained(current, training.preparation.followed_by(model), "logistic")
 

@@ -5,12 +5,14 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from ebbline import NotEnoughDataError
 from ebbline.models import classifiers, experiments
 from ebbline.models.attribution import attribute_scores
 from ebbline.models.classifiers import score_rows
+from ebbline.models.logistic import RidgeLogistic, logistic_terms
 from ebbline.models.preparation import IndicatorEncoder, PopulationScaler, Preparation
 from ebbline.models.segments import SEGMENT_FEATURES, customer_segments
 from ebbline.models.selection import fit_candidates, rank_models, select_model
@@ -91,9 +93,29 @@ def test_logistic_model_reaches_the_exact_minimum(training):
     assert [row.feature for row in rows if row.weight == 0] == ["invoices_return"]
 
 
+@pytest.mark.parametrize("shape", ["near copies", "separable", "wider than long", "all constant"])
+def test_logistic_model_is_exact_on_degenerate_inputs(spark, shape):
+    generator = np.random.default_rng(7)
+    signal, noise = generator.normal(size=(2, 200, 1))
+    labels = (signal + noise > 0.5).ravel().astype(int)
+    inputs = {
+        "near copies": np.hstack([signal, signal, -signal + 1e-4 * noise, signal + 1e-8 * noise[::-1]]),
+        "separable": np.hstack([signal, noise]),
+        "wider than long": generator.normal(size=(8, 30)),
+        "all constant": np.zeros((200, 3)),
+    }[shape]
+    labels = labels[: len(inputs)]
+    rows = table(spark, zip(inputs.tolist(), labels.tolist()), "features array<double>, churn int")
+
+    model = RidgeLogistic().fit(rows.withColumn("features", array_to_vector("features")))
+
+    intercept, weights = logistic_terms(model, inputs.shape[1])
+    np.testing.assert_allclose([intercept, *weights], brute_force.newton_logistic(inputs, labels), atol=1e-3)
+
+
 def test_every_kind_of_classifier_learns_the_signal(training):
     candidates = {
-        "logistic": classifiers.logistic(training.train_size.rows),
+        "logistic": RidgeLogistic(),
         "random_forest": classifiers.random_forest(trees=30),
         "boosted_deep": classifiers.boosted_deep(trees=8),
         "boosted_light": classifiers.boosted_light(trees=8),
@@ -111,11 +133,12 @@ def test_every_kind_of_classifier_learns_the_signal(training):
 
 
 def test_the_first_listed_wins_a_tie(training):
-    good = classifiers.logistic(training.train_size.rows)
-    blind = good.copy({good.regParam: 100.0, good.elasticNetParam: 1.0})
-    selection = select_model(training, {"blind": blind, "z first": good, "a second": good.copy()})
+    inputs = training.preparation.inputs
+    recency = inputs.index("recency_days")
+    candidates = {"blind": RidgeLogistic(ignored=[recency]), "z first": RidgeLogistic(), "a second": RidgeLogistic()}
+    selection = select_model(training, candidates)
     assert selection.best_name == "z first"
-    assert selection.best_model.coefficients.numNonzeros() > 0
+    assert logistic_terms(selection.best_model, len(inputs))[1][recency] > 1
 
 
 def test_tuning_keeps_the_best_model_with_its_settings(training):

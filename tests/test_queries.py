@@ -3,6 +3,7 @@
 import datetime
 import random
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -128,5 +129,6 @@ def test_query(kind, name, results, folders, capsys):
     assert not [operator for operator in SLOW_OPERATORS if operator in plan]
 
 
-def test_every_query_says_what_it_returns():
-    assert not [name for name, query in QUERIES.items() if not query.__doc__]
+def test_every_query_is_documented():
+    listing = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert not [name for name, query in QUERIES.items() if not query.__doc__ or f"`{name}`" not in listing]

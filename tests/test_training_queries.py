@@ -57,10 +57,10 @@ def results(spark, tmp_path_factory):
 
 @pytest.mark.usefixtures("spark")
 def test_standard_settings():
-    candidates = classifiers.standard_candidates(train_rows=50)
+    candidates = classifiers.standard_candidates()
     assert list(candidates) == ["logistic", "random_forest", "boosted_deep", "boosted_light"]
-    logistic, forest, *boosters = candidates.values()
-    assert (logistic.getRegParam(), logistic.getMaxIter(), forest.getNumTrees()) == (1 / 50, 1000, 100)
+    _, forest, *boosters = candidates.values()
+    assert (forest.getNumTrees(), forest.getFeatureSubsetStrategy()) == (100, "sqrt")
     assert [(b.getMaxIter(), b.getMaxDepth(), b.getStepSize()) for b in boosters] == [(100, 6, 0.3), (100, 5, 0.1)]
 
 
