@@ -6,6 +6,7 @@ import json
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,7 +55,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = build_parser().parse_args(argv)
     try:
         report = args.run(get_session(), args)
-    except ValueError as error:
+    except (ValueError, AnalysisException) as error:
         print(f"ebbline: {error}", file=sys.stderr)
         return 1
     print(json.dumps(report, indent=2))

@@ -54,6 +54,12 @@ class DailyStore:
             self.daily.merge(daily_rollup(lines), changed)
         return changed
 
+    def merge_backlog(self, feed: DataFrame) -> None:
+        """Merge stored clean feed lines in batches, one per calendar month of ``posted_at``, oldest first."""
+        posting_month = month_number("posted_at")
+        for month in sorted(feed.selectExpr(f"collect_set({posting_month})").first()[0]):
+            self.merge(feed.where(f"{posting_month} = {month}"))
+
     def rows_for(self, calendar: DataFrame) -> DataFrame:
         """The daily rows of the months that some window of the calendar covers."""
         firsts = "explode(sequence(trunc(obs_ini, 'month'), churn_end, INTERVAL 1 MONTH)) AS first_day"

@@ -62,7 +62,7 @@ class LinearModel:
     @property
     def reasons(self) -> str:
         """SQL for the array of terms that raise the score, the strongest first and ties by name."""
-        # The negated contribution comes first, so one ascending sort orders by both.
+        # With the contribution negated, one ascending sort orders by both. The zero entry gives the array a type.
         terms = ["struct(0D AS pull, '' AS feature)"] + [
             f"struct(-{term.contribution} AS pull, '{term.feature}' AS feature)"
             for term in self.terms

@@ -4,7 +4,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ebbline.functions.lines import month_number
 from ebbline.jobs.daily_store import DailyStore
 from ebbline.jobs.etl import FeatureDataset, run_csv_etl, run_etl, run_table_etl
 from ebbline.jobs.ingest import ingest
@@ -111,10 +110,7 @@ def daily_rollup_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily table after the feed is merged into it, one month of postings at a time."""
     store = DailyStore(spark, scratch_folder(spark, "daily-store"))
     store.load_history(inputs.clean(spark, data_dir))
-    feed = inputs.clean_feed(spark, data_dir)
-    posting_month = F.expr(month_number("posted_at"))
-    for month in sorted(feed.agg(F.collect_set(posting_month)).first()[0]):
-        store.merge(feed.where(posting_month == month))
+    store.merge_backlog(inputs.clean_feed(spark, data_dir))
     return store.daily.read()
 
 

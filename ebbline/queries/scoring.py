@@ -6,7 +6,6 @@ from ebbline.functions.classification import BINARY_RATES, CONFUSION_COUNTS
 from ebbline.jobs.evaluate import evaluate_linear_models
 from ebbline.models.current import current_scores, target_list
 from ebbline.models.linear import score_reasons, score_with_models
-from ebbline.operators.feature_table import clipped_features
 from ebbline.plans.materialize import scratch_folder
 from ebbline.queries import inputs
 from ebbline.schemas import FEATURE_KEYS, LABEL
@@ -14,7 +13,7 @@ from ebbline.schemas import FEATURE_KEYS, LABEL
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer-window's churn probability and class under each saved model."""
-    scores = score_with_models(clipped_features(inputs.clean(spark, data_dir)), inputs.saved_models(spark, data_dir))
+    scores = score_with_models(inputs.clipped(spark, data_dir), inputs.saved_models(spark, data_dir))
     return scores.select("model_name", *FEATURE_KEYS, "score", "prediction", LABEL)
 
 
