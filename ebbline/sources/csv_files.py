@@ -13,7 +13,7 @@ from ebbline.plans.materialize import materialize
 from ebbline.plans.sizing import broadcast_if_small
 from ebbline.sources.csv_lines import DEFAULT_CSV, CsvOptions, parse_lines
 
-LINES_PER_PART = 1_000_000
+LINES_PER_PART = 100_000
 
 # The options that read back what ``write_export_files`` wrote.
 RESTORED_CSV = CsvOptions(line_separator="\n")
