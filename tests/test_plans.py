@@ -1,6 +1,9 @@
 """Properties of the physical plans that matter on large data."""
 
 import re
+from types import SimpleNamespace
+
+import pytest
 
 from ebbline.operators.cleaning import clean_lines
 from ebbline.operators.features import churn_features
@@ -54,3 +57,9 @@ def test_only_small_tables_are_broadcast(spark, monkeypatch, capsys):
 def test_scratch_folders_lie_in_the_configured_shared_folder(spark):
     configured = spark.conf.get("spark.checkpoint.dir", None) or shared_folder(spark)
     assert scratch_folder(spark, "trial").startswith(f"{configured.rstrip('/')}/trial-")
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_folder(cluster)

@@ -1,5 +1,6 @@
 """Streaming jobs batch by batch: late lines, redeliveries, restarts and stops."""
 
+import datetime
 from decimal import Decimal
 
 import pytest
@@ -7,11 +8,13 @@ from pyspark.errors import StreamingQueryException
 
 from ebbline.models.linear import LinearModel, Term
 from ebbline.schemas import ddl
+from ebbline.streaming.backfill import backfill
 from ebbline.streaming.customers import CustomerActivity, LapseAlerts
 from ebbline.streaming.job import StreamJob
 from ebbline.streaming.lines import CleanLines, CsvArrivals
+from ebbline.streaming.monitor import ScoreMonitor
 from ebbline.streaming.rollups import ChurnLabels, CurrentScores, DailyRollup
-from tests.building import CSV_HEADER, day, line, lines_table, posted, table
+from tests.building import CSV_HEADER, NAN, day, line, lines_table, posted, table
 from tests.comparing import assert_same_rows
 
 
@@ -107,6 +110,15 @@ def test_lapse_alerts_are_raised_amended_and_withdrawn(spark, tmp_path):
     assert_same_rows(deliver(job, line(1, "2010-09-15"), line(1, "2011-02-28")), [amended])
 
 
+def test_monitor_adds_late_scores_and_a_repeated_backfill_doubles_none(spark, tmp_path):
+    job, inbox = ScoreMonitor(spark, str(tmp_path)), str(tmp_path / "inbox")
+    hit = {"account_id": 1, "model_name": "m", "scored_at": datetime.datetime(2024, 1, 1), "score": 1.0, "outcome": 1}
+    for _ in range(2):
+        backfill(job, table(spark, [hit, hit], ddl(job.input_types)), "scored_at", inbox, portions=1)
+    monitored = deliver(job, {**hit, "score": 0.25, "outcome": None}, {**hit, "score": NAN})
+    assert_same_rows(monitored, [("m", day("2024-01-01"), 4, 1, 1, 0, 0, 0, 2, 0.75, 2 / 3)])
+
+
 def test_each_arriving_export_is_loaded_once(spark, tmp_path):
     inbox, job = tmp_path / "inbox", CsvArrivals(spark, str(tmp_path / "job"))
     inbox.mkdir()
