@@ -35,7 +35,7 @@ HOMOGLYPHS = {
 # Digits and symbols that are written for letters.
 SUBSTITUTES = str.maketrans("01345789@$!|", "oieastbgasil")
 # Soft hyphen, zero-width space and joiners, word joiner and byte order mark.
-INVISIBLE = "­​‌‍⁠﻿"
+INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 
 _PLAIN = str.maketrans({twin: letter for letter, twins in HOMOGLYPHS.items() for twin in twins} | dict.fromkeys(INVISIBLE))
 _DISGUISED = re.compile(f"[{''.join(map(chr, _PLAIN))}]")

@@ -133,7 +133,7 @@ def _subtree_sums(page: Page, amounts: list[float]) -> list[float]:
 
 def _furniture(page: Page, around_headline: list[float]) -> list[bool]:
     """Which elements lie in furniture. A form or named box around the headline and most text is only a wrapper."""
-    lengths = _subtree_sums(page, [len(block.text) for block in page.blocks])
+    lengths = _subtree_sums(page, [len(block.text) - block.linked for block in page.blocks])
     inside = [False]
     for position, element in enumerate(page.elements[1:], 1):
         share = lengths[position] / max(1, lengths[0])

@@ -186,4 +186,4 @@ def _as_text(raw: bytes) -> str:
     try:
         return raw.decode()
     except UnicodeDecodeError:
-        return _ESCAPED_BYTE.sub("�", raw.decode(errors="surrogateescape"))
+        return _ESCAPED_BYTE.sub("\ufffd", raw.decode(errors="surrogateescape"))

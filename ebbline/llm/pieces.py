@@ -69,8 +69,9 @@ def _replace_column(
 
     def convert_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            measure = pc.list_value_length if pa.types.is_list(batch[name].type) else pc.binary_length
-            for part in slices_by_size(batch, measure(batch[name]).to_numpy(), _SLICE_SIZE):
-                yield pa.record_batch([*part.columns[:-1], *convert(part[name])], names)
+            measure = pc.list_value_length if pa.types.is_list(batch["values"].type) else pc.binary_length
+            for part in slices_by_size(batch, measure(batch["values"]).to_numpy(), _SLICE_SIZE):
+                yield pa.record_batch([*part.columns[:-1], *convert(part["values"])], names)
 
-    return table.select(*map(column, others.columns), values.alias(name)).mapInArrow(convert_batches, schema)
+    carried = [column(other).alias(f"carried_{position}") for position, other in enumerate(others.columns)]
+    return table.select(*carried, values.alias("values")).mapInArrow(convert_batches, schema)

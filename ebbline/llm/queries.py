@@ -24,6 +24,14 @@ BYTE_VOCABULARY = "byte_bpe_50k.tiktoken"
 SOURCE_MIX = MixSettings(weights=(5, 2, 1), budget=1.5, max_copies=2)
 SHARDS = 24
 
+# DuckDB SQL for what ``exact_duplicate_groups`` returns.
+EXACT_DUPLICATE_GROUPS_SQL = r"""
+SELECT doc_id,
+       first_value(doc_id) OVER (PARTITION BY bare ORDER BY length(coalesce(text, '')) DESC, doc_id) AS keep_id,
+       count(*) OVER (PARTITION BY bare) AS group_size, doc_id = keep_id AS kept, sha256(bare) AS text_sha256
+FROM (SELECT doc_id, text, regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g') AS bare FROM documents)
+"""
+
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The main text of every page, and its length in code points."""
