@@ -1,12 +1,13 @@
 """Isotonic recalibration: the non-decreasing map from score to probability with the least squared error.
 
 The fit pools neighbouring scores whose churn rates are out of order, and gives the same result in whatever
-order that is done. Each slice of the score axis is therefore pooled on its own, and only the few blocks
-that survive are brought together. All models are fitted in the same pass.
+order that is done. Each slice of the score axis is therefore pooled on its own, and the blocks that survive
+are brought together in levels, a fixed number of slices at a time. All models are fitted in the same pass.
 """
 
 import sys
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
@@ -21,6 +22,8 @@ from ebbline.plans.sizing import broadcast_if_small
 # Executors then need no copy of this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+SLICES_PER_MERGE = 32
+
 _BLOCK_SCHEMA = "model_name string, low double, high double, churners bigint, cases bigint"
 _COUNTS = {"churners": "count_if(outcome = 1)", "cases": "count(*)"}
 
@@ -30,8 +33,9 @@ def fit_isotonic(scored: DataFrame) -> DataFrame:
     points = materialize(scored.groupBy(*BY_MODEL, "score").agg(*named(_COUNTS)))
     bounds = slice_bounds(points, "score")
     blocks = points.selectExpr(*BY_MODEL, "score AS low", "score AS high", *_COUNTS)
-    if bounds:
+    while bounds:
         blocks = with_slice(blocks, "low", bounds).groupBy(*BY_MODEL, SLICE).applyInPandas(_pool, _BLOCK_SCHEMA)
+        bounds = bounds[SLICES_PER_MERGE - 1 :: SLICES_PER_MERGE]
     return materialize(blocks.groupBy(*BY_MODEL).applyInPandas(_pool, _BLOCK_SCHEMA))
 
 
@@ -88,13 +92,11 @@ def _brier(probability: str) -> str:
 
 
 def _pool(blocks: pd.DataFrame) -> pd.DataFrame:
-    """Merge one model's adjacent blocks until their churn rates strictly rise."""
+    """Merge one model's adjacent blocks until their churn rates strictly rise, all runs that do not at once."""
     blocks = blocks.sort_values("low")
-    pooled = []
-    for low, high, churners, cases in zip(*(blocks[c].tolist() for c in ("low", "high", "churners", "cases"))):
-        while pooled and pooled[-1][2] * cases >= churners * pooled[-1][3]:
-            low, _, earlier_churners, earlier_cases = pooled.pop()
-            churners, cases = churners + earlier_churners, cases + earlier_cases
-        pooled.append((low, high, churners, cases))
-    result = pd.DataFrame(pooled, columns=["low", "high", "churners", "cases"])
-    return result.assign(model_name=blocks["model_name"].iloc[0])
+    low, high, churners, cases = (blocks[name].to_numpy() for name in ("low", "high", "churners", "cases"))
+    while len(starts := np.flatnonzero(np.diff(churners / cases, prepend=-1) > 0)) < len(low):
+        low, high = low[starts], np.maximum.reduceat(high, starts)
+        churners, cases = np.add.reduceat(churners, starts), np.add.reduceat(cases, starts)
+    pooled = {"low": low, "high": high, "churners": churners, "cases": cases}
+    return pd.DataFrame({"model_name": blocks["model_name"].iloc[0], **pooled})

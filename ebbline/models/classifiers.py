@@ -1,7 +1,7 @@
 """The standard candidate classifiers, and scoring with a fitted one."""
 
 from pyspark.ml import Estimator, Transformer
-from pyspark.ml.classification import GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,17 +24,30 @@ def random_forest(trees: int = 100, max_depth: int = 10) -> RandomForestClassifi
     )
 
 
-def boosted_deep(trees: int = 100, max_depth: int = 6, learning_rate: float = 0.3) -> GBTClassifier:
+class CappedLeafBoosting(GBTClassifier):
+    """Boosting in which a leaf needs its least share of the rows or its least number, whichever is fewer."""
+
+    def _fit(self, dataset: DataFrame) -> GBTClassificationModel:
+        share_is_fewer = self.getMinWeightFractionPerNode() * dataset.count() < self.getMinInstancesPerNode()
+        waived = {self.minInstancesPerNode: 1} if share_is_fewer else {self.minWeightFractionPerNode: 0.0}
+        return super(CappedLeafBoosting, self.copy(waived))._fit(dataset)
+
+
+def boosted_deep(
+    trees: int = 100, max_depth: int = 6, learning_rate: float = 0.3, leaf_share: float = 0.02, leaf_rows: int = 500
+) -> GBTClassifier:
     """Boosting with deep trees and a fast learning rate.
 
-    MLlib has no penalty on leaf values, so a least leaf size keeps these trees from fitting noise.
+    MLlib has no penalty on leaf values, so a least leaf size keeps these trees from fitting noise: ``leaf_rows``
+    rows, or on small data just ``leaf_share`` of them all.
     """
-    return GBTClassifier(
+    return CappedLeafBoosting(
         labelCol=LABEL,
         maxIter=trees,
         maxDepth=max_depth,
         stepSize=learning_rate,
-        minWeightFractionPerNode=0.02,
+        minWeightFractionPerNode=leaf_share,
+        minInstancesPerNode=leaf_rows,
         seed=SEED,
     )
 

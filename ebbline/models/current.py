@@ -10,8 +10,11 @@ from ebbline.functions.numeric import ratio
 from ebbline.functions.sql import derive
 from ebbline.models.classifiers import score_rows
 from ebbline.models.linear import LinearModel, score_with_models
+from ebbline.models.logistic import RidgeLogistic
+from ebbline.models.training_set import fit_with_preparation, total_size, window_sizes
 from ebbline.plans.materialize import materialize
 from ebbline.plans.ordered import top_rows
+from ebbline.schemas import NUMERIC_FEATURES
 
 CURRENT_SCORE_TYPES = {
     "model_name": "string",
@@ -28,6 +31,15 @@ def current_scores(current: DataFrame, models: Sequence[LinearModel]) -> DataFra
     return _score_table(score_with_models(current, models))
 
 
+def fit_for_current(features: DataFrame) -> PipelineModel:
+    """A logistic model for current customers, with its preparation, fitted on every labelled window.
+
+    ``customer_longevity`` is left out, because it is not known when they are scored.
+    """
+    classifier = RidgeLogistic(ignored=[NUMERIC_FEATURES.index("customer_longevity")])
+    return fit_with_preparation(features, total_size(window_sizes(features).values()), classifier)
+
+
 def current_scores_of_trained(current: DataFrame, model: PipelineModel, model_name: str) -> DataFrame:
     """Like ``current_scores`` for a trained classifier with its preparation."""
     return _score_table(score_rows(model, current).withColumn("model_name", F.lit(model_name)))

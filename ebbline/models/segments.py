@@ -1,24 +1,29 @@
 """Customer segments by recency, frequency and value, found with k-means."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.config import SEED
-from ebbline.models.preparation import PopulationScaler
+from ebbline.errors import NotEnoughDataError
+from ebbline.functions.sql import double_literal
+from ebbline.models.preparation import FEATURE_VECTOR, PopulationScaler
 from ebbline.models.training_set import for_fitting
 from ebbline.plans.materialize import materialize
 from ebbline.schemas import FEATURE_KEYS, LABEL
 
 SEGMENT_FEATURES = ("recency_days", "invoices_buy", "total_value_obs")
 
-_MAX_STARTS = 10
+_MAX_ITERATIONS = 300
 
 
 def customer_segments(features: DataFrame, segments: int = 5, seed: int = SEED) -> DataFrame:
     """Give every row of the feature table a ``segment``, numbered from 1 by ascending mean value.
 
-    The three measures are scaled to equal spread first. The label is carried along but plays no part.
+    The three measures are scaled to equal spread first. The label is carried along but plays no part. There
+    are fewer segments than asked for only if there are fewer distinct points.
     """
     rows = materialize(features.select(*FEATURE_KEYS, *SEGMENT_FEATURES, LABEL))
     row_count = rows.count()
@@ -27,12 +32,39 @@ def customer_segments(features: DataFrame, segments: int = 5, seed: int = SEED)
         return rows.withColumn("segment", F.lit(1))
     points = for_fitting(PopulationScaler(SEGMENT_FEATURES).fit(rows).transform(rows), row_count)
 
-    # A start can leave a cluster empty, most easily when nearly all points coincide. Another is then tried.
-    for start in range(_MAX_STARTS):
-        k_means = KMeans(k=attainable, seed=seed + start, initSteps=2 + start, maxIter=300, predictionCol="cluster")
-        clustered = k_means.fit(points).transform(points)
-        by_value = sorted(clustered.groupBy("cluster").agg(F.avg("total_value_obs")).collect(), key=lambda r: r[::-1])
-        if len(by_value) == attainable:
-            break
+    model = KMeans(k=attainable, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="cluster").fit(points)
+    centres = [centre.tolist() for centre, size in zip(model.clusterCenters(), model.summary.clusterSizes) if size]
+    clustered = model.transform(points) if len(centres) == attainable else _repaired(points, centres, attainable)
+    by_value = sorted(clustered.groupBy("cluster").agg(F.avg("total_value_obs")).collect(), key=lambda row: row[::-1])
     segment = F.array_position(F.lit([row.cluster for row in by_value]), F.col("cluster")).cast("int")
     return clustered.select(*rows.columns, segment.alias("segment"))
+
+
+def _repaired(points: DataFrame, centres: list[list[float]], wanted: int) -> DataFrame:
+    """Go on from a fit that left clusters empty, as happens when nearly all points coincide.
+
+    The point farthest from every centre starts a new cluster, and the centres move until they rest.
+    """
+    points = points.withColumn("point", vector_to_array(FEATURE_VECTOR))
+    mean = F.array(*(F.avg(F.col("point")[axis]) for axis in range(len(SEGMENT_FEATURES))))
+    for _ in range(_MAX_ITERATIONS):
+        while len(centres) < wanted:
+            distance, farthest = _nearest(points, centres).agg(F.max(F.struct("distance", "point"))).first()[0]
+            if not distance:
+                raise NotEnoughDataError(f"The points are too close together to form {wanted} segments")
+            centres.append(farthest)
+        clustered = _nearest(points, centres)
+        moved = [centre for _, centre in sorted(clustered.groupBy("cluster").agg(mean).collect())]
+        if len(moved) == wanted and np.allclose(moved, centres, atol=1e-4):
+            return clustered
+        centres = moved
+    raise NotEnoughDataError(f"{wanted} segments did not settle in {_MAX_ITERATIONS} iterations")
+
+
+def _nearest(points: DataFrame, centres: list[list[float]]) -> DataFrame:
+    """Add the nearest centre's number as ``cluster``, and the squared ``distance`` to it."""
+    options = []
+    for number, centre in enumerate(centres):
+        squares = [f"pow(point[{axis}] - {double_literal(value)}, 2)" for axis, value in enumerate(centre)]
+        options.append(f"struct({' + '.join(squares)} AS distance, {number} AS cluster)")
+    return points.selectExpr("*", f"inline(array(array_min(array({', '.join(options)}))))")

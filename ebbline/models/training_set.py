@@ -1,8 +1,10 @@
 """Splitting the feature table by time, and preparing it from its training rows alone."""
 
 import math
+from collections.abc import Iterable
 from dataclasses import dataclass
 
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,9 +15,11 @@ from ebbline.schemas import FEATURE_COLUMNS, FEATURE_KEYS, LABEL, require_column
 
 TRAIN, VALIDATION, TEST = SPLITS = ("train", "validation", "test")
 
-# A fit passes over its rows hundreds of times, so tasks must be large enough to be worth starting.
-_MIN_ROWS_PER_TASK = 10_000
-_MAX_ROWS_PER_TASK = 500_000
+# A fit passes over its rows hundreds of times, so tasks must be large enough to be worth starting. There is a task
+# per MIN_ROWS_PER_TASK rows up to SMALL_FIT_TASKS of them, and more only to stay within MAX_ROWS_PER_TASK.
+MIN_ROWS_PER_TASK = 10_000
+MAX_ROWS_PER_TASK = 500_000
+SMALL_FIT_TASKS = 32
 
 
 @dataclass(frozen=True)
@@ -25,6 +29,22 @@ class WindowSize:
     rows: int
     churners: int
 
+    @property
+    def has_both_classes(self) -> bool:
+        """Whether a classifier can be fitted on these rows."""
+        return 0 < self.churners < self.rows
+
+    def require_both_classes(self) -> None:
+        """Raise ``NotEnoughDataError`` unless there are churners and others."""
+        if not self.has_both_classes:
+            raise NotEnoughDataError(f"All {self.rows} training rows have the same label")
+
+
+def total_size(sizes: Iterable[WindowSize]) -> WindowSize:
+    """Several windows together."""
+    sizes = list(sizes)
+    return WindowSize(sum(size.rows for size in sizes), sum(size.churners for size in sizes))
+
 
 def window_sizes(features: DataFrame) -> dict[int, WindowSize]:
     """The size of every window that has rows."""
@@ -47,13 +67,22 @@ def temporal_split(features: DataFrame, target_window: int | None = None) -> Dat
 def for_fitting(rows: DataFrame, row_count: int) -> DataFrame:
     """Feature rows in even partitions and a fixed order, checkpointed.
 
-    Seeded fits then repeat on a cluster of the same size, and a lost executor's share is simply read again.
+    MLlib samples per partition, so the layout follows from the rows alone and never from the cluster. A seeded
+    fit then repeats on any number of cores, and a lost executor's share is simply read again.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(row_count / _MIN_ROWS_PER_TASK)), math.ceil(row_count / _MAX_ROWS_PER_TASK))
+    small_tasks = min(SMALL_FIT_TASKS, math.ceil(row_count / MIN_ROWS_PER_TASK))
+    tasks = max(small_tasks, math.ceil(row_count / MAX_ROWS_PER_TASK))
     return materialize(rows.repartition(tasks, *FEATURE_KEYS).sortWithinPartitions(*FEATURE_KEYS))
 
 
+def fit_with_preparation(features: DataFrame, size: WindowSize, classifier: Estimator) -> PipelineModel:
+    """An encoder, a scaler and the classifier, all fitted on every given row of clipped features."""
+    size.require_both_classes()
+    preparation = Preparation.fit(features)
+    rows = preparation.transform(features).select(*FEATURE_KEYS, FEATURE_VECTOR, LABEL)
+    return preparation.followed_by(classifier.fit(for_fitting(rows, size.rows)))
+
+
 @dataclass(frozen=True)
 class TimeSplit:
     """Feature rows in three splits, none of them empty."""
@@ -73,8 +102,7 @@ class TimeSplit:
             raise NotEnoughDataError(
                 f"Empty split(s) for target window {target}: {', '.join(empty)}. Windows with rows: {list(sizes)}"
             )
-        train_size = WindowSize(sum(size.rows for size in train), sum(size.churners for size in train))
-        return cls(temporal_split(features, target), train_size)
+        return cls(temporal_split(features, target), total_size(train))
 
     def split(self, *names: str) -> DataFrame:
         """The rows of the named splits."""
@@ -106,6 +134,5 @@ class TrainingSet:
 
     def fitting_rows(self) -> DataFrame:
         """The training rows laid out for fitting. Raises ``NotEnoughDataError`` if they have one class."""
-        if self.train_size.churners in (0, self.train_size.rows):
-            raise NotEnoughDataError(f"All {self.train_size.rows} training rows have the same label")
+        self.train_size.require_both_classes()
         return for_fitting(self.split(TRAIN), self.train_size.rows)
