@@ -2,6 +2,7 @@
 
 import argparse
 import dataclasses
+import datetime
 import json
 import sys
 from collections.abc import Callable, Sequence
@@ -14,12 +15,14 @@ from pyspark.sql import functions as F
 from ebbline.analysis.checks import check_stages
 from ebbline.config import DEFAULT_CONFIG, ChurnConfig
 from ebbline.jobs.daily_store import DailyStore
-from ebbline.jobs.etl import FeatureDataset, run_csv_etl, run_etl, run_table_etl
+from ebbline.jobs.etl import FeatureDataset, run_etl
 from ebbline.jobs.evaluate import Evaluation, evaluate_linear_models, evaluate_stored_model
-from ebbline.jobs.ingest import ingest
+from ebbline.jobs.ingest import IntakeReport, ingest
 from ebbline.jobs.metrics_history import record_metrics
 from ebbline.jobs.refresh import publish_history, refresh_features
-from ebbline.jobs.train import TrainingRun, run_training, train_on_dataset
+from ebbline.jobs.registry import ModelRegistry
+from ebbline.jobs.score_history import backfill_scores
+from ebbline.jobs.train import TrainingRun, train_on_dataset
 from ebbline.jobs.training_export import export_training_set
 from ebbline.models.current import current_scores, current_scores_of_trained
 from ebbline.models.linear import load_linear_models
@@ -27,8 +30,9 @@ from ebbline.operators.cleaning import clean_lines
 from ebbline.operators.feature_table import current_features, recent_rollup
 from ebbline.queries.catalog import all_queries
 from ebbline.session import get_session
-from ebbline.sources.csv_files import read_export_files
 from ebbline.sources.csv_lines import DEFAULT_CSV, CsvOptions
+from ebbline.sources.deliveries import CsvDelivery, Delivery, ParquetDelivery
+from ebbline.sources.storage import ObjectStore
 from ebbline.sources.tables import read_lines, table_path, write_table
 from ebbline.streaming.customers import CustomerActivity, LapseAlerts
 from ebbline.streaming.lines import CleanLines, CsvArrivals
@@ -68,10 +72,18 @@ def build_parser() -> argparse.ArgumentParser:
     churn.add_argument("--obs-months", type=int, default=DEFAULT_CONFIG.obs_months)
     churn.add_argument("--label-months", type=int, default=DEFAULT_CONFIG.label_months)
     churn.add_argument("--churn-threshold", type=float, default=DEFAULT_CONFIG.churn_threshold)
-    csv = argparse.ArgumentParser(add_help=False)
+    dates = argparse.ArgumentParser(add_help=False)
+    dates.add_argument("--timestamp-format", help="a Spark datetime pattern, for dates in text that is not ISO")
+    csv = argparse.ArgumentParser(add_help=False, parents=[dates])
     csv.add_argument("--delimiter", default=DEFAULT_CSV.delimiter)
     csv.add_argument("--encoding", default=DEFAULT_CSV.encoding)
-    csv.add_argument("--timestamp-format", help="a Spark datetime pattern, for dates that are not ISO")
+    csv.add_argument("--quote", default=DEFAULT_CSV.quote)
+    csv.add_argument("--decimal-mark", default=DEFAULT_CSV.decimal_mark)
+    csv.add_argument("--quoted-line-breaks", action="store_true", help="let quoted fields span lines")
+    source = argparse.ArgumentParser(add_help=False, parents=[csv])
+    source.add_argument("--source", choices=("parquet", "csv", "prepared"), default="parquet")
+    source.add_argument("--input-endpoint", help="the object store of an s3a:// input")
+    source.add_argument("--output-endpoint", help="the object store of an s3a:// output")
     target = argparse.ArgumentParser(add_help=False)
     target.add_argument("--target-window", type=int, help="the test window (default: the last)")
     saved = argparse.ArgumentParser(add_help=False)
@@ -89,44 +101,47 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument(location)
         return sub
 
-    etl = command("etl", _etl, "input output", churn, csv)
-    etl.add_argument("--source", choices=("parquet", "csv", "prepared"), default="parquet")
+    etl = command("etl", _etl, "input output", churn, source)
     etl.add_argument("--encode", action="store_true", help="one-hot encode the month and save the encoder")
     command("ingest", _ingest, "input output", csv)
     command("check", _check, "input output", churn)
     command("training-set", _training_set, "dataset", target)
     command("train", _train, "dataset", target)
-    command("run", _run, "input output", churn, target)
+    command("run", _run, "input output", churn, source, target).set_defaults(encode=False)
+    command("promote", _promote, "dataset registry")
     evaluate = command("evaluate", _evaluate, "dataset output", saved, target)
     evaluate.add_argument("--metrics", help="a folder for the metrics as JSON")
-    command("score", _score, "input output", saved, churn)
+    command("score", _score, "input output", saved, churn, dates)
+    backfill = command("backfill-scores", _backfill_scores, "input terms output", churn, dates)
+    backfill.add_argument("--month-end", action="append", type=datetime.date.fromisoformat, help="default: all")
     history = command("record-metrics", _record_metrics, "score_log output")
     history.add_argument("--day", help="yyyy-MM-dd (default: every day in the log)")
-    command("load-history", _load_history, "input store output", churn)
-    command("refresh", _refresh, "input store dataset", churn)
+    command("load-history", _load_history, "input store output", churn, dates)
+    command("refresh", _refresh, "input store dataset", churn, dates)
+    command("compact", _compact, "store")
     stream = command("stream", _stream, "input output", churn, csv)
     stream.add_argument("--job", choices=_STREAMS, required=True)
     stream.add_argument("--history", help="raw lines to load first (churn-labels and current-scores)")
     stream.add_argument("--terms", help="a table of logistic model terms (current-scores)")
     stream.add_argument("--every", help="keep running, with a batch this often, such as '5 minutes'")
+    stream.add_argument("--compact", action="store_true", help="after catching up, fold all changes into the tables")
     command("query", _query, "name data_dir output")
     return parser
 
 
 def _etl(spark: SparkSession, args: Arguments) -> Report:
     """Turn invoice lines into a clipped, labelled feature dataset."""
-    if args.source == "csv":
-        dataset = run_csv_etl(spark, args.input, args.output, _csv(args), _config(args), args.encode)
-    elif args.source == "prepared":
-        dataset = run_table_etl(read_lines(spark, args.input), args.output, _config(args), args.encode)
-    else:
-        dataset = run_etl(spark, args.input, args.output, _config(args), args.encode)
-    return {"dataset": dataset.path, **({"encoder": dataset.artifact("encoder")} if args.encode else {})}
+    output_storage = ObjectStore(args.output_endpoint)
+    dataset = run_etl(spark, _delivery(args), args.output, _config(args), args.encode, output_storage)
+    encoder = {"encoder": dataset.artifact("encoder")} if args.encode else {}
+    return {"dataset": dataset.path, **encoder, **_intake_report(dataset.intake)}
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> Report:
     """Read CSV exports into a typed table and a quarantine."""
-    return dataclasses.asdict(ingest(read_export_files(spark, args.input, _csv(args)), args.output))
+    parsed, unread = CsvDelivery(args.input, _csv(args)).parse(spark)
+    ingested = ingest(parsed, args.output, unread)
+    return {"lines": ingested.lines, **_intake_report(ingested.intake)}
 
 
 def _check(spark: SparkSession, args: Arguments) -> Report:
@@ -151,8 +166,15 @@ def _train(spark: SparkSession, args: Arguments) -> Report:
 
 def _run(spark: SparkSession, args: Arguments) -> Report:
     """Run 'etl' and then 'train'."""
-    run = run_training(spark, args.input, args.output, _config(args), target_window=args.target_window)
-    return _training_report(run)
+    report = _etl(spark, args)
+    return report | _train(spark, Arguments(dataset=report["dataset"], target_window=args.target_window))
+
+
+def _promote(spark: SparkSession, args: Arguments) -> Report:
+    """Register a model for each new window of a feature dataset, and put it in service if it is better."""
+    registry = ModelRegistry(spark, args.registry)
+    added, in_service = registry.catch_up(spark.read.parquet(args.dataset)), registry.in_service()
+    return {"added": added, "in_service": in_service and registry.location(in_service)}
 
 
 def _evaluate(spark: SparkSession, args: Arguments) -> Report:
@@ -176,6 +198,13 @@ def _score(spark: SparkSession, args: Arguments) -> Report:
     return {"scores": write_table(scores, table_path(args.output, "current_scores"))}
 
 
+def _backfill_scores(spark: SparkSession, args: Arguments) -> Report:
+    """Store the scores of past month ends under saved models, with the outcomes known by now."""
+    models = load_linear_models(spark.read.parquet(args.terms))
+    done = backfill_scores(_clean_input(spark, args), models, args.output, args.month_end, _config(args))
+    return {"scores": args.output, "month_ends": list(map(str, done))}
+
+
 def _record_metrics(spark: SparkSession, args: Arguments) -> Report:
     """Add scoring days to the day-partitioned metrics table."""
     log = spark.read.parquet(args.score_log)
@@ -195,11 +224,18 @@ def _refresh(spark: SparkSession, args: Arguments) -> Report:
     return {"dataset": refresh_features(store, published, _clean_input(spark, args), _config(args)).path}
 
 
+def _compact(spark: SparkSession, args: Arguments) -> Report:
+    """Fold the merged changes of a store into its tables, and list the folders that are no longer needed."""
+    return {"removable": DailyStore(spark, args.store).compact()}
+
+
 def _stream(spark: SparkSession, args: Arguments) -> Report:
     """Process the files that arrive in a folder with a streaming job."""
     job_type, settings = _STREAMS[args.job], {"config": _config(args)}
     if job_type is CsvArrivals:
         settings["options"] = _csv(args)
+    elif _csv(args) != DEFAULT_CSV:
+        raise ValueError(f"{args.job} reads typed Parquet files and takes no CSV or date options")
     if job_type is CurrentScores:
         if not args.terms:
             raise ValueError("current-scores needs --terms")
@@ -213,7 +249,12 @@ def _stream(spark: SparkSession, args: Arguments) -> Report:
         job.start(job.watch(args.input), processingTime=args.every).awaitTermination()
     else:
         job.catch_up(args.input)
-    return {"folder": args.output}
+    report = {"folder": args.output}
+    if isinstance(job, CsvArrivals):
+        report |= _intake_report(job.intake())
+    if args.compact:
+        report["removable"] = job.compact()
+    return report
 
 
 def _query(spark: SparkSession, args: Arguments) -> Report:
@@ -229,11 +270,27 @@ def _config(args: Arguments) -> ChurnConfig:
 
 
 def _csv(args: Arguments) -> CsvOptions:
-    return CsvOptions(delimiter=args.delimiter, encoding=args.encoding, timestamp_format=args.timestamp_format)
+    names = ("delimiter", "encoding", "timestamp_format", "quote", "decimal_mark", "quoted_line_breaks")
+    return CsvOptions(**{name: getattr(args, name) for name in names})
+
+
+def _delivery(args: Arguments) -> Delivery:
+    storage = ObjectStore(args.input_endpoint)
+    if args.source == "csv":
+        return CsvDelivery(args.input, _csv(args), storage)
+    return ParquetDelivery(args.input, args.timestamp_format, storage, needs_cleaning=args.source == "parquet")
+
+
+def _intake_report(intake: IntakeReport) -> Report:
+    """The counts of a load. One that had input and accepted none of it fails the command."""
+    report = dataclasses.asdict(intake)
+    if not intake.accepted and (intake.rejected or intake.unread_files):
+        raise ValueError(f"No line was accepted: {json.dumps(report)}")
+    return report
 
 
 def _clean_input(spark: SparkSession, args: Arguments) -> DataFrame:
-    return clean_lines(read_lines(spark, args.input))
+    return clean_lines(read_lines(spark, args.input), timestamp_format=args.timestamp_format)
 
 
 def _training_report(run: TrainingRun) -> Report:

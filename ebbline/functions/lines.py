@@ -4,6 +4,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 
+from ebbline.functions.sql import text_literal
+
 # An invoice is a cancellation if its number starts with an upper-case C. Null for a null number.
 IS_CANCELLATION = "startswith(invoice_no, 'C')"
 
@@ -33,3 +35,17 @@ def month_number(date: str) -> str:
 def month_label(date: str) -> str:
     """SQL for the month of a date as the text yyyyMM, or 'unknown' for a null date."""
     return f"coalesce(date_format(date({date}), 'yyyyMM'), 'unknown')"
+
+
+def formatted_timestamp(text: str, pattern: str) -> str:
+    """SQL for the zone-less timestamp in a text, or null.
+
+    ``from_csv`` is the one parser that takes a pattern, ignores the session's zone and never raises.
+    """
+    options = rf"map('timestampNTZFormat', {text_literal(pattern)}, 'sep', '\t')"
+    return f"from_csv({text}, 'parsed timestamp_ntz', {options}).parsed"
+
+
+def date_of_text(text: str, pattern: str | None) -> str:
+    """SQL for the date in a text that is ISO or follows a Spark datetime pattern; null if it does not."""
+    return f"try_cast({text if pattern is None else formatted_timestamp(text, pattern)} AS date)"

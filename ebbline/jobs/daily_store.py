@@ -1,57 +1,103 @@
 """A stored daily table that takes in new and late lines."""
 
+from collections import Counter
+from dataclasses import asdict, dataclass, replace
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbline.functions.lines import month_number
-from ebbline.operators.feed import distinct_deliveries
+from ebbline.operators.cleaning import NO_PERIOD, combined_period, period_name
 from ebbline.operators.rollup import ROLLUP_INPUTS, daily_rollup, keyed_lines
+from ebbline.operators.windows import IS_PURCHASE
 from ebbline.plans.concurrency import run_concurrently
 from ebbline.plans.materialize import materialize
 from ebbline.schemas import CLEAN_TYPES, DAILY_KEYS, DAILY_TYPES, FEED_TYPES
 from ebbline.sources.keyed_table import ChangedKeys, KeyedTable, by_month
-from ebbline.sources.storage import join_path
+from ebbline.sources.storage import join_path, read_marker, write_marker
 
 _LINE_TYPES = {name: (FEED_TYPES | CLEAN_TYPES)[name] for name in ROLLUP_INPUTS}
 ARRIVAL_TYPES = {"line_id": FEED_TYPES["line_id"], **_LINE_TYPES}
 
+# A count for each ISO date.
+PerDate = dict[str, int]
+
+
+@dataclass(frozen=True)
+class StoreState:
+    """What a store has taken in, and how much of that its latest publication lacks.
+
+    Attributes:
+        history_period: The months that the history covers, as ``START_END``.
+        merged_period: The same for all lines that were merged.
+        published: What was last built from the store, as its builder described it.
+        unpublished_period: The months of the lines that were merged since.
+    """
+
+    history_period: str = NO_PERIOD
+    merged_period: str = NO_PERIOD
+    published: dict | None = None
+    unpublished_period: str = NO_PERIOD
+
+    @property
+    def period(self) -> str:
+        """The months of all lines."""
+        return combined_period(self.history_period, self.merged_period)
+
 
 class DailyStore:
     """The daily table in ``<folder>/daily``, with the lines behind it.
 
     Distinct counts cannot be added up, and a day that netted to zero may come back, so a touched day is
     rolled up again from all its lines. They are kept beside the table, partitioned by month as it is. A
-    batch reads only the months that it touches and rolls up only the lines of its own customer-days.
+    batch reads only the months that it touches, and writes only its own lines and customer-days.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        def table(name: str, types: dict[str, str]) -> KeyedTable:
-            return KeyedTable(spark, join_path(folder, name), types, DAILY_KEYS, by_month("invoice_date"))
+        def table(name: str, types: dict[str, str], *keys: str) -> KeyedTable:
+            return KeyedTable(spark, join_path(folder, name), types, (*DAILY_KEYS, *keys), by_month("invoice_date"))
 
+        self.spark = spark
         self.daily = table("daily", DAILY_TYPES)
+        self.arrivals = table("arrived_lines", ARRIVAL_TYPES, "line_id")
         self._history = table("history_lines", _LINE_TYPES)
-        self._arrivals = table("arrived_lines", ARRIVAL_TYPES)
+        self._state_marker = join_path(folder, "state.json")
+        self._dates_marker = join_path(folder, "dates.json")
 
     def load_history(self, lines: DataFrame) -> None:
         """Write the initial table from clean lines. Loaded again, they replace the history but not what was merged."""
+        self._save_state(published=None)
         history = keyed_lines(lines).select(*_LINE_TYPES)
-        daily = daily_rollup(_together(history, self._arrivals.read()))
-        run_concurrently(
-            lines.sparkSession, [lambda: self._history.overwrite(history), lambda: self.daily.overwrite(daily)]
+        daily = daily_rollup(history.unionByName(self.arrivals.read().drop("line_id")))
+        period, *_ = run_concurrently(
+            self.spark,
+            [lambda: period_name(lines), lambda: self._history.overwrite(history), lambda: self.daily.overwrite(daily)],
         )
+        self._save_state(history_period=period)
 
     def merge(self, batch: DataFrame) -> ChangedKeys:
         """Insert, update and delete the daily rows that a batch of clean feed lines touches.
 
-        Copies of a line share its day, and are dropped whenever that day is rolled up. Merging a batch
-        again, in whole or in part, therefore changes nothing, and that is also how a stop is recovered from.
+        Lines are recorded only after their days are, and a batch whose lines are all recorded writes no rows.
+        Merging a batch again, in whole or in part, therefore changes nothing, which also recovers from a stop.
         """
-        arrived = keyed_lines(batch)
-        changed, _ = run_concurrently(
-            batch.sparkSession, [lambda: self.daily.changed_keys(arrived), lambda: self._arrivals.append(arrived)]
+        arrived = keyed_lines(batch).select(*ARRIVAL_TYPES)
+        changed, period = run_concurrently(
+            self.spark, [lambda: self.daily.changed_keys(arrived), lambda: period_name(batch)]
+        )
+        state = self.state()
+        self._save_state(
+            merged_period=combined_period(state.merged_period, period),
+            unpublished_period=combined_period(state.unpublished_period, period),
         )
-        if changed.partitions:
-            lines = materialize(_together(self._history.lookup(changed), self._arrivals.lookup(changed)))
-            self.daily.merge(daily_rollup(lines), changed)
+        known = self.arrivals.lookup(changed)
+        deliveries = arrived.selectExpr("*", "true AS is_new").union(known.selectExpr("*", "false"))
+        feed_lines = deliveries.groupBy(*ARRIVAL_TYPES).agg(F.min("is_new").alias("is_new"))
+        lines = materialize(feed_lines.unionByName(self._history.lookup(changed), allowMissingColumns=True))
+        if not lines.where("is_new").isEmpty():
+            self._replace_days(daily_rollup(lines), changed)
+            self.arrivals.upsert(lines.where("is_new"))
         return changed
 
     def merge_backlog(self, feed: DataFrame) -> None:
@@ -66,6 +112,54 @@ class DailyStore:
         months = calendar.selectExpr(firsts).selectExpr(f"collect_set({month_number('first_day')})").first()[0]
         return self.daily.read(months)
 
+    def dates(self) -> DataFrame:
+        """All that a calendar needs of the daily table: each date, with a positive ``items_net`` if anyone bought.
+
+        The table is scanned for this only the first time and after a stop; merges then keep the counts current.
+        """
+        counts = self._current_date_counts()
+        if counts is None:
+            counts = self._save_date_counts(self.daily.read().withColumn("sign", F.lit(1)), {}, {})
+        active, buying = counts
+        table = pa.table({"invoice_date": list(active), "items_net": [buying.get(date, 0) for date in active]})
+        dates = self.spark.createDataFrame(table, "invoice_date string, items_net bigint")
+        return dates.withColumn("invoice_date", F.col("invoice_date").cast("date"))
+
+    def compact(self) -> list[str]:
+        """Fold the merged changes into their tables, and return the folders that may then be removed."""
+        return self.daily.compact() + self.arrivals.compact() + self._history.compact()
+
+    def state(self) -> StoreState:
+        """The periods of the lines, and the latest publication. A merge is noted here before it changes any row."""
+        return StoreState(**read_marker(self.spark, self._state_marker) or {})
+
+    def mark_published(self, description: dict) -> None:
+        """Note that something was built from the store as it is now."""
+        self._save_state(published=description, unpublished_period=NO_PERIOD)
+
+    def _save_state(self, **changes: object) -> None:
+        write_marker(self.spark, self._state_marker, asdict(replace(self.state(), **changes)))
+
+    def _replace_days(self, days: DataFrame, changed: ChangedKeys) -> None:
+        counts = self._current_date_counts()
+        if counts is None:
+            self.daily.upsert(days, changed.keys)
+            return
+        days, before = materialize(days), self.daily.lookup(changed)
+        self.daily.upsert(days, changed.keys)
+        self._save_date_counts(days.selectExpr("*", "1 AS sign").union(before.selectExpr("*", "-1")), *counts)
+
+    def _current_date_counts(self) -> list[PerDate] | None:
+        version, *counts = read_marker(self.spark, self._dates_marker) or [None]
+        return counts if version == self.daily.version() else None
 
-def _together(history: DataFrame, arrivals: DataFrame) -> DataFrame:
-    return history.unionByName(distinct_deliveries(arrivals).drop("line_id"))
+    def _save_date_counts(self, days: DataFrame, active: PerDate, buying: PerDate) -> list[PerDate]:
+        """Add signed daily rows to the rows and the purchases per date."""
+        active, buying = Counter(active), Counter(buying)
+        by_date = days.groupBy(F.col("invoice_date").cast("string"))
+        for date, rows, purchases in by_date.agg(F.sum("sign"), F.expr(f"sum(if({IS_PURCHASE}, sign, 0))")).collect():
+            active[date] += rows
+            buying[date] += purchases
+        counts = [+active, +buying]
+        write_marker(self.spark, self._dates_marker, [self.daily.version(), *counts])
+        return counts

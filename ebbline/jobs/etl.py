@@ -5,30 +5,34 @@ run is recovered by running it again.
 """
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
+from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.config import DEFAULT_CONFIG, ChurnConfig
-from ebbline.jobs.ingest import write_quarantine
+from ebbline.jobs.ingest import IntakeReport, account_for, usable_lines
 from ebbline.models.preparation import IndicatorEncoder
-from ebbline.operators.cleaning import clean_lines, normalize_date, period_name
-from ebbline.operators.feature_table import clipped_features
+from ebbline.operators.cleaning import clean_lines
+from ebbline.operators.feature_table import period_and_features
 from ebbline.plans.concurrency import run_concurrently
 from ebbline.plans.materialize import materialize
-from ebbline.schemas import require_lines
-from ebbline.sources.csv_files import read_export_files
-from ebbline.sources.csv_lines import DEFAULT_CSV, CsvOptions, accepted_lines
-from ebbline.sources.storage import join_path
-from ebbline.sources.tables import read_lines, with_line_names, write_table
+from ebbline.sources.csv_lines import DEFAULT_CSV, CsvOptions
+from ebbline.sources.deliveries import CsvDelivery, Delivery, PreparedTable
+from ebbline.sources.storage import CLUSTER_STORAGE, ObjectStore, join_path
+from ebbline.sources.tables import read_lines, write_table
 
 
 @dataclass(frozen=True)
 class FeatureDataset:
-    """A stored feature table. ``period`` is ``START_END``, the first and last month of its lines as yyyyMM."""
+    """A stored feature table. ``period`` is ``START_END``, the first and last month of its lines as yyyyMM.
+
+    A run that made it from a delivery also says, in ``intake``, what became of the records.
+    """
 
     folder: str
     period: str
+    intake: IntakeReport | None = field(default=None, compare=False)
 
     @classmethod
     def at(cls, path: str) -> "FeatureDataset":
@@ -59,14 +63,31 @@ class FeatureDataset:
 
 def run_etl(
     spark: SparkSession,
-    input_location: str,
+    source: Delivery | str | PathLike,
     output_folder: str,
     config: ChurnConfig = DEFAULT_CONFIG,
     encode: bool = False,
+    output_storage: ObjectStore = CLUSTER_STORAGE,
 ) -> FeatureDataset:
-    """Clean the raw lines in a Parquet location, and store their features as ``run_table_etl`` does."""
-    lines = clean_lines(read_lines(spark, input_location), config.excluded_descriptions)
-    return run_table_etl(lines, output_folder, config, encode)
+    """Store the features of a delivery, or of the raw lines in a Parquet location.
+
+    A delivery's unreadable records go to a quarantine in the output folder, while a plain location is trusted and
+    fails the job on any. With ``encode`` the table is stored ready for a model, without the customer and with the
+    month as indicator columns, and the fitted encoder is saved as the dataset's 'encoder' artifact.
+    """
+    output_storage.attach(spark, output_folder)
+    if not isinstance(source, Delivery):
+        lines = clean_lines(read_lines(spark, source), config.excluded_descriptions)
+        return _store_features(lines, output_folder, config, encode)
+    parsed, unread = source.parse(spark)
+    intake, dataset = run_concurrently(
+        spark,
+        [
+            lambda: account_for(parsed, output_folder, unread),
+            lambda: _store_features(usable_lines(parsed, source, config), output_folder, config, encode),
+        ],
+    )
+    return replace(dataset, intake=intake)
 
 
 def run_csv_etl(
@@ -77,27 +98,19 @@ def run_csv_etl(
     config: ChurnConfig = DEFAULT_CONFIG,
     encode: bool = False,
 ) -> FeatureDataset:
-    """Like ``run_etl`` for a CSV file or a folder of them. Unreadable lines go to a quarantine in the output."""
-    parsed = read_export_files(spark, input_location, options)
-    write_quarantine(parsed, output_folder)
-    lines = clean_lines(accepted_lines(parsed), config.excluded_descriptions)
-    return run_table_etl(lines, output_folder, config, encode)
+    """``run_etl`` for a CSV file or a folder of them."""
+    return run_etl(spark, CsvDelivery(input_location, options), output_folder, config, encode)
 
 
 def run_table_etl(
     lines: DataFrame, output_folder: str, config: ChurnConfig = DEFAULT_CONFIG, encode: bool = False
 ) -> FeatureDataset:
-    """Store the features of lines that are already prepared: none is dropped and customer ids stay as given.
+    """``run_etl`` for lines that are already prepared: none is dropped and customer ids stay as given."""
+    return run_etl(lines.sparkSession, PreparedTable(lines), output_folder, config, encode)
 
-    With ``encode`` the table is stored ready for a model, without the customer and with the month as
-    indicator columns, and the fitted encoder is saved as the dataset's 'encoder' artifact.
-    """
-    lines = with_line_names(lines)
-    require_lines(lines, "the prepared lines")
-    lines = normalize_date(lines)
-    period, features = run_concurrently(
-        lines.sparkSession, [lambda: period_name(lines), lambda: clipped_features(lines, config)]
-    )
+
+def _store_features(lines: DataFrame, output_folder: str, config: ChurnConfig, encode: bool) -> FeatureDataset:
+    period, features = period_and_features(lines, config)
     dataset = FeatureDataset(output_folder, period)
     if encode:
         features = materialize(features)

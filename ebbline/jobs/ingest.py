@@ -1,27 +1,86 @@
-"""Storing parsed CSV exports: readable lines as a typed table, the others in a quarantine."""
+"""Taking in deliveries: readable lines go on, the others to a quarantine, and a report accounts for all."""
 
-from dataclasses import dataclass
+import logging
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from ebbline.config import DEFAULT_CONFIG, ChurnConfig
+from ebbline.operators.cleaning import clean_lines, normalize_date
+from ebbline.plans.concurrency import run_concurrently
+from ebbline.schemas import CLEAN_TYPES, LINE_COLUMNS, LINE_TYPES
 from ebbline.sources.csv_lines import accepted_lines, rejected_lines
+from ebbline.sources.deliveries import Delivery
+from ebbline.sources.storage import join_path, write_marker
 from ebbline.sources.tables import table_path, write_table
 
 
 @dataclass(frozen=True)
-class IngestPaths:
-    """Where the two halves went. Every line but a header is in exactly one."""
+class IntakeReport:
+    """What became of a delivery's records, counted before cleaning. It is also stored, as ``intake.json``."""
 
-    lines: str
+    accepted: int
+    rejected: int
+    reasons: Mapping[str, int]
     quarantine: str
+    unread_files: Sequence[str]
+
+
+@dataclass(frozen=True)
+class Ingested:
+    """Where the readable lines went. Every other line but a header is in the quarantine."""
+
+    lines: str
+    intake: IntakeReport
+
+    @property
+    def quarantine(self) -> str:
+        """Where the rejected lines went."""
+        return self.intake.quarantine
+
+
+def ingest(parsed: DataFrame, output_folder: str, unread_files: Sequence[str] = ()) -> Ingested:
+    """Store parsed lines in place of an earlier run's. They are read repeatedly, so pass them materialized."""
+    store_lines = partial(write_table, accepted_lines(parsed), table_path(output_folder, "invoice_lines"))
+    account = partial(account_for, parsed, output_folder, unread_files)
+    return Ingested(*run_concurrently(parsed.sparkSession, [store_lines, account]))
+
+
+def account_for(parsed: DataFrame, output_folder: str, unread_files: Sequence[str] = ()) -> IntakeReport:
+    """Store the rejected records with their file, line number, text and reason, and a report on the whole."""
+    reasons = dict(parsed.groupBy("reason").count().collect())
+    accepted = reasons.pop(None, 0)
+    quarantine = write_table(rejected_lines(parsed).hint("rebalance"), table_path(output_folder, "quarantine"))
+    report = IntakeReport(accepted, sum(reasons.values()), reasons, quarantine, list(unread_files))
+    write_marker(parsed.sparkSession, join_path(output_folder, "intake.json"), asdict(report))
+    if report.rejected and not accepted:
+        logging.getLogger(__name__).warning("All %d records were rejected; see %s", report.rejected, quarantine)
+    return report
+
+
+def usable_lines(parsed: DataFrame, delivery: Delivery, config: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The accepted records of a delivery as clean lines."""
+    lines = accepted_lines(parsed).select(*LINE_COLUMNS)
+    return clean_lines(lines, config.excluded_descriptions) if delivery.needs_cleaning else normalize_date(lines)
+
 
+def load_deliveries(
+    spark: SparkSession, deliveries: Mapping[str, Delivery], output_folder: str, config: ChurnConfig = DEFAULT_CONFIG
+) -> tuple[str, dict[str, IntakeReport]]:
+    """Store named deliveries, each in its own format, as one typed table of clean lines with their ``source``.
 
-def ingest(parsed: DataFrame, output_folder: str) -> IngestPaths:
-    """Store parsed lines in place of an earlier run's. They are read twice, so pass them materialized."""
-    lines = write_table(accepted_lines(parsed), table_path(output_folder, "invoice_lines"))
-    return IngestPaths(lines, write_quarantine(parsed, output_folder))
+    Returns the table's location and each delivery's report. Its quarantine lies in a folder of its name.
+    """
+    typed = [F.col(name).cast(sql_type) for name, sql_type in (LINE_TYPES | CLEAN_TYPES).items()]
 
+    def take_in(name: str) -> tuple[DataFrame, IntakeReport]:
+        parsed, unread = deliveries[name].parse(spark)
+        lines = usable_lines(parsed, deliveries[name], config).select(F.lit(name).alias("source"), *typed)
+        return lines, account_for(parsed, join_path(output_folder, name), unread)
 
-def write_quarantine(parsed: DataFrame, output_folder: str) -> str:
-    """Store the rejected lines with their file, line number, text and reason."""
-    return write_table(rejected_lines(parsed).hint("rebalance"), table_path(output_folder, "quarantine"))
+    tables, reports = zip(*run_concurrently(spark, [partial(take_in, name) for name in deliveries]))
+    location = write_table(reduce(DataFrame.union, tables), table_path(output_folder, "clean_lines"))
+    return location, dict(zip(deliveries, reports))

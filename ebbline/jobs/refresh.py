@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.config import DEFAULT_CONFIG, ChurnConfig
+from ebbline.functions.lines import month_number
 from ebbline.jobs.daily_store import DailyStore
 from ebbline.jobs.etl import FeatureDataset
-from ebbline.operators.cleaning import period_name
+from ebbline.operators.cleaning import period_months
 from ebbline.operators.feature_table import clip_features
 from ebbline.operators.features import churn_features
 from ebbline.operators.windows import window_calendar
@@ -20,48 +21,44 @@ def publish_history(
 ) -> FeatureDataset:
     """Load clean lines into a new store, and write the dataset that the main job would write for them."""
     store.load_history(lines)
-    dataset = FeatureDataset(output_folder, period_name(lines))
-    daily = store.daily.read()
-    write_table(_clipped_features(daily, window_calendar(daily, config), config), dataset.path)
-    return dataset
+    return _publish(store, output_folder, config)
 
 
 def refresh_features(
     store: DailyStore, published: FeatureDataset, feed: DataFrame, config: ChurnConfig = DEFAULT_CONFIG
 ) -> FeatureDataset:
-    """Merge clean feed lines into the store, and write the features under the combined period's name.
+    """Merge clean feed lines into the store, and write the features beside ``published`` under the new period's name.
 
-    ``published`` must be the store's latest dataset, built with the same ``config``. Its windows that end
-    before the earliest feed line cannot change, and are copied. The others are rebuilt whole, because one
-    line can move a window's anchors and fences. A line that moves the start of the calendar precedes the
-    end of every window, and so rebuilds them all.
+    The result always equals a rebuild from all the store's lines, even if earlier merges were never published or
+    ``published`` is out of date: the store itself knows its latest dataset and what has arrived since.
     """
-    spark = feed.sparkSession
-    refreshed = FeatureDataset(published.folder, _combined_period(published.period, period_name(feed)))
-    first_change = store.merge(feed).keys.agg(F.min("invoice_date")).first()[0]
-    calendar = materialize(window_calendar(store.daily.read(), config))
+    store.merge(feed)
+    return _publish(store, published.folder, config)
 
-    # A stop while a dataset is being replaced leaves it incomplete, and nothing can be copied from it.
-    if not is_complete(spark, published.path):
-        write_table(_clipped_features(store.daily.read(), calendar, config), refreshed.path)
-        return refreshed
 
-    stored = published.read(spark)
-    untouched = calendar if first_change is None else calendar.where(F.col("churn_end") < first_change)
-    last_settled = min(untouched.count(), stored.agg(F.max("window_id")).first()[0] or 0)
-    settled = stored.where(F.col("window_id") <= last_settled)
-    if refreshed.path == published.path:
-        settled = materialize(settled)
+def _publish(store: DailyStore, folder: str, config: ChurnConfig) -> FeatureDataset:
+    """Copy the settled windows. The others are rebuilt whole, as one line can move a window's anchors and fences."""
+    dataset = FeatureDataset(folder, store.state().period)
+    calendar = materialize(window_calendar(store.dates(), config))
+    settled, last_settled = _settled_windows(store, calendar, config)
     open_windows = calendar.where(F.col("window_id") > last_settled)
-    rebuilt = _clipped_features(store.rows_for(open_windows), open_windows, config)
-    write_table(settled.unionByName(rebuilt), refreshed.path)
-    return refreshed
-
+    rebuilt = clip_features(materialize(churn_features(store.rows_for(open_windows), open_windows, config)), config)
+    write_table(rebuilt if settled is None else settled.unionByName(rebuilt), dataset.path)
+    store.mark_published({"path": dataset.path, "config": repr(config)})
+    return dataset
 
-def _clipped_features(daily: DataFrame, calendar: DataFrame, config: ChurnConfig) -> DataFrame:
-    return clip_features(materialize(churn_features(daily, calendar, config)), config)
 
+def _settled_windows(store: DailyStore, calendar: DataFrame, config: ChurnConfig) -> tuple[DataFrame | None, int]:
+    """The rows and the number of the published windows that end before the month of any unpublished line.
 
-def _combined_period(*periods: str) -> str:
-    months = [month for period in periods for month in period.split("_") if month.isdigit()]
-    return f"{min(months)}_{max(months)}" if months else periods[0]
+    A line that moves the start of the calendar precedes the end of every window, and so leaves none settled.
+    """
+    state = store.state()
+    latest = state.published
+    if latest is None or latest["config"] != repr(config) or not is_complete(store.spark, latest["path"]):
+        return None, 0
+    if months := period_months(state.unpublished_period):
+        calendar = calendar.where(f"{month_number('churn_end')} < {min(months)}")
+    stored = store.spark.read.parquet(latest["path"])
+    last_settled = min(calendar.count(), stored.agg(F.max("window_id")).first()[0] or 0)
+    return stored.where(F.col("window_id") <= last_settled), last_settled

@@ -11,7 +11,8 @@ from ebbline.jobs.etl import FeatureDataset, run_etl
 from ebbline.jobs.evaluate import Evaluation, evaluate_stored_model
 from ebbline.models.selection import Selection, select_model
 from ebbline.models.training_set import TrainingSet
-from ebbline.sources.storage import join_path, write_marker
+from ebbline.sources.deliveries import Delivery
+from ebbline.sources.storage import CLUSTER_STORAGE, ObjectStore, join_path, write_marker
 
 
 @dataclass(frozen=True)
@@ -26,14 +27,15 @@ class TrainingRun:
 
 def run_training(
     spark: SparkSession,
-    input_location: str,
+    source: Delivery | str,
     output_folder: str,
     config: ChurnConfig = DEFAULT_CONFIG,
     candidates: Mapping[str, Estimator] | None = None,
     target_window: int | None = None,
+    output_storage: ObjectStore = CLUSTER_STORAGE,
 ) -> TrainingRun:
-    """Store the features of the raw lines in a Parquet location, then ``train_on_dataset``."""
-    dataset = run_etl(spark, input_location, output_folder, config)
+    """``run_etl`` on CSV files, Parquet files or a prepared table, then ``train_on_dataset``."""
+    dataset = run_etl(spark, source, output_folder, config, output_storage=output_storage)
     return train_on_dataset(spark, dataset, candidates, target_window)
 
 

@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.config import NON_PRODUCT_DESCRIPTIONS
-from ebbline.functions.lines import customer_text, has_customer, is_product, month_label
+from ebbline.functions.lines import customer_text, date_of_text, has_customer, is_product, month_label
 from ebbline.functions.sql import named
 from ebbline.schemas import require_lines
 
+NO_PERIOD = "unknown_unknown"
 
-def clean_lines(lines: DataFrame, excluded: Sequence[str] = NON_PRODUCT_DESCRIPTIONS) -> DataFrame:
+
+def clean_lines(
+    lines: DataFrame, excluded: Sequence[str] = NON_PRODUCT_DESCRIPTIONS, timestamp_format: str | None = None
+) -> DataFrame:
     """Drop anonymous and non-product lines, cut times to dates and make customer ids text.
 
     Repeated lines all stay, and extra columns pass through.
@@ -20,7 +24,7 @@ def clean_lines(lines: DataFrame, excluded: Sequence[str] = NON_PRODUCT_DESCRIPT
     return (
         lines.transform(drop_anonymous)
         .transform(exclude_descriptions, excluded)
-        .transform(normalize_date)
+        .transform(normalize_date, timestamp_format)
         .transform(canonical_customer_id)
     )
 
@@ -35,9 +39,18 @@ def exclude_descriptions(lines: DataFrame, excluded: Sequence[str] = NON_PRODUCT
     return lines.where(is_product(F.col("description"), excluded))
 
 
-def normalize_date(lines: DataFrame) -> DataFrame:
-    """Cut ``invoice_date``, a timestamp or ISO text, to its calendar date."""
-    return lines.withColumn("invoice_date", F.col("invoice_date").cast("date"))
+def normalize_date(lines: DataFrame, timestamp_format: str | None = None) -> DataFrame:
+    """Cut ``invoice_date`` to its calendar date.
+
+    Text must be ISO or follow ``timestamp_format``, a Spark pattern such as ``M/d/yyyy H:mm``; any other fails
+    the job. Read lines as a delivery to have those set aside instead.
+    """
+    given = F.col("invoice_date")
+    if timestamp_format is None or dict(lines.dtypes)["invoice_date"] != "string":
+        return lines.withColumn("invoice_date", given.cast("date"))
+    complaint = F.raise_error(F.concat(F.lit(f"Not a date of the form {timestamp_format}: "), given))
+    date = F.coalesce(F.expr(date_of_text("invoice_date", timestamp_format)), complaint)
+    return lines.withColumn("invoice_date", F.when(given.isNotNull(), date))
 
 
 def canonical_customer_id(lines: DataFrame) -> DataFrame:
@@ -57,6 +70,17 @@ def period_name(lines: DataFrame) -> str:
     return "_".join(data_period(lines).first())
 
 
+def period_months(*periods: str) -> list[str]:
+    """The first and last months of those periods that have any."""
+    return [month for period in periods for month in period.split("_") if month.isdigit()]
+
+
+def combined_period(*periods: str) -> str:
+    """The period that spans all the given ones."""
+    months = period_months(*periods)
+    return f"{min(months)}_{max(months)}" if months else NO_PERIOD
+
+
 def _customer_number(lines: DataFrame) -> Column:
     """``customer_id`` as a number. Text such as '13085.0' is read as a decimal, which keeps every digit."""
     column = F.col("customer_id")

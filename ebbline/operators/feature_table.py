@@ -6,10 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.config import DEFAULT_CONFIG, ChurnConfig
+from ebbline.operators.cleaning import period_name
 from ebbline.operators.features import buyer_measures, churn_features
 from ebbline.operators.outliers import winsorize
-from ebbline.operators.rollup import daily_rollup, keyed_lines
-from ebbline.operators.windows import current_window, window_calendar
+from ebbline.operators.rollup import (
+    HAS_DAILY_KEY,
+    daily_rollup,
+    date_summary,
+    drop_zero_net_days,
+    group_dated_lines,
+    keyed_lines,
+)
+from ebbline.operators.windows import current_window, observed_rows, window_calendar
+from ebbline.plans.concurrency import run_concurrently
 from ebbline.plans.materialize import materialize
 from ebbline.schemas import FEATURE_KEYS, FEATURES
 
@@ -18,8 +27,7 @@ _LONGEST_MONTH = datetime.timedelta(days=31)
 
 def raw_features(lines: DataFrame, config: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
     """The feature table of clean lines, before clipping, materialized."""
-    daily = materialize(daily_rollup(lines))
-    return materialize(churn_features(daily, window_calendar(daily, config), config))
+    return _features_of_days(materialize(daily_rollup(lines)), config)
 
 
 def clip_features(features: DataFrame, config: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -32,6 +40,31 @@ def clipped_features(lines: DataFrame, config: ChurnConfig = DEFAULT_CONFIG) ->
     return clip_features(raw_features(lines, config), config)
 
 
+def period_and_features(lines: DataFrame, config: ChurnConfig = DEFAULT_CONFIG) -> tuple[str, DataFrame]:
+    """The ``period_name`` and ``clipped_features`` of clean lines, both from the rollup's pass over them."""
+    days = materialize(group_dated_lines(lines))
+    daily = drop_zero_net_days(days.where(HAS_DAILY_KEY))
+    period, features = run_concurrently(
+        lines.sparkSession, [lambda: period_name(days), lambda: _features_of_days(daily, config)]
+    )
+    return period, clip_features(features, config)
+
+
+def last_window_features(lines: DataFrame, config: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """The rows of ``clipped_features`` with the greatest ``window_id``, rolling up that window's lines alone."""
+    dates = materialize(date_summary(lines))
+    calendar = window_calendar(dates, config)
+    with_buyers = observed_rows(dates.where("items_buy > 0"), calendar).select(*calendar.columns)
+    window = materialize(with_buyers.orderBy(F.desc("window_id")).limit(1))
+    return clip_features(materialize(churn_features(rollup_for(lines, window), window, config)), config)
+
+
+def rollup_for(lines: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The daily table for the span of a calendar. The bounds are constants, so they reach the scan."""
+    first, last = calendar.agg(F.min("obs_ini"), F.max("churn_end")).first()
+    return daily_rollup(lines.where(F.col("invoice_date").between(F.lit(first), F.lit(last))))
+
+
 def current_features(daily: DataFrame, config: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
     """Clipped features of the customers in the observation period that ends on the latest daily date.
 
@@ -68,3 +101,7 @@ def lookback_start(as_of: datetime.date, config: ChurnConfig = DEFAULT_CONFIG) -
 def latest_date(rows: DataFrame) -> datetime.date | None:
     """The greatest ``invoice_date``, or None without one."""
     return rows.agg(F.max("invoice_date")).first()[0]
+
+
+def _features_of_days(daily: DataFrame, config: ChurnConfig) -> DataFrame:
+    return materialize(churn_features(daily, window_calendar(daily, config), config))

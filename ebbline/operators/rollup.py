@@ -75,13 +75,28 @@ def add_days(days: DataFrame, more_days: DataFrame) -> DataFrame:
 
 
 def group_days(lines: DataFrame) -> DataFrame:
-    """All daily measures for every customer, day and country, zero-net days included.
+    """All daily measures for every customer, day and country, zero-net days included."""
+    return _measure_days(keyed_lines(lines))
+
+
+def group_dated_lines(lines: DataFrame) -> DataFrame:
+    """Like ``group_days``, but lines without a customer or country form groups too, so every date is kept."""
+    return _measure_days(_with_exact_money(lines).where("invoice_date IS NOT NULL"))
+
+
+def date_summary(lines: DataFrame) -> DataFrame:
+    """One row per date of the daily table, with its largest ``items_net`` and ``items_buy``: enough for calendars."""
+    largest = {name: f"max({name})" for name in ("items_net", "items_buy")}
+    return daily_totals(lines).groupBy("invoice_date").agg(*named(largest))
+
+
+def _measure_days(keyed: DataFrame) -> DataFrame:
+    """The daily measures of lines with exact money.
 
     Lines are first grouped on the day's key plus their invoice, and plus their product. That spreads a very
     large customer over all tasks, and no task builds a set of their invoices. A day's distinct products are
     its product lines less the repeats, so only products that do repeat go through the second shuffle.
     """
-    keyed = keyed_lines(lines)
     invoices = keyed.groupBy(*DAILY_KEYS, "invoice_no").agg(*named(_SIGNED_SUMS | _PRODUCT_LINES))
     repeats = traded_products(keyed, DAILY_KEYS).where("lines > 1").select(*DAILY_KEYS, *named(_LESS_REPEATS))
     totals = _INVOICE_COUNTS | _ADDED_SUMS | {name: f"sum({name})" for name in _PRODUCT_LINES}
@@ -97,6 +112,9 @@ def traded_products(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def keyed_lines(lines: DataFrame) -> DataFrame:
     """The lines that have a customer, a date and a country, with money as exact decimals."""
+    return _with_exact_money(lines).where(HAS_DAILY_KEY)
+
+
+def _with_exact_money(lines: DataFrame) -> DataFrame:
     require_columns(lines, ROLLUP_INPUTS, "the clean lines")
-    exact_price = F.col("total_price").cast(LINE_TYPES["total_price"])
-    return lines.where(HAS_DAILY_KEY).withColumn("total_price", exact_price)
+    return lines.withColumn("total_price", F.col("total_price").cast(LINE_TYPES["total_price"]))

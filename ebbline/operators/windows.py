@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.config import DEFAULT_CONFIG, ChurnConfig, require_window_lengths
+from ebbline.functions.lines import month_number
 from ebbline.functions.sql import derive, named
 
 CALENDAR_COLUMNS = ("window_id", "obs_ini", "obs_end", "churn_ini", "churn_end")
@@ -79,6 +80,23 @@ def current_window(daily: DataFrame, config: ChurnConfig = DEFAULT_CONFIG) -> Da
     return daily.agg(F.max("invoice_date").alias("latest")).select(*named(window))
 
 
+def month_end_calendar(daily: DataFrame, config: ChurnConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Overlapping windows, numbered yyyyMM, for every month end whose observation period the daily dates span.
+
+    They are seen as on that day, so there is no label anchor. ``is_labelled`` says whether the label period is over.
+    """
+    starts = "explode(sequence(trunc(earliest, 'month'), latest, INTERVAL 1 MONTH)) AS obs_ini"
+    return (
+        daily.agg(*named(_DATES))
+        .selectExpr("*", starts)
+        .selectExpr("*", f"add_months(obs_ini, {config.obs_months}) AS churn_ini")
+        .selectExpr("*", "churn_ini - 1 AS obs_end", f"add_months(churn_ini, {config.label_months}) - 1 AS churn_end")
+        .where("obs_ini >= earliest AND obs_end <= latest")
+        .selectExpr("*", f"{month_number('obs_end')} AS window_id", "churn_end <= latest AS is_labelled")
+        .select(*CALENDAR_COLUMNS, "is_labelled", *named(_ANCHORS | {"label_anchor": "date(NULL)"}))
+    )
+
+
 def observed_rows(rows: DataFrame, calendar: DataFrame) -> DataFrame:
     """The rows whose ``invoice_date`` lies in an observation period, each with its one window."""
     return join_periods(rows, calendar, "obs_ini", "obs_end")

@@ -10,8 +10,7 @@ from ebbline.jobs.ingest import ingest
 from ebbline.jobs.refresh import publish_history, refresh_features
 from ebbline.jobs.training_export import export_training_set
 from ebbline.models.preparation import FEATURE_VECTOR, IndicatorEncoderModel, Preparation
-from ebbline.operators.cleaning import period_name
-from ebbline.operators.feature_table import clipped_features
+from ebbline.operators.feature_table import clipped_features, period_and_features
 from ebbline.operators.sampling import monthly_sample
 from ebbline.plans.concurrency import run_concurrently
 from ebbline.plans.materialize import materialize, scratch_folder
@@ -67,8 +66,8 @@ def sampled_etl_trial(spark: SparkSession, data_dir: str) -> DataFrame:
 @empty_without_enough_data("customer_id string, window_id int, split_name string, features array<double>, churn int")
 def training_set_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored train, validation and test sets, encoded and scaled from the training rows."""
-    period = period_name(inputs.clean(spark, data_dir))
-    paths = export_training_set(inputs.clipped(spark, data_dir), scratch_folder(spark, "training-set"), period)
+    period, features = period_and_features(inputs.clean(spark, data_dir))
+    paths = export_training_set(materialize(features), scratch_folder(spark, "training-set"), period)
     return spark.read.parquet(paths.train, paths.validation, paths.test)
 
 

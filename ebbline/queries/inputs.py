@@ -63,7 +63,12 @@ def unclipped(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clipped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clipped feature table, materialized."""
-    return materialize(clipped_features(clean(spark, data_dir)))
+    return materialize(clipped_once(spark, data_dir))
+
+
+def clipped_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clipped feature table, for a query that reads it a single time."""
+    return clipped_features(clean(spark, data_dir))
 
 
 def current(spark: SparkSession, data_dir: str) -> DataFrame:

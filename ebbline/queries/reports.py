@@ -47,7 +47,7 @@ def feature_profile_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every pair among the clipped features and churn."""
-    return profiles.feature_correlations(inputs.clipped(spark, data_dir))
+    return profiles.feature_correlations(inputs.clipped_once(spark, data_dir))
 
 
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbline.functions.classification import BINARY_RATES, CONFUSION_COUNTS
-from ebbline.jobs.evaluate import evaluate_linear_models
+from ebbline.jobs.evaluate import evaluate_scores
+from ebbline.jobs.score_history import backfill_scores, read_score_history
 from ebbline.models.current import current_scores, target_list
 from ebbline.models.linear import score_reasons, score_with_models
+from ebbline.operators.feature_table import last_window_features
 from ebbline.plans.materialize import scratch_folder
 from ebbline.queries import inputs
 from ebbline.schemas import FEATURE_KEYS, LABEL
@@ -13,7 +15,7 @@ from ebbline.schemas import FEATURE_KEYS, LABEL
 
 def batch_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer-window's churn probability and class under each saved model."""
-    scores = score_with_models(inputs.clipped(spark, data_dir), inputs.saved_models(spark, data_dir))
+    scores = score_with_models(inputs.clipped_once(spark, data_dir), inputs.saved_models(spark, data_dir))
     return scores.select("model_name", *FEATURE_KEYS, "score", "prediction", LABEL)
 
 
@@ -36,7 +38,15 @@ def evaluate_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved model's metrics on the last window; its matrix, curve and JSON report are stored too."""
     folder = scratch_folder(spark, "evaluation")
     models = inputs.saved_models(spark, data_dir)
-    evaluation = evaluate_linear_models(inputs.clipped(spark, data_dir), models, folder, metrics_folder=folder)
+    test_rows = last_window_features(inputs.clean(spark, data_dir))
+    evaluation = evaluate_scores(score_with_models(test_rows, models), folder, metrics_folder=folder)
     return evaluation.summary.selectExpr(
         "model_name", "window_id", "cases AS test_rows", *CONFUSION_COUNTS, *BINARY_RATES, "roc_auc"
     )
+
+
+def score_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored scores of every past month end under each saved model, with the outcomes known by now."""
+    location = scratch_folder(spark, "score-history")
+    backfill_scores(inputs.clean(spark, data_dir), inputs.saved_models(spark, data_dir), location)
+    return read_score_history(spark, location)

@@ -167,7 +167,7 @@ def purchase_gap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_target_projection(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clipped features and the label, without anything that identifies a row."""
-    return inputs.clipped(spark, data_dir).select(*FEATURES, LABEL)
+    return inputs.clipped_once(spark, data_dir).select(*FEATURES, LABEL)
 
 
 def temporal_split(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,28 +1,50 @@
 """Queries that fit models. They have no rows if a split is empty or the training rows have one class."""
 
+import logging
+from functools import partial, reduce
+
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbline.errors import NotEnoughDataError
+from ebbline.evaluation.score_log import last_window
 from ebbline.functions.classification import BINARY_RATES, CONFUSION_COUNTS
+from ebbline.jobs.registry import ModelRegistry
 from ebbline.jobs.train import run_training
 from ebbline.models import classifiers, experiments, segments
 from ebbline.models.attribution import attribute_scores
 from ebbline.models.classifiers import score_rows
-from ebbline.models.current import CURRENT_SCORE_TYPES, current_scores_of_trained
+from ebbline.models.current import CURRENT_SCORE_TYPES, current_scores_of_trained, fit_for_current
 from ebbline.models.logistic import RidgeLogistic
 from ebbline.models.preparation import IndicatorEncoder, model_inputs, scaling_statistics
 from ebbline.models.selection import fit_candidates, rank_models, select_model
 from ebbline.models.training_set import TEST, TRAIN, VALIDATION, TimeSplit, TrainingSet
 from ebbline.operators.feature_table import clipped_features
+from ebbline.plans.concurrency import run_concurrently
 from ebbline.plans.materialize import scratch_folder
 from ebbline.queries import inputs
 from ebbline.queries.inputs import empty_without_enough_data
 from ebbline.schemas import FEATURE_KEYS, LABEL, ddl
-from ebbline.sources.tables import table_path
+from ebbline.sources.csv_files import RESTORED_CSV
+from ebbline.sources.deliveries import CsvDelivery, Delivery, PreparedTable
+from ebbline.sources.tables import empty_table, read_table, table_path
 
 _SCORED_ROWS = "customer_id string, window_id int, split_name string, churn int, score double, prediction int"
 _VALIDATED = "train_rows bigint, validation_rows bigint, validation_auc double, is_best boolean"
+_FLOW_TYPES = {
+    "source": "string",
+    "customer_id": "string",
+    "window_id": "int",
+    LABEL: "int",
+    "dataset": "string",
+    "accepted_lines": "bigint",
+    "rejected_lines": "bigint",
+    "model_name": "string",
+    "score": "double",
+    "prediction": "int",
+    "test_auc": "double",
+}
 
 
 @empty_without_enough_data(
@@ -72,11 +94,9 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 @empty_without_enough_data(ddl(CURRENT_SCORE_TYPES))
 def train_and_score_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers of the latest three months, scored by a logistic model freshly fitted on the history."""
-    training = inputs.training(spark, data_dir)
-    model = RidgeLogistic().fit(training.fitting_rows())
-    current = inputs.current(spark, data_dir)
-    return current_scores_of_trained(current, training.preparation.followed_by(model), "logistic")
+    """The customers of the latest three months, scored by a logistic model fitted on all labelled windows."""
+    model = fit_for_current(inputs.clipped(spark, data_dir))
+    return current_scores_of_trained(inputs.current(spark, data_dir), model, "logistic")
 
 
 @empty_without_enough_data(f"model_name string, list_position int, {_VALIDATED}")
@@ -123,6 +143,24 @@ def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     return run.evaluation.scores.withColumn("test_auc", test_auc)
 
 
+def full_flow_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scored test rows of the whole flow, run once from the CSV exports and once from the prepared lines."""
+    deliveries = {
+        "csv": CsvDelivery(inputs.export_folder(spark, data_dir), RESTORED_CSV),
+        "table": PreparedTable(read_table(spark, data_dir, "prepared_lines")),
+    }
+    flows = [partial(_scored_flow, spark, source, delivery) for source, delivery in deliveries.items()]
+    return reduce(DataFrame.union, run_concurrently(spark, flows))
+
+
+def model_promotion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One logistic model version per window, each promoted only if it beat the version then in service."""
+    features, registry = inputs.clipped(spark, data_dir), ModelRegistry(spark, scratch_folder(spark, "registry"))
+    registry.catch_up(features.where(F.col("window_id") < last_window(features)))
+    registry.catch_up(features)
+    return registry.versions()
+
+
 @empty_without_enough_data("element_no int, feature string, weight double, odds_ratio double, objective double")
 def logistic_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of the logistic model, which show what drives churn."""
@@ -162,6 +200,23 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.customer_segments(clipped_features(inputs.clean(spark, data_dir)))
 
 
+def _scored_flow(spark: SparkSession, source: str, delivery: Delivery) -> DataFrame:
+    try:
+        run = run_training(spark, delivery, scratch_folder(spark, f"flow-{source}"))
+    except NotEnoughDataError as error:
+        logging.getLogger(__name__).warning("The source %s has no rows: %s", source, error)
+        return empty_table(spark, ddl(_FLOW_TYPES))
+    facts = {
+        "source": source,
+        "dataset": run.dataset.name,
+        "accepted_lines": run.dataset.intake.accepted,
+        "rejected_lines": run.dataset.intake.rejected,
+        "test_auc": run.evaluation.summary.first().roc_auc,
+    }
+    constants = {name: F.lit(value).cast(_FLOW_TYPES[name]) for name, value in facts.items()}
+    return run.evaluation.scores.withColumns(constants).select(*_FLOW_TYPES)
+
+
 def _score_held_out(training: TrainingSet, estimator: Estimator) -> DataFrame:
     return _scored_columns(score_rows(estimator.fit(training.fitting_rows()), training.split(VALIDATION, TEST)))
 

@@ -4,6 +4,8 @@ An export is one file, or a folder of parts (``part=<n>/<file>``) that each star
 Large files are read in splits, so no export passes through a single task.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -12,6 +14,8 @@ from ebbline.functions.sql import derive, named, text_literal
 from ebbline.plans.materialize import materialize
 from ebbline.plans.sizing import broadcast_if_small
 from ebbline.sources.csv_lines import DEFAULT_CSV, CsvOptions, parse_lines
+from ebbline.sources.csv_records import join_broken_records, without_final_return
+from ebbline.sources.storage import hidden_files
 
 LINES_PER_PART = 100_000
 
@@ -26,17 +30,20 @@ _SPLIT_KEYS = ["file_name", "split_start"]
 
 def scan_files(reader: DataFrameReader | DataStreamReader, location: str, options: CsvOptions) -> DataFrame:
     """The text lines of every file at a location, as a batch or a stream, with what is needed to number them."""
-    if options.line_separator is not None:
-        reader = reader.option("lineSep", options.line_separator)
-    is_utf8 = options.encoding.upper() == "UTF-8"
-    columns = {
-        "file_name": "_metadata.file_path",
-        "split_start": "_metadata.file_block_start",
-        "raw_line": "value" if is_utf8 else f"decode(binary(value), {text_literal(options.encoding)})",
-    }
+    if separator := "\n" if options.quoted_line_breaks else options.line_separator:
+        reader = reader.option("lineSep", separator)
+    columns = {"file_name": "_metadata.file_path", "split_start": "_metadata.file_block_start", **_decoded(options)}
     return reader.option("recursiveFileLookup", True).text(str(location)).select(*named(columns))
 
 
+def unread_files(spark: SparkSession, location: str) -> list[str]:
+    """The files at a location that Spark refuses to open because of their names, which are also logged."""
+    hidden = hidden_files(spark, location)
+    if hidden:
+        logging.getLogger(__name__).warning("Not read, as their names start with _ or a dot: %s", ", ".join(hidden))
+    return hidden
+
+
 def parse_files(text: DataFrame, options: CsvOptions = DEFAULT_CSV) -> DataFrame:
     """Parse the lines of ``scan_files``, each file under its own header, and number them.
 
@@ -44,21 +51,49 @@ def parse_files(text: DataFrame, options: CsvOptions = DEFAULT_CSV) -> DataFrame
     """
     # Within a split, these ids are consecutive and in file order.
     ordered = text.withColumn("row_id", F.monotonically_increasing_id())
+    if options.quoted_line_breaks:
+        lines = _numbered(materialize(ordered))
+        records = join_broken_records(lines.where("line_no != 1"), options)
+        return materialize(parse_lines(records, without_final_return(lines.where("line_no = 1")), options))
     headers = ordered.where("split_start = 0").groupBy("file_name").agg(F.expr("min_by(raw_line, row_id) AS raw_line"))
-    parsed = materialize(parse_lines(ordered, headers, options))
-
-    splits = parsed.groupBy(_SPLIT_KEYS).agg(*named({"first_id": "min(row_id)", "lines": "count(*)"}))
-    lines_before = "sum(lines) OVER (PARTITION BY file_name ORDER BY split_start) - lines"
-    offsets = splits.selectExpr(*_SPLIT_KEYS, f"{lines_before} - first_id + 1 AS id_to_line_no")
-    numbered = derive(parsed.join(broadcast_if_small(offsets), _SPLIT_KEYS), {"line_no": "row_id + id_to_line_no"})
-    return numbered.where("line_no != 1").drop("split_start", "row_id", "id_to_line_no")
+    return _numbered(materialize(parse_lines(ordered, headers, options))).where("line_no != 1")
 
 
 def read_export_files(spark: SparkSession, location: str, options: CsvOptions = DEFAULT_CSV) -> DataFrame:
-    """Parse a CSV file, or every file in a folder."""
+    """Parse a CSV file, or every file in a folder.
+
+    Raises:
+        ValueError: If a file would be left unread. A ``CsvDelivery`` reads the others and reports it instead.
+    """
+    if hidden := hidden_files(spark, location):
+        raise ValueError(f"Rename these files, as Spark skips names that start with _ or a dot: {', '.join(hidden)}")
     return parse_files(scan_files(spark.read, location, options), options)
 
 
+def _decoded(options: CsvOptions) -> dict[str, str]:
+    """SQL for a line's text and for whether it has bytes that are no characters.
+
+    One-byte sets are read as Latin-1, which accepts every byte, and the characters that differ are then exchanged.
+    """
+    table = options.byte_table()
+    if table is None:
+        return {"raw_line": "make_valid_utf8(value)", "undecodable": "NOT is_valid_utf8(value)"}
+    latin_1 = "decode(binary(value), 'ISO-8859-1')"
+    differing = {chr(byte): character for byte, character in enumerate(table) if character != chr(byte)}
+    exchanged = f"translate({latin_1}, {text_literal(''.join(differing))}, {text_literal(''.join(differing.values()))})"
+    text = f"if(octet_length({latin_1}) = octet_length(value), value, {exchanged})"
+    return {"raw_line": text, "undecodable": rf"contains({text}, '\uFFFD')"}
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Give materialized lines their ``line_no``, from the number of lines in each earlier split of their file."""
+    splits = lines.groupBy(_SPLIT_KEYS).agg(*named({"first_id": "min(row_id)", "lines": "count(*)"}))
+    lines_before = "sum(lines) OVER (PARTITION BY file_name ORDER BY split_start) - lines"
+    offsets = splits.selectExpr(*_SPLIT_KEYS, f"{lines_before} - first_id + 1 AS id_to_line_no")
+    numbered = derive(lines.join(broadcast_if_small(offsets), _SPLIT_KEYS), {"line_no": "row_id + id_to_line_no"})
+    return numbered.drop("split_start", "row_id", "id_to_line_no")
+
+
 def write_export_files(exports: DataFrame, folder: str) -> None:
     """Write archived exports (``file_name``, ``line_no``, ``raw_line``) as CSV text, in a folder of their own.
 

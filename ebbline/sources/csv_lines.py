@@ -5,11 +5,13 @@ column order and a damaged line must be set aside, so lines are split with built
 each file's header says where its columns are.
 """
 
+import codecs
 import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from ebbline.functions.lines import formatted_timestamp
 from ebbline.functions.sql import derive, text_literal
 from ebbline.plans.sizing import broadcast_if_small
 from ebbline.schemas import EXPORT_HEADERS, LINE_COLUMNS, LINE_TYPES
@@ -17,24 +19,29 @@ from ebbline.schemas import EXPORT_HEADERS, LINE_COLUMNS, LINE_TYPES
 # Field contents that stand for a missing value, quoted or not.
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None")
 
-# Why a line is rejected. The first reason that applies is given.
+# Why a line of text is rejected; the first that applies is given. A line of a file can also have a bad_encoding.
 REJECTION_REASONS = ("bad_header", "bad_shape", "bad_value")
 
 _INTEGER = r"[+-]?[0-9]+"
-_PLAIN_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
+_PLAIN_NUMBER = "[+-]?(?:[0-9]++[{mark}]?[0-9]*+|[{mark}][0-9]++)"
 _ISO_TIMESTAMP = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?"
 
 
 @dataclass(frozen=True)
 class CsvOptions:
-    """How exports are written. There is one record per line, quoted as in RFC 4180; nothing is trimmed.
+    """How exports are written. Fields are quoted as in RFC 4180, and nothing is trimmed.
 
     Attributes:
         delimiter: The character between fields.
         null_tokens: Field contents that mean a missing value.
         timestamp_format: A Spark datetime pattern for dates that are not ISO, such as ``M/d/yyyy H:mm``.
-        encoding: The files' character set: ``UTF-8``, ``ISO-8859-1`` or ``US-ASCII``.
+        encoding: ``UTF-8``, or a character set with one byte per character that extends ASCII, such as
+            ``ISO-8859-1`` or ``windows-1252``.
         line_separator: What ends a line in a file; by default any of LF, CR and CRLF.
+        quote: The character around a field, doubled inside it.
+        decimal_mark: A point or a comma.
+        quoted_line_breaks: Whether a quoted field in a file may span lines. Records then end in LF or CRLF.
+        max_record_lines: A quote that stays open for more lines is taken as damage, and its line is rejected.
     """
 
     delimiter: str = ","
@@ -42,10 +49,32 @@ class CsvOptions:
     timestamp_format: str | None = None
     encoding: str = "UTF-8"
     line_separator: str | None = None
+    quote: str = '"'
+    decimal_mark: str = "."
+    quoted_line_breaks: bool = False
+    max_record_lines: int = 10_000
 
     def __post_init__(self) -> None:
-        if len(self.delimiter) != 1 or self.delimiter in '"\r\n':
-            raise ValueError(f"The delimiter must be one character other than a quote, got {self.delimiter!r}")
+        if len(self.delimiter) != 1 or len(self.quote) != 1 or len({self.delimiter, self.quote, "\r", "\n"}) != 4:
+            raise ValueError(f"Delimiter and quote must be different characters, got {self.delimiter + self.quote!r}")
+        if self.decimal_mark not in (".", ","):
+            raise ValueError(f"The decimal mark must be a point or a comma, got {self.decimal_mark!r}")
+        if self.quoted_line_breaks and self.line_separator not in (None, "\n", "\r\n"):
+            raise ValueError("Records with quoted line breaks must end in LF or CRLF")
+        self.byte_table()
+
+    def byte_table(self) -> str | None:
+        """The character that each byte stands for, with U+FFFD where there is none; None for UTF-8."""
+        try:
+            codec = codecs.lookup(self.encoding)
+        except LookupError as error:
+            raise ValueError(str(error)) from None
+        if codec.name == "utf-8":
+            return None
+        table = "".join(codec.incrementaldecoder("replace").decode(bytes([byte])) for byte in range(256))
+        if len(table) != 256 or table[:128] != bytes(range(128)).decode():
+            raise ValueError(f"{self.encoding} is neither UTF-8 nor a one-byte extension of ASCII")
+        return table
 
 
 DEFAULT_CSV = CsvOptions()
@@ -60,13 +89,13 @@ def parse_lines(lines: DataFrame, headers: DataFrame, options: CsvOptions = DEFA
     """Add the ten typed columns and ``reason``, which is null for an accepted line.
 
     Both tables have ``file_name`` and ``raw_line``, and ``headers`` at most one row per file. Only rejected
-    lines keep their ``raw_line``.
+    lines keep their ``raw_line``. Lines that a column ``undecodable`` marks are rejected.
     """
     layouts = broadcast_if_small(_layouts(headers, options))
-    split = derive(lines.join(layouts, "file_name", "left"), {"fields": _split(options)})
+    split = derive(lines.join(layouts, "file_name", "left"), {"fields": split_fields(options)})
 
     null_tokens = f"array({', '.join(map(text_literal, options.null_tokens))})"
-    unquoted = f"transform(positions, position -> {_unquote('get(fields, position)')})"
+    unquoted = f"transform(positions, position -> {_unquote('get(fields, position)', options)})"
     texts = f"transform({unquoted}, text -> if(array_contains({null_tokens}, text), NULL, text))"
     values = {name: _convert(f"get(texts, {i})", LINE_TYPES[name], options) for i, name in enumerate(LINE_COLUMNS)}
     typed = derive(derive(split, {"texts": texts}), values)
@@ -78,10 +107,11 @@ def parse_lines(lines: DataFrame, headers: DataFrame, options: CsvOptions = DEFA
     )
     reason = f"""CASE
         WHEN positions IS NULL THEN 'bad_header'
+        WHEN {"undecodable" if "undecodable" in lines.columns else "false"} THEN 'bad_encoding'
         WHEN fields IS NULL OR size(fields) != field_count THEN 'bad_shape'
         WHEN {unreadable} THEN 'bad_value'
     END"""
-    judged = typed.selectExpr(*lines.columns, *LINE_COLUMNS, f"{reason} AS reason")
+    judged = typed.selectExpr(*lines.drop("undecodable").columns, *LINE_COLUMNS, f"{reason} AS reason")
     return derive(judged, {"raw_line": "if(reason IS NULL, NULL, raw_line)"})
 
 
@@ -99,7 +129,7 @@ def _layouts(headers: DataFrame, options: CsvOptions) -> DataFrame:
     """The field count and column positions of each file whose header names every column exactly once."""
     needed = f"array({', '.join(map(text_literal, EXPORT_HEADERS.values()))})"
     return (
-        derive(headers, {"names": f"transform({_split(options)}, field -> {_unquote('field')})"})
+        derive(headers, {"names": f"transform({split_fields(options)}, field -> {_unquote('field', options)})"})
         .where(f"forall({needed}, name -> size(names) - size(array_remove(names, name)) = 1)")
         .selectExpr(
             "file_name",
@@ -109,24 +139,45 @@ def _layouts(headers: DataFrame, options: CsvOptions) -> DataFrame:
     )
 
 
-def _split(options: CsvOptions) -> str:
-    """SQL for the fields of ``raw_line``, quotes still on; null if it is misquoted or holds a line break."""
-    delimiter = re.escape(options.delimiter)
-    # Possessive quantifiers keep matching linear, and off the call stack, however long a field is.
-    field = rf'"[^"]*+(?:""[^"]*+)*+"|[^"{delimiter}]*+'
+def split_fields(options: CsvOptions) -> str:
+    """SQL for the fields of ``raw_line``, quotes still on; null if it is misquoted or holds a stray line break."""
+    delimiter, field = re.escape(options.delimiter), _field_pattern(options)
     whole_line = text_literal(rf"\A(?:{field})(?:{delimiter}(?:{field}))*+\z")
     terminated = f"concat(raw_line, {text_literal(options.delimiter)})"
+    unquoted = f"NOT contains(raw_line, {text_literal(options.quote)})"
+    breaks_are_stray = unquoted if options.quoted_line_breaks else "true"
     return rf"""CASE
-        WHEN contains(raw_line, '\n') OR contains(raw_line, '\r') THEN NULL
-        WHEN NOT contains(raw_line, '"') THEN split(raw_line, {text_literal(delimiter)})
+        WHEN {breaks_are_stray} AND (contains(raw_line, '\n') OR contains(raw_line, '\r')) THEN NULL
+        WHEN {unquoted} THEN split(raw_line, {text_literal(delimiter)})
         WHEN raw_line RLIKE {whole_line}
             THEN regexp_extract_all({terminated}, {text_literal(f"({field}){delimiter}")}, 1)
     END"""
 
 
-def _unquote(field: str) -> str:
-    inside = f"substring({field}, 2, length({field}) - 2)"
-    return f"""if(startswith({field}, '"'), replace({inside}, '""', '"'), {field})"""
+def has_odd_quotes(options: CsvOptions) -> str:
+    """SQL for whether ``raw_line`` holds an odd number of quotes."""
+    return f"(length(raw_line) - length(replace(raw_line, {text_literal(options.quote)}))) % 2 = 1"
+
+
+def opens_quote(options: CsvOptions) -> str:
+    """SQL for whether ``raw_line`` is well formed up to a quoted field that it does not close."""
+    fields = f"(?:(?:{_field_pattern(options)}){re.escape(options.delimiter)})*+"
+    return f"raw_line RLIKE {text_literal(rf'\A{fields}{_open_field_pattern(options)}\z')}"
+
+
+def _open_field_pattern(options: CsvOptions) -> str:
+    """Possessive quantifiers keep matching linear, and off the call stack, however long a field is."""
+    return "{0}[^{0}]*+(?:{0}{0}[^{0}]*+)*+".format(re.escape(options.quote))
+
+
+def _field_pattern(options: CsvOptions) -> str:
+    quote = re.escape(options.quote)
+    return rf"{_open_field_pattern(options)}{quote}|[^{quote}{re.escape(options.delimiter)}\r\n]*+"
+
+
+def _unquote(field: str, options: CsvOptions) -> str:
+    inside, quote = f"substring({field}, 2, length({field}) - 2)", text_literal(options.quote)
+    return f"if(startswith({field}, {quote}), replace({inside}, {text_literal(2 * options.quote)}, {quote}), {field})"
 
 
 def _convert(text: str, sql_type: str, options: CsvOptions) -> str:
@@ -134,18 +185,14 @@ def _convert(text: str, sql_type: str, options: CsvOptions) -> str:
     if sql_type == "boolean":
         return f"CASE {text} WHEN 'True' THEN true WHEN 'False' THEN false END"
     if sql_type == "timestamp_ntz" and options.timestamp_format is not None:
-        return _formatted_timestamp(text, options.timestamp_format)
+        return formatted_timestamp(text, options.timestamp_format)
     if sql_type == "string":
         return text
-    form = {"bigint": _INTEGER, "timestamp_ntz": _ISO_TIMESTAMP}.get(sql_type, _PLAIN_NUMBER)
+    number = _PLAIN_NUMBER.format(mark=options.decimal_mark)
+    form = {"bigint": _INTEGER, "timestamp_ntz": _ISO_TIMESTAMP}.get(sql_type, number)
     whole_field = text_literal(rf"\A{form}\z")
-    value = f"try_cast({text} AS {sql_type})"
+    with_point = text if options.decimal_mark == "." else f"replace({text}, ',', '.')"
+    value = f"try_cast({with_point} AS {sql_type})"
     if sql_type == "double":
         value = f"if(abs({value}) = double('inf'), NULL, {value})"
     return f"if({text} RLIKE {whole_field}, {value}, NULL)"
-
-
-def _formatted_timestamp(text: str, pattern: str) -> str:
-    """``from_csv`` is the one parser that takes a pattern, ignores the session's zone and never raises."""
-    options = rf"map('timestampNTZFormat', {text_literal(pattern)}, 'sep', '\t')"
-    return f"from_csv({text}, 'parsed timestamp_ntz', {options}).parsed"

@@ -1,21 +1,34 @@
-"""Inserts, updates and deletes by key on a plain partitioned Parquet table."""
+"""Inserts, updates and deletes by key, at a cost that follows the batch and not the table.
 
+Each write is a plain Parquet dataset in a new folder, named after the first and last write that it covers. The one
+that starts at 0 is the base; the later ones hold only changed keys, and a read takes each key from the newest.
+A folder counts once Spark has finished it and is never changed afterwards, so a stop loses nothing and readers
+always see whole batches.
+"""
+
+import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ebbline.functions.lines import month_number
 from ebbline.plans.materialize import materialize
 from ebbline.plans.sizing import broadcast_if_small, size_in_bytes
-from ebbline.sources.storage import exists, join_path, read_marker, write_marker
-from ebbline.sources.tables import overwrite_partitions, partitioned_writer, read_or_empty, write_table
+from ebbline.schemas import ddl
+from ebbline.sources.storage import finished_datasets, join_path
+from ebbline.sources.tables import empty_table, partitioned_writer
+
+# So many change folders that cover equally many writes are folded into one, which keeps the folders to read few.
+FOLDED_TOGETHER = 8
+
+_CHANGE_TYPES = {"write_no": "int", "is_row": "boolean"}
 
 
 @dataclass(frozen=True)
 class Partitioning:
-    """An integer partition column, and the SQL that derives it from a row."""
+    """An integer partition column, and the SQL that derives it from a row's key."""
 
     column: str
     expression: str
@@ -31,108 +44,109 @@ class ChangedKeys:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table that any Parquet reader can open, kept by a single writer.
-
-    A row's partition must follow from its key. Every write but ``append`` can be repeated without harm, so
-    a job that was stopped recovers by running its batch again.
-    """
+    """A table with a few rows per key, kept by a single writer. Every write can be repeated without harm."""
 
     spark: SparkSession
     location: str
     types: Mapping[str, str]
     keys: Sequence[str]
-    partitioning: Partitioning
+    partitioning: Partitioning = Partitioning("part_no", "0")
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """All rows, or those of some partitions. A table that was never written is empty."""
-        rows = self._scan(self.location)
-        if partitions is not None:
-            rows = rows.where(f"{self.partitioning.column} IN ({', '.join(map(str, partitions)) or 'NULL'})")
-        return rows.select(*self.types)
+        return self._read(partitions, None)
+
+    def lookup(self, changed: ChangedKeys) -> DataFrame:
+        """The rows that agree with one of the changed keys, read from their partitions alone."""
+        return self._read(changed.partitions, changed.keys)
+
+    def version(self) -> int:
+        """The number of the latest finished write, or 0."""
+        return max((last for _, last in self._finished()), default=0)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._publish_staged()
-        self._writer(rows).option("partitionOverwriteMode", "static").mode("overwrite").parquet(self.location)
-
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without looking at their keys."""
-        self._writer(rows).mode("append").parquet(self.location)
+        self._write(partitioned_writer(self._typed(rows), self.partitioning.column), 0, self.version() + 1)
 
     def changed_keys(self, rows: DataFrame) -> ChangedKeys:
-        """Start a merge for the keys among ``rows``, first finishing one that was stopped halfway."""
-        self._publish_staged()
+        """The keys among ``rows``."""
         keys = materialize(rows.select(*self.keys).distinct())
-        sizes = dict(keys.groupBy(F.expr(self.partitioning.expression)).agg(size_in_bytes(keys)).collect())
+        partition = F.expr(self.partitioning.expression).alias("partition_no")
+        sizes = dict(keys.groupBy(partition).agg(size_in_bytes(keys)).collect())
         return ChangedKeys(broadcast_if_small(keys, sum(sizes.values())), sorted(sizes))
 
-    def lookup(self, changed: ChangedKeys) -> DataFrame:
-        """The rows with one of the changed keys, read from their partitions alone."""
-        return self.read(changed.partitions).join(changed.keys, list(self.keys), "left_semi")
-
-    def merge(self, rows: DataFrame, changed: ChangedKeys) -> None:
-        """Make ``rows`` the table's only rows for the changed keys; a key without one is deleted.
-
-        Only the partitions of those keys are rewritten. Their other rows exist nowhere else, so the new
-        content is staged in full first, and a stop while it is swapped in loses nothing.
-        """
-        kept = self.read(changed.partitions).join(changed.keys, list(self.keys), "left_anti")
-        self._rewrite(kept.unionByName(rows.select(*self.types)), changed.partitions)
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert the rows, in place of any with the same key. They are read twice."""
-        self.merge(rows, self.changed_keys(rows))
-
-    def replace_partitions(self, rows: DataFrame, partitions: Collection[int]) -> None:
-        """Make ``rows`` the whole content of the given partitions."""
-        self._publish_staged()
-        self._rewrite(rows, partitions)
-
-    @property
-    def _staged(self) -> str:
-        return f"{join_path(self.location)}.staged/rows"
-
-    @property
-    def _pending(self) -> str:
-        return f"{join_path(self.location)}.staged/pending.json"
-
-    def _rewrite(self, rows: DataFrame, partitions: Collection[int]) -> None:
-        if partitions:
-            write_table(self._with_partition(rows), self._staged)
-            write_marker(self.spark, self._pending, sorted(partitions))
-            self._publish_staged()
-
-    def _publish_staged(self) -> None:
-        """Copy the staged partitions into the table, unless that has been done."""
-        pending = read_marker(self.spark, self._pending)
-        if not pending:
-            return
-        column = self.partitioning.column
-        staged = self._scan(self._staged)
-        overwrite_partitions(staged, self.location, column)
-        filled = {row[0] for row in staged.select(column).distinct().collect()}
-        for emptied in set(pending) - filled:
-            folder = join_path(self.location, f"{column}={emptied}")
-            if exists(self.spark, folder):
-                write_table(staged.drop(column).limit(0), folder)
-        write_marker(self.spark, self._pending, [])
-
-    def _scan(self, location: str) -> DataFrame:
-        return read_or_empty(self.spark, location, {**self.types, self.partitioning.column: "int"})
-
-    def _with_partition(self, rows: DataFrame) -> DataFrame:
-        typed = rows.selectExpr(*[f"CAST({name} AS {sql_type})" for name, sql_type in self.types.items()])
+    def upsert(self, rows: DataFrame, cleared: DataFrame | None = None) -> None:
+        """Make ``rows`` the only rows of their keys. The keys in ``cleared`` that get no row are deleted."""
+        changes = rows.select(*self.types, F.lit(True).alias("is_row"))
+        if cleared is not None:
+            changes = changes.unionByName(cleared.select(*self.keys), allowMissingColumns=True)
+        number = self.version() + 1
+        self._write_changes(self._typed(changes, "is_row", f"{number} AS write_no"), number, number)
+        self._fold_changes()
+
+    def compact(self) -> list[str]:
+        """Fold all changes into a new base. Returns the folders that are no longer read, and may be removed."""
+        if any(first for first, _ in self._live()):
+            self.overwrite(self.read())
+        return [self._folder(*span) for span in sorted(set(self._finished()) - set(self._live()))]
+
+    def _read(self, partitions: Collection[int] | None, wanted: DataFrame | None) -> DataFrame:
+        def narrow(rows: DataFrame) -> DataFrame:
+            if partitions is not None:
+                rows = rows.where(f"{self.partitioning.column} IN ({', '.join(map(str, partitions)) or 'NULL'})")
+            return rows if wanted is None else rows.join(wanted, wanted.columns, "left_semi")
+
+        live = self._live()
+        base = narrow(self._scan([span for span in live if not span[0]], {})).select(*self.types)
+        if not (later := [span for span in live if span[0]]):
+            return base
+        changes = narrow(self._scan(later, _CHANGE_TYPES))
+        unchanged = base.join(changes, list(self.keys), "left_anti").select(*self.types)
+        return unchanged.union(self._newest(changes).where("is_row").select(*self.types))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc("write_no")))
+        return changes.withColumn("write_age", age).where("write_age = 1").drop("write_age")
+
+    def _fold_changes(self) -> None:
+        while len(newest := [span for span in self._live() if span[0]][:FOLDED_TOGETHER]) == FOLDED_TOGETHER:
+            if len({last - first for first, last in newest}) > 1:
+                return
+            self._write_changes(self._newest(self._scan(newest, _CHANGE_TYPES)), newest[-1][0], newest[0][1])
+
+    def _finished(self) -> list[tuple[int, int]]:
+        names = (re.fullmatch(r"(\d+)-(\d+)", name) for name in finished_datasets(self.spark, self.location))
+        return [(int(name[1]), int(name[2])) for name in names if name]
+
+    def _live(self) -> list[tuple[int, int]]:
+        """The fewest folders that cover all writes, newest first."""
+        live = []
+        for first, last in sorted(self._finished(), key=lambda span: (-span[1], span[0])):
+            if not live or last < live[-1][0]:
+                live.append((first, last))
+        return live
+
+    def _folder(self, first: int, last: int) -> str:
+        return join_path(self.location, f"{first:06}-{last:06}")
+
+    def _scan(self, spans: Sequence[tuple[int, int]], extra_types: Mapping[str, str]) -> DataFrame:
+        schema = ddl({**self.types, **extra_types, self.partitioning.column: "int"})
+        if not spans:
+            return empty_table(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*(self._folder(*span) for span in spans))
+
+    def _typed(self, rows: DataFrame, *extras: str) -> DataFrame:
+        typed = rows.selectExpr(*[f"CAST({name} AS {sql_type})" for name, sql_type in self.types.items()], *extras)
         return typed.withColumn(self.partitioning.column, F.expr(self.partitioning.expression).cast("int"))
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return partitioned_writer(self._with_partition(rows), self.partitioning.column)
+    def _write_changes(self, changes: DataFrame, first: int, last: int) -> None:
+        # Sorted rather than split into folders: a small batch stays one file, and row groups can still be skipped.
+        self._write(changes.hint("rebalance").sortWithinPartitions(self.partitioning.column).write, first, last)
+
+    def _write(self, writer: DataFrameWriter, first: int, last: int) -> None:
+        writer.option("partitionOverwriteMode", "static").mode("overwrite").parquet(self._folder(first, last))
 
 
 def by_month(date_column: str) -> Partitioning:
     """One partition per calendar month, numbered yyyyMM."""
     return Partitioning("month_no", month_number(date_column))
-
-
-def by_customer(buckets: int = 8) -> Partitioning:
-    """Customers spread evenly over a number of partitions that must stay fixed for the table's life."""
-    return Partitioning("customer_bucket", f"pmod(xxhash64(customer_id), {buckets})")

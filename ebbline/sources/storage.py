@@ -1,33 +1,67 @@
 """Locations on any file system that Spark can reach: local paths, ``hdfs://``, ``s3a://`` and so on."""
 
 import json
-from contextlib import closing
+import re
+from contextlib import closing, suppress
+from dataclasses import dataclass, field
 from typing import Any
+from urllib.parse import urlsplit
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+# What Spark, Hadoop and this library leave beside the data that they write.
+_BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|_replaced|_incoming-\w+|\.spark-staging-.*|\..*\.crc")
+
 
 def join_path(folder: str, *names: str) -> str:
     """A location below ``folder``, which may end in any number of slashes."""
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+@dataclass(frozen=True)
+class ObjectStore:
+    """How to reach an S3-compatible store. Whatever is left out falls back to the cluster's configuration.
+
+    A custom endpoint is addressed by path, as self-hosted stores expect.
+    """
+
+    endpoint: str | None = None
+    access_key: str | None = field(default=None, repr=False)
+    secret_key: str | None = field(default=None, repr=False)
+
+    def settings(self, location: str | None = None) -> dict[str, str]:
+        """Hadoop settings for the bucket of one location, or without one for all buckets."""
+        options = {
+            "endpoint": self.endpoint,
+            "path.style.access": "true" if self.endpoint else None,
+            "access.key": self.access_key,
+            "secret.key": self.secret_key,
+        }
+        given = {name: value for name, value in options.items() if value is not None}
+        prefix = "fs.s3a"
+        if given and location is not None:
+            uri = urlsplit(str(location))
+            if uri.scheme != "s3a":
+                raise ValueError(f"Object store settings need an s3a:// location, got {location}")
+            prefix = f"fs.s3a.bucket.{uri.netloc}"
+        return {f"{prefix}.{name}": value for name, value in given.items()}
+
+    def attach(self, spark: SparkSession, location: str) -> None:
+        """Use these settings for tables and saved models in the location's bucket. Do so before its first use."""
+        for name, value in self.settings(location).items():
+            spark.sparkContext._jsc.hadoopConfiguration().set(name, value)
+
+
+CLUSTER_STORAGE = ObjectStore()
+
+
 def s3_settings(
     endpoint: str | None = None, access_key: str | None = None, secret_key: str | None = None
 ) -> dict[str, str]:
-    """Session settings for ``s3a://`` locations, which then hold for tables and saved models alike.
-
-    Whatever is left out falls back to the cluster's own configuration. A custom endpoint is addressed by
-    path, as self-hosted object stores expect.
-    """
-    options = {
-        "endpoint": endpoint,
-        "path.style.access": "true" if endpoint else None,
-        "access.key": access_key,
-        "secret.key": secret_key,
-    }
-    return {f"spark.hadoop.fs.s3a.{name}": value for name, value in options.items() if value is not None}
+    """Session settings that make one ``ObjectStore`` the default for all ``s3a://`` locations."""
+    settings = ObjectStore(endpoint, access_key, secret_key).settings()
+    return {f"spark.hadoop.{name}": value for name, value in settings.items()}
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -41,6 +75,38 @@ def is_complete(spark: SparkSession, location: str) -> bool:
     return exists(spark, join_path(location, "_SUCCESS"))
 
 
+def finished_datasets(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the datasets directly in a folder that Spark finished writing."""
+    return [marker.getPath().getParent().getName() for marker in _glob(spark, join_path(folder, "*", "_SUCCESS"))]
+
+
+def hidden_files(spark: SparkSession, location: str) -> list[str]:
+    """The files and folders at or below a location that Spark skips because their names start with ``_`` or ``.``.
+
+    Empty files and the writers' own bookkeeping are left out.
+    """
+    found, level = [status for status in _glob(spark, location) if status.isFile()], str(location)
+    while len(_glob(spark, join_path(level, "*"))):
+        found += _glob(spark, join_path(level, "[_.]*"))
+        level = join_path(level, "{[!_.]*,_*=*}")
+    hidden = []
+    for status in found:
+        name = status.getPath().getName()
+        is_skipped = name.startswith(".") or (name.startswith("_") and "=" not in name)
+        if is_skipped and not _BOOKKEEPING.fullmatch(name) and (status.isDirectory() or status.getLen()):
+            hidden.append(status.getPath().toString())
+    return sorted(hidden)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to a location that is still free."""
+    file_system, path = _resolve(spark, source)
+    destination = _resolve(spark, target)[1]
+    file_system.mkdirs(file_system.makeQualified(destination).getParent())
+    if file_system.exists(destination) or not file_system.rename(path, destination):
+        raise OSError(f"Could not move {source} to {target}")
+
+
 def to_uri(spark: SparkSession, location: str) -> str:
     """A location as an absolute URI, with the scheme of the file system that it resolves to."""
     file_system, path = _resolve(spark, location)
@@ -48,21 +114,28 @@ def to_uri(spark: SparkSession, location: str) -> str:
 
 
 def write_marker(spark: SparkSession, location: str, content: object) -> None:
-    """Store a few values of progress information as a JSON file."""
-    file_system, path = _resolve(spark, location)
-    with closing(file_system.create(path, True)) as stream:
-        stream.write(json.dumps(content).encode())
+    """Store a few values of progress information as a JSON file. A spare comes first, so a stop leaves one whole."""
+    for copy in (f"{location}.spare", location):
+        file_system, path = _resolve(spark, copy)
+        with closing(file_system.create(path, True)) as stream:
+            stream.write(json.dumps(content).encode())
 
 
 def read_marker(spark: SparkSession, location: str) -> Any:
-    """What ``write_marker`` stored; None if it never ran or was stopped halfway."""
-    file_system, path = _resolve(spark, location)
-    if not file_system.exists(path) or file_system.getFileStatus(path).getLen() == 0:
-        return None
-    with closing(file_system.open(path)) as stream:
-        return json.loads(bytes(stream.readAllBytes()))
+    """What ``write_marker`` stored last; None if it never got so far."""
+    for copy in (location, f"{location}.spare"):
+        file_system, path = _resolve(spark, copy)
+        if file_system.exists(path) and file_system.getFileStatus(path).getLen():
+            with closing(file_system.open(path)) as stream, suppress(json.JSONDecodeError):
+                return json.loads(bytes(stream.readAllBytes()))
+    return None
+
+
+def _glob(spark: SparkSession, pattern: str) -> list[JavaObject]:
+    file_system, path = _resolve(spark, pattern)
+    return file_system.globStatus(path) or []
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(str(location))
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(location))
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -1,5 +1,6 @@
 """Reading and writing Parquet tables."""
 
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -7,7 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbline.schemas import EXPORT_HEADERS, ddl
-from ebbline.sources.storage import exists, join_path
+from ebbline.sources.storage import exists, is_complete, join_path, move, to_uri
+
+REPLACED_FOLDER = "_replaced"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -38,22 +41,36 @@ def with_line_names(lines: DataFrame) -> DataFrame:
 
 
 def write_table(table: DataFrame, location: str) -> str:
-    """Write a Parquet dataset in place of any earlier one, confirm that it is there and return its location."""
-    table.write.mode("overwrite").parquet(location)
-    if not exists(table.sparkSession, location):
+    """Write a Parquet dataset in place of any earlier one, confirm that it is whole and return its location.
+
+    An earlier dataset stays readable until the new one is complete beside it. It is then moved to ``_replaced``
+    in the same folder, from where it can be restored or, when no longer wanted, removed.
+    """
+    spark = table.sparkSession
+    if exists(spark, location):
+        folder, name = to_uri(spark, location).rsplit("/", 1)
+        attempt = uuid.uuid4().hex
+        incoming = join_path(folder, f"_incoming-{attempt}")
+        table.write.parquet(incoming)
+        move(spark, location, join_path(folder, REPLACED_FOLDER, f"{name}-{attempt}"))
+        move(spark, incoming, location)
+        spark.catalog.refreshByPath(location)
+    else:
+        table.write.parquet(location)
+    if not is_complete(spark, location):
         raise OSError(f"The dataset was not written to {location}")
     return location
 
 
-def overwrite_partitions(table: DataFrame, location: str, partition: str) -> None:
+def overwrite_partitions(table: DataFrame, location: str, *partition: str) -> None:
     """Replace the partitions for which the table has rows, and leave all others untouched."""
-    writer = partitioned_writer(table, partition).option("partitionOverwriteMode", "dynamic")
+    writer = partitioned_writer(table, *partition).option("partitionOverwriteMode", "dynamic")
     writer.mode("overwrite").parquet(location)
 
 
-def partitioned_writer(table: DataFrame, partition: str) -> DataFrameWriter:
+def partitioned_writer(table: DataFrame, *partition: str) -> DataFrameWriter:
     """A writer that gives small partitions one file each and spreads large ones over many tasks."""
-    return table.hint("rebalance", partition).write.partitionBy(partition)
+    return table.hint("rebalance", *partition).write.partitionBy(*partition)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.config import DEFAULT_CONFIG, ChurnConfig
-from ebbline.functions.lines import IS_CANCELLATION
-from ebbline.functions.sql import named
+from ebbline.functions.lines import IS_CANCELLATION, month_number
+from ebbline.functions.sql import derive, named
 from ebbline.schemas import FEED_TYPES, LINE_TYPES, MONEY_SUM
-from ebbline.sources.keyed_table import KeyedTable, by_customer
+from ebbline.sources.keyed_table import KeyedTable, Partitioning
 from ebbline.sources.storage import read_marker, write_marker
 from ebbline.streaming.job import MergingJob
 
@@ -43,7 +43,8 @@ _PROFILE = {
 }
 
 _LATEST_TYPES = {"customer_id": "string", "last_purchase": "date", "due_date": "date"}
-_ALERT_TYPES = {**_LATEST_TYPES, "came_back_on": "date"}
+_PENDING_TYPES = {**_LATEST_TYPES, "due_month": "int"}
+_ALERT_TYPES = {**_LATEST_TYPES, "came_back_on": "date", "is_open": "boolean"}
 
 
 class CustomerActivity(MergingJob):
@@ -58,11 +59,14 @@ class CustomerActivity(MergingJob):
 
     def __init__(self, spark: SparkSession, folder: str, config: ChurnConfig = DEFAULT_CONFIG) -> None:
         super().__init__(spark, folder, config)
-        self.profiles = KeyedTable(spark, self._path("profiles"), _PROFILE_TYPES, _CUSTOMER, by_customer())
+        self.profiles = KeyedTable(spark, self._path("profiles"), _PROFILE_TYPES, _CUSTOMER)
 
     def result(self) -> DataFrame:
         return self.profiles.read()
 
+    def compact(self) -> list[str]:
+        return self.profiles.compact()
+
     def apply(self, updates: DataFrame) -> None:
         self.profiles.upsert(updates)
 
@@ -76,51 +80,60 @@ class LapseAlerts(MergingJob):
     """Keeps one row in ``<folder>/alerts`` for each time a customer went ``label_months`` without buying.
 
     Time is the latest purchase date of any customer. A customer's state is the set of their purchase dates,
-    at most one per day, so a late line can withdraw or amend any earlier alert.
+    at most one per day, so a late line can withdraw or amend any earlier alert. Everyone's latest purchase waits
+    in ``<folder>/pending`` under the month in which it falls due, so a batch looks only at the months it passes.
     """
 
     input_types = LINE_TYPES
 
     def __init__(self, spark: SparkSession, folder: str, config: ChurnConfig = DEFAULT_CONFIG) -> None:
         super().__init__(spark, folder, config)
-        self.alerts = KeyedTable(spark, self._path("alerts"), _ALERT_TYPES, _CUSTOMER, by_customer())
-        self._latest = KeyedTable(spark, self._path("latest_purchases"), _LATEST_TYPES, _CUSTOMER, by_customer())
+        self.alerts = KeyedTable(spark, self._path("alerts"), _ALERT_TYPES, [*_CUSTOMER, "is_open"])
+        monthly = Partitioning("due_month", "due_month")
+        self._pending = KeyedTable(spark, self._path("pending"), _PENDING_TYPES, [*_CUSTOMER, "due_month"], monthly)
         self._clock = self._path("alerted_until.json")
 
     def result(self) -> DataFrame:
-        return self.alerts.read()
+        return self.alerts.read().drop("is_open")
+
+    def compact(self) -> list[str]:
+        return self.alerts.compact() + self._pending.compact()
 
     def apply(self, updates: DataFrame) -> None:
-        buyers = self._latest.changed_keys(updates)
-        if not buyers.partitions:
+        newest = updates.agg(F.max(F.array_max("dates"))).first()[0]
+        if newest is None:
             return
+        before = datetime.date.fromisoformat(read_marker(self.spark, self._clock) or newest.isoformat())
+        now = max(before, newest)
         purchases = self._purchases(updates)
-        self._latest.merge(purchases.where("came_back_on IS NULL"), buyers)
-        now = self._latest.read().agg(F.max("last_purchase")).first()[0]
 
         # A buyer's alerts are all derived again from their dates. A silent customer keeps theirs and gains one.
         lapses = purchases.where(F.col("due_date") < F.coalesce("came_back_on", F.lit(now)))
-        silent = self._newly_due(now).join(buyers.keys, _CUSTOMER, "left_anti")
-        changed = self.alerts.changed_keys(updates.select(_CUSTOMER).union(silent.select(_CUSTOMER)))
-        closed = self.alerts.lookup(changed).where("came_back_on IS NOT NULL")
-        kept = closed.join(buyers.keys, _CUSTOMER, "left_anti")
-        self.alerts.merge(lapses.unionByName(kept).unionByName(silent, allowMissingColumns=True), changed)
+        silent = self._due_between(before, now).join(updates, _CUSTOMER, "left_anti")
+        alerts = derive(lapses.unionByName(silent, allowMissingColumns=True), {"is_open": "came_back_on IS NULL"})
+        self.alerts.upsert(alerts, cleared=updates.selectExpr(*_CUSTOMER, "explode(array(true, false)) AS is_open"))
+
+        waiting = purchases.where(F.col("due_date") >= now)
+        outdated = waiting.select(*self._pending.keys).distinct()
+        self._pending.upsert(waiting.where("came_back_on IS NULL"), cleared=outdated)
         write_marker(self.spark, self._clock, now.isoformat())
 
     def _purchases(self, customers: DataFrame) -> DataFrame:
         """Each purchase date, with the day by which the next is due and the day on which it came."""
+        due_date = f"add_months(last_purchase, {self.config.label_months})"
         return customers.selectExpr("*", "posexplode(dates) AS (place, last_purchase)").selectExpr(
             "customer_id",
             "last_purchase",
-            f"add_months(last_purchase, {self.config.label_months}) AS due_date",
+            f"{due_date} AS due_date",
+            f"{month_number(due_date)} AS due_month",
             "get(dates, place + 1) AS came_back_on",
         )
 
-    def _newly_due(self, now: datetime.date) -> DataFrame:
-        """The latest purchases whose due date has passed since alerts were last written."""
-        overdue = self._latest.read().where(F.col("due_date") < now)
-        alerted_until = read_marker(self.spark, self._clock)
-        return overdue if alerted_until is None else overdue.where(F.col("due_date") >= alerted_until)
+    def _due_between(self, before: datetime.date, now: datetime.date) -> DataFrame:
+        """The latest purchases whose due date has passed since the clock stood at ``before``."""
+        days = (before + datetime.timedelta(offset) for offset in range((now - before).days))
+        passed = self._pending.read({day.year * 100 + day.month for day in days})
+        return passed.where((F.col("due_date") >= before) & (F.col("due_date") < now))
 
     def _updates(self, stream: DataFrame) -> DataFrame:
         purchases = self._clean(stream).where("quantity > 0 AND invoice_date IS NOT NULL")

@@ -45,6 +45,10 @@ class StreamJob(ABC):
         """Process the files that have arrived in a folder since the last run, then stop."""
         self.start(self.watch(location), availableNow=True).awaitTermination()
 
+    def compact(self) -> list[str]:
+        """While the stream rests, fold the batches' changes into its tables. Returns the folders no longer read."""
+        return []
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's main table as it is now."""

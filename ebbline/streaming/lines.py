@@ -1,5 +1,6 @@
 """Streams that store clean lines: from the live feed, and from arriving CSV exports."""
 
+from collections import Counter
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,13 +9,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from ebbline.config import DEFAULT_CONFIG, ChurnConfig
 from ebbline.functions.lines import month_label
 from ebbline.functions.sql import derive, named
+from ebbline.jobs.ingest import IntakeReport
 from ebbline.operators.feed import distinct_deliveries
 from ebbline.plans.concurrency import run_concurrently
+from ebbline.plans.materialize import materialize
 from ebbline.schemas import CLEAN_TYPES, FEED_TYPES, MONEY_SUM
-from ebbline.sources.csv_files import EXPORT_OF_FILE, parse_files, scan_files
+from ebbline.sources.csv_files import EXPORT_OF_FILE, parse_files, scan_files, unread_files
 from ebbline.sources.csv_lines import DEFAULT_CSV, CsvOptions, accepted_lines, rejected_lines
-from ebbline.sources.keyed_table import KeyedTable, Partitioning
-from ebbline.sources.tables import read_or_empty, write_table
+from ebbline.sources.keyed_table import KeyedTable
+from ebbline.sources.storage import read_marker, write_marker
+from ebbline.sources.tables import overwrite_partitions, read_or_empty, write_table
 from ebbline.streaming.job import StreamJob
 
 _TOTAL_TYPES = {
@@ -25,7 +29,6 @@ _TOTAL_TYPES = {
     "units": "bigint",
     "amount": MONEY_SUM,
 }
-_BY_YEAR = Partitioning("year_no", "coalesce(try_cast(invoice_month AS INT) DIV 100, 0)")
 
 _SUBTOTALS = {"line_count": "count(*)", "units": "sum(quantity)", "amount": "sum(total_price)"}
 _OF_EXPORTS = "FILTER (WHERE export IS NOT NULL)"
@@ -53,7 +56,8 @@ class CsvArrivals(StreamJob):
     """Loads each CSV export that arrives in a folder once, and keeps monthly totals of the clean lines.
 
     Clean lines go to ``<folder>/lines`` and rejected ones to ``<folder>/quarantine``. Each batch owns one
-    partition of both, which it simply writes again if it is repeated.
+    partition of both, which it simply writes again if it is repeated. Files that Spark skips because of their
+    names are logged at each start and listed by ``intake``.
     """
 
     def __init__(
@@ -61,37 +65,55 @@ class CsvArrivals(StreamJob):
     ) -> None:
         super().__init__(spark, folder, config)
         self.options = options
-        self.totals = KeyedTable(spark, self._path("totals"), _TOTAL_TYPES, ["invoice_month"], _BY_YEAR)
+        self.totals = KeyedTable(spark, self._path("totals"), _TOTAL_TYPES, ["invoice_month"])
+        self._inbox: str | None = None
 
     def watch(self, location: str) -> DataFrame:
         """The text of the exports that arrive, whole, in a folder."""
+        self._inbox = location
+        unread_files(self.spark, location)
         return scan_files(self.spark.readStream, location, self.options)
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
+    def intake(self) -> IntakeReport:
+        """What became of all records so far, and the files in the watched folder that are left unread."""
+        _, reasons = read_marker(self.spark, self._path("verdicts.json")) or (None, {})
+        accepted = reasons.pop("accepted", 0)
+        unread = [] if self._inbox is None else unread_files(self.spark, self._inbox)
+        return IntakeReport(accepted, sum(reasons.values()), reasons, self._path("quarantine"), unread)
+
+    def compact(self) -> list[str]:
+        return self.totals.compact()
+
     def _writer(self, stream: DataFrame) -> DataStreamWriter:
         return stream.writeStream.foreachBatch(self._load)
 
     def _load(self, text: DataFrame, batch_id: int) -> None:
         parsed = parse_files(text, self.options)
         lines = self._clean(accepted_lines(parsed))
-        # Distinct counts do not add up, so each batch notes the exports and the customers of its months.
-        subtotals = (
+        outputs = {"lines": lines, "quarantine": rejected_lines(parsed)}
+        writes = [partial(write_table, rows, self._path(name, f"batch={batch_id}")) for name, rows in outputs.items()]
+        tallies = [partial(self._add_to_totals, lines, batch_id), partial(self._count_verdicts, parsed, batch_id)]
+        run_concurrently(self.spark, writes + tallies)
+
+    def _count_verdicts(self, parsed: DataFrame, batch_id: int) -> None:
+        counted_batch, verdicts = read_marker(self.spark, self._path("verdicts.json")) or (None, {})
+        if counted_batch != batch_id:
+            more = dict(parsed.fillna({"reason": "accepted"}).groupBy("reason").count().collect())
+            write_marker(self.spark, self._path("verdicts.json"), [batch_id, Counter(verdicts) + Counter(more)])
+
+    def _add_to_totals(self, lines: DataFrame, batch_id: int) -> None:
+        """Distinct counts do not add up, so each batch files its exports and customers under their months."""
+        keys = ["invoice_month", "export", "customer_id"]
+        subtotals = materialize(
             derive(lines, {"invoice_month": month_label("invoice_date"), "export": EXPORT_OF_FILE})
-            .groupingSets(
-                [["invoice_month", "export"], ["invoice_month", "customer_id"]],
-                "invoice_month",
-                "export",
-                "customer_id",
-            )
-            .agg(*named(_SUBTOTALS))
+            .groupingSets([["invoice_month", "export"], ["invoice_month", "customer_id"]], *keys)
+            .agg(*named(_SUBTOTALS | {"batch": f"{batch_id}L"}))
         )
-        outputs = {"subtotals": subtotals, "lines": lines, "quarantine": rejected_lines(parsed)}
-        writes = [partial(write_table, rows, self._path(name, f"batch={batch_id}")) for name, rows in outputs.items()]
-        new_subtotals, *_ = run_concurrently(self.spark, writes)
-
-        reader = self.spark.read.schema(subtotals.schema)
-        touched = self.totals.changed_keys(reader.parquet(new_subtotals))
-        in_touched_months = reader.parquet(self._path("subtotals")).join(touched.keys, "invoice_month", "left_semi")
-        self.totals.merge(in_touched_months.groupBy("invoice_month").agg(*named(_TOTALS)), touched)
+        if months := subtotals.selectExpr("collect_set(invoice_month)").first()[0]:
+            overwrite_partitions(subtotals, self._path("subtotals"), "invoice_month", "batch")
+            reader = self.spark.read.schema(subtotals.schema).option("basePath", self._path("subtotals"))
+            touched = reader.parquet(*(self._path("subtotals", f"invoice_month={month}") for month in months))
+            self.totals.upsert(touched.groupBy("invoice_month").agg(*named(_TOTALS)))

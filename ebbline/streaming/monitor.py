@@ -7,7 +7,7 @@ from ebbline.evaluation.score_log import with_run_date
 from ebbline.functions.classification import CONFUSION_COUNTS, KNOWN_OUTCOME, PREDICTION, VALID_SCORE
 from ebbline.functions.sql import derive, named
 from ebbline.schemas import SCORE_LOG_TYPES
-from ebbline.sources.keyed_table import KeyedTable, Partitioning
+from ebbline.sources.keyed_table import KeyedTable
 from ebbline.streaming.job import MergingJob
 
 _KEYS = {"model_name": "string", "run_date": "date"}
@@ -28,12 +28,14 @@ class ScoreMonitor(MergingJob):
 
     def __init__(self, spark: SparkSession, folder: str, config: ChurnConfig = DEFAULT_CONFIG) -> None:
         super().__init__(spark, folder, config)
-        by_year = Partitioning("year_no", "year(run_date)")
-        self.monitor = KeyedTable(spark, self._path("monitor"), _TYPES, list(_KEYS), by_year)
+        self.monitor = KeyedTable(spark, self._path("monitor"), _TYPES, list(_KEYS))
 
     def result(self) -> DataFrame:
         return self.monitor.read()
 
+    def compact(self) -> list[str]:
+        return self.monitor.compact()
+
     def apply(self, updates: DataFrame) -> None:
         self.monitor.upsert(updates)
 

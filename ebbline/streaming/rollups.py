@@ -22,7 +22,7 @@ from ebbline.plans.materialize import materialize
 from ebbline.schemas import FEATURE_KEYS, FEED_TYPES, LABEL_TYPES
 from ebbline.sources.keyed_table import ChangedKeys, KeyedTable, Partitioning, by_month
 from ebbline.sources.storage import read_marker, write_marker
-from ebbline.sources.tables import read_or_empty, write_table
+from ebbline.sources.tables import read_or_empty
 from ebbline.streaming.job import MergingJob
 
 
@@ -44,6 +44,9 @@ class DailyRollup(MergingJob):
     def result(self) -> DataFrame:
         return self.store.daily.read()
 
+    def compact(self) -> list[str]:
+        return self.store.compact() + self.late_lines.compact()
+
     def apply(self, updates: DataFrame) -> None:
         on_time, late = split_late(updates, self.allowed_days)
         run_concurrently(
@@ -69,6 +72,9 @@ class HistoryJob(MergingJob):
         self.store.load_history(self._clean(lines))
         self._publish(None)
 
+    def compact(self) -> list[str]:
+        return self.store.compact()
+
     def apply(self, updates: DataFrame) -> None:
         changed_days = self.store.merge(updates)
         if changed_days.partitions:
@@ -93,38 +99,47 @@ class ChurnLabels(HistoryJob):
     def result(self) -> DataFrame:
         return self.labels.read()
 
+    def compact(self) -> list[str]:
+        return super().compact() + self.labels.compact()
+
     def _publish(self, changed_days: ChangedKeys | None) -> None:
         """Rebuild the windows that appeared, moved or vanished; in the others, only the touched customers.
 
         A calendar follows from its first day and its number of windows, so the marker holds just those.
         """
-        calendar = materialize(window_calendar(self.store.daily.read(), self.config))
+        calendar = materialize(window_calendar(self.store.dates(), self.config))
         first_day, windows = calendar.agg(F.min("obs_ini").cast("string"), F.count("*")).first()
         marker = self._path("published_calendar.json")
         published_first_day, published_windows = read_marker(self.spark, marker) or (None, 0)
         same_start = changed_days is not None and first_day == published_first_day
         steady = min(windows, published_windows) if same_start else 0
 
-        if steady:
+        if not steady:
+            self.labels.overwrite(churn_labels(self.store.daily.read(), calendar, self.config))
+        else:
             self._revise(changed_days, calendar.where(F.col("window_id") <= steady))
-        if rebuilt := range(steady + 1, max(windows, published_windows) + 1):
-            fresh = calendar.where(F.col("window_id") > steady)
-            self.labels.replace_partitions(churn_labels(self.store.rows_for(fresh), fresh, self.config), rebuilt)
+            if rebuilt := range(steady + 1, max(windows, published_windows) + 1):
+                fresh = calendar.where(F.col("window_id") > steady)
+                labels = churn_labels(self.store.rows_for(fresh), fresh, self.config)
+                self.labels.upsert(labels, cleared=self.labels.read(rebuilt))
         write_marker(self.spark, marker, [first_day, windows])
 
     def _revise(self, changed_days: ChangedKeys, calendar: DataFrame) -> None:
         stale = self.labels.changed_keys(join_periods(changed_days.keys, calendar, "obs_ini", "churn_end"))
+        if not stale.partitions:
+            return
         touched = calendar.where(F.col("window_id").isin(stale.partitions))
         daily = self.store.rows_for(touched).join(stale.keys, "customer_id", "left_semi")
         labels = churn_labels(daily, touched, self.config).join(stale.keys, list(FEATURE_KEYS), "left_semi")
-        self.labels.merge(labels, stale)
+        self.labels.upsert(labels, cleared=stale.keys)
 
 
 class CurrentScores(HistoryJob):
     """Keeps every current customer's churn scores in ``<folder>/scores``.
 
     One line can move the period and the fences, and with them every score. The table is therefore written
-    anew after each batch, from the months of the current period alone.
+    anew after each batch, from the months of the current period alone. Its two subfolders take turns, and
+    ``live.json`` names the one that is complete, so a failed batch leaves the earlier scores in service.
     """
 
     def __init__(
@@ -134,8 +149,14 @@ class CurrentScores(HistoryJob):
         self.models = models
 
     def result(self) -> DataFrame:
-        return read_or_empty(self.spark, self._path("scores"), CURRENT_SCORE_TYPES)
+        return read_or_empty(self.spark, self._path("scores", self._live_side()), CURRENT_SCORE_TYPES)
 
     def _publish(self, changed_days: ChangedKeys | None) -> None:
-        recent = self.store.rows_for(current_window(self.store.daily.read(), self.config))
-        write_table(current_scores(current_features(recent, self.config), self.models), self._path("scores"))
+        recent = self.store.rows_for(current_window(self.store.dates(), self.config))
+        scores = current_scores(current_features(recent, self.config), self.models)
+        spare_side = "b" if self._live_side() == "a" else "a"
+        scores.write.mode("overwrite").parquet(self._path("scores", spare_side))
+        write_marker(self.spark, self._path("scores", "live.json"), spare_side)
+
+    def _live_side(self) -> str:
+        return read_marker(self.spark, self._path("scores", "live.json")) or "a"

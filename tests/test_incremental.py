@@ -1,7 +1,10 @@
 """Merging late lines into stored tables, and recovering from a stop."""
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
+from ebbline import ChurnConfig
 from ebbline.jobs.daily_store import DailyStore
 from ebbline.jobs.refresh import publish_history, refresh_features
 from ebbline.operators.cleaning import clean_lines
@@ -32,38 +35,79 @@ def test_merging_inserts_updates_deletes_and_revives_days(spark, tmp_path):
     batch = [line(1, "2011-01-05"), line(2, "2011-02-05", -1, -10), line(3, "2011-03-05", 5), line(5, "2011-05-05")]
     store = DailyStore(spark, str(tmp_path))
     store.load_history(clean_history(spark, history))
-    untouched_files = set((tmp_path / "daily" / "month_no=201104").iterdir())
+    untouched_files = {path: path.stat().st_mtime_ns for path in (tmp_path / "daily").rglob("*.parquet")}
+    assert store.dates().count() == 3
     expected = daily_rollup(clean_history(spark, history + batch)).collect()
     assert sorted(row.customer_id for row in expected) == ["1", "3", "4", "5"]
 
     for _ in range(2):
         store.merge(clean_batch(spark, batch))
         assert_same_rows(store.daily.read(), expected)
-    assert set((tmp_path / "daily" / "month_no=201104").iterdir()) == untouched_files
+        assert_same_rows(store.dates(), [(row.invoice_date, 1) for row in expected])
+    assert untouched_files and {path: path.stat().st_mtime_ns for path in untouched_files} == untouched_files
 
     store.load_history(clean_history(spark, history))
     assert_same_rows(store.daily.read(), expected)
 
 
-def test_a_stop_while_partitions_are_swapped_loses_no_other_rows(spark, tmp_path, monkeypatch):
-    def rows(*values):
-        return table(spark, values, "id int, note string")
+def stored_rows(folder) -> int:
+    return sum(pq.read_metadata(path).num_rows for path in folder.rglob("*.parquet"))
 
-    def lose_the_old_files_and_stop(staged, location, partition):
-        staged.drop(partition).limit(0).write.mode("overwrite").parquet(f"{location}/{partition}=0")
-        raise InterruptedError
 
-    types = {"id": "int", "note": "string"}
-    notes = KeyedTable(spark, str(tmp_path / "notes"), types, ["id"], Partitioning("tens", "id DIV 10"))
-    notes.overwrite(rows((1, "old"), (2, "bystander")))
-    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
-        patched.setattr(keyed_table, "overwrite_partitions", lose_the_old_files_and_stop)
-        notes.upsert(rows((1, "new")))
+def test_a_merge_writes_as_much_into_a_large_store_as_into_a_small_one_and_a_replay_nothing(spark, tmp_path):
+    batch = clean_batch(spark, [line(1, f"2011-0{month}-05") for month in (1, 2, 3)] + [line(7_000, "2011-02-09")])
+    written = []
+    for customers in (50, 500):
+        folder = tmp_path / str(customers)
+        store = DailyStore(spark, str(folder))
+        sales = [line(customer, f"2011-0{month}-05") for customer in range(customers) for month in (1, 2, 3)]
+        store.load_history(clean_history(spark, sales))
+        for _ in range(2):
+            before = stored_rows(folder)
+            store.merge(batch)
+            written.append(stored_rows(folder) - before)
+    assert written == [12, 0, 12, 0]
 
-    notes.upsert(rows((1, "new")))
+
+def notes_table(spark, folder) -> KeyedTable:
+    return KeyedTable(spark, str(folder), {"id": "int", "note": "string"}, ["id"], Partitioning("tens", "id DIV 10"))
+
+
+def note_rows(spark, *values):
+    return table(spark, values, "id int, note string")
+
+
+def test_a_failed_or_half_committed_write_loses_no_rows(spark, tmp_path):
+    notes = notes_table(spark, tmp_path)
+    notes.overwrite(note_rows(spark, (1, "old"), (2, "bystander")))
+    for write in (notes.upsert, notes.overwrite):
+        with pytest.raises(PySparkException, match="on purpose"):
+            write(spark.range(3).selectExpr("id", "if(id = 2, raise_error('stopped on purpose'), 'new') AS note"))
+    # A damaged file without a mark of success, made up for the test.
+    (tmp_path / "000002-000002").mkdir(exist_ok=True)
+    (tmp_path / "000002-000002" / "part-0.parquet").write_text("half written")
+    assert_same_rows(notes.read(), [(1, "old"), (2, "bystander")])
+
+    notes.upsert(note_rows(spark, (1, "new")))
     assert_same_rows(notes.read(), [(1, "new"), (2, "bystander")])
 
 
+def test_folding_and_compaction_keep_updates_and_deletions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FOLDED_TOGETHER", 2)
+    notes = notes_table(spark, tmp_path)
+    notes.overwrite(note_rows(spark, (1, "deleted"), (2, "revived"), (30, "bystander")))
+    notes.upsert(note_rows(spark, (4, "first")), cleared=note_rows(spark, (1, None), (2, None)))
+    for rows in ([(4, "second")], [(2, "back")], [(4, "third"), (4, "beside it")], [(31, "last")]):
+        notes.upsert(note_rows(spark, *rows))
+    expected = [(2, "back"), (4, "third"), (4, "beside it"), (30, "bystander"), (31, "last")]
+    assert_same_rows(notes.read(), expected)
+    assert_same_rows(notes.read([3]), expected[-2:])
+
+    removable = notes.compact()
+    (base,) = {str(folder) for folder in tmp_path.iterdir()} - set(removable)
+    assert_same_rows(spark.read.parquet(base).drop("tens"), expected)
+
+
 @pytest.mark.parametrize(
     ("feed", "period"),
     [
@@ -85,3 +129,20 @@ def test_refreshing_equals_rebuilding(spark, tmp_path, feed, period):
     assert_same_rows(refreshed.read(spark), clipped_features(clean_history(spark, history + feed)))
     if period != published.period:
         assert_same_rows(published.read(spark), before)
+
+
+def test_a_refresh_includes_what_a_stopped_one_merged_and_ignores_outdated_datasets(spark, tmp_path):
+    history = awkward_lines(300, "2020-01-01", 540, seed=9)
+    early, late, later = line(7, "2020-02-20", 9, 900), line(8, "2021-08-01"), line(8, "2021-08-02")
+    batches = [clean_lines(feed_table(spark, [posted(n, "2022-01-01", s)])) for n, s in enumerate([early, late, later])]
+    store = DailyStore(spark, str(tmp_path / "store"))
+    first = publish_history(store, clean_history(spark, history), str(tmp_path))
+
+    store.merge(batches[0])
+    second = refresh_features(store, first, batches[1])
+    assert_same_rows(second.read(spark), clipped_features(clean_history(spark, [*history, early, late])))
+
+    everything = clean_history(spark, [*history, early, late, later])
+    for config in (ChurnConfig(), ChurnConfig(churn_threshold=5)):
+        third = refresh_features(store, first, batches[2], config)
+        assert_same_rows(third.read(spark), clipped_features(everything, config))

@@ -4,16 +4,19 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from ebbline import ChurnConfig, SchemaError
 from ebbline.cli import main
+from ebbline.jobs import etl
 from ebbline.jobs.etl import FeatureDataset, run_csv_etl, run_etl, run_table_etl
 from ebbline.jobs.train import run_training
 from ebbline.models import classifiers
 from ebbline.models.training_set import TrainingSet
 from ebbline.queries import datasets
 from ebbline.schemas import EXPORT_HEADERS, FEATURE_COLUMNS
-from ebbline.sources.storage import s3_settings
+from ebbline.sources.storage import ObjectStore, read_marker, s3_settings, write_marker
 from tests.building import CSV_HEADER, line, lines_table
 from tests.comparing import assert_same_rows
 
@@ -39,6 +42,23 @@ def test_etl_names_its_dataset_and_replaces_what_a_stopped_run_left(spark, store
     assert_same_rows(dataset.read(spark).select("customer_id", "churn"), [("1", 0), ("2", 1)])
 
 
+def test_a_failed_task_leaves_the_earlier_dataset_readable(spark, stored_sales, tmp_path, monkeypatch):
+    dataset = run_etl(spark, stored_sales, str(tmp_path / "out"))
+    before = dataset.read(spark).collect()
+    failing = spark.range(2).select(F.when(F.col("id") == 1, F.raise_error("failed on purpose")).otherwise(1))
+    monkeypatch.setattr(etl, "period_and_features", lambda *_: (dataset.period, failing))
+    with pytest.raises(PySparkException, match="failed on purpose"):
+        run_etl(spark, stored_sales, str(tmp_path / "out"))
+    assert before and dataset.read(spark).collect() == before
+
+
+def test_a_marker_survives_a_stop_in_the_middle_of_writing_it(spark, tmp_path):
+    write_marker(spark, str(tmp_path / "clock.json"), {"day": 3})
+    # The cut is made up for the test.
+    (tmp_path / "clock.json").write_text("")
+    assert read_marker(spark, str(tmp_path / "clock.json")) == {"day": 3}
+
+
 def test_etl_without_a_complete_window_stores_an_empty_table(spark, stored_sales, tmp_path):
     stored = run_etl(spark, stored_sales, str(tmp_path), ChurnConfig(label_months=4)).read(spark)
     assert tuple(stored.columns) == FEATURE_COLUMNS and stored.isEmpty()
@@ -87,3 +107,16 @@ def test_object_store_settings_leave_out_what_is_not_given():
         "spark.hadoop.fs.s3a.endpoint": "https://storage.example",
         "spark.hadoop.fs.s3a.path.style.access": "true",
     }
+
+
+def test_each_bucket_gets_its_own_store(spark):
+    # The endpoints and the keys are made up for the test.
+    source, target = ObjectStore("https://in.example", "reader", "not-a-secret"), ObjectStore(access_key="writer")
+    assert target.settings("s3a://reports/churn") == {"fs.s3a.bucket.reports.access.key": "writer"}
+    assert "not-a-secret" not in repr(source)
+    source.attach(spark, "s3a://tills/exports")
+    target.attach(spark, "s3a://reports/churn")
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    assert [settings.get(f"fs.s3a.bucket.{name}.endpoint") for name in ("tills", "reports")] == [source.endpoint, None]
+    with pytest.raises(ValueError, match="s3a://"):
+        source.settings("/local/folder")

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from ebbline.operators import feature_table
 from ebbline.operators.cleaning import clean_lines
 from ebbline.operators.features import churn_features
 from ebbline.operators.rollup import daily_rollup
@@ -33,6 +34,33 @@ def test_a_filter_on_the_clean_date_reaches_the_scan(spark, data_root, capsys):
     assert re.search(r"PushedFilters:.*GreaterThanOrEqual\(invoice_date", plan)
 
 
+def line_scans(spark, data_root, monkeypatch, capsys, build) -> list[str]:
+    """The description of every scan of the lines on the way to a result."""
+    plans = []
+
+    def note_and_materialize(rows):
+        plans.append(plan_of(rows, capsys))
+        return materialize(rows)
+
+    monkeypatch.setattr(feature_table, "materialize", note_and_materialize)
+    build(clean_lines(read_table(spark, data_root / "sf0.001", "invoice_lines")))
+    return re.findall(r"PushedFilters:.*\nReadSchema:.*", "".join(plans))
+
+
+def test_period_and_features_scan_the_lines_twice(spark, data_root, monkeypatch, capsys):
+    monkeypatch.setattr(feature_table, "period_name", lambda rows: rows.inputFiles() and pytest.fail("a third scan"))
+    assert len(line_scans(spark, data_root, monkeypatch, capsys, feature_table.period_and_features)) == 2
+
+
+def test_the_last_window_is_rolled_up_from_its_own_dates_alone(spark, data_root, monkeypatch, capsys):
+    verbose = spark.newSession()
+    verbose.conf.set("spark.sql.maxMetadataStringLength", "2000")
+    scans = line_scans(verbose, data_root, monkeypatch, capsys, feature_table.last_window_features)
+    for_rollup = [scan for scan in scans if "stock_code" in scan]
+    assert len(for_rollup) == 2
+    assert all("GreaterThanOrEqual(invoice_date" in scan and "LessThan(invoice_date" in scan for scan in for_rollup)
+
+
 def test_features_shuffle_the_daily_rows_once(spark, data_root, capsys):
     daily = materialize(daily_rollup(clean_lines(read_table(spark, data_root / "sf0.001", "invoice_lines"))))
     plan = plan_of(churn_features(daily, window_calendar(daily)), capsys)

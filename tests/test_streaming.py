@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from ebbline.models.linear import LinearModel, Term
 from ebbline.schemas import ddl
+from ebbline.streaming import rollups
 from ebbline.streaming.backfill import backfill
 from ebbline.streaming.customers import CustomerActivity, LapseAlerts
 from ebbline.streaming.job import StreamJob
@@ -80,6 +81,19 @@ def test_customers_leave_the_scores_as_the_period_moves_on(spark, tmp_path):
     assert scores.collect() == [("flat", "2", day("2011-04-30"), Decimal(20), 0.5, 0)]
 
 
+def test_a_failed_batch_leaves_the_earlier_scores_in_service(spark, tmp_path, monkeypatch):
+    job = CurrentScores(spark, str(tmp_path), [LinearModel("flat", ())])
+    job.load_history(lines_table(spark, [line(1, "2011-01-31")]))
+    before = job.result().collect()
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="failed on purpose"):
+        failing = spark.range(2).selectExpr("if(id = 1, raise_error('failed on purpose'), id) AS id")
+        patched.setattr(rollups, "current_scores", lambda *_: failing)
+        deliver(job, posted(1, "2011-02-01", line(2, "2011-02-01")))
+    assert len(before) == 1 and job.result().collect() == before
+    job.catch_up(f"{job.folder}/inbox")
+    assert job.result().count() == 2
+
+
 def test_profiles_count_each_day_and_invoice_once_across_batches(spark, tmp_path):
     job, first = CustomerActivity(spark, str(tmp_path)), posted(1, "2011-03-01", line(1, "2011-03-01"))
     deliver(job, first, posted(2, "2011-03-01", line(2, "2011-03-01", value=None, invoice_no=None)))
@@ -126,8 +140,11 @@ def test_each_arriving_export_is_loaded_once(spark, tmp_path):
         records = [f"1,A,MUG,2,2011-01-05,1,{customer},UK,False,5" for customer in customers]
         (inbox / name).write_text("\n".join([CSV_HEADER, *records]))
         job.catch_up(str(inbox))
+    (inbox / "_third.csv").write_text(CSV_HEADER)
     job.catch_up(str(inbox))
 
+    intake = job.intake()
+    assert (intake.accepted, intake.reasons, intake.unread_files) == (4, {"bad_value": 1}, [f"file:{inbox}/_third.csv"])
     assert job.result().collect() == [("201101", 4, 2, 3, 8, 20)]
     assert spark.read.parquet(f"{job.folder}/lines").count() == 4
     assert spark.read.parquet(f"{job.folder}/quarantine").select("line_no", "reason").collect() == [(4, "bad_value")]

@@ -14,9 +14,9 @@ from ebbline.plans.concurrency import run_concurrently
 from ebbline.plans.materialize import materialize
 from ebbline.queries import sql, training
 from ebbline.queries.catalog import all_queries
-from ebbline.schemas import LINE_TYPES, ddl
+from ebbline.schemas import CLEAN_TYPES, LINE_TYPES, ddl
 from tests.brute_force import pairwise_auc
-from tests.building import arrow_table, awkward_lines, day, line
+from tests.building import CSV_HEADER, EXPORT_SCHEMA, arrow_table, awkward_lines, day, line
 
 FITTING = {
     name: query
@@ -37,7 +37,18 @@ def fading_customers() -> list[dict]:
 
 
 def shop_folder(tmp_path_factory, lines: list[dict]) -> str:
+    """The lines as the main shop's, and the sales of its regular customers again as exports and as a prepared table."""
     folder = tmp_path_factory.mktemp("shop")
+    regular = [sale for sale in lines if 100 <= (sale["customer_id"] or 0) < 400]
+    # The cut line is made up for the test.
+    texts = [CSV_HEADER, "cut", *(",".join(map(str, sale.values())) for sale in regular)]
+    exports = [("till.csv", number, text) for number, text in enumerate(texts, start=1)]
+    prepared = [
+        {**sale, "customer_id": f"W{sale['customer_id']:.0f}", "invoice_date": sale["invoice_date"].date()}
+        for sale in regular
+    ]
+    pq.write_table(arrow_table(exports, EXPORT_SCHEMA), folder / "invoice_exports.parquet")
+    pq.write_table(arrow_table(prepared, ddl(LINE_TYPES | CLEAN_TYPES)), folder / "prepared_lines.parquet")
     pq.write_table(arrow_table(lines, ddl(LINE_TYPES)), folder / "invoice_lines.parquet")
     return str(folder)
 
@@ -51,7 +62,8 @@ def results(spark, tmp_path_factory):
         return materialize(query(spark, folder))
 
     with pytest.MonkeyPatch.context() as patched:
-        patched.setattr(classifiers, "GBTClassifier", lambda **settings: GBTClassifier(**settings).setMaxIter(5))
+        fit = GBTClassifier._fit
+        patched.setattr(GBTClassifier, "_fit", lambda booster, rows: fit(booster.setMaxIter(5), rows))
         return dict(zip(FITTING, run_concurrently(spark, [partial(run, query) for query in FITTING.values()])))
 
 
@@ -98,3 +110,14 @@ def test_the_whole_flow_evaluates_the_best_candidate(results):
 def test_current_customers_get_one_score_each(results):
     scores = results["train_and_score_current"].toPandas()
     assert len(scores) > 20 and scores.customer_id.is_unique and scores.score.between(0, 1).all()
+    assert scores.score.max() - scores.score.min() > 0.3
+
+
+def test_both_sources_run_the_whole_flow_and_agree_on_the_same_sales(results):
+    flows = dict(list(results["full_flow_by_source"].toPandas().groupby("source")))
+    assert sorted("W" + flows["csv"].customer_id) == sorted(flows["table"].customer_id)
+    assert set(flows["csv"].accepted_lines) == set(flows["table"].accepted_lines)
+    assert [set(rows.rejected_lines) for rows in flows.values()] == [{1}, {0}]
+    for rows in flows.values():
+        assert rows.test_auc.unique() == pytest.approx([pairwise_auc(rows.score, rows.churn)])
+        assert rows.test_auc.min() > 0.8 and set(rows.dataset) == {"data_202001_202107.parquet"}
