@@ -37,7 +37,8 @@ SUBSTITUTES = str.maketrans("01345789@$!|", "oieastbgasil")
 # Soft hyphen, zero-width space and joiners, word joiner and byte order mark.
 INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 
-_PLAIN = str.maketrans({twin: letter for letter, twins in HOMOGLYPHS.items() for twin in twins} | dict.fromkeys(INVISIBLE))
+_LATIN_TWINS = {twin: letter for letter, twins in HOMOGLYPHS.items() for twin in twins}
+_PLAIN = str.maketrans(_LATIN_TWINS | dict.fromkeys(INVISIBLE))
 _DISGUISED = re.compile(f"[{''.join(map(chr, _PLAIN))}]")
 _STAND_INS = re.compile(r"[0-9@$!|]+")
 _DECORATION = re.compile(r"([@$!|])\1\1+")

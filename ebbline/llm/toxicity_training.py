@@ -23,7 +23,9 @@ _ANCHORS = 8
 _ANCHOR_WORDS = 3
 # Before seeing any label, about one term in a thousand is taken to be toxic.
 _PRIOR_LOG_ODDS = math.log(1e-3)
-_LEAST_TERM_WEIGHT = 0.2
+# A term that clean texts use too is a common word, so it matches often and must weigh much less.
+_PURITY_EXPONENT = 3
+_LEAST_TERM_WEIGHT = 0.1
 _LEAST_EXCEPTION_SUPPORT = 3
 _DENSITY_BINS_PER_UNIT = 20
 
@@ -48,9 +50,9 @@ def learn_lexicon(
         max_examples: The most labelled ids to learn from, drawn by a hash of the id.
         max_terms: The most terms, and the most exceptions, that are learned.
     """
-    examples = _examples(docs.select(column(id_col).alias("id"), text_bytes(text_col).alias("text")),
-                         labels.select(column(id_col).alias("id"), column(label_col).cast("int").alias("label")),
-                         max_examples)
+    texts = docs.select(column(id_col).alias("id"), text_bytes(text_col).alias("text"))
+    marks = labels.select(column(id_col).alias("id"), column(label_col).cast("int").alias("label"))
+    examples = _examples(texts, marks, max_examples)
     terms = _learn_terms(examples, start, max_terms)
     if terms is None:
         return start
@@ -67,7 +69,8 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
     """
     known = labels.where("id IS NOT NULL AND label IN (0, 1)").groupBy("id").agg(F.max("label").alias("label"))
     drawn = docs.join(broadcast_if_small(known.orderBy(F.xxhash64("id"), "id").limit(max_examples)), "id")
-    prepared = map_texts(docs.sparkSession, F.col("text"), lambda: _prepare, "struct<folded: string, anchors: array<long>>")
+    fields = "struct<folded: string, anchors: array<long>>"
+    prepared = map_texts(docs.sparkSession, F.col("text"), lambda: _prepare, fields)
     examples = drawn.select("label", prepared.alias("prepared")).select("label", "prepared.*")
     examples = materialize(examples.withColumn("example", F.monotonically_increasing_id()))
 
@@ -102,11 +105,10 @@ def _learn_terms(examples: DataFrame, start: Lexicon, max_terms: int) -> dict[st
     if not toxic or not clean:
         return None
     usual = double_literal(toxic / (toxic + clean))
-    stems = [f"if(length(term) > {n}, concat(left(term, {n}), '{STEM_MARK}'), NULL)" for n in STEM_LENGTHS]
-    terms = _votes(words, f"explode(array(term, {', '.join(stems)}))").where("term IS NOT NULL")
-    terms = derive(terms, {"share": f"(toxic + {usual} / 2) / (toxic + clean + 0.5)"})
+    terms = derive(words.union(_stems(words)), {"share": f"(toxic + {usual} / 2) / (toxic + clean + 0.5)"})
     log_odds = f"toxic * ln(share / {usual}) + clean * ln((1 - share) / (1 - {usual})) + {_PRIOR_LOG_ODDS}"
-    terms = derive(terms, {"weight": f"round((share - {usual}) / (1 - {usual}) / (1 + exp(-({log_odds}))), 6)"})
+    excess = f"(share - {usual}) / (1 - {usual})"
+    terms = derive(terms, {"weight": f"round(pow({excess}, {_PURITY_EXPONENT}) / (1 + exp(-({log_odds}))), 6)"})
     telling, given = F.expr(f"share >= 0.5 AND weight >= {_LEAST_TERM_WEIGHT}"), F.col("term").isin(*start.terms)
     found = terms.where(telling | given).orderBy(given.desc(), F.desc("weight"), "term")
 
@@ -119,11 +121,17 @@ def _learn_terms(examples: DataFrame, start: Lexicon, max_terms: int) -> dict[st
     return weights
 
 
+def _stems(words: DataFrame) -> DataFrame:
+    """The votes of all words that extend each stem, less its most toxic word, which alone proves nothing of others."""
+    stems = [f"if(length(term) > {n}, concat(left(term, {n}), '{STEM_MARK}'), NULL)" for n in STEM_LENGTHS]
+    extended = words.selectExpr(f"explode(array({', '.join(stems)})) AS term", "toxic", "clean").dropna()
+    return extended.groupBy("term").agg(F.expr("sum(toxic) - max(toxic) AS toxic"), F.sum("clean").alias("clean"))
+
+
 def _learn_exceptions(examples: DataFrame, lexicon: Lexicon, max_terms: int) -> list[str]:
     """Matched words, alone or with a neighbour, that recur in clean documents and hardly ever in toxic ones."""
-    build = partial(_ContextFinder, lexicon)
-    contexts = examples.withColumn("contexts", map_texts(examples.sparkSession, F.col("folded"), build, "array<string>"))
-    harmless = _votes(contexts, "explode_outer(contexts)").where(
+    contexts = map_texts(examples.sparkSession, F.col("folded"), partial(_ContextFinder, lexicon), "array<string>")
+    harmless = _votes(examples.withColumn("contexts", contexts), "explode_outer(contexts)").where(
         f"term IS NOT NULL AND round(clean, 6) >= {_LEAST_EXCEPTION_SUPPORT} AND round(clean - 10 * toxic, 6) >= 0"
     )
     return [row.term for row in harmless.orderBy(F.round("clean", 6).desc(), "term").limit(max_terms).collect()]

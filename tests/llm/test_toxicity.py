@@ -1,7 +1,5 @@
 """Folding, matching and learning a lexicon. The insults and their disguises are made up for the tests."""
 
-import math
-
 import pytest
 
 from ebbline.llm.folding import fold
@@ -40,13 +38,14 @@ def test_disguises_are_folded_away(text, folded):
     ],
 )
 def test_words_stems_phrases_and_exceptions(text, matched):
-    matcher = LexiconMatcher(Lexicon({"SCUM": 0.5, "grob*": 0.25, "grobling": 1.0, "go away": 0.75}, ["pond scum", "grobnik"]))
+    terms = {"SCUM": 0.5, "grob*": 0.25, "grobling": 1.0, "go away": 0.75}
+    matcher = LexiconMatcher(Lexicon(terms, exceptions=["pond scum", "grobnik"]))
     assert [(fold(text)[start:end], weight) for start, end, weight in matcher.matches(fold(text))] == matched
 
 
 def test_matches_count_relative_to_the_length_of_the_whole_text():
     matcher = LexiconMatcher(STARTER_LEXICON)
-    assert matcher.density(f"{prose(70, 1)} idiot scum scum scum scum") == pytest.approx((0.9 + 0.5 * 2) / math.sqrt(100))
+    assert matcher.density(f"{prose(70, 1)} idiot scum scum scum scum") == pytest.approx((0.9 + 0.5 * 2) / 10)
     assert matcher(b"you idiot") > THRESHOLD > matcher(f"{prose(50_000, 1)} idiot".encode()) > 0
     assert LexiconMatcher(Lexicon({}))(b"you idiot") == 0
 
@@ -59,7 +58,7 @@ def test_learning_finds_words_stems_and_exceptions_but_not_the_words_of_a_copied
 
     lexicon = learn_lexicon(documents(spark, toxic + clean), labels)
 
-    assert {"blarg", "zonk*", "idiot"} <= set(lexicon.terms) and not {"teapot", "jerk"} & set(lexicon.terms)
+    assert {"blarg", "zonk*", "idiot"} <= set(lexicon.terms) and not {"teapot", "jerk", "bla*"} & set(lexicon.terms)
     score = LexiconMatcher(lexicon)
     for ending, is_toxic in {"bl4rg": True, "zonkunseen": True, "blarg berry": False, "teapot": False}.items():
         assert (score(f"{prose(20, 5_000)} {ending}".encode()) >= THRESHOLD) == is_toxic
