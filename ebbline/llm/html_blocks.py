@@ -28,10 +28,14 @@ FURNITURE_ROLES = frozenset(
     "alert alertdialog banner complementary contentinfo dialog form menu menubar navigation search toolbar".split()
 )
 FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle adv advert advertisement advertising adverts banner breadcrumb breadcrumbs byline comment "
-    "comments consent cookie cookies copyright disclaimer discussion disqus footer gdpr login masthead menu modal nav "
-    "navbar navigation newsletter notice pager pagination paywall popup promo recommended related replies reply "
-    "share sharing sidebar signup social sponsor sponsored subscribe tags toolbar topbar trending widget".split()
+    "ad adbox ads adsbygoogle adsense adslot adv alert aside banner byline consent copyright discussion disqus foot "
+    "gdpr header legal login masthead modal nav pager pagination paywall popup promo replies reply respond responses "
+    "share sharing side signup social tags toolbar topbar trending widget".split()
+)
+# Words that are telling even when run together with others, as in commentlist or mainmenu.
+FURNITURE_WORD_PARTS = re.compile(
+    "advert|breadcrumb|comment(?!ary)|cookie|disclaimer|footer|menu|navbar|navigation|newsletter|notice|recommend|"
+    "related|sidebar|sponsor|subscribe(?!r)"
 )
 # First words of class names that describe an element's state or topic, such as has-sidebar or tag-cookies.
 _QUALIFIERS = frozenset("category has is no tag with without".split())
@@ -46,7 +50,8 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(["tbody", "tfoot"], _CELL_ENDS | {"tr", "tbody", "thead"}),
     **dict.fromkeys(["p", *HEADINGS], HEADINGS | {"p"}),
 }
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# Letters between digits stay one word, so that a generated name such as c3ad9f does not read as an advert.
+_NAME_WORD = re.compile(r"[0-9]*(?:[A-Z]?[a-z]+|[A-Z]+)(?:[0-9]+[a-zA-Z]+)*")
 _INVISIBLE_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#([0-9]{9,})")
 _MARKUP_START = re.compile(r"<[a-zA-Z/!?]")
@@ -130,9 +135,7 @@ class _PageReader(HTMLParser):
 
         attributes = {name: value or "" for name, value in attrs}
         words = _name_words(attributes)
-        furniture = (
-            tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES or not FURNITURE_WORDS.isdisjoint(words)
-        )
+        furniture = tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES or _names_furniture(words)
         _, element, unread, linked = self._open[-1]
         if is_block:
             if not unread:
@@ -174,6 +177,10 @@ def _name_words(attributes: dict[str, str]) -> tuple[str, ...]:
     return tuple(sorted({word for words in split_names if words and words[0] not in _QUALIFIERS for word in words}))
 
 
+def _names_furniture(words: tuple[str, ...]) -> bool:
+    return any(word in FURNITURE_WORDS or FURNITURE_WORD_PARTS.search(word) for word in words)
+
+
 def _is_hidden(attributes: dict[str, str]) -> bool:
     styled_away = _INVISIBLE_STYLE.search(attributes.get("style", ""))
     return "hidden" in attributes or attributes.get("aria-hidden") == "true" or bool(styled_away)

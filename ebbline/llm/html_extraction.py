@@ -115,10 +115,11 @@ class _Path:
 
 
 def _headline(page: Page) -> Block | None:
-    """The longest heading that the page's title repeats, else the longest first-level heading."""
-    headings = [(block, page.elements[block.element].tag) for block in page.blocks]
-    titled = [b for b, tag in headings if tag in HEADINGS and 3 * len(b.text) > len(page.title) and b.text in page.title]
-    return max(titled or [b for b, tag in headings if tag == "h1"], key=lambda block: len(block.text), default=None)
+    """The longest heading that makes up much of the page's title, else the longest first-level heading."""
+    headings = [block for block in page.blocks if page.elements[block.element].tag in HEADINGS]
+    titled = [block for block in headings if 3 * len(block.text) > len(page.title) and block.text in page.title]
+    first_level = [block for block in headings if page.elements[block.element].tag == "h1"]
+    return max(titled or first_level, key=lambda block: len(block.text), default=None)
 
 
 def _subtree_sums(page: Page, amounts: list[float]) -> list[float]:
@@ -132,14 +133,19 @@ def _subtree_sums(page: Page, amounts: list[float]) -> list[float]:
 
 
 def _furniture(page: Page, around_headline: list[float]) -> list[bool]:
-    """Which elements lie in furniture. A form or named box around the headline and most text is only a wrapper."""
+    """Which elements lie in furniture or in a list of links.
+
+    A form or named box around the headline and most of the text is only a wrapper, whatever it is called.
+    """
     lengths = _subtree_sums(page, [len(block.text) - block.linked for block in page.blocks])
+    linked = _subtree_sums(page, [block.linked for block in page.blocks])
     inside = [False]
     for position, element in enumerate(page.elements[1:], 1):
         share = lengths[position] / max(1, lengths[0])
         may_wrap = element.tag in ("article", "div", "form", "main", "section")
         wraps = may_wrap and (share > 0.5 if around_headline[position] else share == 1 and element.tag == "form")
-        inside.append(inside[element.parent] or (element.furniture and not wraps))
+        lists_links = element.tag in ("ol", "ul") and linked[position] > 2 * lengths[position]
+        inside.append(inside[element.parent] or lists_links or (element.furniture and not wraps))
     return inside
 
 
@@ -152,7 +158,8 @@ def _tag_paths(page: Page, headline: Block | None) -> tuple[list[_Path], list[in
     blocks = _subtree_sums(page, [1] * len(page.blocks))
     around_headline = _subtree_sums(page, [block is headline for block in page.blocks])
     furniture = _furniture(page, around_headline)
-    paragraphs = _subtree_sums(page, [b is not headline and not furniture[b.element] and _is_paragraph(b) for b in page.blocks])
+    is_body_text = [b is not headline and not furniture[b.element] and _is_paragraph(b) for b in page.blocks]
+    paragraphs = _subtree_sums(page, is_body_text)
     headline_region = max((n for n, inside in enumerate(around_headline) if inside and paragraphs[n]), default=None)
 
     paths, path_of, known = [_Path(0)], [0], {}

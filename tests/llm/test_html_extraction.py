@@ -15,7 +15,7 @@ BODY = f"<p>{FIRST}</p><h2>Fares</h2><p>{SECOND}</p><ul><li>Adults</li><li>Group
 LINES = [TITLE, FIRST, "Fares", SECOND, "Adults", "Groups", "Good.", THIRD]
 
 MENU = "".join(f'<li><a href="/{n}">Section number {n}, with news</a></li>' for n in range(30))
-COMMENT = "<p>I took it today, and honestly, it was slow, loud, cold, and late. Never again, I say. Who pays for it?</p>"
+COMMENT = "<p>I took it today, and honestly, it was slow, loud, cold, and late. Never again. Who pays for it all?</p>"
 NOTICE = "We use cookies to measure visits. By going on, you agree."
 
 LAYOUTS = {
@@ -24,10 +24,12 @@ LAYOUTS = {
         <section id="comments"><article>{COMMENT * 20}</article></section></article></main><footer>{NOTICE}</footer>""",
     "named boxes": f"""<div class="cookieBanner">{NOTICE}</div><div class="page has-sidebar"><div class="post tag-ads">
         <h1>{TITLE}</h1><div class="text">{BODY}<div class="ad-slot">Buy now, pay later!</div></div></div>
-        <div id="sidebar">{COMMENT}</div><div class="comment-list">{COMMENT * 20}</div></div>""",
+        <div id="sidebar">{COMMENT}</div><div class="commentlist">{COMMENT * 20}</div></div>""",
     "meaningless names": f"""<div class="xa"><ul>{MENU}</ul></div><div class="xb">{NOTICE}</div>
-        <div class="xc"><div class="xd"><h1>{TITLE}</h1>{BODY}</div><div class="xe"><p>About us, in brief.</p>{MENU}</div>
-        <div class="xf">{f'<div class="xg"><b>reader</b>{COMMENT}</div>' * 4}</div></div><div class="xh">© Daily.</div>""",
+        <div class="xc"><div class="c3ad9f"><h1>{TITLE}</h1>{BODY}<ul>{MENU}</ul></div>
+        <div class="xe"><p>About us, in brief.</p>{MENU}</div>
+        <div class="xf">{f'<div class="xg"><b>reader</b>{COMMENT}</div>' * 4}</div></div>
+        <div class="xh">© Daily.</div>""",
     "nameless boxes": f"""<div><ul>{MENU}</ul></div><div><h1>{TITLE}</h1>{BODY}</div>
         <div><p>{NOTICE}</p><p>Imprint</p></div>""",
     "headline apart": f"""<div class="a"><h1>{TITLE}</h1><span>Monday</span></div><div class="b">{BODY}</div>
@@ -79,6 +81,6 @@ def test_any_markup_gives_trimmed_lines(parts):
 
 def test_odd_rows(spark):
     pages = [None, "", "<p>same", "<p>same", "<div>" * 20_000 + "deep", f"<p>{FIRST}" * 10_000]
-    rows = table(spark, [(n, None, html, 7) for n, html in enumerate(pages)], "n int, url string, html string, text int")
+    rows = table(spark, list(enumerate(pages)), "n int, html string").selectExpr("*", "NULL AS url", "7 AS text")
     texts = [row.text for row in extract_main_text(rows).orderBy("n").collect()]
     assert texts == ["", "", "same", "same", "deep", "\n".join([FIRST] * 10_000)]
