@@ -10,19 +10,20 @@ which keeps the time linear in the text.
 import math
 import re
 import struct
-from collections.abc import Callable, Hashable
+from collections.abc import Callable, Hashable, Iterable
 from itertools import pairwise
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
 
 from ebbline.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, UNKNOWN, PieceModel
 
-ID_TYPE = np.dtype("<i4")
-
+_ID_TYPE = np.dtype("<i4")
 _CACHED_WORDS = 400_000
 _CACHED_PAIRS = 400_000
 _LONGEST_CACHED_WORD = 40
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 _NO_MERGE = -math.inf
 
@@ -52,19 +53,30 @@ class PieceEncoder:
             self._automaton.add_word(piece, (len(piece) - 1, i))
         self._automaton.make_automaton()
 
-        # Words can be encoded one by one unless some piece reaches from a word into the space or line after it.
-        spans_words = any(" " in piece.lstrip(" ") or "\n" in piece for piece in reachable)
-        self._split = re.compile(rb"(?s).+" if spans_words else rb" *[^ \n]+| +|\n").findall
-        self._prefix = b" " if model.dummy_prefix else b""
+        # No merge joins two characters whose meeting bytes are adjacent in no piece. Texts are cut into words there.
+        self._parted = np.ones((256, 256), bool)
+        self._parted[:, _CONTINUATION_BYTES] = False
+        for pair in {pair for piece in reachable for pair in pairwise(piece.encode())}:
+            self._parted[pair] = False
+        self._prefix = " " if model.dummy_prefix else ""
         self._words = _Memo(self._encode_word, _CACHED_WORDS, lambda word: len(word) <= _LONGEST_CACHED_WORD)
         self._pairs = _Memo(self._stay_apart, _CACHED_PAIRS, lambda pair: True)
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a text, packed as ``ID_TYPE``, without begin or end ids."""
-        if not text:
-            return b""
-        words = self._split(self._prefix + text.replace(SPACE_MARK.encode(), b" "))
-        return b"".join(map(self._words.__getitem__, words))
+    def encode(self, texts: Iterable[bytes]) -> pa.ListArray:
+        """The ids of each text, without begin or end ids. Only their distinct words are looked at one by one."""
+        marked = [(self._prefix + _as_text(text).replace(SPACE_MARK, " ")).encode() if text else b"" for text in texts]
+        data, text_bounds = np.frombuffer(b"".join(marked), np.uint8), np.cumsum([0, *map(len, marked)])
+        is_bound = np.ones(len(data) + 1, bool)
+        is_bound[1:-1] = self._parted[data[:-1], data[1:]]
+        is_bound[text_bounds] = True
+        bounds = np.flatnonzero(is_bound)
+        buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+        words = pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers).dictionary_encode()
+
+        distinct = list(map(self._words.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)))
+        _, offsets, ids = pa.array(distinct, pa.large_binary()).take(words.indices).buffers()
+        id_bounds = np.frombuffer(offsets, np.int64)[bounds.searchsorted(text_bounds)] // _ID_TYPE.itemsize
+        return pa.ListArray.from_arrays(id_bounds, np.frombuffer(ids or b"", _ID_TYPE, id_bounds[-1]))
 
     def _encode_word(self, raw: bytes) -> bytes:
         word = _as_text(raw)

@@ -10,11 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, StructField, StructType
 
-from ebbline.llm.piece_codec import ID_TYPE, PieceDecoder, PieceEncoder
+from ebbline.llm.piece_codec import PieceDecoder, PieceEncoder
 from ebbline.llm.piece_model import PieceModel
 from ebbline.llm.tasks import column, once_per_worker, slices_by_size, text_bytes
 
-_SLICE_SIZE = 2**20
+_SLICE_SIZE = 2**22
 
 
 def encode_texts(
@@ -30,9 +30,7 @@ def encode_texts(
     decoder = once_per_worker(docs.sparkSession, partial(PieceDecoder, model))
 
     def encode(texts: pa.Array) -> list[pa.Array]:
-        packed = list(map(encoder().encode, texts.to_pylist()))
-        bounds = np.cumsum([0, *map(len, packed)]) // ID_TYPE.itemsize
-        ids = pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(packed), ID_TYPE))
+        ids = encoder().encode(texts.to_pylist())
         return [ids, _decode_lists(decoder(), ids)] if decoded_col else [ids]
 
     outputs = {ids_col: ArrayType(IntegerType())} | ({decoded_col: StringType()} if decoded_col else {})

@@ -8,7 +8,7 @@ import sentencepiece
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from ebbline.llm.piece_codec import ID_TYPE, PieceDecoder, PieceEncoder
+from ebbline.llm.piece_codec import PieceDecoder, PieceEncoder
 from ebbline.llm.piece_model import NORMAL, PieceModel, load_piece_model, tokenizer_file
 from ebbline.llm.pieces import decode_ids, encode_texts
 from ebbline.llm.queries import PIECE_MODEL
@@ -22,7 +22,7 @@ ENCODER, DECODER = PieceEncoder(MODEL), PieceDecoder(MODEL)
 
 
 def encode(text: bytes, encoder: PieceEncoder = ENCODER) -> list[int]:
-    return np.frombuffer(encoder.encode(text), ID_TYPE).tolist()
+    return encoder.encode([text]).to_pylist()[0]
 
 
 @settings(max_examples=1_500, deadline=None)
@@ -37,7 +37,7 @@ def test_texts_encode_and_decode_as_in_the_library(text):
 
 def test_blanks_of_every_length_although_their_pieces_tie():
     texts = [f"a{' ' * n}{end}" for n in range(70) for end in ("", "b", "\n")]
-    assert [encode(text.encode()) for text in texts] == LIBRARY.encode(texts)
+    assert ENCODER.encode(map(str.encode, texts)).to_pylist() == LIBRARY.encode(texts)
 
 
 @given(st.binary())
