@@ -5,6 +5,7 @@ the task, which emits only a summary of them. A crowded bucket has both of its s
 every pair of slices becomes a tile of its own. No pair is lost, and no task holds more than a tile.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -15,11 +16,13 @@ from pyspark.sql import functions as F
 
 from ebbline.functions.sql import derive, named
 from ebbline.llm.tasks import run_starts
+from ebbline.plans.materialize import materialize
 from ebbline.plans.sizing import broadcast_if_small
 
 LEFT, BOTH, RIGHT = 0, 1, 2
 
 _PROBES_PER_SLICE = 64
+_ENTRY_BYTES_PER_TASK = 2**27
 
 
 @dataclass(frozen=True)
@@ -33,6 +36,12 @@ class Tiles:
     end: np.ndarray
 
 
+def spread_for_indexing(nodes: DataFrame, entry_bytes: int) -> DataFrame:
+    """Materialized nodes in partitions sized by their entries, which take ``entry_bytes`` and far outweigh them."""
+    tasks = math.ceil(entry_bytes / _ENTRY_BYTES_PER_TASK)
+    return materialize(nodes.repartition(tasks, "node")) if tasks > nodes.rdd.getNumPartitions() else nodes
+
+
 def join_buckets(
     nodes: DataFrame,
     index: Callable[[DataFrame], DataFrame],

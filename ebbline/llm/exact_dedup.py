@@ -4,7 +4,8 @@
    fingerprint is sent once however often the partition has it, so a huge group of copies burdens no owner.
 2. Owners answer each message with a bitmap of the fingerprints that they also got from elsewhere.
 3. Rows that neither a bitmap nor their own partition marks are unique, and are done.
-4. The texts of the suspects, again one per batch for each group, are shuffled and compared byte by byte.
+4. A second scan picks out the suspects. Their texts, again one per batch for each group, are shuffled and compared
+   byte by byte. No other text is ever shuffled, whatever the size of the corpus.
 
 What the partitions sent is checkpointed with the rows it stands for, so bitmaps still fit after an executor is
 lost.
@@ -14,7 +15,7 @@ import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,8 +23,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbline.llm import golomb
-from ebbline.llm.rows import address, kept_rows, rows_at
-from ebbline.llm.tasks import run_starts, text_bytes
+from ebbline.llm.rows import PLACE, placed, rows_at, rows_except
+from ebbline.llm.tasks import run_starts
 from ebbline.plans.materialize import materialize
 
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -55,7 +56,7 @@ def exact_duplicates(
     Exactly one row of a group is ``kept``, even among repeated rows. Null texts count as empty, and texts of
     any length are compared whole. Further columns are ignored. The input is read more than once.
     """
-    unique, verified = _verdicts(docs, settings, id_col, text_col)
+    unique, verified = _verdicts(placed(docs, id_col, text_col), settings)
     return unique.unionByName(verified).select(F.col("id").alias(id_col), "keep_id", "group_size", "kept", "sha256")
 
 
@@ -63,16 +64,18 @@ def drop_exact_duplicates(
     docs: DataFrame, settings: ExchangeSettings = ExchangeSettings(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The rows that ``exact_duplicates`` keeps, with all their columns."""
-    _, verified = _verdicts(docs, settings, id_col, text_col)
-    return kept_rows(docs, verified, id_col, text_col)
-
-
-def mark_suspects(texts: DataFrame, settings: ExchangeSettings) -> DataFrame:
-    """Run the exchange on addresses with their ``text``. Returns addresses with ``sha256`` and ``suspect``."""
-    rows = texts.count()
-    owners = max(texts.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / settings.rows_per_owner))
-    send = partial(_send, settings=settings, owners=owners, values=(rows // owners + 1) << settings.spare_bits)
-    member = f"id {texts.schema['id'].dataType.simpleString()}, text_hash long, sha256 binary"
+    rows = placed(docs, id_col, text_col)
+    _, verified = _verdicts(rows, settings)
+    return rows_except(rows, verified.where("NOT kept"))
+
+
+def mark_suspects(rows: DataFrame, settings: ExchangeSettings) -> DataFrame:
+    """Run the exchange on placed rows. Returns each one's place and id with ``sha256`` and ``suspect``."""
+    count = rows.count()
+    owners = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / settings.rows_per_owner))
+    send = partial(_send, settings=settings, owners=owners, values=(count // owners + 1) << settings.spare_bits)
+    texts = rows.select(*PLACE, "id", "text")
+    member = f"{texts.drop('text').schema.toNullable().toDDL()}, sha256 binary"
     sent = texts.mapInArrow(send, f"owner long, code binary, copies array<long>, members array<struct<{member}>>")
     sent = materialize(sent.withColumn("message", F.monotonically_increasing_id()))
     inboxes = sent.select("owner", "message", "code").groupBy("owner")
@@ -81,41 +84,38 @@ def mark_suspects(texts: DataFrame, settings: ExchangeSettings) -> DataFrame:
     return answered.mapInArrow(_read_replies, f"{member}, suspect boolean")
 
 
-def _verdicts(docs: DataFrame, settings: ExchangeSettings, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+def _verdicts(rows: DataFrame, settings: ExchangeSettings) -> tuple[DataFrame, DataFrame]:
     """The verdicts on the rows that the exchange clears, and those on the suspects."""
-    texts = docs.select(*address(id_col, text_col), text_bytes(text_col).alias("text"))
-    marked = materialize(mark_suspects(texts, settings))
+    marked = materialize(mark_suspects(rows, settings))
     unique = marked.where("NOT suspect").selectExpr(
-        "id", "text_hash", "id AS keep_id", "1L AS group_size", "true AS kept", "sha256"
+        *PLACE, "id", "id AS keep_id", "1L AS group_size", "true AS kept", "sha256"
     )
-    return unique, _verify(rows_at(texts, marked.where("suspect")), settings.ignored)
+    portions = enumerate(rows_at(rows, marked.where("suspect")))
+    bundles = [materialize(_bundles(suspects, number, settings.ignored)) for number, suspects in portions]
+    return unique, _verify(reduce(DataFrame.union, bundles))
 
 
-def _verify(suspects: DataFrame, ignored: bytes) -> DataFrame:
-    """Group suspects by their bytes. The equal texts of a batch travel as one bundle, without its members."""
-    rank = "struct(-char_length(CAST(text AS string)) AS shortness, id IS NULL AS nameless, id, text_hash) AS member"
-    ranked = suspects.selectExpr("text", rank)
+def _bundles(suspects: DataFrame, portion: int, ignored: bytes) -> DataFrame:
+    """The equal texts of each batch as one ``bundle``, with members whose order says which stays."""
+    rank = "struct(-char_length(CAST(text AS string)) AS shortness, id IS NULL AS nameless, id, file, position)"
+    ranked = suspects.selectExpr("text", f"{rank} AS member")
     schema = f"text binary, members array<{ranked.schema['member'].dataType.simpleString()}>"
-    bundles = ranked.mapInArrow(partial(_bundle, ignored=ignored), schema).select(
-        F.monotonically_increasing_id().alias("bundle"), "text", F.sort_array("members").alias("members")
-    )
-    bundles = materialize(bundles)
+    bundle = F.struct(F.lit(portion).alias("portion"), F.monotonically_increasing_id().alias("number"))
+    return ranked.mapInArrow(partial(_bundle_batches, ignored=ignored), schema).withColumn("bundle", bundle)
+
+
+def _verify(bundles: DataFrame) -> DataFrame:
+    """Group bundles by their bytes. The texts travel without their members, who then learn the outcome."""
     same_bytes = Window.partitionBy("text")
-    outcomes = bundles.selectExpr("bundle", "text", "size(members) AS size", "members[0] AS best").select(
+    outcomes = bundles.selectExpr("bundle", "text", "size(members) AS size", "array_min(members) AS best").select(
         "bundle",
         F.unhex(F.sha2("text", 256)).alias("sha256"),
         F.sum("size").over(same_bytes).alias("group_size"),
-        F.min(F.struct("best", "bundle")).over(same_bytes).alias("winner"),
-    )
-    members = bundles.drop("text").join(outcomes, "bundle").selectExpr("*", "posexplode(members) AS (place, member)")
-    return members.selectExpr(
-        "member.id",
-        "member.text_hash",
-        "winner.best.id AS keep_id",
-        "group_size",
-        "bundle = winner.bundle AND place = 0 AS kept",
-        "sha256",
+        F.min("best").over(same_bytes).alias("winner"),
     )
+    members = bundles.drop("text").join(outcomes, "bundle").selectExpr("*", "inline(members)")
+    kept = "file = winner.file AND position = winner.position AS kept"
+    return members.selectExpr(*PLACE, "id", "winner.id AS keep_id", "group_size", kept, "sha256")
 
 
 def _send(
@@ -125,8 +125,8 @@ def _send(
     for batch in batches:
         digests = [hashlib.sha256(text.as_py().translate(None, settings.ignored)).digest() for text in batch["text"]]
         # Taking the rows copies them, which frees the buffer that they share with the texts.
-        addresses = batch.select(["id", "text_hash"]).take(np.arange(batch.num_rows))
-        gathered.append(addresses.append_column("sha256", pa.array(digests, pa.binary())))
+        members = batch.drop_columns("text").take(np.arange(batch.num_rows))
+        gathered.append(members.append_column("sha256", pa.array(digests, pa.binary())))
         if sum(map(len, gathered)) >= settings.rows_per_sender:
             yield _messages(pa.concat_batches(gathered), owners, values)
             gathered = []
@@ -168,7 +168,7 @@ def _read_replies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.RecordBatch.from_struct_array(batch["members"].flatten()).append_column("suspect", pa.array(suspect))
 
 
-def _bundle(batches: Iterator[pa.RecordBatch], ignored: bytes) -> Iterator[pa.RecordBatch]:
+def _bundle_batches(batches: Iterator[pa.RecordBatch], ignored: bytes) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         bundles: dict[bytes, list[int]] = {}
         for row, text in enumerate(batch["text"]):

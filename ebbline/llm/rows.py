@@ -1,44 +1,95 @@
-"""Carrying decisions made on narrow tables back to the full rows of a corpus.
+"""Carrying decisions made on narrow tables back to the rows of a corpus, which stay where they are.
 
-A row is addressed by ``id`` and ``text_hash`` together, so null and repeated ids need no special care. Only
-repeated rows share an address.
+A row's place is its Parquet file and its position there, so null and repeated ids need no special care. A set of
+places travels as bitmaps, a few bits per row at most, and is applied as the files are scanned.
 """
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections.abc import Iterator
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.llm.tasks import column, text_bytes
-from ebbline.plans.materialize import materialize
-from ebbline.plans.sizing import broadcast_if_small, size_in_bytes
+from ebbline.plans import sizing
+from ebbline.plans.materialize import materialize, scratch_folder
+
+PLACE = ("file", "position")
 
+_WORD_BITS = 64
+_ROWS_PER_BITMAP = 4_096
+# What a bitmap and each of its words take in a broadcast hash table, rounded up.
+_BITMAP_BYTES, _WORD_BYTES = 128, 12
 
-def address(id_col: str, text_col: str) -> list[Column]:
-    """The columns ``id`` and ``text_hash`` of a document."""
-    return [column(id_col).alias("id"), F.xxhash64(text_bytes(text_col)).alias("text_hash")]
+_BITMAP_NO = f"position DIV {_ROWS_PER_BITMAP} AS bitmap_no"
+_WORD_NO = f"int(position % {_ROWS_PER_BITMAP} DIV {_WORD_BITS})"
+_IS_MARKED = f"bit_get(coalesce(bitmap[{_WORD_NO}], 0), int(position % {_WORD_BITS})) = 1"
 
 
-def rows_at(rows: DataFrame, addresses: DataFrame, how: str = "left_semi") -> DataFrame:
-    """The rows whose address is (``left_semi``) or is not (``left_anti``) in a materialized table.
+def placed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Each document's ``PLACE``, ``id`` and ``text`` as bytes, with all its columns in the struct ``row``.
 
-    While the addresses are measured as small they go to the rows; otherwise the rows are shuffled once.
+    A table that is more than a selection from Parquet files is first stored in the cluster's shared folder.
     """
-    wanted = addresses.select(F.col("id").alias("wanted_id"), F.col("text_hash").alias("wanted_hash"))
-    wanted = broadcast_if_small(wanted, wanted.agg(size_in_bytes(wanted)).first()[0])
-    return rows.join(wanted, F.expr("id <=> wanted_id AND text_hash = wanted_hash"), how)
+    if not _is_parquet_selection(docs):
+        folder = scratch_folder(docs.sparkSession, "corpus")
+        docs.write.parquet(folder)
+        docs = docs.sparkSession.read.schema(docs.schema).parquet(folder)
+    origin = docs.metadataColumn("_metadata")
+    return docs.select(
+        F.xxhash64(origin["file_path"]).alias("file"),
+        origin["row_index"].alias("position"),
+        column(id_col).alias("id"),
+        text_bytes(text_col).alias("text"),
+        F.struct(*map(column, docs.columns)).alias("row"),
+    )
 
 
-def kept_rows(docs: DataFrame, verdicts: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """The documents, with all their columns, that are not voted out.
+def rows_at(rows: DataFrame, places: DataFrame) -> Iterator[DataFrame]:
+    """The placed rows at the given places, in portions that are to be computed one after the other.
 
-    ``verdicts`` has an address and ``kept`` for every row that competes with others. Rows without a verdict
-    stay. Of several rows at one kept address, a single one stays.
+    Each portion scans its own files, as many as have bitmaps that fit one broadcast, so no row is shuffled.
     """
-    by_address = verdicts.groupBy("id", "text_hash").agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
-    thinned = materialize(by_address.where("NOT kept OR rows > 1"))
-    rows = docs.select(*address(id_col, text_col), F.struct("*").alias("row"))
-    staying = rows_at(rows, thinned, "left_anti").select("row")
-    repeated = thinned.where("kept")
-    if not repeated.isEmpty():
-        first = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
-        staying = staying.union(rows_at(rows, repeated).groupBy("id", "text_hash").agg(first).select("row"))
-    return staying.select("row.*")
+    bitmaps = _bitmaps(places)
+    portions = max(1, math.ceil(2 * _broadcast_bytes(bitmaps) / max(sizing.MAX_BROADCAST_BYTES, _BITMAP_BYTES)))
+    for portion in range(portions):
+        its_files = F.pmod("file", F.lit(portions)) == portion
+        yield _with_bitmaps(rows.where(its_files), bitmaps.where(its_files), "inner").where(_IS_MARKED)
+
+
+def rows_except(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """The documents, with their own columns, at all other places.
+
+    They are shuffled, once, only if the bitmaps are too large to broadcast, which takes some 300 million rows.
+    """
+    return _with_bitmaps(rows, _bitmaps(places), "left").where(f"NOT {_IS_MARKED}").select("row.*")
+
+
+def _is_parquet_selection(docs: DataFrame) -> bool:
+    plan = docs._jdf.queryExecution().analyzed()
+    while plan.nodeName() in ("Project", "Filter", "SubqueryAlias") and plan.deterministic():
+        plan = plan.child()
+    if plan.nodeName() != "LogicalRelation":
+        return False
+    try:
+        return "row_index" in docs.select(docs.metadataColumn("_metadata")).schema[0].dataType.names
+    except AnalysisException:
+        return False
+
+
+def _bitmaps(places: DataFrame) -> DataFrame:
+    """Per stretch of a file that has any of the places, its words that are not zero."""
+    bits = places.selectExpr("file", _BITMAP_NO, f"{_WORD_NO} AS word_no", f"int(position % {_WORD_BITS}) AS bit")
+    words = bits.groupBy("file", "bitmap_no", "word_no").agg(F.expr("bit_or(shiftleft(1L, bit)) AS word"))
+    bitmap = F.map_from_entries(F.collect_list(F.struct("word_no", "word"))).alias("bitmap")
+    return materialize(words.groupBy("file", "bitmap_no").agg(bitmap))
+
+
+def _broadcast_bytes(bitmaps: DataFrame) -> int:
+    return bitmaps.agg(F.sum(_BITMAP_BYTES + _WORD_BYTES * F.size("bitmap"))).first()[0] or 0
+
+
+def _with_bitmaps(rows: DataFrame, bitmaps: DataFrame, how: str) -> DataFrame:
+    bitmaps = sizing.broadcast_if_small(bitmaps, _broadcast_bytes(bitmaps))
+    return rows.selectExpr("*", _BITMAP_NO).join(bitmaps, ["file", "bitmap_no"], how)

@@ -15,15 +15,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.llm.bucket_join import BOTH, LEFT, RIGHT, Tiles, join_buckets
+from ebbline.llm.bucket_join import BOTH, LEFT, RIGHT, Tiles, join_buckets, spread_for_indexing
 from ebbline.llm.components import connected_components, unite
-from ebbline.llm.rows import address, kept_rows
-from ebbline.llm.tasks import map_texts, text_bytes
+from ebbline.llm.rows import PLACE, placed, rows_except
+from ebbline.llm.tasks import column, map_texts, text_bytes
 from ebbline.plans.materialize import materialize
 
 BITS = 64
 HASH_SEED = 42
 
+_ENTRY_BYTES = 40
 _SHINGLES_AT_ONCE = np.iinfo(np.uint16).max
 
 
@@ -49,8 +50,8 @@ def near_duplicates(
     have the fingerprint 0 and link like any other. Texts of any length are hashed whole. Repeated rows each
     get a result. A null id names a component only if it has no other id. Further columns are ignored.
     """
-    return _components(docs, settings, id_col, text_col).select(
-        F.col("id").alias(id_col), "fingerprint", F.col("first.id").alias("component_id"), "component_size"
+    return _components(docs.select(column(id_col).alias("id"), text_bytes(text_col).alias("text")), settings).select(
+        F.col("rank.id").alias(id_col), "fingerprint", F.col("first.id").alias("component_id"), "component_size"
     )
 
 
@@ -58,9 +59,9 @@ def drop_near_duplicates(
     docs: DataFrame, settings: SimHashSettings = SimHashSettings(), id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Exactly one row of each component of ``near_duplicates``, one with the smallest id, with all its columns."""
-    rivals = _components(docs, settings, id_col, text_col).where("component_size > 1")
-    verdicts = rivals.withColumn("kept", F.expr("id <=> first.id AND text_hash = first.text_hash"))
-    return kept_rows(docs, verdicts, id_col, text_col)
+    rows = placed(docs, id_col, text_col)
+    members = _components(rows.select("id", *PLACE, "text"), settings)
+    return rows_except(rows, members.where("rank != first").select("rank.*"))
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -85,28 +86,29 @@ def link_fingerprints(nodes: DataFrame, settings: SimHashSettings) -> DataFrame:
     Each bucket yields a spanning forest of its near pairs, so the links grow with the fingerprints and not
     with their square.
     """
+    nodes = materialize(nodes)
+    nodes = spread_for_indexing(nodes, nodes.count() * BITS * _ENTRY_BYTES)
     index = partial(_signatures, segments=settings.max_distance // 2 + 1)
     verify = partial(_spanning_links, max_distance=settings.max_distance)
-    return join_buckets(materialize(nodes), index, ["signature"], verify, "node long, other long", settings.slice_rows)
+    return join_buckets(nodes, index, ["signature"], verify, "node long, other long", settings.slice_rows)
 
 
-def _components(docs: DataFrame, settings: SimHashSettings, id_col: str, text_col: str) -> DataFrame:
-    """Each row's address and fingerprint, with its component's size and ``first`` address."""
+def _components(texts: DataFrame, settings: SimHashSettings) -> DataFrame:
+    """Each row's fingerprint and ``rank``, made of its columns but ``text``, with its component's size and ``first``."""
     hasher = partial(fingerprint, shingle_words=settings.shingle_words)
-    node = map_texts(docs.sparkSession, text_bytes(text_col), lambda: hasher, "long").alias("node")
-    prints = materialize(docs.select(*address(id_col, text_col), node))
+    node = map_texts(texts.sparkSession, F.col("text"), lambda: hasher, "long").alias("node")
+    rank = F.struct(F.isnull("id").alias("nameless"), *texts.drop("text").columns).alias("rank")
+    prints = materialize(texts.select(rank, node))
     components = connected_components(link_fingerprints(prints.select("node").distinct(), settings))
     members = prints.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     members = materialize(members)
 
-    rank = F.struct(F.isnull("id").alias("nameless"), "id", "text_hash")
-    groups = members.groupBy("component").agg(F.min(rank).alias("first"), F.count("*").alias("size"))
+    groups = members.groupBy("component").agg(F.min("rank").alias("first"), F.count("*").alias("size"))
     # Stored, the groups reach the join through a shuffle of their own, which lets Spark split a huge component.
     return members.join(materialize(groups.where("size > 1")), "component", "left").select(
-        "id",
-        "text_hash",
+        "rank",
         F.col("node").alias("fingerprint"),
-        F.coalesce("first", rank).alias("first"),
+        F.coalesce("first", "rank").alias("first"),
         F.coalesce("size", F.lit(1)).alias("component_size"),
     )
 

@@ -9,8 +9,7 @@ from hypothesis import strategies as st
 
 from ebbline.llm import golomb
 from ebbline.llm.exact_dedup import ExchangeSettings, drop_exact_duplicates, exact_duplicates, mark_suspects
-from ebbline.llm.rows import address
-from ebbline.llm.tasks import text_bytes
+from ebbline.llm.rows import placed
 from tests.building import table
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import documents, odd_documents
@@ -28,7 +27,7 @@ def test_golomb_codes_are_near_the_entropy_of_the_gaps():
 
 def test_only_copies_and_few_others_are_suspected(spark):
     docs = documents(spark, [f"text {n}" for n in range(2_000)] + ["text 1", "t e x t 2"] + ["text 3"] * 1_000)
-    marked = mark_suspects(docs.select(*address("doc_id", "text"), text_bytes("text").alias("text")), ExchangeSettings())
+    marked = mark_suspects(placed(docs, "doc_id", "text"), ExchangeSettings())
     suspects = {row.id for row in marked.where("suspect").collect()}
     assert suspects >= {1, 2, 3, *range(2_000, 3_002)} and len(suspects) < 1_005 + 20
 
