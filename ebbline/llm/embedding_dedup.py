@@ -2,7 +2,8 @@
 
 Identical vectors are indexed once. Each distinct vector goes to its own cell and to the probed ones in every
 table, where it is compared with the cell's residents by matrix products. A pair counts only in the first table
-in which it meets, so tasks emit link counts and a spanning forest, and never the pairs.
+in which it meets, so tasks emit link counts and a spanning forest, and never the pairs. The members of a huge
+group of near copies are compared only with outsiders, so such a group costs time in proportion to its size.
 """
 
 from collections.abc import Iterator
@@ -14,12 +15,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbline.llm.bucket_join import BOTH, LEFT, Tiles, join_buckets
+from ebbline.functions.sql import derive
+from ebbline.llm.bucket_join import BOTH, LEFT, RIGHT, Tiles, join_buckets, spread_for_indexing
 from ebbline.llm.components import connected_components, unite
-from ebbline.llm.lattice import LatticeIndex, design_index, meet
+from ebbline.llm.crowds import NO_CROWD, with_crowds
+from ebbline.llm.lattice import LatticeIndex, as_matrix, design_index, meet
 from ebbline.llm.tasks import column, slices_by_size
 from ebbline.plans.materialize import materialize
+from ebbline.plans.sizing import broadcast_if_small, size_in_bytes
 
+_CELL = ["length", "table", "cell"]
 _LEAST_CELLS = 64
 _NUMBERS_AT_ONCE = 2**20
 
@@ -34,6 +39,7 @@ class LatticeSettings:
         probes: Neighbouring cells tried per table.
         cell_rows: Cells are made fine enough to hold about so many unrelated vectors.
         slice_rows: Crowded cells are cut into tiles with about so many vectors on a side.
+        crowd_rows: Near copies that are about so many or more are not compared with each other.
     """
 
     threshold: float = 0.9
@@ -41,6 +47,7 @@ class LatticeSettings:
     probes: int = 1
     cell_rows: int = 1_000
     slice_rows: int = 8_000
+    crowd_rows: int = 4_000
     seed: int = 42
 
     def __post_init__(self) -> None:
@@ -88,18 +95,39 @@ def near_duplicate_vectors(
 
 
 def _search(nodes: DataFrame, settings: LatticeSettings) -> DataFrame:
-    """Per tile and linked ``node``: the ``links`` to rows found there, and an ``other`` node that it reaches."""
-    cells = max(_LEAST_CELLS, nodes.count() / settings.cell_rows)
+    """Rows of a linked ``node``, some of its ``links`` to input rows, and an ``other`` node that it reaches."""
+    count, size = nodes.agg(F.count("*"), size_in_bytes(nodes)).first()
+    cells = max(_LEAST_CELLS, count / settings.cell_rows)
     index = design_index(cells, settings.threshold, settings.recall, settings.probes, settings.seed)
-    schema = f"{nodes.schema.toDDL()}, length int, table int, cell long, side int"
-    return join_buckets(
+    nodes = spread_for_indexing(nodes, size * index.tables * (1 + index.probes))
+    nodes = with_crowds(nodes, count, settings.threshold, settings.crowd_rows)
+    crowded = nodes.where(F.col("crowd") != NO_CROWD)
+
+    def visit_cells(some: DataFrame) -> DataFrame:
+        schema = f"{some.schema.toDDL()}, length int, table int, cell long, side int"
+        return some.mapInArrow(partial(_entries, index), schema)
+
+    residents = visit_cells(crowded).where(F.col("side") == BOTH)
+    hosts = broadcast_if_small(residents.groupBy(*_CELL).agg(F.collect_set("crowd").alias("hosts")))
+    compared = join_buckets(
         nodes,
-        lambda some: some.mapInArrow(partial(_entries, index), schema),
-        ["length", "table", "cell"],
+        lambda some: _by_host(visit_cells(some).join(hosts, _CELL, "left")),
+        [*_CELL, "host"],
         partial(_verify_tiles, index, settings.threshold),
         "node long, other long, links long",
         settings.slice_rows,
     )
+    crowds = crowded.groupBy("crowd").agg(F.min("node").alias("other"), F.sum("copies").alias("members"))
+    implied = crowded.join(broadcast_if_small(crowds), "crowd").selectExpr("node", "other", "members - copies AS links")
+    return compared.union(implied)
+
+
+def _by_host(entries: DataFrame) -> DataFrame:
+    """Part each cell by the crowd, or lack of one, of its residents. Visitors go to every part but their own crowd's."""
+    parted = entries.withColumn("host", F.explode(F.array_append(F.coalesce("hosts", F.array()), NO_CROWD)))
+    needed = parted.where(f"host != crowd OR crowd = {NO_CROWD} OR side = {BOTH}")
+    side = f"CASE WHEN host != crowd THEN {LEFT} WHEN crowd = {NO_CROWD} THEN side ELSE {RIGHT} END"
+    return derive(needed, {"side": side}).drop("crowd", "hosts")
 
 
 def _entries(index: LatticeIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -109,19 +137,13 @@ def _entries(index: LatticeIndex, batches: Iterator[pa.RecordBatch]) -> Iterator
             alike = batch.filter(lengths == length)
             sizes = np.full(alike.num_rows, max(length, 64) * index.tables * (1 + index.probes))
             for part in slices_by_size(alike, sizes, _NUMBERS_AT_ONCE):
-                cells = index.cells(_matrix(part["vector"]))
+                cells = index.cells(as_matrix(part["vector"]))
                 row, table, probe = np.indices(cells.shape, np.int32).reshape(3, -1)
                 side = np.where(probe == 0, BOTH, LEFT).astype(np.int32)
                 extra = {"length": np.full(len(row), length), "table": table, "cell": cells.ravel(), "side": side}
                 yield pa.record_batch(dict(zip(part.schema.names, part.take(row).columns)) | extra)
 
 
-def _matrix(vectors: pa.ListArray) -> np.ndarray:
-    """Vectors of one length as doubles, each scaled by a power of two so that squares neither overflow nor vanish."""
-    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
-    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
-
-
 def _verify_tiles(index: LatticeIndex, threshold: float, tiles: Tiles) -> pa.RecordBatch:
     nodes, copies = tiles.rows["node"].to_numpy(), tiles.rows["copies"].to_numpy()
     roots, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
@@ -141,7 +163,7 @@ def _new_links(
     tile: pa.RecordBatch, left_end: int, right_start: int, index: LatticeIndex, threshold: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Row numbers of the linked pairs that this tile, of all those in which they meet, is the one to count."""
-    vectors, nodes, table = _matrix(tile["vector"]), tile["node"].to_numpy(), tile["table"][0].as_py()
+    vectors, nodes, table = as_matrix(tile["vector"]), tile["node"].to_numpy(), tile["table"][0].as_py()
     norms = np.sqrt((vectors**2).sum(axis=1))
     so_far = replace(index, tables=table + 1)
     cells, hashed = np.zeros((len(nodes), so_far.tables, 1 + index.probes), np.int64), np.zeros(len(nodes), bool)

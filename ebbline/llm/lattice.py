@@ -13,6 +13,7 @@ from dataclasses import dataclass, replace
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 
 BLOCK = 8
 
@@ -30,6 +31,17 @@ def _shortest_vectors() -> np.ndarray:
 NEIGHBOURS = _shortest_vectors()
 
 
+def as_matrix(vectors: pa.ListArray) -> np.ndarray:
+    """Vectors of one length as doubles, each scaled by a power of two so that squares neither overflow nor vanish."""
+    matrix = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
+    return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
+
+
+def directions(vectors: np.ndarray) -> np.ndarray:
+    """The rows scaled to length 1."""
+    return vectors / np.sqrt((vectors**2).sum(axis=1, keepdims=True))
+
+
 def nearest_points(points: np.ndarray) -> np.ndarray:
     """The nearest E8 point to each row: the nearer of the best with whole and with half-integer coordinates."""
     whole, halves = _nearest_with_even_sum(points), _nearest_with_even_sum(points - 0.5) + 0.5
@@ -60,12 +72,12 @@ class LatticeIndex:
 
     def cells(self, vectors: np.ndarray) -> np.ndarray:
         """Cell keys by vector, table and probe, a vector's own cell first. The rows must be finite and not zero."""
-        directions = _on_grid(vectors / np.sqrt((vectors**2).sum(axis=1, keepdims=True)), 20)
+        units = _on_grid(directions(vectors), 20)
         keys = []
         for table in range(self.tables):
             random = np.random.default_rng([self.seed, table, vectors.shape[1]])
             projection = _on_grid(random.normal(0, self.spread, (vectors.shape[1], self.blocks * BLOCK)), 16)
-            keys.append(self._keys(directions @ projection + _on_grid(random.uniform(0, 2, self.blocks * BLOCK), 16)))
+            keys.append(self._keys(units @ projection + _on_grid(random.uniform(0, 2, self.blocks * BLOCK), 16)))
         return np.stack(keys, axis=1)
 
     def meeting_rate(self, cosine: float) -> float:

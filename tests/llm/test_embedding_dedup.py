@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ebbline.llm.crowds import NO_CROWD, with_crowds
 from ebbline.llm.embedding_dedup import LatticeSettings, near_duplicate_vectors
 from ebbline.llm.lattice import NEIGHBOURS, design_index, nearest_points
 from tests.building import NAN, table
@@ -52,7 +53,7 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark, cell_rows
 
 
 @pytest.mark.parametrize("slice_rows", [8_000, 16])
-def test_each_link_in_a_crowd_counts_once(spark, slice_rows):
+def test_each_link_in_a_dense_cluster_counts_once(spark, slice_rows):
     generator = np.random.default_rng(4)
     base = unit(generator.normal(size=(100, 16)))
     crowd = at_cosine(np.repeat(base[:1], 120, axis=0), 0.95, generator)
@@ -63,6 +64,21 @@ def test_each_link_in_a_crowd_counts_once(spark, slice_rows):
     assert (found.kept == (found.vec_id == found.component_id)).all()
 
 
+def test_crowds_link_within_themselves_with_each_other_and_with_their_fringe(spark):
+    generator = np.random.default_rng(5)
+    base = unit(generator.normal(size=(50, 16)))
+    centres = np.repeat(np.vstack([base[:1], at_cosine(base[:1], 0.91, generator)]), 50, axis=0)
+    crowds = at_cosine(centres, 0.995, generator)
+    vectors = np.vstack([crowds, crowds[:5], at_cosine(centres[::3], 0.91, generator), base[1:]])
+    nodes = table(spark, [(vector,) for vector in vectors.tolist()], "vector array<double>")
+    sizes = dict(with_crowds(nodes, len(vectors), 0.9, 30).groupBy("crowd").count().collect())
+    assert sizes == {1: 55, 2: 50, NO_CROWD: len(vectors) - 105}
+
+    found, near = search(spark, vectors, LatticeSettings(recall=0.999999, slice_rows=16, crowd_rows=30))
+    assert found.n_links.tolist() == (near.sum(axis=1) - 1).tolist()
+    assert found.component_id.tolist() == components(len(vectors), zip(*np.nonzero(near)))
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [1.0, float("inf")]] * 2
     usable = [(20, [1.0, 1.0]), (20, [1.0, 1.0]), (None, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0, 1.0, 0.0])]
