@@ -27,7 +27,7 @@ _ENTRY_BYTES_PER_TASK = 2**27
 
 @dataclass(frozen=True)
 class Tiles:
-    """Whole tiles, back to back. Tile ``i`` pairs ``rows[start[i]:left_end[i]]`` with ``rows[right_start[i]:end[i]]``."""
+    """Whole tiles, back to back. Each pairs ``rows[start:left_end]`` with ``rows[right_start:end]``."""
 
     rows: pa.RecordBatch
     start: np.ndarray
@@ -81,12 +81,12 @@ def join_buckets(
 
 
 def _deal_to_tiles(entries: DataFrame) -> DataFrame:
-    """In a grid of ``lefts`` by ``rights`` tiles, copy left entries along their row and right ones down their column."""
+    """In a grid of ``lefts`` by ``rights`` tiles, copy left entries along a row and right ones down a column."""
     placed = derive(entries, {"grid_row": "pmod(hash(node), lefts)", "grid_column": "pmod(hash(node), rights)"})
     along = "sequence(grid_row * rights, (grid_row + 1) * rights - 1)"
     down = "sequence(grid_column, lefts * rights - 1, rights)"
     tiles = f"CASE side WHEN {LEFT} THEN {along} WHEN {RIGHT} THEN {down} ELSE array_union({along}, {down}) END"
-    side = f"CASE WHEN tile DIV rights != grid_row THEN {RIGHT} WHEN tile % rights != grid_column THEN {LEFT} ELSE side END"
+    side = f"if(tile DIV rights != grid_row, {RIGHT}, if(tile % rights != grid_column, {LEFT}, side))"
     copied = placed.withColumn("tile", F.explode_outer(F.expr(tiles)))
     return derive(copied, {"side": side, "tile": "coalesce(tile, 0)"})
 

@@ -123,7 +123,7 @@ def _search(nodes: DataFrame, settings: LatticeSettings) -> DataFrame:
 
 
 def _by_host(entries: DataFrame) -> DataFrame:
-    """Part each cell by the crowd, or lack of one, of its residents. Visitors go to every part but their own crowd's."""
+    """Part each cell by the crowd, if any, of its residents. Visitors go to every part but their own crowd's."""
     parted = entries.withColumn("host", F.explode(F.array_append(F.coalesce("hosts", F.array()), NO_CROWD)))
     needed = parted.where(f"host != crowd OR crowd = {NO_CROWD} OR side = {BOTH}")
     side = f"CASE WHEN host != crowd THEN {LEFT} WHEN crowd = {NO_CROWD} THEN side ELSE {RIGHT} END"

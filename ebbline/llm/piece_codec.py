@@ -80,7 +80,8 @@ class PieceEncoder:
 
     def _encode_word(self, raw: bytes) -> bytes:
         word = _as_text(raw)
-        size, foreign, lengths, shorter, compatible = len(word), self._foreign, self._lengths, self._shorter, self._pairs
+        size = len(word)
+        foreign, lengths, shorter, compatible = self._foreign, self._lengths, self._shorter, self._pairs
         longest = [foreign] * size
         for last, (reach, piece) in self._automaton.iter(word):
             longest[last - reach] = piece

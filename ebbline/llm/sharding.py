@@ -77,7 +77,8 @@ def load_layout(spark: SparkSession, folder: str) -> Layout:
     stored = read_marker(spark, join_path(folder, MANIFEST))
     if stored is None:
         raise FileNotFoundError(f"No resharding was finished in {folder}")
-    return Layout(stored["schema"], stored["shards"], *(list(map(tuple, stored[part])) for part in ("files", "folders")))
+    files, folders = (list(map(tuple, stored[part])) for part in ("files", "folders"))
+    return Layout(stored["schema"], stored["shards"], files, folders)
 
 
 def read_shards(spark: SparkSession, layout: Layout, only: Callable[[int], bool] = lambda shard: True) -> DataFrame:

@@ -94,7 +94,7 @@ def link_fingerprints(nodes: DataFrame, settings: SimHashSettings) -> DataFrame:
 
 
 def _components(texts: DataFrame, settings: SimHashSettings) -> DataFrame:
-    """Each row's fingerprint and ``rank``, made of its columns but ``text``, with its component's size and ``first``."""
+    """Each row's fingerprint and ``rank`` (its columns but ``text``), with its component's size and ``first``."""
     hasher = partial(fingerprint, shingle_words=settings.shingle_words)
     node = map_texts(texts.sparkSession, F.col("text"), lambda: hasher, "long").alias("node")
     rank = F.struct(F.isnull("id").alias("nameless"), *texts.drop("text").columns).alias("rank")

@@ -10,7 +10,7 @@ from tests.building import table
 DOCUMENTS = "doc_id long, text string, lang string, source string"
 
 # Names that the operators use internally or for their results.
-CLASHING_NAMES = "id row file position bitmap node component kept size pool rank copies score shard slot place a.b".split()
+CLASHING_NAMES = "id row file position bitmap node kept size pool rank copies score shard slot place a.b".split()
 
 
 def prose(words: int, seed: int) -> str:

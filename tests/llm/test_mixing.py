@@ -72,7 +72,8 @@ def test_reruns_agree_under_any_partitioning_and_seeds_differ(spark, rows):
 
 
 def test_a_priority_column_favours_its_documents(spark):
-    docs = spark.range(900).selectExpr("id AS doc_id", "'w' AS text", "'s' AS source", "if(id < 100, 50, NULL) AS merit")
+    merit = "if(id < 100, 50, NULL) AS merit"
+    docs = spark.range(900).selectExpr("id AS doc_id", "'w' AS text", "'s' AS source", merit)
     mixed = mix_sources(docs, MixSettings([1], budget=0.2, priority_col="merit"))
     assert dict(mixed.groupBy("merit").count().collect()) == {50: 100, None: 80}
 

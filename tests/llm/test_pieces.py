@@ -73,10 +73,10 @@ def test_odd_rows(spark):
     docs = odd_documents(spark)
     encoded = encode_texts(docs, MODEL, ids_col="size", decoded_col="score")
     assert set(encoded.columns) == set(docs.columns) - {"text"}
-    expected = [(row[0], ids, LIBRARY.decode(ids), "a.b") for row in odd_rows() for ids in [LIBRARY.encode(row[1] or "")]]
-    assert sorted(map(tuple, encoded.select("doc_id", "size", "score", "`a.b`").collect()), key=repr) == sorted(
-        expected, key=repr
-    )
+    id_lists = LIBRARY.encode([text or "" for _, text, _, _ in odd_rows()])
+    expected = [(row[0], ids, LIBRARY.decode(ids), "a.b") for row, ids in zip(odd_rows(), id_lists)]
+    found = map(tuple, encoded.select("doc_id", "size", "score", "`a.b`").collect())
+    assert sorted(found, key=repr) == sorted(expected, key=repr)
 
 
 def test_stored_ids_are_decoded_unless_they_are_invalid(spark):

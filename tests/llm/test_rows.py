@@ -14,7 +14,8 @@ WANTED = [0, 63, 64, 4_095, 4_096, 5_000, 19_999, 39_999]
 @pytest.fixture(scope="module")
 def docs(spark, tmp_path_factory):
     folder = str(tmp_path_factory.mktemp("rows") / "docs")
-    spark.range(40_000, numPartitions=8).selectExpr("id AS doc_id", "'text' AS text", "1 AS _metadata").write.parquet(folder)
+    rows = spark.range(40_000, numPartitions=8).selectExpr("id AS doc_id", "'text' AS text", "1 AS _metadata")
+    rows.write.parquet(folder)
     return spark.read.parquet(folder)
 
 

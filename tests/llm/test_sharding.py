@@ -39,7 +39,7 @@ def test_too_little_capacity_is_refused():
 
 def write_shards(folder: Path, row_counts: list[int]) -> list[tuple]:
     folder.mkdir()
-    shards = [[(1_000 * shard + n, "x" * 92, "en", "web") for n in range(rows)] for shard, rows in enumerate(row_counts)]
+    shards = [[(n, "x" * 92, "en", str(shard)) for n in range(rows)] for shard, rows in enumerate(row_counts)]
     for number, rows in enumerate(shards):
         pq.write_table(arrow_table(rows, DOCUMENTS), folder / f"{number}.parquet")
     return [row for rows in shards for row in rows]
@@ -76,7 +76,8 @@ def test_only_affected_shards_are_rewritten_and_the_result_can_be_resharded(spar
 
 def test_slack_spares_small_moves(spark, tmp_path):
     write_shards(tmp_path / "old", [52, 48])
-    assert not reshard(spark, file_layout(spark, str(tmp_path / "old")), [1, 1], str(tmp_path / "new"), 0.05).moved_bytes
+    old = file_layout(spark, str(tmp_path / "old"))
+    assert not reshard(spark, old, [1, 1], str(tmp_path / "new"), slack=0.05).moved_bytes
 
 
 def test_odd_rows(spark, tmp_path):

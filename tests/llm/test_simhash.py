@@ -51,7 +51,8 @@ def test_links_connect_exactly_what_all_near_pairs_do(spark, distance, slice_row
 
     nodes = table(spark, [(node,) for node in position], "node long")
     links = link_fingerprints(nodes, SimHashSettings(max_distance=distance, slice_rows=slice_rows)).collect()
-    assert components(len(prints), [map(position.get, link) for link in links]) == all_pairs_components(prints, distance)
+    found = components(len(prints), [map(position.get, link) for link in links])
+    assert found == all_pairs_components(prints, distance)
 
 
 def test_edited_copies_join_their_original(spark):
