@@ -29,7 +29,7 @@ FURNITURE_ROLES = frozenset(
 )
 FURNITURE_WORDS = frozenset(
     "ad adbox ads adsbygoogle adsense adslot adv alert aside banner byline consent copyright discussion disqus foot "
-    "gdpr header legal login masthead modal nav pager pagination paywall popup promo replies reply respond responses "
+    "gdpr legal login masthead modal nav pager pagination paywall popup promo replies reply respond responses "
     "share sharing side signup social tags toolbar topbar trending widget".split()
 )
 # Words that are telling even when run together with others, as in commentlist or mainmenu.
@@ -135,7 +135,7 @@ class _PageReader(HTMLParser):
 
         attributes = {name: value or "" for name, value in attrs}
         words = _name_words(attributes)
-        furniture = tag in FURNITURE_TAGS or attributes.get("role") in FURNITURE_ROLES or _names_furniture(words)
+        furniture = attributes.get("role") in FURNITURE_ROLES or _is_furniture(tag, words)
         _, element, unread, linked = self._open[-1]
         if is_block:
             if not unread:
@@ -177,7 +177,9 @@ def _name_words(attributes: dict[str, str]) -> tuple[str, ...]:
     return tuple(sorted({word for words in split_names if words and words[0] not in _QUALIFIERS for word in words}))
 
 
-def _names_furniture(words: tuple[str, ...]) -> bool:
+def _is_furniture(tag: str, words: tuple[str, ...]) -> bool:
+    if tag in FURNITURE_TAGS or (tag in LAYOUT_TAGS and "header" in words):
+        return True
     return any(word in FURNITURE_WORDS or FURNITURE_WORD_PARTS.search(word) for word in words)
 
 

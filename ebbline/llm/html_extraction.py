@@ -3,7 +3,8 @@
 The paragraphs of an article hang from the same root-to-leaf tag path and are long and rich in punctuation, while
 what surrounds them is scattered over paths with short, bare or linked text. So for each page:
 
-1. Text length and punctuation are added up per path, in total and as a ratio to the path's blocks.
+1. Text length and punctuation are added up per path, and taken as ratios to the path's blocks and to the boxes that
+   hold them. Fifty comments in a box each therefore count like one, while an article's paragraphs add up.
 2. The four features are smoothed over the tree of paths, freely within a region and weakly between regions, which
    lets headings, lists and quotations share in the standing of the paragraphs beside them.
 3. They are fused by their geometric mean, and raised where the markup or the headline points to the article.
@@ -29,6 +30,7 @@ MAIN_WORDS = frozenset("content main".split())
 
 _PUNCTUATION = re.compile("[.,;:!?…。、，；：！？؟،।]")
 _PARAGRAPH_LENGTH = 80
+_REPETITION_EXPONENT = 0.25
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,7 @@ def main_text(html: bytes, settings: PathSettings = PathSettings()) -> str:
 
     features = _smooth(paths, np.array([path.features() for path in paths]), settings.leak)
     fused = features.prod(axis=1) ** (1 / features.shape[1])
-    scores = fused * [settings.hint**path.hints if path.is_prose() else 0 for path in paths]
+    scores = fused * [path.prior(settings.hint) for path in paths]
     chosen = (scores > 0) & (scores >= settings.threshold * scores.max())
 
     content = [block for block in page.blocks if chosen[path_of[block.element]]]
@@ -89,14 +91,18 @@ class _Path:
     near_headline: bool = False
     opens_region: bool = False
     elements: int = 0
+    boxes: int = 0
+    regions: int = 1
     blocks: int = 0
     length: int = 0
     linked: int = 0
     punctuation: int = 0
 
-    @property
-    def hints(self) -> float:
-        return self.in_article + self.near_headline + (self.in_main or self.in_article) / 2
+    def prior(self, hint: float) -> float:
+        """How much the path's place speaks for it. Many like boxes outside an article suggest a list of records."""
+        hints = self.in_article + self.near_headline + (self.in_main or self.in_article) / 2
+        repetition = 1 if self.in_article else self.regions**_REPETITION_EXPONENT
+        return hint**hints / repetition if self.is_prose() else 0.0
 
     def add(self, block: Block) -> None:
         self.blocks += 1
@@ -111,7 +117,7 @@ class _Path:
         if not self.is_prose():
             return 0.0, 0.0, 0.0, 0.0
         marks = self.punctuation + 1
-        return self.length, self.length / self.blocks, marks, marks / self.blocks
+        return self.length / self.boxes, self.length / self.blocks, marks / self.boxes, marks / self.blocks
 
 
 def _headline(page: Page) -> Block | None:
@@ -162,7 +168,7 @@ def _tag_paths(page: Page, headline: Block | None) -> tuple[list[_Path], list[in
     paragraphs = _subtree_sums(page, is_body_text)
     headline_region = max((n for n, inside in enumerate(around_headline) if inside and paragraphs[n]), default=None)
 
-    paths, path_of, known = [_Path(0)], [0], {}
+    paths, path_of, known = [_Path(0, boxes=1)], [0], {}
     for position, element in enumerate(page.elements[1:], 1):
         parent, names, is_box = paths[path_of[element.parent]], {element.tag, *element.words}, blocks[position] > 1
         nameless_box = is_box and not element.words and element.tag in ("div", "td")
@@ -176,11 +182,15 @@ def _tag_paths(page: Page, headline: Block | None) -> tuple[list[_Path], list[in
         path = paths[known[step]]
         path_of.append(known[step])
         path.elements += 1
+        path.boxes += is_box
         path.near_headline |= position == headline_region or (path.in_article and bool(around_headline[position]))
         if element.tag in LAYOUT_TAGS and not parent.in_article:
             # A box that comes again and again with one block each is a paragraph in all but name.
             lone_box = bool(element.words or element.tag in ("article", "main")) and path.elements == 1
             path.opens_region = is_box or lone_box
+    for path in paths:
+        path.boxes = path.boxes or paths[path.parent].boxes
+        path.regions = path.elements if path.opens_region else paths[path.parent].regions
     return paths, path_of
 
 

@@ -38,6 +38,11 @@ LAYOUTS = {
         <tr><td>{NOTICE}</table>""",
     "wrapped in a form": f"""<form><div class="menu">{MENU}</div><div class="main-and-sidebar"><div id="content">
         <h1>{TITLE}</h1>{BODY}</div></div><label>Search</label><button>Go</button></form>""",
+    "unmarked comments": f"""<main><h1>{TITLE}</h1>{BODY}
+        <div class="k">{f'<div class="m"><p>reader</p>{COMMENT}</div>' * 50}</div></main>""",
+    "sections": f"""<div class="k"><h1>{TITLE}</h1><section><p>{FIRST}</p><h2 class="sub-header">Fares</h2></section>
+        <section><p>{SECOND}</p><ul><li>Adults<li>Groups</ul></section><section><p>Good.<p>{THIRD}</section></div>
+        <div class="m">{NOTICE}</div>""",
     "teasers": f"""<article><h1>{TITLE}</h1>{BODY}</article>
         <div>{f'<article><h3><a href="/">Other news</a></h3><p>{NOTICE}</p></article>' * 8}</div>""",
 }
