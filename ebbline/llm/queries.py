@@ -12,6 +12,7 @@ from ebbline.llm.piece_model import load_piece_model, tokenizer_file
 from ebbline.llm.pieces import encode_texts
 from ebbline.llm.sharding import file_layout, read_shards, reshard, text_size
 from ebbline.llm.simhash import near_duplicates
+from ebbline.llm.tasks import column
 from ebbline.llm.token_lengths import length_histogram, with_suffix_sums
 from ebbline.llm.toxicity import Lexicon, score_toxicity
 from ebbline.llm.toxicity_training import learn_lexicon
@@ -117,7 +118,8 @@ def with_piece_ids(docs: DataFrame) -> DataFrame:
         "ids_sha256": F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256),
         "decoded_sha256": F.sha2("decoded_sha256", 256),
     }
-    return encoded.withColumns(digests).select(*encoded.drop(*digests).columns, *digests)
+    others = map(column, encoded.drop(*digests).columns)
+    return encoded.select(*others, *(digest.alias(name) for name, digest in digests.items()))
 
 
 def _held_out_for_toxicity() -> Column:
