@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ebbline.llm import golomb
 from ebbline.llm.rows import PLACE, placed, rows_at, rows_except
-from ebbline.llm.tasks import run_starts
+from ebbline.llm.tasks import prefer_small_batches, run_starts
 from ebbline.plans.materialize import materialize
 
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -71,6 +71,7 @@ def drop_exact_duplicates(
 
 def mark_suspects(rows: DataFrame, settings: ExchangeSettings) -> DataFrame:
     """Run the exchange on placed rows. Returns each one's place and id with ``sha256`` and ``suspect``."""
+    prefer_small_batches(rows.sparkSession)
     count = rows.count()
     owners = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(count / settings.rows_per_owner))
     send = partial(_send, settings=settings, owners=owners, values=(count // owners + 1) << settings.spare_bits)

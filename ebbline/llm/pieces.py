@@ -12,9 +12,9 @@ from pyspark.sql.types import ArrayType, DataType, IntegerType, StringType, Stru
 
 from ebbline.llm.piece_codec import PieceDecoder, PieceEncoder
 from ebbline.llm.piece_model import PieceModel
-from ebbline.llm.tasks import column, once_per_worker, slices_by_size, text_bytes
+from ebbline.llm.tasks import column, once_per_worker, prefer_small_batches, slices_by_size, text_bytes
 
-_SLICE_SIZE = 2**22
+_SLICE_SIZE = 2**21
 
 
 def encode_texts(
@@ -61,6 +61,7 @@ def _replace_column(
     outputs: Mapping[str, DataType],
 ) -> DataFrame:
     """Swap a column for what ``convert`` makes of it, a small slice at a time, since ids outweigh their text."""
+    prefer_small_batches(table.sparkSession)
     others = table.drop(name, *outputs)
     schema = StructType([*others.schema, *(StructField(*output) for output in outputs.items())])
     names = schema.names

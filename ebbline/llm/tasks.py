@@ -12,6 +12,8 @@ from pyspark.sql.types import DataType
 
 from ebbline.functions.sql import quote
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2**22
+
 
 def column(name: str) -> Column:
     """The column of exactly that name, even if it holds dots."""
@@ -23,6 +25,15 @@ def text_bytes(name: str) -> Column:
     return F.coalesce(column(name).cast("string"), F.lit("")).cast("binary")
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Limit the session's Arrow batches to a few MB, unless it has a limit of its own.
+
+    A batch of texts is held several times over, in the JVM and in Python, all of it outside the executor's heap.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def once_per_worker[Built](spark: SparkSession, build: Callable[[], Built]) -> Callable[[], Built]:
     """Broadcast a recipe, and return a function by which tasks get what it builds.
 
@@ -42,6 +53,7 @@ def once_per_worker[Built](spark: SparkSession, build: Callable[[], Built]) -> C
 
 def map_texts(spark: SparkSession, texts: Column, build: Callable[[], Callable], result_type: str) -> Column:
     """Apply the function that ``build`` returns to each value of a column that has no nulls."""
+    prefer_small_batches(spark)
     get_function = once_per_worker(spark, build)
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
