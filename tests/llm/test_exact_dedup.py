@@ -45,6 +45,13 @@ def test_bytes_decide_even_when_most_fingerprints_collide(spark, settings):
     assert sorted(exact_duplicates(documents(spark, texts), settings).collect()) == expected
 
 
+def test_copies_meet_however_finely_rows_and_messages_are_batched(spark):
+    fine = spark.newSession()
+    fine.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 1)
+    kept = drop_exact_duplicates(documents(fine, [str(n % 20) for n in range(60)]), ExchangeSettings(rows_per_sender=1))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(20))
+
+
 def test_text_ids_and_comparison_without_ignored_characters(spark):
     docs = table(spark, [("b", "x y"), ("a", "x y"), ("c", "xy")], "url string, body string")
     assert_same_rows(drop_exact_duplicates(docs, ExchangeSettings(b""), "url", "body"), [("a", "x y"), ("c", "xy")])

@@ -3,8 +3,6 @@
 import re
 from collections import Counter
 
-import pytest
-
 from ebbline.llm import language
 from ebbline.llm.language import GramCounter, identify_languages, learn_profiles
 from tests.building import table
