@@ -8,6 +8,7 @@ one-wildcard variants finds every such pair, and the full bit distance then conf
 from dataclasses import dataclass
 from functools import partial
 from itertools import islice, pairwise, repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,9 @@ HASH_SEED = 42
 
 _ENTRY_BYTES = 40
 _SHINGLES_AT_ONCE = np.iinfo(np.uint16).max
+_COMPARISONS_PER_SORTED_ENTRY = 16
+# 2 ** 64 over the golden ratio, which scatters tile numbers over all bits of a key.
+_SCATTER = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -136,19 +140,49 @@ def _signed(bits: int) -> int:
     return int.from_bytes(bits.to_bytes(BITS // 8), signed=True)
 
 
+class _Candidates(NamedTuple):
+    """Positions of entries to compare: each ``left[i]`` with ``right[start[i] : start[i] + count[i]]``."""
+
+    left: np.ndarray
+    right: np.ndarray
+    start: np.ndarray
+    count: np.ndarray
+
+
 def _spanning_links(tiles: Tiles, max_distance: int) -> pa.RecordBatch:
-    """Step all left entries through the right side of their tiles at once, uniting those that are near."""
+    """Step all left entries through their candidates at once, uniting those that are near."""
     nodes = tiles.rows["node"].to_numpy()
     bits, roots = nodes.view(np.uint64), np.arange(len(nodes))
-    tile = np.repeat(np.arange(len(tiles.start)), tiles.end - tiles.start)
-    left = np.flatnonzero(roots < tiles.left_end[tile])
-    right, end = tiles.right_start[tile[left]], tiles.end[tile[left]]
-    while (unfinished := right < end).any():
-        left, right, end = left[unfinished], right[unfinished], end[unfinished]
-        left_bits = bits[left]
-        for _ in range((end - right).min()):
-            near = np.bitwise_count(left_bits ^ bits[right]) <= max_distance
-            unite(roots, left[near], right[near])
-            right += 1
+    for left, right, start, count in _candidates(tiles, bits, max_distance):
+        most_first = np.argsort(-count, kind="stable")
+        left, start = left[most_first], start[most_first]
+        left_bits, right_bits = bits[left], bits[right]
+        for step, unfinished in enumerate(len(left) - np.cumsum(np.bincount(count))[:-1]):
+            at = start[:unfinished] + step
+            near = np.flatnonzero(np.bitwise_count(left_bits[:unfinished] ^ right_bits[at]) <= max_distance)
+            unite(roots, left[near], right[at[near]])
     linked = nodes != nodes[roots]
     return pa.record_batch({"node": nodes[linked], "other": nodes[roots[linked]]})
+
+
+def _candidates(tiles: Tiles, bits: np.ndarray, max_distance: int) -> list[_Candidates]:
+    """Pairs that include all near pairs of the tiles: the whole tiles, or a small part of them if they are large.
+
+    With the bits dealt in turn to ``max_distance + 1`` combs, a near pair agrees on a whole comb. Unrelated
+    fingerprints seldom do, while a tight group may agree on several and is then cheaper to compare whole.
+    """
+    tile, side = np.repeat(np.arange(len(tiles.start)), tiles.end - tiles.start), tiles.rows["side"].to_numpy()
+    left, right, combs = np.flatnonzero(side != RIGHT), np.flatnonzero(side != LEFT), max_distance + 1
+    start = tiles.right_start[tile[left]]
+    whole = _Candidates(left, np.arange(len(bits)), start, tiles.end[tile[left]] - start)
+    if whole.count.sum() <= _COMPARISONS_PER_SORTED_ENTRY * combs * len(bits):
+        return [whole]
+    masks = (np.uint64(sum(1 << bit for bit in range(comb, BITS, combs))) for comb in range(combs))
+    combed = [_with_equal_keys(left, right, (bits & mask) ^ (tile.astype(np.uint64) * _SCATTER)) for mask in masks]
+    return combed if sum(some.count.sum() for some in combed) < whole.count.sum() else [whole]
+
+
+def _with_equal_keys(left: np.ndarray, right: np.ndarray, keys: np.ndarray) -> _Candidates:
+    left, right = left[np.argsort(keys[left])], right[np.argsort(keys[right])]
+    start, end = (keys[right].searchsorted(keys[left], edge) for edge in ("left", "right"))
+    return _Candidates(left, right, start, end - start)

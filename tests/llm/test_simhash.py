@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+import numpy as np
 import pytest
 import xxhash
 from hypothesis import given
@@ -55,6 +56,21 @@ def test_links_connect_exactly_what_all_near_pairs_do(spark, distance, slice_row
     assert found == all_pairs_components(prints, distance)
 
 
+@pytest.mark.parametrize("free_bits", [range(21, 63), range(22, 63, 5)], ids=["unrelated", "tight"])
+def test_large_buckets_lose_no_link(spark, free_bits):
+    """All fingerprints share their first segment but for one bit, and partners differ twice in each other one."""
+    generator = random.Random(1)
+    centres = [sum(generator.getrandbits(1) << bit for bit in (3, *free_bits)) for _ in range(1_500)]
+    flips = ([*generator.sample(range(21, 42), 2), *generator.sample(range(42, 63), 2 + n % 2)] for n in range(400))
+    partners = [centre ^ sum(1 << bit for bit in bits) for centre, bits in zip(centres, flips)]
+    prints = np.unique(centres + partners)
+
+    nodes = table(spark, [(node,) for node in prints.tolist()], "node long")
+    links = prints.searchsorted(link_fingerprints(nodes, SimHashSettings()).collect())
+    near = np.argwhere(np.triu(np.bitwise_count(prints[:, None] ^ prints) <= 4, 1))
+    assert components(len(prints), links) == components(len(prints), near)
+
+
 def test_edited_copies_join_their_original(spark):
     original = prose(600, 1)
     texts = [prose(600, 2), original.upper().replace("É", "é"), f"{original} one more", prose(600, 3), *[original] * 5]
