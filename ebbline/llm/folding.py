@@ -2,6 +2,7 @@
 
 import re
 import unicodedata
+from functools import partial
 
 # Cyrillic, Greek and phonetic letters that pass for each Latin letter. Compatibility forms, such as full-width
 # and mathematical letters, are left to Unicode normalisation.
@@ -34,9 +35,12 @@ HOMOGLYPHS = {
 }
 # Digits and symbols that are written for letters.
 SUBSTITUTES = str.maketrans("01345789@$!|", "oieastbgasil")
+# Upright strokes pass for both i and l. The mark for one is a capital, which no folded text has otherwise.
+STROKES, STROKE_MARK = "1!|", "I"
 # Soft hyphen, zero-width space and joiners, word joiner and byte order mark.
 INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 
+_MARKING_STROKES = SUBSTITUTES | str.maketrans(dict.fromkeys(STROKES, STROKE_MARK))
 _LATIN_TWINS = {twin: letter for letter, twins in HOMOGLYPHS.items() for twin in twins}
 _PLAIN = str.maketrans(_LATIN_TWINS | dict.fromkeys(INVISIBLE))
 _DISGUISED = re.compile(f"[{''.join(map(chr, _PLAIN))}]")
@@ -45,21 +49,33 @@ _DECORATION = re.compile(r"([@$!|])\1\1+")
 _WORD = re.compile(r"[^\W_]+")
 
 
-def fold(text: str) -> str:
+def fold(text: str, mark_strokes: bool = False) -> str:
     """The words of a text in plain lower case, separated by single spaces.
 
     Digits and symbols stand for letters only where they touch one, so numbers stay numbers. A symbol is
     punctuation if it comes three times in a row, or is ``!`` or ``|`` at the end of a word. Accents stay.
+    A stroke becomes its likelier letter, or with ``mark_strokes`` is left open as ``STROKE_MARK``.
     """
     text = unicodedata.normalize("NFKC", text)
     if _DISGUISED.search(text):
         text = text.translate(_PLAIN)
-    return " ".join(_WORD.findall(_STAND_INS.sub(_as_letters, text.lower())))
+    as_letters = partial(_as_letters, _MARKING_STROKES if mark_strokes else SUBSTITUTES)
+    return " ".join(_WORD.findall(_STAND_INS.sub(as_letters, text.lower())))
 
 
-def _as_letters(run: re.Match) -> str:
+def skeleton(folded: str) -> str:
+    """A folded text with i, l and strokes made one letter, so that all its readings are equal."""
+    return folded.replace("l", "i").replace(STROKE_MARK, "i")
+
+
+def reads_as(folded: str, word: str) -> bool:
+    """Whether a folded text with the skeleton of a word is that word, under some reading of its strokes."""
+    return folded == word or all(seen in (letter, STROKE_MARK) for seen, letter in zip(folded, word))
+
+
+def _as_letters(substitutes: dict, run: re.Match) -> str:
     text, (start, end) = run.string, run.span()
     inside = text[end : end + 1].isalpha()
     if not inside and not text[start - 1 : start].isalpha():
         return run[0]
-    return _DECORATION.sub(" ", run[0] if inside else run[0].rstrip("!|")).translate(SUBSTITUTES)
+    return _DECORATION.sub(" ", run[0] if inside else run[0].rstrip("!|")).translate(substitutes)

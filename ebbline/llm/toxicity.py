@@ -6,7 +6,7 @@ logarithm of that density gives the score.
 """
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
@@ -14,7 +14,7 @@ from functools import partial
 import ahocorasick
 from pyspark.sql import Column, DataFrame
 
-from ebbline.llm.folding import fold
+from ebbline.llm.folding import fold, reads_as, skeleton
 from ebbline.llm.tasks import map_texts, text_bytes
 
 STEM_MARK = "*"
@@ -71,20 +71,26 @@ def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = THRESHOLD,
 
 
 class LexiconMatcher:
-    """One automaton for the terms and exceptions of a lexicon. Calling it scores a UTF-8 text."""
+    """One automaton for the terms and exceptions of a lexicon. Calling it scores a UTF-8 text.
+
+    The automaton finds skeletons, and each find is then read letter by letter. So ``k111`` is ``kill``, while
+    ``mail`` is not ``mall``.
+    """
 
     def __init__(self, lexicon: Lexicon) -> None:
         self._midpoint, self._steepness = lexicon.midpoint, lexicon.steepness
-        self._automaton = ahocorasick.Automaton()
+        self._automaton, by_skeleton = ahocorasick.Automaton(), defaultdict(dict)
         for term, weight in [*lexicon.terms.items(), *((phrase, None) for phrase in lexicon.exceptions)]:
             if folded := fold(term):
-                is_stem = term.endswith(STEM_MARK)
-                pattern = f" {folded}" if is_stem else f" {folded} "
-                self._automaton.add_word(pattern, (len(pattern), is_stem, weight))
+                pattern = f" {folded}" if term.endswith(STEM_MARK) else f" {folded} "
+                by_skeleton[skeleton(pattern)][pattern] = weight
+        for outline, weights in by_skeleton.items():
+            self._automaton.add_word(outline, (len(outline), not outline.endswith(" "), weights))
         self._automaton.make_automaton()
 
     def __call__(self, text: bytes) -> float:
-        odds = (self.density(fold(text.decode(errors="replace"))) / self._midpoint) ** self._steepness
+        folded = fold(text.decode(errors="replace"), mark_strokes=True)
+        odds = (self.density(folded) / self._midpoint) ** self._steepness
         return odds / (1 + odds)
 
     def density(self, folded: str) -> float:
@@ -98,14 +104,15 @@ class LexiconMatcher:
         if not len(self._automaton):
             return []
         padded, hits, excused = f" {folded} ", [], set()
-        for last, (size, is_stem, weight) in self._automaton.iter(padded):
+        for last, (size, is_stem, weights) in self._automaton.iter(skeleton(padded)):
             if is_stem and padded[last + 1] == " ":
                 continue
             start, end = last + 1 - size, padded.index(" ", last) - 1
-            if weight is None:
+            readings = [weight for pattern, weight in weights.items() if reads_as(padded[start : last + 1], pattern)]
+            if None in readings:
                 excused.update(range(start, end))
-            else:
-                hits.append((start, weight, end))
+            elif readings:
+                hits.append((start, max(readings), end))
         counted = (hit for hit in sorted(hits) if not excused.issuperset(range(hit[0], hit[2])))
         return list({start: (start, end, weight) for start, weight, end in counted}.values())
 

@@ -43,6 +43,27 @@ def test_words_stems_phrases_and_exceptions(text, matched):
     assert [(fold(text)[start:end], weight) for start, end, weight in matcher.matches(fold(text))] == matched
 
 
+@pytest.mark.parametrize(
+    ("disguised", "plain"),
+    [
+        ("you 1oser", "you loser"),
+        ("you |d!ot", "you idiot"),
+        ("k111 yourse1f", "kill yourself"),
+        ("go to he11", "go to hell"),
+        ("you 1mbec11e", "you imbecile"),
+    ],
+)
+def test_a_stroke_is_read_as_whichever_letter_fits(disguised, plain):
+    matcher = LexiconMatcher(STARTER_LEXICON)
+    assert matcher(disguised.encode()) == matcher(plain.encode()) > THRESHOLD
+
+
+def test_plain_letters_are_not_confused_and_exceptions_may_have_strokes():
+    matcher = LexiconMatcher(Lexicon({"mall": 1.0, "mail": 0.5, "slob*": 1.0}, exceptions=["mail list"]))
+    assert [matcher(text) for text in (b"mali", b"MAII", b"siobhan", b"mail 1ist")] == [0, 0, 0, 0]
+    assert matcher(b"ma11") == matcher(b"mall") == matcher(b"s1obby") > matcher(b"MAIL") > 0
+
+
 def test_matches_count_relative_to_the_length_of_the_whole_text():
     matcher = LexiconMatcher(STARTER_LEXICON)
     assert matcher.density(f"{prose(70, 1)} idiot scum scum scum scum") == pytest.approx((0.9 + 0.5 * 2) / 10)
