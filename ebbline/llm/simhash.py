@@ -2,7 +2,8 @@
 
 Cut into ``k // 2 + 1`` segments, two fingerprints within ``k`` bits have a segment that differs in at most one
 bit. That segment becomes equal once the right bit is replaced by a wildcard, so an equality join on all
-one-wildcard variants finds every such pair, and the full bit distance then confirms it.
+one-wildcard variants finds every such pair, and the full bit distance then confirms it. If ``k`` is even, the last
+segment needs no wildcard: when all the others differ in two bits or more, no difference is left for it.
 """
 
 from dataclasses import dataclass
@@ -92,7 +93,7 @@ def link_fingerprints(nodes: DataFrame, settings: SimHashSettings) -> DataFrame:
     """
     nodes = materialize(nodes)
     nodes = spread_for_indexing(nodes, nodes.count() * BITS * _ENTRY_BYTES)
-    index = partial(_signatures, segments=settings.max_distance // 2 + 1)
+    index = partial(_signatures, max_distance=settings.max_distance)
     verify = partial(_spanning_links, max_distance=settings.max_distance)
     return join_buckets(nodes, index, ["signature"], verify, "node long, other long", settings.slice_rows)
 
@@ -117,15 +118,16 @@ def _components(texts: DataFrame, settings: SimHashSettings) -> DataFrame:
     )
 
 
-def _signatures(nodes: DataFrame, segments: int) -> DataFrame:
-    """Every segment of every fingerprint, once with each of its bits as the wildcard and once as it is.
+def _signatures(nodes: DataFrame, max_distance: int) -> DataFrame:
+    """Every segment of every fingerprint as it is and, where a bit may differ, with each bit as the wildcard.
 
     The hidden bit decides the side of the join. Equal segments therefore meet only in their plain form,
     rather than once more under every wildcard.
     """
-    variants = []
+    segments, variants = max_distance // 2 + 1, []
     for low, high in pairwise(BITS * segment // segments for segment in range(segments + 1)):
-        for wildcard in (0, *(1 << bit for bit in range(low, high))):
+        may_differ = range(low, high) if high < BITS or max_distance % 2 else ()
+        for wildcard in (0, *(1 << bit for bit in may_differ)):
             mask = (1 << high) - (1 << low) - wildcard
             variants.append(f"struct({len(variants)}, {low}, {_signed(mask)}L, {_signed(wildcard)}L)")
     entries = nodes.selectExpr("node", f"inline(array({', '.join(variants)})) AS (variant, low, mask, wildcard)")

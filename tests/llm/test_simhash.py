@@ -2,7 +2,7 @@
 
 import random
 import re
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 import pytest
@@ -56,6 +56,18 @@ def test_links_connect_exactly_what_all_near_pairs_do(spark, distance, slice_row
     assert found == all_pairs_components(prints, distance)
 
 
+def test_differences_are_found_however_they_fall_on_the_segments(spark):
+    generator, segments, expected, prints = random.Random(2), [range(21), range(21, 42), range(42, 63)], set(), []
+    for shares in list(product(range(5), repeat=3))[1:] * 5:
+        flips = [bit for segment, share in zip(segments, shares) for bit in generator.sample(segment, share)]
+        centre = generator.getrandbits(63)
+        prints += [centre, centre ^ sum(1 << bit for bit in flips)]
+        if len(flips) <= 4:
+            expected.add(frozenset(prints[-2:]))
+    links = link_fingerprints(table(spark, [(node,) for node in prints], "node long"), SimHashSettings())
+    assert set(map(frozenset, links.collect())) == expected
+
+
 @pytest.mark.parametrize("free_bits", [range(21, 63), range(22, 63, 5)], ids=["unrelated", "tight"])
 def test_large_buckets_lose_no_link(spark, free_bits):
     """All fingerprints share their first segment but for one bit, and partners differ twice in each other one."""
