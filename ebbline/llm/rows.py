@@ -6,6 +6,7 @@ places travels as bitmaps, a few bits per row at most, and is applied as the fil
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
@@ -47,7 +48,27 @@ def placed(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 
 
 def rows_at(rows: DataFrame, places: DataFrame) -> Iterator[DataFrame]:
-    """The placed rows at the given places, in portions that are to be computed one after the other.
+    """The placed rows at the given places, in portions that are to be computed one after the other."""
+    return (portion.where(_IS_MARKED) for portion in _portions(rows, places, "inner"))
+
+
+def rows_except(rows: DataFrame, places: DataFrame) -> DataFrame:
+    """The documents, with their own columns, at all other places.
+
+    If that takes several portions, from some 150 million rows on, they are stored in the cluster's shared folder.
+    """
+    portions = (portion.where(f"NOT {_IS_MARKED}").select("row.*") for portion in _portions(rows, places, "left"))
+    first, second = next(portions), next(portions, None)
+    if second is None:
+        return first
+    folder = scratch_folder(rows.sparkSession, "corpus")
+    for portion in chain([first, second], portions):
+        portion.write.mode("append").parquet(folder)
+    return rows.sparkSession.read.schema(first.schema).parquet(folder)
+
+
+def _portions(rows: DataFrame, places: DataFrame, how: str) -> Iterator[DataFrame]:
+    """The placed rows, joined with the bitmaps of the places.
 
     Each portion scans its own files, as many as have bitmaps that fit one broadcast, so no row is shuffled.
     """
@@ -55,15 +76,7 @@ def rows_at(rows: DataFrame, places: DataFrame) -> Iterator[DataFrame]:
     portions = max(1, math.ceil(2 * _broadcast_bytes(bitmaps) / max(sizing.MAX_BROADCAST_BYTES, _BITMAP_BYTES)))
     for portion in range(portions):
         its_files = F.pmod("file", F.lit(portions)) == portion
-        yield _with_bitmaps(rows.where(its_files), bitmaps.where(its_files), "inner").where(_IS_MARKED)
-
-
-def rows_except(rows: DataFrame, places: DataFrame) -> DataFrame:
-    """The documents, with their own columns, at all other places.
-
-    They are shuffled, once, only if the bitmaps are too large to broadcast, which takes some 300 million rows.
-    """
-    return _with_bitmaps(rows, _bitmaps(places), "left").where(f"NOT {_IS_MARKED}").select("row.*")
+        yield _with_bitmaps(rows.where(its_files), bitmaps.where(its_files), how)
 
 
 def _is_parquet_selection(docs: DataFrame) -> bool:

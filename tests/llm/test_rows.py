@@ -37,3 +37,16 @@ def test_portions_share_out_the_files_and_shuffle_nothing(docs, monkeypatch, cap
 def test_rows_that_were_multiplied_after_the_scan_get_places_of_their_own(docs):
     rows = placed(docs.where("doc_id < 2").selectExpr("doc_id", "explode(array('a', 'b')) AS text"), "doc_id", "text")
     assert_same_rows(rows_except(rows, rows.where("id = 1 AND row.text = 'a'")), [(0, "a"), (0, "b"), (1, "b")])
+
+
+def test_bitmaps_too_large_for_one_broadcast_are_applied_without_a_shuffle(spark, tmp_path, monkeypatch):
+    spark.range(1_200, numPartitions=24).selectExpr("id AS doc_id", "string(id) AS text").write.parquet(f"{tmp_path}/d")
+    rows = placed(spark.read.parquet(f"{tmp_path}/d"), "doc_id", "text")
+    sizes, broadcast = [], sizing.broadcast_if_small
+    monkeypatch.setattr(sizing, "MAX_BROADCAST_BYTES", 3_200)
+    monkeypatch.setattr(sizing, "broadcast_if_small", lambda side, size: sizes.append(size) or broadcast(side, size))
+
+    kept = rows_except(rows, rows.where("id % 3 = 0"))
+
+    assert len(sizes) > 1 and max(sizes) <= sizing.MAX_BROADCAST_BYTES < sum(sizes)
+    assert sorted(kept.collect()) == [(number, str(number)) for number in range(1_200) if number % 3]
