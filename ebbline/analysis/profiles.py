@@ -3,11 +3,10 @@
 Each function reads its input more than once, so pass a stored or materialized table.
 """
 
-from itertools import combinations
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ebbline.analysis.correlations import pairwise_correlations
 from ebbline.functions.numeric import deviation, mean, ratio
 from ebbline.functions.sql import name_at, named
 from ebbline.operators.outliers import winsorize
@@ -60,28 +59,9 @@ def profile_by_label(features: DataFrame) -> DataFrame:
 
 
 def feature_correlations(features: DataFrame) -> DataFrame:
-    """Pearson's coefficient for each pair among the features and the label, over the rows that have both.
-
-    The 190 pairs of columns are summed within each task, so only 190 rows per task are shuffled.
-    """
-    variables = [*FEATURES, LABEL]
-    pairs = ", ".join(f"struct({a} AS a, {b} AS b)" for a, b in combinations(range(len(variables)), 2))
-    # A row of nulls counts for no pair, but gives each pair its row even if there are no others.
-    padded = features.unionByName(features.sparkSession.range(1).select(), allowMissingColumns=True)
-    cells = (
-        padded.selectExpr(f"array({', '.join(f'double({name})' for name in variables)}) AS measured")
-        .selectExpr("measured", f"inline(array({pairs}))")
-        .selectExpr("a", "b", "nvl2(measured[b], measured[a], NULL) AS x", "nvl2(measured[a], measured[b], NULL) AS y")
-    )
-    coefficient = ratio("covar_pop(x, y)", "stddev_pop(x) * stddev_pop(y)")
-    measures = {
-        "pair_count": "count(x)",
-        "correlation": f"if(min(x) < max(x) AND min(y) < max(y), greatest(-1D, least(1D, {coefficient})), NULL)",
-    }
-    correlations = cells.groupBy("a", "b").agg(*named(measures))
-    return correlations.select(
-        name_at(variables, "a").alias("feature_a"), name_at(variables, "b").alias("feature_b"), *measures
-    )
+    """Pearson's coefficient for each pair among the features and the label, over the rows that have both."""
+    correlations = pairwise_correlations(features, [*FEATURES, LABEL])
+    return correlations.withColumnsRenamed({"column_a": "feature_a", "column_b": "feature_b"})
 
 
 def feature_drift(features: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ import sys
 sys.path.insert(0, sys.argv[1])
 
 from ebbline import get_session
+from ebbline.analysis.profiles import feature_correlations
 from ebbline.evaluation.calibration import fit_isotonic
 from ebbline.models.attribution import attribute_scores
 from ebbline.models.classifiers import boosted_deep
@@ -21,6 +22,7 @@ spark = get_session("local[2]", {"spark.sql.shuffle.partitions": "2"})
 features = planted_features(spark, rows_per_window=4)
 rows = PopulationScaler(["recency_days"]).fit(features).transform(features)
 assert attribute_scores(boosted_deep(trees=1, max_depth=1).fit(rows), rows, ["recency_days"]).count() == 20
+assert len(feature_correlations(features).collect()) == 190
 assert fit_isotonic(table(spark, [("m", 1, 0.5, 1)], SCORE_SCHEMA)).count() == 1
 """
 
