@@ -1,12 +1,13 @@
 """Near-duplicate embeddings: candidates from E8 lattice cells, confirmed by their cosine in double precision.
 
-Identical vectors are indexed once. Each distinct vector goes to its own cell and to the probed ones in every
-table, where it is compared with the cell's residents by matrix products. A pair counts only in the first table
-in which it meets, so tasks emit link counts and a spanning forest, and never the pairs. The members of a huge
-group of near copies are compared only with outsiders, so such a group costs time in proportion to its size.
+Identical vectors are indexed once. A small sketch of each distinct vector goes to its own cell and to the probed
+ones in every table. The vector itself follows only to those cells where its sketch found a possible partner, and
+is compared there by matrix products. A pair counts only in the first table in which it meets, so tasks emit link
+counts and a spanning forest, and never the pairs. The members of a huge group of near copies are compared only
+with outsiders, so such a group costs time in proportion to its size.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -20,11 +21,13 @@ from ebbline.llm.bucket_join import BOTH, LEFT, RIGHT, Tiles, join_buckets, spre
 from ebbline.llm.components import connected_components, unite
 from ebbline.llm.crowds import NO_CROWD, with_crowds
 from ebbline.llm.lattice import LatticeIndex, as_matrix, design_index, meet
+from ebbline.llm.sketches import may_link, sketch
 from ebbline.llm.tasks import column, slices_by_size
 from ebbline.plans.materialize import materialize
 from ebbline.plans.sizing import broadcast_if_small, size_in_bytes
 
 _CELL = ["length", "table", "cell"]
+_VISIT = "length int, table int, cell long, side int"
 _LEAST_CELLS = 64
 _NUMBERS_AT_ONCE = 2**20
 
@@ -99,24 +102,25 @@ def _search(nodes: DataFrame, settings: LatticeSettings) -> DataFrame:
     count, size = nodes.agg(F.count("*"), size_in_bytes(nodes)).first()
     cells = max(_LEAST_CELLS, count / settings.cell_rows)
     index = design_index(cells, settings.threshold, settings.recall, settings.probes, settings.seed)
-    nodes = spread_for_indexing(nodes, size * index.tables * (1 + index.probes))
-    nodes = with_crowds(nodes, count, settings.threshold, settings.crowd_rows)
+    visits = index.tables * (1 + index.probes)
+    nodes = with_crowds(spread_for_indexing(nodes, size * visits), count, settings.threshold, settings.crowd_rows)
     crowded = nodes.where(F.col("crowd") != NO_CROWD)
+    residents = _sketch_visits(index, crowded).where(F.col("side") == BOTH)
+    hosts = broadcast_if_small(residents.groupBy(*_CELL).agg(F.collect_set("crowd").alias("hosts")))
 
-    def visit_cells(some: DataFrame) -> DataFrame:
-        schema = f"{some.schema.toDDL()}, length int, table int, cell long, side int"
-        return some.mapInArrow(partial(_entries, index), schema)
+    def join_cells(travellers: DataFrame, visit: Callable, compare: Callable, schema: str) -> DataFrame:
+        def entries(some: DataFrame) -> DataFrame:
+            return _by_host(visit(index, some).join(hosts, _CELL, "left"))
+
+        return join_buckets(travellers, entries, [*_CELL, "host"], compare, schema, settings.slice_rows)
+
+    screened = join_cells(nodes, _sketch_visits, partial(_screen_tiles, settings.threshold), "node long, cell long")
+    hopeful_cells = screened.groupBy("node").agg(F.collect_set("cell").alias("hopeful_cells"))
+    suspects = materialize(nodes.join(broadcast_if_small(hopeful_cells), "node"))
+    suspects = spread_for_indexing(suspects, suspects.agg(size_in_bytes(suspects)).first()[0] * visits)
+    verify = partial(_verify_tiles, index, settings.threshold)
+    compared = join_cells(suspects, _vector_visits, verify, "node long, other long, links long")
 
-    residents = visit_cells(crowded).where(F.col("side") == BOTH)
-    hosts = broadcast_if_small(residents.groupBy(*_CELL).agg(F.collect_set("crowd").alias("hosts")))
-    compared = join_buckets(
-        nodes,
-        lambda some: _by_host(visit_cells(some).join(hosts, _CELL, "left")),
-        [*_CELL, "host"],
-        partial(_verify_tiles, index, settings.threshold),
-        "node long, other long, links long",
-        settings.slice_rows,
-    )
     crowds = crowded.groupBy("crowd").agg(F.min("node").alias("other"), F.sum("copies").alias("members"))
     implied = crowded.join(broadcast_if_small(crowds), "crowd").selectExpr("node", "other", "members - copies AS links")
     return compared.union(implied)
@@ -130,7 +134,25 @@ def _by_host(entries: DataFrame) -> DataFrame:
     return derive(needed, {"side": side}).drop("crowd", "hosts")
 
 
-def _entries(index: LatticeIndex, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketch_visits(index: LatticeIndex, nodes: DataFrame) -> DataFrame:
+    """An entry with the vector's sketch for every cell that it has or probes."""
+    entries = partial(_entries, index, _with_sketch_for_vector)
+    return nodes.select("node", "crowd", "vector").mapInArrow(entries, f"node long, crowd int, sketch binary, {_VISIT}")
+
+
+def _vector_visits(index: LatticeIndex, suspects: DataFrame) -> DataFrame:
+    """An entry with the whole vector for each of its ``hopeful_cells``."""
+    entries = suspects.mapInArrow(partial(_entries, index, lambda rows: rows), f"{suspects.schema.toDDL()}, {_VISIT}")
+    return entries.where("array_contains(hopeful_cells, cell)").drop("hopeful_cells")
+
+
+def _with_sketch_for_vector(rows: pa.RecordBatch) -> pa.RecordBatch:
+    return rows.drop_columns("vector").append_column("sketch", sketch(as_matrix(rows["vector"])))
+
+
+def _entries(
+    index: LatticeIndex, payload: Callable[[pa.RecordBatch], pa.RecordBatch], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         lengths = batch["vector"].value_lengths().to_numpy()
         for length in np.unique(lengths):
@@ -141,20 +163,33 @@ def _entries(index: LatticeIndex, batches: Iterator[pa.RecordBatch]) -> Iterator
                 row, table, probe = np.indices(cells.shape, np.int32).reshape(3, -1)
                 side = np.where(probe == 0, BOTH, LEFT).astype(np.int32)
                 extra = {"length": np.full(len(row), length), "table": table, "cell": cells.ravel(), "side": side}
-                yield pa.record_batch(dict(zip(part.schema.names, part.take(row).columns)) | extra)
+                carried = payload(part).take(row)
+                yield pa.record_batch(dict(zip(carried.schema.names, carried.columns)) | extra)
+
+
+def _paired_tiles(tiles: Tiles) -> Iterator[tuple[int, pa.RecordBatch, int, int]]:
+    """Each tile that holds a pair: its start, its rows, and where in them the left side ends and the right begins."""
+    for start, left_end, right_start, end in zip(tiles.start, tiles.left_end, tiles.right_start, tiles.end):
+        if start < left_end and right_start < end and end - start > 1:
+            yield start, tiles.rows.slice(start, end - start), left_end - start, right_start - start
+
+
+def _screen_tiles(threshold: float, tiles: Tiles) -> pa.RecordBatch:
+    hopeful = np.zeros(tiles.rows.num_rows, bool)
+    for start, tile, *sides in _paired_tiles(tiles):
+        hopeful[start : start + tile.num_rows] = may_link(tile["sketch"], tile["node"].to_numpy(), *sides, threshold)
+    return tiles.rows.select(["node", "cell"]).filter(hopeful)
 
 
 def _verify_tiles(index: LatticeIndex, threshold: float, tiles: Tiles) -> pa.RecordBatch:
     nodes, copies = tiles.rows["node"].to_numpy(), tiles.rows["copies"].to_numpy()
     roots, links = np.arange(len(nodes)), np.zeros(len(nodes), np.int64)
-    for start, left_end, right_start, end in zip(tiles.start, tiles.left_end, tiles.right_start, tiles.end):
-        if start < left_end and right_start < end and end - start > 1:
-            tile = tiles.rows.slice(start, end - start)
-            for left, right in _new_links(tile, left_end - start, right_start - start, index, threshold):
-                left, right = left + start, right + start
-                np.add.at(links, left, copies[right])
-                np.add.at(links, right, copies[left])
-                unite(roots, left, right)
+    for start, tile, *sides in _paired_tiles(tiles):
+        for left, right in _new_links(tile, *sides, index, threshold):
+            left, right = left + start, right + start
+            np.add.at(links, left, copies[right])
+            np.add.at(links, right, copies[left])
+            unite(roots, left, right)
     linked = links > 0
     return pa.record_batch({"node": nodes[linked], "other": nodes[roots[linked]], "links": links[linked]})
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from ebbline.llm.crowds import NO_CROWD, with_crowds
 from ebbline.llm.embedding_dedup import LatticeSettings, near_duplicate_vectors
 from ebbline.llm.lattice import NEIGHBOURS, design_index, nearest_points
+from ebbline.llm.sketches import may_link, sketch
 from tests.building import NAN, table
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import components
@@ -42,6 +43,23 @@ def test_cells_do_not_depend_on_the_batch():
     assert (index.cells(vectors) == np.vstack([index.cells(vector[None]) for vector in vectors])).all()
 
 
+@pytest.mark.parametrize("length", [2, 3, 64, 769])
+@pytest.mark.parametrize("threshold", [0.3, 0.9, 0.9999])
+def test_sketches_keep_every_pair_at_the_threshold_even_with_outlying_numbers(length, threshold):
+    generator = np.random.default_rng(6)
+    base = unit(np.vstack([generator.normal(size=(100, length)), generator.standard_cauchy((100, length))]))
+    for pair in np.stack([base, at_cosine(base, threshold, generator)], axis=1):
+        assert may_link(sketch(pair), np.arange(2), 1, 1, threshold).all()
+
+
+def test_sketches_clear_unrelated_vectors_and_do_not_match_themselves():
+    generator = np.random.default_rng(7)
+    base = unit(generator.normal(size=(1_500, 64)))
+    sketches = sketch(np.vstack([base, at_cosine(base[:2], 0.9, generator)]))
+    assert len(sketches[0].as_py()) == 33
+    assert np.flatnonzero(may_link(sketches, np.arange(1_502), 1_502, 0, 0.9)).tolist() == [0, 1, 1_500, 1_501]
+
+
 @pytest.mark.parametrize("cell_rows", [1_000, 0.05], ids=["few cells", "as many cells as for 70 million vectors"])
 def test_recall_just_above_the_threshold_and_no_link_just_below(spark, cell_rows):
     generator = np.random.default_rng(3)
