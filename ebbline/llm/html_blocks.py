@@ -126,7 +126,9 @@ class _PageReader(HTMLParser):
             elif tag in ("br", "hr") and not self._open[-1].unread:
                 self._end_block()
             return
-        is_block = tag in LAYOUT_TAGS or tag in TEXT_TAGS
+        # A custom element, such as cookie-banner, counts as a box if its own name marks it.
+        is_custom_furniture = "-" in tag and _is_furniture("div", tuple(tag.split("-")))
+        is_block = tag in LAYOUT_TAGS or tag in TEXT_TAGS or is_custom_furniture
         if is_block:
             while (enclosing := self._page.elements[self._open[-1].element].tag) in _IMPLIED_ENDS.get(tag, ("p",)):
                 self.handle_endtag(enclosing)
@@ -134,9 +136,11 @@ class _PageReader(HTMLParser):
             self.handle_endtag("a")
 
         attributes = {name: value or "" for name, value in attrs}
-        words = _name_words(attributes)
-        furniture = attributes.get("role") in FURNITURE_ROLES or _is_furniture(tag, words)
         _, element, unread, linked = self._open[-1]
+        if (tag if is_block else self._page.elements[element].tag) in HEADINGS:
+            attributes = _without_anchors(attributes)
+        words = _name_words(attributes)
+        furniture = is_custom_furniture or attributes.get("role") in FURNITURE_ROLES or _is_furniture(tag, words)
         if is_block:
             if not unread:
                 self._end_block()
@@ -171,6 +175,12 @@ class _PageReader(HTMLParser):
         self._parts, self._linked = [], 0
 
 
+def _without_anchors(attributes: dict[str, str]) -> dict[str, str]:
+    """In a heading, an id only repeats the wording, as in related-work, and a link to it leads nowhere else."""
+    anchors = ("id", "href") if attributes.get("href", "").startswith("#") else ("id",)
+    return {name: value for name, value in attributes.items() if name not in anchors}
+
+
 def _name_words(attributes: dict[str, str]) -> tuple[str, ...]:
     names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
     split_names = ([word.lower() for word in _NAME_WORD.findall(name)] for name in names)

@@ -21,7 +21,7 @@ from functools import partial
 import numpy as np
 from pyspark.sql import DataFrame
 
-from ebbline.llm.html_blocks import HEADINGS, LAYOUT_TAGS, Block, Page, read_page
+from ebbline.llm.html_blocks import HEADINGS, LAYOUT_TAGS, Block, Element, Page, read_page
 from ebbline.llm.tasks import map_texts, text_bytes
 
 # Tags, and words in class names or ids, that mark an article or the main area around one.
@@ -133,6 +133,10 @@ def _subtree_sums(page: Page, amounts: list[float]) -> list[float]:
     sums = [0] * len(page.elements)
     for block, amount in zip(page.blocks, amounts):
         sums[block.element] += amount
+    return _added_to_ancestors(page, sums)
+
+
+def _added_to_ancestors(page: Page, sums: list[float]) -> list[float]:
     for position in range(len(sums) - 1, 0, -1):
         sums[page.elements[position].parent] += sums[position]
     return sums
@@ -141,20 +145,56 @@ def _subtree_sums(page: Page, amounts: list[float]) -> list[float]:
 def _furniture(page: Page, around_headline: list[float]) -> list[bool]:
     """Which elements lie in furniture or in a list of links.
 
-    A form or named box around the headline and most of the text is only a wrapper, whatever it is called.
+    A form or named box around the headline and most of the text is only a wrapper, whatever it is called. If no
+    article is left even so, less certain wrappers are opened too, provided that this brings one to light.
     """
     lengths = _subtree_sums(page, [len(block.text) - block.linked for block in page.blocks])
     linked = _subtree_sums(page, [block.linked for block in page.blocks])
-    inside = [False]
+    shares, marked = [length / max(1, lengths[0]) for length in lengths], []
+    for element, share, has_headline, length, links in zip(page.elements, shares, around_headline, lengths, linked):
+        wraps = _is_box(element) and (share > 0.5 if has_headline else share == 1 and element.tag == "form")
+        lists_links = element.tag in ("ol", "ul") and links > 2 * length
+        marked.append(lists_links or (element.furniture and not wraps))
+    inside = _inside(page, marked)
+    if _shows_article(page, inside, least_paragraphs=1):
+        return inside
+    doubtful = _doubtful_wrappers(page, marked, shares, around_headline)
+    opened = _inside(page, [is_marked and not wraps for is_marked, wraps in zip(marked, doubtful)])
+    return opened if _shows_article(page, opened, least_paragraphs=2) else inside
+
+
+def _doubtful_wrappers(page: Page, marked: list[bool], shares: list[float], around_headline: list[float]) -> list[bool]:
+    """Whatever holds the headline's article, as a menu left open does, and boxes around most text and other marks."""
+    marks = _added_to_ancestors(page, list(marked))
+    is_lead = [has_headline and _is_article(element) for element, has_headline in zip(page.elements, around_headline)]
+    return [
+        bool(leads) or (_is_box(element) and share > 0.5 and count > 1)
+        for element, share, count, leads in zip(page.elements, shares, marks, _added_to_ancestors(page, is_lead))
+    ]
+
+
+def _inside(page: Page, marked: list[bool]) -> list[bool]:
+    """Which elements are marked or lie in one that is. No mark reaches into a page's only ``main`` element."""
+    mains, inside = [n for n, element in enumerate(page.elements) if element.tag == "main"], [False]
     for position, element in enumerate(page.elements[1:], 1):
-        share = lengths[position] / max(1, lengths[0])
-        may_wrap = element.tag in ("article", "div", "form", "main", "section")
-        wraps = may_wrap and (share > 0.5 if around_headline[position] else share == 1 and element.tag == "form")
-        lists_links = element.tag in ("ol", "ul") and linked[position] > 2 * lengths[position]
-        inside.append(inside[element.parent] or lists_links or (element.furniture and not wraps))
+        inside.append(marked[position] or (inside[element.parent] and mains != [position]))
     return inside
 
 
+def _shows_article(page: Page, furniture: list[bool], least_paragraphs: int) -> bool:
+    if any(element.tag in ("article", "main") and not hidden for element, hidden in zip(page.elements, furniture)):
+        return True
+    return sum(_is_paragraph(block) for block in page.blocks if not furniture[block.element]) >= least_paragraphs
+
+
+def _is_box(element: Element) -> bool:
+    return element.tag in ("article", "div", "form", "main", "section") or "-" in element.tag
+
+
+def _is_article(element: Element) -> bool:
+    return not ARTICLE_WORDS.isdisjoint([element.tag, *element.words])
+
+
 def _tag_paths(page: Page, headline: Block | None) -> tuple[list[_Path], list[int]]:
     """The distinct paths, parents first, and the path of each element.
 
@@ -176,7 +216,7 @@ def _tag_paths(page: Page, headline: Block | None) -> tuple[list[_Path], list[in
         step = (path_of[element.parent], element.tag, element.words, furniture[position], distinct and position)
         if step not in known:
             known[step] = len(paths)
-            in_article = parent.in_article or not ARTICLE_WORDS.isdisjoint(names)
+            in_article = parent.in_article or _is_article(element)
             in_main = parent.in_main or not MAIN_WORDS.isdisjoint(names)
             paths.append(_Path(step[0], furniture[position], in_article, in_main, parent.near_headline))
         path = paths[known[step]]

@@ -43,6 +43,19 @@ LAYOUTS = {
     "sections": f"""<div class="k"><h1>{TITLE}</h1><section><p>{FIRST}</p><h2 class="sub-header">Fares</h2></section>
         <section><p>{SECOND}</p><ul><li>Adults<li>Groups</ul></section><section><p>Good.<p>{THIRD}</section></div>
         <div class="m">{NOTICE}</div>""",
+    "main in a named wrapper": f"""<header><h1>Daily</h1></header><div class="content-sidebar-wrap">
+        <main><h2>{TITLE}</h2>{BODY}</main><aside>{COMMENT}</aside></div>""",
+    "article named like comments": f"""<div class="post comments-open"><h1>{TITLE}</h1>{BODY}</div>
+        <div id="comments">{COMMENT * 20}</div>""",
+    "the same with boxed comments": f"""<article class="comments-open"><h1>{TITLE}</h1>{BODY}</article>
+        <div id="comments"><h2>Twenty replies.</h2>{f'<div class="comment">{COMMENT}</div>' * 20}</div>""",
+    "menu left open": f"""<nav><ul>{MENU}</ul><article><h1>{TITLE}</h1>{BODY}</article><footer>{NOTICE}</footer>""",
+    "header left open": f"""<header><p>{NOTICE}</p><main><h1>{TITLE}</h1>{BODY}</main><p>{NOTICE}</p>""",
+    "custom elements": f"""<app-sidebar-layout><article><h1>{TITLE}</h1><amp-ad>Buy now, pay later!</amp-ad>{BODY}
+        <cookie-banner>{NOTICE}</cookie-banner></article></app-sidebar-layout>""",
+    "anchored headings": f"<article><h1>{TITLE}</h1>{BODY}</article>".replace(
+        "<h2>Fares", '<h2 id="related-fares"><a href="#related-fares"><span id="legal">Fares</span></a>'
+    ),
     "teasers": f"""<article><h1>{TITLE}</h1>{BODY}</article>
         <div>{f'<article><h3><a href="/">Other news</a></h3><p>{NOTICE}</p></article>' * 8}</div>""",
 }
@@ -54,6 +67,14 @@ def test_the_article_and_nothing_else(layout):
     assert main_text(f"{head}<body>{LAYOUTS[layout]}</body>".encode()).split("\n") == LINES
 
 
+@pytest.mark.parametrize("wrapper", ['div class="layout sidebar-right"', "form"])
+def test_a_wrapper_is_opened_without_a_headline_but_only_for_an_article(wrapper):
+    page = f'<{wrapper}><div>{BODY}</div><div class="sidebar">{COMMENT}</div></{wrapper.split()[0]}><footer>Daily'
+    assert main_text(page.encode()).split("\n") == LINES[1:]
+    assert main_text(page.replace(BODY, f"<p>{NOTICE}</p>").encode()) == ""
+    assert main_text(f"<p>{FIRST}</p>{page}".encode()) == FIRST
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
