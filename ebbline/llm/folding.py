@@ -14,7 +14,7 @@ HOMOGLYPHS = {
     "e": "еЕεΕᴇ",
     "g": "ɡɢ",
     "h": "һнНΗʜ",
-    "i": "іІιΙıɪ",
+    "i": "іІιΙıİɪ",
     "j": "јЈᴊ",
     "k": "кКκΚᴋ",
     "l": "ӏӀʟ",
@@ -37,30 +37,37 @@ HOMOGLYPHS = {
 SUBSTITUTES = str.maketrans("01345789@$!|", "oieastbgasil")
 # Upright strokes pass for both i and l. The mark for one is a capital, which no folded text has otherwise.
 STROKES, STROKE_MARK = "1!|", "I"
-# Soft hyphen, zero-width space and joiners, word joiner and byte order mark.
-INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
+# The Unicode blocks of combining marks that belong to no script, and of variation selectors.
+OVERLAY_BLOCKS = ((0x300, 0x36F), (0x1AB0, 0x1AFF), (0x1DC0, 0x1DFF), (0x20D0, 0x20FF), (0xFE00, 0xFE0F))
 
+
+def _of_category(prefix: str) -> str:
+    return "".join(chr(code) for code in range(0x10000) if unicodedata.category(chr(code)).startswith(prefix))
+
+
+_HIDDEN = _of_category("Cf") + "".join(chr(code) for low, high in OVERLAY_BLOCKS for code in range(low, high + 1))
 _MARKING_STROKES = SUBSTITUTES | str.maketrans(dict.fromkeys(STROKES, STROKE_MARK))
 _LATIN_TWINS = {twin: letter for letter, twins in HOMOGLYPHS.items() for twin in twins}
-_PLAIN = str.maketrans(_LATIN_TWINS | dict.fromkeys(INVISIBLE))
+_PLAIN = str.maketrans(_LATIN_TWINS | dict.fromkeys(_HIDDEN))
 _DISGUISED = re.compile(f"[{''.join(map(chr, _PLAIN))}]")
 _STAND_INS = re.compile(r"[0-9@$!|]+")
 _DECORATION = re.compile(r"([@$!|])\1\1+")
-_WORD = re.compile(r"[^\W_]+")
+_WORD = re.compile(rf"\w[\w{_of_category('M')}]*")
 
 
 def fold(text: str, mark_strokes: bool = False) -> str:
     """The words of a text in plain lower case, separated by single spaces.
 
     Digits and symbols stand for letters only where they touch one, so numbers stay numbers. A symbol is
-    punctuation if it comes three times in a row, or is ``!`` or ``|`` at the end of a word. Accents stay.
+    punctuation if it comes three times in a row, or is ``!`` or ``|`` at the end of a word. Accented letters and a
+    script's own vowel signs stay, while invisible characters and other overlaid marks go without parting a word.
     A stroke becomes its likelier letter, or with ``mark_strokes`` is left open as ``STROKE_MARK``.
     """
     text = unicodedata.normalize("NFKC", text)
     if _DISGUISED.search(text):
         text = text.translate(_PLAIN)
     as_letters = partial(_as_letters, _MARKING_STROKES if mark_strokes else SUBSTITUTES)
-    return " ".join(_WORD.findall(_STAND_INS.sub(as_letters, text.lower())))
+    return " ".join(_WORD.findall(_STAND_INS.sub(as_letters, text.lower().replace("_", " "))))
 
 
 def skeleton(folded: str) -> str:

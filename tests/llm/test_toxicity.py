@@ -20,6 +20,9 @@ LABELS = "doc_id long, toxic int"
         ("ｓｃｕｍ 𝐬𝐜𝐮𝐦 sc\u200bu\xadm scum$$$", "scum scum scum scum"),
         ("room 455 costs $5", "room 455 costs 5"),
         ("Re\u0301sumé_x", "résumé x"),
+        ("s\u0336c\u0336u\u0336m\u0336 sc\u200eum sc\ufe0fum m\u03360\u0336ron", "scum scum scum moron"),
+        ("İDİOT", "idiot"),
+        ("नमस्ते दुनिया, مَرْحَبًا", "नमस्ते दुनिया مَرْحَبًا"),
         ("", ""),
     ],
 )
@@ -64,6 +67,11 @@ def test_plain_letters_are_not_confused_and_exceptions_may_have_strokes():
     assert matcher(b"ma11") == matcher(b"mall") == matcher(b"s1obby") > matcher(b"MAIL") > 0
 
 
+def test_words_that_differ_in_a_vowel_sign_are_not_confused():
+    matcher = LexiconMatcher(Lexicon({"दिन": 1.0}))
+    assert matcher("एक दिन".encode()) > matcher("एक दान".encode()) == 0
+
+
 def test_matches_count_relative_to_the_length_of_the_whole_text():
     matcher = LexiconMatcher(STARTER_LEXICON)
     assert matcher.density(f"{prose(70, 1)} idiot scum scum scum scum") == pytest.approx((0.9 + 0.5 * 2) / 10)
