@@ -1,9 +1,9 @@
 """Resharding a Parquet corpus to new capacities while moving the fewest bytes.
 
 The old shards are measured in blocks of consecutive rows. A minimum-cost flow says how many bytes each gives to
-which new shard, whole blocks are dealt out to match, and only shards that gain or lose a block are written
-again. No text is shuffled: each task writes the rows it reads to their new shards. The plan has a fixed number of
-blocks per shard, however many rows there are.
+which new shard, and whole blocks are dealt out to match. Only shards that lose a block are written again; one that
+merely gains keeps its files and gets further ones. No text is shuffled: each task writes the rows it reads to their
+new shards. The plan has a fixed number of blocks per shard, however many rows there are.
 """
 
 import heapq
@@ -32,12 +32,12 @@ MANIFEST = "_layout.json"
 
 @dataclass(frozen=True)
 class Layout:
-    """Where the shards of a corpus lie. A shard in neither list is empty.
+    """Where the shards of a corpus lie. A shard is all that the two lists name for it, which may be nothing.
 
     Attributes:
         schema: The corpus's columns, in Spark's JSON form.
         shards: How many shards there are.
-        files: Shard numbers with the URI of the plain Parquet file that is that shard.
+        files: Shard numbers with the URI of the plain Parquet file that holds the shard's first slots.
         folders: Shard numbers with a folder that ``reshard`` wrote, whose rows carry their shard and slot.
     """
 
@@ -49,10 +49,11 @@ class Layout:
 
 @dataclass(frozen=True)
 class Resharding:
-    """A new layout, the bytes that changed shard, and the shards that had to be written."""
+    """A new layout, the bytes that changed shard and that were written, and the shards that got new files."""
 
     layout: Layout
     moved_bytes: int
+    written_bytes: int
     rewritten: Sequence[int]
 
 
@@ -113,12 +114,12 @@ def reshard(
     zone_of: Callable[[int], Hashable] = lambda shard: 0,
     text_col: str = "text",
 ) -> Resharding:
-    """Fit a corpus to new shards, writing those that change and the new layout into a folder that must be new.
+    """Fit a corpus to new shards, writing what changes and the new layout into a folder that must be new.
 
     Every row, whatever nulls it has and however often it is repeated, ends in exactly one shard with all its
     columns. A text is never split, so one that exceeds a capacity overfills its shard. An empty corpus gives
-    empty shards. Old files are never changed or removed: untouched shards go on using theirs, and the old layout
-    stays valid if the job stops.
+    empty shards. Old files are never changed or removed: shards that lose nothing go on using theirs, and the old
+    layout stays valid if the job stops.
 
     Args:
         capacities: The relative capacity of each new shard.
@@ -140,23 +141,23 @@ def reshard(
         sizes[one.shard] += one.size
     homes = deal_blocks(blocks, plan_transfers(sizes, _in_bytes(capacities, sum(sizes), slack), zone_of))
     moved = [one for one in blocks if homes[one] != one.shard]
-    affected = {shard for one in moved for shard in (one.shard, homes[one])}
-    rewritten = {one: homes[one] for one in blocks if one.shard in affected}
+    donors = {one.shard for one in moved}
+    rewritten = [one for one in blocks if one.shard in donors]
 
     schema = StructType.fromJson(old.schema)
     partition, place = _unused_name("shard", schema), _unused_name("place", schema)
     if rewritten:
-        rows = read_shards(spark, old, affected.__contains__).select("*", block)
-        placed = rows.join(_placements(spark, rewritten), ["shard", "block"])
+        rows = read_shards(spark, old, donors.__contains__).select("*", block)
+        placed = rows.join(_placements(spark, homes), ["shard", "block"])
         new_place = F.expr(f"struct(home AS shard, first_slot + slot % {rows_per_block} AS slot) AS {place}")
         placed.select("row.*", new_place, F.col("home").alias(partition)).write.partitionBy(partition).parquet(folder)
 
-    written = sorted(set(rewritten.values()))
-    files, folders = ([(n, at) for n, at in part if n not in affected] for part in (old.files, old.folders))
+    written = sorted({homes[one] for one in rewritten})
+    files, folders = ([(n, at) for n, at in part if n not in donors] for part in (old.files, old.folders))
     folders += [(shard, join_path(folder, f"{partition}={shard}")) for shard in written]
     layout = Layout(old.schema, len(capacities), files, sorted(folders))
     write_marker(spark, join_path(folder, MANIFEST), asdict(layout))
-    return Resharding(layout, sum(one.size for one in moved), written)
+    return Resharding(layout, sum(one.size for one in moved), sum(one.size for one in rewritten), written)
 
 
 def deal_blocks(blocks: Sequence[Block], transfers: Sequence[Transfer]) -> dict[Block, int]:

@@ -74,6 +74,23 @@ def test_only_affected_shards_are_rewritten_and_the_result_can_be_resharded(spar
         reshard(spark, fewer.layout, [1], str(tmp_path / "even"))
 
 
+def test_shards_that_only_gain_keep_their_files_and_slots_and_can_give_later(spark, tmp_path):
+    rows = write_shards(tmp_path / "old", [40] * 5)
+    old = file_layout(spark, str(tmp_path / "old"))
+
+    fewer = reshard(spark, old, [1] * 4, str(tmp_path / "fewer"))
+    assert fewer.moved_bytes == fewer.written_bytes == 4_000
+    assert spark.read.parquet(str(tmp_path / "fewer")).count() == 40
+    assert fewer.layout.files == old.files[:4]
+    assert shard_bytes(spark, fewer.layout, rows) == dict.fromkeys(range(4), 5_000)
+    stayed = read_shards(spark, fewer.layout).where("slot < 40")
+    assert_same_rows(stayed, read_shards(spark, old).where("shard < 4").collect())
+
+    uneven = reshard(spark, load_layout(spark, str(tmp_path / "fewer")), [1, 5, 5, 9], str(tmp_path / "uneven"))
+    assert (uneven.moved_bytes, uneven.written_bytes) == (4_000, 5_000)
+    assert shard_bytes(spark, uneven.layout, rows) == {0: 1_000, 1: 5_000, 2: 5_000, 3: 9_000}
+
+
 def test_slack_spares_small_moves(spark, tmp_path):
     write_shards(tmp_path / "old", [52, 48])
     old = file_layout(spark, str(tmp_path / "old"))
