@@ -1,12 +1,14 @@
 """Metrics as nested JSON: one document per model, each on its own line."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.evaluation.decisions import classification_report
 from ebbline.evaluation.score_log import BY_MODEL
 from ebbline.functions.sql import quote
-from ebbline.sources.storage import join_path
+from ebbline.sources.storage import join_path, replace_folder
 
 _ENTRIES = ("0", "1", "macro avg", "weighted avg")
 
@@ -31,7 +33,7 @@ def write_metrics_json(summaries: DataFrame, folder: str) -> str:
         .agg(F.parse_json(F.to_json(report, {"ignoreNullFields": "true"})).alias("classification_report"))
     )
     location = join_path(folder, "metrics.json")
-    documents.write.mode("overwrite").json(location, ignoreNullFields=False)
+    replace_folder(summaries.sparkSession, location, partial(documents.write.json, ignoreNullFields=False))
     return location
 
 

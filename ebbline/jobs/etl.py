@@ -19,7 +19,7 @@ from ebbline.plans.concurrency import run_concurrently
 from ebbline.plans.materialize import materialize
 from ebbline.sources.csv_lines import DEFAULT_CSV, CsvOptions
 from ebbline.sources.deliveries import CsvDelivery, Delivery, PreparedTable
-from ebbline.sources.storage import CLUSTER_STORAGE, ObjectStore, join_path
+from ebbline.sources.storage import CLUSTER_STORAGE, ObjectStore, join_path, replace_folder
 from ebbline.sources.tables import read_lines, write_table
 
 
@@ -115,7 +115,7 @@ def _store_features(lines: DataFrame, output_folder: str, config: ChurnConfig, e
     if encode:
         features = materialize(features)
         encoder = IndicatorEncoder().fit(features)
-        encoder.write().overwrite().save(dataset.artifact("encoder"))
+        replace_folder(lines.sparkSession, dataset.artifact("encoder"), encoder.save)
         features = encoder.transform(features).drop("customer_id")
     write_table(features, dataset.path)
     return dataset

@@ -10,7 +10,7 @@ from ebbline.models.logistic import RidgeLogistic
 from ebbline.models.selection import rank_models
 from ebbline.models.training_set import WindowSize, fit_with_preparation, total_size, window_sizes
 from ebbline.plans.concurrency import run_concurrently
-from ebbline.sources.storage import join_path
+from ebbline.sources.storage import join_path, replace_folder
 from ebbline.sources.tables import overwrite_partitions, read_or_empty
 
 VERSION_TYPES = {
@@ -66,7 +66,7 @@ class ModelRegistry:
 
     def _fit(self, features: DataFrame, window_id: int, size: WindowSize) -> PipelineModel:
         model = fit_with_preparation(features.where(F.col("window_id") < window_id), size, self.classifier)
-        model.write().overwrite().save(self.location(window_id))
+        replace_folder(self.spark, self.location(window_id), model.save)
         return model
 
     def _contest(self, challenger: PipelineModel, validation: DataFrame) -> dict[str, object]:

@@ -12,7 +12,7 @@ from ebbline.jobs.evaluate import Evaluation, evaluate_stored_model
 from ebbline.models.selection import Selection, select_model
 from ebbline.models.training_set import TrainingSet
 from ebbline.sources.deliveries import Delivery
-from ebbline.sources.storage import CLUSTER_STORAGE, ObjectStore, join_path, write_marker
+from ebbline.sources.storage import CLUSTER_STORAGE, ObjectStore, join_path, replace_folder, write_marker
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ def train_on_dataset(
     model_location, reports = dataset.artifact("model"), dataset.artifact("evaluation")
     status = join_path(reports, "run.json")
     write_marker(spark, status, {"complete": False})
-    training.preparation.followed_by(selection.best_model).write().overwrite().save(model_location)
+    replace_folder(spark, model_location, training.preparation.followed_by(selection.best_model).save)
     evaluation = evaluate_stored_model(
         features, model_location, selection.best_name, reports, metrics_folder=reports, test_window=target_window
     )

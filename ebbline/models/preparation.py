@@ -12,13 +12,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params
 from pyspark.ml.param.shared import HasInputCol, HasInputCols, HasOutputCol
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbline.errors import NotEnoughDataError
 from ebbline.functions.numeric import as_measurement, deviation, mean
 from ebbline.functions.sql import derive, double_literal, name_at, named, quote
 from ebbline.schemas import MONTH_FEATURE, NUMERIC_FEATURES
+from ebbline.sources.storage import replace_folder
 
 FEATURE_VECTOR = "features"
 MAX_CATEGORIES = 10_000
@@ -133,9 +134,9 @@ class Preparation:
         return cls(IndicatorEncoderModel.load(encoder_location), PopulationScalerModel.load(scaler_location))
 
     def save(self, encoder_location: str, scaler_location: str) -> None:
-        """Store both steps, replacing earlier ones."""
-        self.encoder.write().overwrite().save(encoder_location)
-        self.scaler.write().overwrite().save(scaler_location)
+        """Store both steps. Each replaces an earlier one only once it is complete."""
+        replace_folder(SparkSession.active(), encoder_location, self.encoder.save)
+        replace_folder(SparkSession.active(), scaler_location, self.scaler.save)
 
     @property
     def inputs(self) -> list[str]:

@@ -15,7 +15,7 @@ from ebbline.plans.materialize import materialize
 from ebbline.plans.sizing import broadcast_if_small
 from ebbline.sources.csv_lines import DEFAULT_CSV, CsvOptions, parse_lines
 from ebbline.sources.csv_records import join_broken_records, without_final_return
-from ebbline.sources.storage import hidden_files
+from ebbline.sources.storage import hidden_files, replace_folder
 
 LINES_PER_PART = 100_000
 
@@ -110,12 +110,12 @@ def write_export_files(exports: DataFrame, folder: str) -> None:
         .agg(*named(parts))
         .selectExpr("file_name", "explode(parts) AS part", f"{header} AS raw_line")
     )
-    (
+    writer = (
         headers.unionByName(lines.where(f"NOT {is_header}"), allowMissingColumns=True)
         .repartition("file_name", "part")
         .sortWithinPartitions("file_name", "part", F.asc_nulls_first("line_no"))
         .selectExpr("file_name", "part", r"replace(raw_line, '\n', '\r') AS value")
-        .write.mode("overwrite")
-        .partitionBy("file_name", "part")
-        .text(folder, lineSep=RESTORED_CSV.line_separator)
+        .write.partitionBy("file_name", "part")
+        .option("lineSep", RESTORED_CSV.line_separator)
     )
+    replace_folder(exports.sparkSession, folder, writer.text)

@@ -2,6 +2,8 @@
 
 import json
 import re
+import uuid
+from collections.abc import Callable
 from contextlib import closing, suppress
 from dataclasses import dataclass, field
 from typing import Any
@@ -10,6 +12,8 @@ from urllib.parse import urlsplit
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+REPLACED_FOLDER = "_replaced"
+
 # What Spark, Hadoop and this library leave beside the data that they write.
 _BOOKKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|_replaced|_incoming-\w+|\.spark-staging-.*|\..*\.crc")
 
@@ -107,6 +111,24 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}")
 
 
+def replace_folder(spark: SparkSession, location: str, write: Callable[[str], None]) -> None:
+    """Store a table or a model in place of any earlier one. ``write`` is given a location that is still free.
+
+    The earlier one stays readable until the new one is complete beside it. It is then moved to ``_replaced``
+    in the same folder, from where it can be restored or, when no longer wanted, removed.
+    """
+    if not exists(spark, location):
+        write(location)
+        return
+    folder, name = to_uri(spark, location).rsplit("/", 1)
+    attempt = uuid.uuid4().hex
+    incoming = join_path(folder, f"_incoming-{attempt}")
+    write(incoming)
+    move(spark, location, join_path(folder, REPLACED_FOLDER, f"{name}-{attempt}"))
+    move(spark, incoming, location)
+    spark.catalog.refreshByPath(location)
+
+
 def to_uri(spark: SparkSession, location: str) -> str:
     """A location as an absolute URI, with the scheme of the file system that it resolves to."""
     file_system, path = _resolve(spark, location)

@@ -1,6 +1,5 @@
 """Reading and writing Parquet tables."""
 
-import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -8,9 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ebbline.schemas import EXPORT_HEADERS, ddl
-from ebbline.sources.storage import exists, is_complete, join_path, move, to_uri
-
-REPLACED_FOLDER = "_replaced"
+from ebbline.sources.storage import exists, is_complete, join_path, replace_folder
 
 
 def table_path(folder: str, name: str) -> str:
@@ -43,20 +40,10 @@ def with_line_names(lines: DataFrame) -> DataFrame:
 def write_table(table: DataFrame, location: str) -> str:
     """Write a Parquet dataset in place of any earlier one, confirm that it is whole and return its location.
 
-    An earlier dataset stays readable until the new one is complete beside it. It is then moved to ``_replaced``
-    in the same folder, from where it can be restored or, when no longer wanted, removed.
+    An earlier dataset stays readable until the new one is complete, as ``replace_folder`` describes.
     """
     spark = table.sparkSession
-    if exists(spark, location):
-        folder, name = to_uri(spark, location).rsplit("/", 1)
-        attempt = uuid.uuid4().hex
-        incoming = join_path(folder, f"_incoming-{attempt}")
-        table.write.parquet(incoming)
-        move(spark, location, join_path(folder, REPLACED_FOLDER, f"{name}-{attempt}"))
-        move(spark, incoming, location)
-        spark.catalog.refreshByPath(location)
-    else:
-        table.write.parquet(location)
+    replace_folder(spark, location, table.write.parquet)
     if not is_complete(spark, location):
         raise OSError(f"The dataset was not written to {location}")
     return location

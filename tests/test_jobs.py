@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.ml.util import DefaultParamsWriter
 from pyspark.sql import functions as F
 
 from ebbline import ChurnConfig, SchemaError
@@ -13,11 +14,12 @@ from ebbline.jobs import etl
 from ebbline.jobs.etl import FeatureDataset, run_csv_etl, run_etl, run_table_etl
 from ebbline.jobs.train import run_training
 from ebbline.models import classifiers
+from ebbline.models.preparation import Preparation
 from ebbline.models.training_set import TrainingSet
 from ebbline.queries import datasets
 from ebbline.schemas import EXPORT_HEADERS, FEATURE_COLUMNS
 from ebbline.sources.storage import ObjectStore, read_marker, s3_settings, write_marker
-from tests.building import CSV_HEADER, line, lines_table
+from tests.building import CSV_HEADER, line, lines_table, planted_features
 from tests.comparing import assert_same_rows
 
 SALES = [line(1, "2011-01-01"), line(2, "2011-02-01", 3, 30), line(1, "2011-06-30")]
@@ -52,6 +54,25 @@ def test_a_failed_task_leaves_the_earlier_dataset_readable(spark, stored_sales,
     assert before and dataset.read(spark).collect() == before
 
 
+def test_a_saved_preparation_survives_a_failed_save_and_is_kept_when_replaced(spark, tmp_path, monkeypatch):
+    features, locations = planted_features(spark, rows_per_window=4), (str(tmp_path / "enc"), str(tmp_path / "scale"))
+    old, new = Preparation.fit(features), Preparation.fit(features.withColumn("recency_days", F.lit(-1.0)))
+    old.save(*locations)
+    old_files = {path: path.read_bytes() for path in tmp_path.glob("*/metadata/part-*")}
+
+    def fail(*_):
+        raise OSError("failed on purpose")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="failed on purpose"):
+        patch.setattr(DefaultParamsWriter, "saveImpl", fail)
+        new.save(*locations)
+    assert len(old_files) == 2 and {path: path.read_bytes() for path in old_files} == old_files
+
+    new.save(*locations)
+    assert Preparation.load(*locations).transform(features).collect() == new.transform(features).collect()
+    assert {path.read_bytes() for path in tmp_path.glob("_replaced/*/metadata/part-*")} == set(old_files.values())
+
+
 def test_a_marker_survives_a_stop_in_the_middle_of_writing_it(spark, tmp_path):
     write_marker(spark, str(tmp_path / "clock.json"), {"day": 3})
     # The cut is made up for the test.
