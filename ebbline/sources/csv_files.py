@@ -13,7 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 from ebbline.functions.sql import derive, named, text_literal
 from ebbline.plans.materialize import materialize
 from ebbline.plans.sizing import broadcast_if_small
-from ebbline.sources.csv_lines import DEFAULT_CSV, CsvOptions, parse_lines
+from ebbline.sources.csv_lines import DEFAULT_CSV, CsvOptions, has_odd_quotes, parse_lines
 from ebbline.sources.csv_records import join_broken_records, without_final_return
 from ebbline.sources.storage import hidden_files, replace_folder
 
@@ -53,10 +53,12 @@ def parse_files(text: DataFrame, options: CsvOptions = DEFAULT_CSV) -> DataFrame
     ordered = text.withColumn("row_id", F.monotonically_increasing_id())
     if options.quoted_line_breaks:
         lines = _numbered(materialize(ordered))
-        records = join_broken_records(lines.where("line_no != 1"), options)
-        return materialize(parse_lines(records, without_final_return(lines.where("line_no = 1")), options))
+        # Stored apart, or Spark would check every line as a header before it looks at the line's number.
+        notable = materialize(lines.where(f"line_no = 1 OR {has_odd_quotes(options)}"))
+        records = join_broken_records(lines.where("line_no != 1"), notable.where("line_no != 1"), options)
+        return materialize(parse_lines(records, without_final_return(notable.where("line_no = 1")), options))
     headers = ordered.where("split_start = 0").groupBy("file_name").agg(F.expr("min_by(raw_line, row_id) AS raw_line"))
-    return _numbered(materialize(parse_lines(ordered, headers, options))).where("line_no != 1")
+    return _numbered(materialize(parse_lines(ordered, headers, options))).where("line_no != 1").drop("file_no")
 
 
 def read_export_files(spark: SparkSession, location: str, options: CsvOptions = DEFAULT_CSV) -> DataFrame:
@@ -86,10 +88,14 @@ def _decoded(options: CsvOptions) -> dict[str, str]:
 
 
 def _numbered(lines: DataFrame) -> DataFrame:
-    """Give materialized lines their ``line_no``, from the number of lines in each earlier split of their file."""
+    """Give materialized lines their ``line_no``, from the number of lines in each earlier split of their file.
+
+    ``file_no`` stands for the file's long name in joins.
+    """
     splits = lines.groupBy(_SPLIT_KEYS).agg(*named({"first_id": "min(row_id)", "lines": "count(*)"}))
     lines_before = "sum(lines) OVER (PARTITION BY file_name ORDER BY split_start) - lines"
-    offsets = splits.selectExpr(*_SPLIT_KEYS, f"{lines_before} - first_id + 1 AS id_to_line_no")
+    file_no = "min(first_id) OVER (PARTITION BY file_name) AS file_no"
+    offsets = splits.selectExpr(*_SPLIT_KEYS, file_no, f"{lines_before} - first_id + 1 AS id_to_line_no")
     numbered = derive(lines.join(broadcast_if_small(offsets), _SPLIT_KEYS), {"line_no": "row_id + id_to_line_no"})
     return numbered.drop("split_start", "row_id", "id_to_line_no")
 

@@ -94,16 +94,15 @@ def parse_lines(lines: DataFrame, headers: DataFrame, options: CsvOptions = DEFA
     layouts = broadcast_if_small(_layouts(headers, options))
     split = derive(lines.join(layouts, "file_name", "left"), {"fields": split_fields(options)})
 
-    null_tokens = f"array({', '.join(map(text_literal, options.null_tokens))})"
-    unquoted = f"transform(positions, position -> {_unquote('get(fields, position)', options)})"
-    texts = f"transform({unquoted}, text -> if(array_contains({null_tokens}, text), NULL, text))"
-    values = {name: _convert(f"get(texts, {i})", LINE_TYPES[name], options) for i, name in enumerate(LINE_COLUMNS)}
-    typed = derive(derive(split, {"texts": texts}), values)
+    # A column per field is compiled, while a function mapped over the array of fields would be interpreted.
+    texts = {name: f"_{name}_text" for name in LINE_COLUMNS}
+    placed = derive(split, {text: f"get(fields, get(positions, {i}))" for i, text in enumerate(texts.values())})
+    unquoted = derive(placed, {text: _unquote(text, options) for text in texts.values()})
+    present = derive(unquoted, {text: _unless_missing(text, options) for text in texts.values()})
+    typed = derive(present, {name: _convert(text, LINE_TYPES[name], options) for name, text in texts.items()})
 
     unreadable = " OR ".join(
-        f"({name} IS NULL AND get(texts, {i}) IS NOT NULL)"
-        for i, name in enumerate(LINE_COLUMNS)
-        if LINE_TYPES[name] != "string"
+        f"({name} IS NULL AND {text} IS NOT NULL)" for name, text in texts.items() if LINE_TYPES[name] != "string"
     )
     reason = f"""CASE
         WHEN positions IS NULL THEN 'bad_header'
@@ -156,7 +155,8 @@ def split_fields(options: CsvOptions) -> str:
 
 def has_odd_quotes(options: CsvOptions) -> str:
     """SQL for whether ``raw_line`` holds an odd number of quotes."""
-    return f"(length(raw_line) - length(replace(raw_line, {text_literal(options.quote)}))) % 2 = 1"
+    quote = text_literal(options.quote)
+    return f"contains(raw_line, {quote}) AND (length(raw_line) - length(replace(raw_line, {quote}))) % 2 = 1"
 
 
 def opens_quote(options: CsvOptions) -> str:
@@ -180,6 +180,12 @@ def _unquote(field: str, options: CsvOptions) -> str:
     return f"if(startswith({field}, {quote}), replace({inside}, {text_literal(2 * options.quote)}, {quote}), {field})"
 
 
+def _unless_missing(text: str, options: CsvOptions) -> str:
+    if not options.null_tokens:
+        return text
+    return f"if(array_contains(array({', '.join(map(text_literal, options.null_tokens))}), {text}), NULL, {text})"
+
+
 def _convert(text: str, sql_type: str, options: CsvOptions) -> str:
     """SQL for a field's value; null unless the text has the strict form of its type, and fits it."""
     if sql_type == "boolean":

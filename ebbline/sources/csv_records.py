@@ -13,38 +13,43 @@ from ebbline.plans.materialize import materialize
 from ebbline.plans.ordered import running_totals
 from ebbline.plans.sizing import broadcast_if_small
 from ebbline.schemas import LINE_COLUMNS
-from ebbline.sources.csv_lines import CsvOptions, has_odd_quotes, opens_quote, split_fields
+from ebbline.sources.csv_lines import CsvOptions, opens_quote, split_fields
 
-_LINE = ["file_name", "line_no"]
+_LINE = ["file_no", "line_no"]
 
 
 def without_final_return(lines: DataFrame) -> DataFrame:
     """Remove what is left of a CRLF ending from lines that were cut at line feeds."""
-    return derive(lines, {"raw_line": r"if(endswith(raw_line, '\r'), left(raw_line, length(raw_line) - 1), raw_line)"})
+    less_one_byte = "string(substring(binary(raw_line), 1, octet_length(raw_line) - 1))"
+    return derive(lines, {"raw_line": rf"if(endswith(raw_line, '\r'), {less_one_byte}, raw_line)"})
 
 
-def join_broken_records(lines: DataFrame, options: CsvOptions) -> DataFrame:
-    """Turn numbered lines, cut at line feeds only, into records that carry the number of their first line."""
-    lines = lines.select(*_LINE, "raw_line", "undecodable")
-    odd = lines.where(has_odd_quotes(options)).withColumn("place", F.col("line_no").cast("double"))
-    spans = running_totals(odd, ["file_name"], "place", {"opens": f"count_if({opens_quote(options)})"}).where(
+def join_broken_records(lines: DataFrame, odd_lines: DataFrame, options: CsvOptions) -> DataFrame:
+    """Turn numbered lines, cut at line feeds only, into records that carry the number of their first line.
+
+    ``odd_lines`` are those of the lines for which ``has_odd_quotes`` holds.
+    """
+    lines = lines.select("file_name", *_LINE, "raw_line", "undecodable")
+    odd = odd_lines.withColumn("place", F.col("line_no").cast("double"))
+    spans = running_totals(odd, ["file_no"], "place", {"opens": f"count_if({opens_quote(options)})"}).where(
         f"opens > 0 AND following.place - place < {options.max_record_lines}"
     )
     members = spans.selectExpr(
-        "file_name", "bigint(place) AS start", "explode(sequence(bigint(place), bigint(following.place))) AS line_no"
+        "file_no", "bigint(place) AS start", "explode(sequence(bigint(place), bigint(following.place))) AS line_no"
     )
     joined = {
         "raw_line": r"array_join(sort_array(collect_list(struct(line_no, raw_line))).raw_line, '\n')",
         "undecodable": "bool_or(undecodable)",
         "end": "max(line_no)",
     }
-    tried = lines.join(broadcast_if_small(members), _LINE).groupBy("file_name", "start").agg(*named(joined))
+    spanned = lines.join(broadcast_if_small(members), _LINE)
+    tried = spanned.groupBy("file_name", "file_no", "start").agg(*named(joined))
     formed = without_final_return(tried).where(f"size({split_fields(options)}) >= {len(LINE_COLUMNS)}")
     records = materialize(_without_overlaps(materialize(formed)))
 
-    used = records.selectExpr("file_name", "explode(sequence(start, end)) AS line_no")
+    used = records.selectExpr("file_no", "explode(sequence(start, end)) AS line_no")
     single = without_final_return(lines.join(broadcast_if_small(used), _LINE, "left_anti"))
-    return single.unionByName(records.drop("end").withColumnRenamed("start", "line_no"))
+    return single.unionByName(records.drop("end").withColumnRenamed("start", "line_no")).drop("file_no")
 
 
 def _without_overlaps(records: DataFrame) -> DataFrame:
