@@ -13,8 +13,16 @@ from ebbline.config import DEFAULT_CONFIG, ChurnConfig
 from ebbline.functions.numeric import ratio
 from ebbline.functions.sql import derive, named
 from ebbline.operators.features import IS_BUYER, churn_labels, churn_rule, customer_windows
-from ebbline.operators.windows import ANCHORS, observed_rows, window_calendar, window_calendars, window_rows
+from ebbline.operators.windows import (
+    ANCHORS,
+    count_window_rows,
+    observed_rows,
+    window_calendar,
+    window_calendars,
+    window_rows,
+)
 from ebbline.plans.materialize import materialize
+from ebbline.plans.sizing import grouping_tasks
 from ebbline.schemas import FEATURE_KEYS
 
 _CHURN_COUNTS = {"customers": "count(*)", "churned": "count_if(churn = 1)"}
@@ -84,7 +92,8 @@ def window_length_sweep(
     """Size and churn rate of every window under each pair of an observation and a label length.
 
     Observation periods do not depend on the label length. So each is aggregated once, up to the end of its
-    longest label period, with one sum of future value per length.
+    longest label period, with one sum of future value per length. A daily row falls into many of these periods,
+    so the number of tasks follows the rows after they have multiplied.
     """
     calendars = materialize(window_calendars(daily, product(lengths, lengths)).drop(*ANCHORS))
     periods = ["obs_months", "window_id"]
@@ -97,7 +106,8 @@ def window_length_sweep(
         "total_value_obs": "sum(total_value) FILTER (WHERE observed)",
         **{f"value_{n}": f"sum(total_value) FILTER (WHERE NOT observed AND invoice_date <= end_{n})" for n in lengths},
     }
-    buyers = window_rows(daily, longest).groupBy("customer_id", *periods).agg(*named(measures)).where(IS_BUYER)
+    tasks = grouping_tasks(daily.sparkSession, count_window_rows(daily, longest))
+    buyers = window_rows(daily, longest, tasks).groupBy("customer_id", *periods).agg(*named(measures)).where(IS_BUYER)
 
     futures = ", ".join(f"{n}, value_{n} IS NOT NULL, value_{n}" for n in lengths)
     labels = buyers.selectExpr("*", f"stack({len(lengths)}, {futures}) AS (label_months, came_back, value_churn)")
