@@ -8,6 +8,7 @@ from ebbline.functions.lines import IS_CANCELLATION, is_product, month_label
 from ebbline.functions.sql import derive, named
 from ebbline.operators.cleaning import canonical_customer_id, normalize_date
 from ebbline.operators.rollup import HAS_DAILY_KEY, HAS_NET_ACTIVITY
+from ebbline.plans.sizing import grouping_tasks
 from ebbline.schemas import DAILY_KEYS, LINE_COLUMNS, MONEY_SUM, require_lines
 from ebbline.sources.csv_lines import REJECTION_REASONS
 
@@ -32,18 +33,26 @@ def cleaning_audit(lines: DataFrame, config: ChurnConfig = DEFAULT_CONFIG) -> Da
     """Per month, the raw lines, units and value that each rule removes on the way to the daily table.
 
     Lines are summed up to their day, which is where the last rule applies, so no join back to them is needed.
+    Repeats are counted beside that, and only lines that do repeat go on to their day.
     """
     require_lines(lines, "the invoice lines")
-    sums = {"copies": "count(*)", "items_net": "sum(quantity)", "total_value": "sum(total_price)"}
-    distinct_lines = lines.groupBy(*LINE_COLUMNS).agg(*named(sums))
+    lines = lines.select(*LINE_COLUMNS)
+    # Nearly every line can be a group of its own, so grouping ahead of the shuffle would only sort and spill them.
+    # They are dealt by their hash, as Spark would shuffle again to group by a floating-point key.
+    hashed = lines.withColumn("line_hash", F.hash(*LINE_COLUMNS))
+    alike = hashed.repartition(grouping_tasks(lines.sparkSession, lines.count()), "line_hash")
+    repeats = alike.groupBy("line_hash", *LINE_COLUMNS).agg(F.expr("count(*) - 1 AS repeats")).where("repeats > 0")
+    entries = lines.withColumn("is_line", F.lit(True)).unionByName(
+        repeats.select(*DAILY_KEYS, "description", "repeats"), allowMissingColumns=True
+    )
     day_sums = {
-        "line_count": "sum(copies)",
-        "repeated_lines": "sum(copies - 1)",
-        "items_net": "coalesce(sum(items_net), 0)",
-        "total_value": "coalesce(sum(total_value), 0)",
+        "line_count": "count(is_line)",
+        "repeated_lines": "coalesce(sum(repeats), 0)",
+        "items_net": "coalesce(sum(quantity), 0)",
+        "total_value": "coalesce(sum(total_price), 0)",
     }
     days = (
-        normalize_date(canonical_customer_id(distinct_lines))
+        normalize_date(canonical_customer_id(entries))
         .groupBy(*DAILY_KEYS, is_product(F.col("description"), config.excluded_descriptions).alias("is_product"))
         .agg(*named(day_sums))
     )
