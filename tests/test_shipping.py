@@ -13,6 +13,7 @@ sys.path.insert(0, sys.argv[1])
 from ebbline import get_session
 from ebbline.analysis.profiles import feature_correlations
 from ebbline.evaluation.calibration import fit_isotonic
+from ebbline.models import classifiers
 from ebbline.models.attribution import attribute_scores
 from ebbline.models.classifiers import boosted_deep
 from ebbline.models.preparation import PopulationScaler
@@ -24,6 +25,8 @@ rows = PopulationScaler(["recency_days"]).fit(features).transform(features)
 assert attribute_scores(boosted_deep(trees=1, max_depth=1).fit(rows), rows, ["recency_days"]).count() == 20
 assert len(feature_correlations(features).collect()) == 190
 assert fit_isotonic(table(spark, [("m", 1, 0.5, 1)], SCORE_SCHEMA)).count() == 1
+classifiers.MIN_ROWS_FOR_BLOCKS = 1
+assert boosted_deep(trees=2, max_depth=2).fit(rows).getNumTrees == 2
 """
 
 
