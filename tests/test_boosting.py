@@ -7,11 +7,19 @@ from pyspark.ml.functions import array_to_vector
 
 from ebbline.models import classifiers
 from ebbline.models.classifiers import score_rows
+from ebbline.models.selection import select_model
+from ebbline.models.training_set import TrainingSet
 from ebbline.plans.materialize import materialize
+from tests.building import planted_features
 
 INPUTS = ["smooth", "often_zero", "flag", "few_values", "constant"]
 
 
+@pytest.fixture(scope="module")
+def training(spark):
+    return TrainingSet.build(materialize(planted_features(spark).coalesce(2)))
+
+
 def labelled_rows(spark, count: int):
     values = "array(randn(1), if(rand(2) < 0.4, 0D, randn(30)), double(rand(40) < 0.3), floor(5 * rand(50)) - 2.5D, 0D)"
     rows = spark.range(count, numPartitions=3).selectExpr("string(id) AS customer_id", f"{values} AS x")
@@ -45,3 +53,11 @@ def test_subsampling_is_not_done_in_blocks(spark, monkeypatch):
     allow_only_blocks(monkeypatch)
     with pytest.raises(pytest.fail.Exception, match="row by row"):
         classifiers.boosted_light(trees=1).setSubsamplingRate(0.5).fit(labelled_rows(spark, 100))
+
+
+def test_candidates_are_fitted_in_blocks_side_by_side(training, monkeypatch):
+    allow_only_blocks(monkeypatch)
+    candidates = {"stump": classifiers.boosted_deep(1, 1), "light": classifiers.boosted_light(2)}
+    selection, rows = select_model(training, candidates), training.fitting_rows()
+    assert selection.best_name == "light"
+    assert scores(selection.best_model, rows) == scores(candidates["light"].fit(rows), rows)
