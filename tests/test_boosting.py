@@ -7,10 +7,11 @@ from pyspark.ml.functions import array_to_vector
 
 from ebbline.models import classifiers
 from ebbline.models.classifiers import score_rows
-from ebbline.models.selection import select_model
+from ebbline.models.selection import fit_candidates, rank_models, select_model
 from ebbline.models.training_set import TrainingSet
 from ebbline.plans.materialize import materialize
 from tests.building import planted_features
+from tests.comparing import assert_same_rows
 
 INPUTS = ["smooth", "often_zero", "flag", "few_values", "constant"]
 
@@ -61,3 +62,10 @@ def test_candidates_are_fitted_in_blocks_side_by_side(training, monkeypatch):
     selection, rows = select_model(training, candidates), training.fitting_rows()
     assert selection.best_name == "light"
     assert scores(selection.best_model, rows) == scores(candidates["light"].fit(rows), rows)
+
+
+def test_models_from_blocks_are_ranked_alike(training, monkeypatch):
+    candidates = {"stump": classifiers.boosted_deep(1, 1), "deeper": classifiers.boosted_deep(2, 2)}
+    expected = rank_models(fit_candidates(training, candidates), training.split("test"))
+    allow_only_blocks(monkeypatch)
+    assert_same_rows(rank_models(fit_candidates(training, candidates), training.split("test")), expected)
