@@ -5,6 +5,8 @@ import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 
+from ebbline.jobs.etl import FeatureDataset
+from ebbline.jobs.train import train_on_dataset
 from ebbline.models import classifiers
 from ebbline.models.classifiers import score_rows
 from ebbline.models.selection import fit_candidates, rank_models, select_model
@@ -69,3 +71,12 @@ def test_models_from_blocks_are_ranked_alike(training, monkeypatch):
     expected = rank_models(fit_candidates(training, candidates), training.split("test"))
     allow_only_blocks(monkeypatch)
     assert_same_rows(rank_models(fit_candidates(training, candidates), training.split("test")), expected)
+
+
+def test_a_winner_from_blocks_scores_alike_after_saving(spark, training, tmp_path, monkeypatch):
+    dataset = FeatureDataset(str(tmp_path), "201101_201212")
+    planted_features(spark).write.parquet(dataset.path)
+    allow_only_blocks(monkeypatch)
+    run = train_on_dataset(spark, dataset, {"boosted": classifiers.boosted_deep(2, 2)})
+    unsaved = score_rows(run.selection.best_model, training.split("test"))
+    assert_same_rows(run.evaluation.scores.select("customer_id", "score"), unsaved.select("customer_id", "score"))
