@@ -8,6 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from ebbline.jobs.etl import FeatureDataset
 from ebbline.jobs.train import train_on_dataset
 from ebbline.models import classifiers
+from ebbline.models.attribution import attribute_scores
 from ebbline.models.classifiers import score_rows
 from ebbline.models.selection import fit_candidates, rank_models, select_model
 from ebbline.models.training_set import TrainingSet
@@ -80,3 +81,12 @@ def test_a_winner_from_blocks_scores_alike_after_saving(spark, training, tmp_pat
     run = train_on_dataset(spark, dataset, {"boosted": classifiers.boosted_deep(2, 2)})
     unsaved = score_rows(run.selection.best_model, training.split("test"))
     assert_same_rows(run.evaluation.scores.select("customer_id", "score"), unsaved.select("customer_id", "score"))
+
+
+def test_a_model_from_blocks_has_the_same_attributions(spark, monkeypatch):
+    rows, estimator = labelled_rows(spark, 600), classifiers.boosted_light(2).setMaxDepth(3)
+    expected = attribute_scores(estimator.fit(rows), rows, INPUTS)
+    allow_only_blocks(monkeypatch)
+    found = attribute_scores(estimator.fit(rows), rows, INPUTS)
+    columns = "customer_id", "feature", "base_value", "contribution", "importance"
+    assert_same_rows(found.select(*columns), expected.select(*columns))
