@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 
 from ebbline.jobs.etl import FeatureDataset
 from ebbline.jobs.train import train_on_dataset
-from ebbline.models import classifiers
+from ebbline.models import classifiers, experiments
 from ebbline.models.attribution import attribute_scores
 from ebbline.models.classifiers import score_rows
 from ebbline.models.selection import fit_candidates, rank_models, select_model
@@ -90,3 +90,9 @@ def test_a_model_from_blocks_has_the_same_attributions(spark, monkeypatch):
     found = attribute_scores(estimator.fit(rows), rows, INPUTS)
     columns = "customer_id", "feature", "base_value", "contribution", "importance"
     assert_same_rows(found.select(*columns), expected.select(*columns))
+
+
+def test_tuning_in_blocks_keeps_the_winner_with_its_settings(training, monkeypatch):
+    allow_only_blocks(monkeypatch)
+    selection = experiments.tune_boosted_trees(training, depths=(1, 3), learning_rates=(0.3,), trees=2)
+    assert (selection.best_model.getMaxDepth(), selection.best_model.getStepSize()) == (3, 0.3)
