@@ -1,20 +1,26 @@
 """Fitting a list of candidates and choosing among them."""
 
-from collections.abc import Mapping
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import batched
 
 from pyspark.ml import Estimator, Model
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbline.evaluation.comparison import rank_by_auc, summarize
-from ebbline.models.classifiers import score_rows, standard_candidates
+from ebbline.models.boosting import binning_of, boost_in_blocks
+from ebbline.models.classifiers import Boosting, score_rows, standard_candidates
 from ebbline.models.training_set import VALIDATION, TrainingSet
 from ebbline.plans.concurrency import run_concurrently
 from ebbline.plans.materialize import materialize
 from ebbline.schemas import LABEL
 
+# Bounds the margins that a block carries and the histograms that a task returns.
+MAX_MODELS_PER_PASS = 8
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -28,15 +34,28 @@ class Selection:
 def fit_candidates(training: TrainingSet, candidates: Mapping[str, Estimator] | None = None) -> dict[str, Model]:
     """Fit the named estimators, by default the standard four, side by side on the training rows.
 
-    Any MLlib classifier or pipeline will do that reads ``features`` and ``churn`` and gives ``probability``.
+    Any MLlib classifier or pipeline will do that reads ``features`` and ``churn`` and gives ``probability``. On a large
+    table, boosted models with the same bins share their passes over it.
     """
     if candidates is None:
         candidates = standard_candidates()
     if not candidates:
         raise ValueError("At least one candidate is needed")
-    rows = training.fitting_rows()
-    models = run_concurrently(rows.sparkSession, [partial(estimator.fit, rows) for estimator in candidates.values()])
-    return dict(zip(candidates, models))
+    rows, row_count = training.fitting_rows(), training.train_size.rows
+
+    def fit(names: Sequence[str]) -> list[Model]:
+        if len(names) == 1:
+            return [candidates[names[0]].fit(rows)]
+        return boost_in_blocks([candidates[name].settings_for(row_count) for name in names], rows, row_count)
+
+    alike = defaultdict(list)
+    for name, estimator in candidates.items():
+        in_blocks = isinstance(estimator, Boosting) and estimator.uses_blocks(rows, row_count)
+        alike[binning_of(estimator) if in_blocks else name].append(name)
+    groups = [group for names in alike.values() for group in batched(names, MAX_MODELS_PER_PASS)]
+    fitted = run_concurrently(rows.sparkSession, [partial(fit, group) for group in groups])
+    models = {name: model for group, own in zip(groups, fitted) for name, model in zip(group, own)}
+    return {name: models[name] for name in candidates}
 
 
 def rank_models(models: Mapping[str, Model], rows: DataFrame) -> DataFrame:

@@ -1,13 +1,16 @@
 """Boosting in blocks of binned columns gives the trees of ``GBTClassifier``. The rows are made up for these tests."""
 
+from unittest.mock import Mock
+
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 
 from ebbline.jobs.etl import FeatureDataset
 from ebbline.jobs.train import train_on_dataset
-from ebbline.models import classifiers, experiments
+from ebbline.models import boosting, classifiers, experiments
 from ebbline.models.attribution import attribute_scores
 from ebbline.models.classifiers import score_rows
 from ebbline.models.selection import fit_candidates, rank_models, select_model
@@ -36,6 +39,14 @@ def allow_only_blocks(monkeypatch) -> None:
     monkeypatch.setattr(GBTClassifier, "_fit", lambda *_: pytest.fail("fitted row by row"))
 
 
+def count_passes(monkeypatch) -> tuple[Mock, Mock]:
+    """Note each binning of the rows, and each sum of histograms over them."""
+    binnings, sums = Mock(wraps=boosting._bin_edges), Mock(wraps=RDD.treeReduce)
+    monkeypatch.setattr(boosting, "_bin_edges", binnings)
+    monkeypatch.setattr(RDD, "treeReduce", lambda *arguments: sums(*arguments))
+    return binnings, sums
+
+
 def scores(model, rows) -> list[float]:
     return [row.score for row in score_rows(model, rows).select("score").collect()]
 
@@ -67,6 +78,30 @@ def test_candidates_are_fitted_in_blocks_side_by_side(training, monkeypatch):
     assert scores(selection.best_model, rows) == scores(candidates["light"].fit(rows), rows)
 
 
+def test_candidates_with_the_same_bins_share_passes_and_stay_the_same(training, monkeypatch):
+    allow_only_blocks(monkeypatch)
+    candidates = {
+        "deep": classifiers.boosted_deep(1, 2),
+        "reseeded": classifiers.boosted_deep(1, 1).setSeed(7),
+        "long": classifiers.boosted_light(3).setMaxDepth(1).setCheckpointInterval(2),
+    }
+    rows = training.fitting_rows()
+    alone = [(name, scores(estimator.fit(rows), rows)) for name, estimator in candidates.items()]
+    binnings, sums = count_passes(monkeypatch)
+
+    models = fit_candidates(training, candidates)
+
+    assert [(name, scores(model, rows)) for name, model in models.items()] == alone
+    assert (binnings.call_count, sums.call_count) == (2, 5)
+
+
+def test_the_forest_stays_the_same_without_writing_its_node_ids(spark):
+    rows, forest = labelled_rows(spark, 2_000), classifiers.random_forest(trees=2)
+    model = forest.fit(rows)
+    assert model.getCheckpointInterval() == -1
+    assert scores(model, rows) == scores(forest.setCheckpointInterval(10).fit(rows), rows)
+
+
 def test_models_from_blocks_are_ranked_alike(training, monkeypatch):
     candidates = {"stump": classifiers.boosted_deep(1, 1), "deeper": classifiers.boosted_deep(2, 2)}
     expected = rank_models(fit_candidates(training, candidates), training.split("test"))
