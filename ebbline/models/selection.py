@@ -60,6 +60,8 @@ def fit_candidates(training: TrainingSet, candidates: Mapping[str, Estimator] |
 
 def rank_models(models: Mapping[str, Model], rows: DataFrame) -> DataFrame:
     """Every model's metrics on the same labelled rows, with its ``list_position`` and ``rank_no`` by area."""
+    if len(models) > 1:
+        rows = materialize(rows)
     scored = [
         outcomes(model, rows, model_name=name, list_position=position)
         for position, (name, model) in enumerate(models.items(), start=1)
