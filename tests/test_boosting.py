@@ -5,6 +5,7 @@ from unittest.mock import Mock
 import numpy as np
 import pytest
 from pyspark import RDD
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
 
@@ -118,6 +119,20 @@ def test_a_winner_from_blocks_scores_alike_after_saving(spark, training, tmp_pat
     assert_same_rows(run.evaluation.scores.select("customer_id", "score"), unsaved.select("customer_id", "score"))
 
 
+def test_the_whole_flow_bins_once_and_saves_the_winner_with_its_own_trees(spark, tmp_path, monkeypatch):
+    dataset = FeatureDataset(str(tmp_path), "201101_201212")
+    planted_features(spark).write.parquet(dataset.path)
+    allow_only_blocks(monkeypatch)
+    binnings, _ = count_passes(monkeypatch)
+    candidates = {"stump": classifiers.boosted_deep(1, 1), "deeper": classifiers.boosted_deep(2, 3)}
+
+    run = train_on_dataset(spark, dataset, candidates)
+
+    saved = PipelineModel.load(run.model_location).stages[-1]
+    assert (run.selection.best_name, saved.getNumTrees, saved.getMaxDepth()) == ("deeper", 2, 3)
+    assert binnings.call_count == 1
+
+
 def test_a_model_from_blocks_has_the_same_attributions(spark, monkeypatch):
     rows, estimator = labelled_rows(spark, 600), classifiers.boosted_light(2).setMaxDepth(3)
     expected = attribute_scores(estimator.fit(rows), rows, INPUTS)
