@@ -146,3 +146,10 @@ def test_tuning_in_blocks_keeps_the_winner_with_its_settings(training, monkeypat
     allow_only_blocks(monkeypatch)
     selection = experiments.tune_boosted_trees(training, depths=(1, 3), learning_rates=(0.3,), trees=2)
     assert (selection.best_model.getMaxDepth(), selection.best_model.getStepSize()) == (3, 0.3)
+
+
+def test_a_grid_takes_no_more_passes_than_its_deepest_model(training, monkeypatch):
+    allow_only_blocks(monkeypatch)
+    binnings, sums = count_passes(monkeypatch)
+    selection = experiments.tune_boosted_trees(training, depths=(1, 2), trees=2)
+    assert (selection.ranking.count(), binnings.call_count, sums.call_count) == (4, 1, 4)
