@@ -65,6 +65,33 @@ def test_blocks_give_the_same_model(spark, monkeypatch, kind, count):
     assert (found.getMaxDepth(), found.getStepSize()) == (estimator.getMaxDepth(), estimator.getStepSize())
 
 
+def test_a_task_sums_its_blocks_into_one_set_of_histograms(spark, monkeypatch):
+    tasks = spark.sparkContext.defaultParallelism
+    rows = materialize(labelled_rows(spark, 3_000).repartition(2 * tasks))
+    allow_only_blocks(monkeypatch)
+    _, sums = count_passes(monkeypatch)
+
+    classifiers.boosted_deep(1, 1).fit(rows)
+
+    assert sums.call_args.args[0].count() == tasks
+
+
+def test_two_inputs_of_32_bins_are_counted_as_one_column():
+    packing = boosting.Packing.of([np.arange(31.0), np.array([0.5]), np.array([]), np.arange(31.0)])
+    assert packing.pack(np.array([[31.0, 1.0, 7.0, 2.0]])).tolist() == [[31 + 2 * 32], [1]]
+
+
+def test_a_tree_of_several_hundred_nodes_is_the_same_in_blocks(spark, monkeypatch):
+    rows, estimator = labelled_rows(spark, 9_000), classifiers.boosted_light(trees=2).setMaxDepth(9)
+    expected = estimator.fit(rows)
+    allow_only_blocks(monkeypatch)
+
+    found = estimator.fit(rows)
+
+    assert found.trees[1].numNodes > 256
+    np.testing.assert_allclose(scores(found, rows), scores(expected, rows), atol=1e-12)
+
+
 def test_subsampling_is_not_done_in_blocks(spark, monkeypatch):
     allow_only_blocks(monkeypatch)
     with pytest.raises(pytest.fail.Exception, match="row by row"):
